@@ -1 +1,27 @@
 """The 44-column visit export: its parts, its storage and its delivery."""
+
+from visitledger.plans.export.backfill import monthly_export_backfill
+from visitledger.plans.export.build import typed_visit_export, visit_export
+from visitledger.plans.export.charges import charge_totals, drug_list_json, drug_lists
+from visitledger.plans.export.diagnoses import condition_visit_flags, diagnosis_summary
+from visitledger.plans.export.handoff import export_handoff_files
+from visitledger.plans.export.procedures import procedure_rows, procedure_summary
+from visitledger.plans.export.refresh import export_late_row_refresh
+from visitledger.plans.export.visits import eligible_visits, masked_visit_header
+
+__all__ = [
+    "charge_totals",
+    "condition_visit_flags",
+    "diagnosis_summary",
+    "drug_list_json",
+    "drug_lists",
+    "eligible_visits",
+    "export_handoff_files",
+    "export_late_row_refresh",
+    "masked_visit_header",
+    "monthly_export_backfill",
+    "procedure_rows",
+    "procedure_summary",
+    "typed_visit_export",
+    "visit_export",
+]

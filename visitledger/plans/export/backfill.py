@@ -1,7 +1,7 @@
 """The export for every month of history."""
 
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import batched, groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,9 +54,8 @@ def monthly_export_backfill(
     return store.read().select(_OVERVIEW)
 
 
-def _passes(months: list[Period], complete: set[str], size: int) -> Iterator[list[Period]]:
+def _passes(months: list[Period], complete: set[str], size: int) -> Iterator[tuple[Period, ...]]:
     """The months still to build, in runs of at most ``size`` that span no complete month."""
     for is_complete, run in groupby(months, lambda month: month.label in complete):
-        pending = [] if is_complete else list(run)
-        for offset in range(0, len(pending), size):
-            yield pending[offset : offset + size]
+        if not is_complete:
+            yield from batched(run, size)

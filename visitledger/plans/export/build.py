@@ -15,6 +15,9 @@ from visitledger.sources.export_store import ExportStore
 from visitledger.sources.tables import Source, Tables, open_tables
 from visitledger.sources.workspace import new_folder
 
+# Source values that have a masked or padded form, and must not travel on beside it.
+_UNMASKED = "person_id pname nationality citizenship pttypeno cc diagnosis_hn line_hn".split()
+
 
 def summarise_visits(tables: Tables, period: Period) -> DataFrame:
     """The export before it becomes text: masked, with numbers, dates and arrays.
@@ -23,12 +26,12 @@ def summarise_visits(tables: Tables, period: Period) -> DataFrame:
     then share the header's partitioning, and none can multiply another's sums.
     """
     return attach(
-        select_eligible(tables, period).withColumns(masked_fields()).drop("pttypeno", "cc"),
+        select_eligible(tables, period).withColumns(masked_fields()),
         PERIOD_VISIT,
         summarise_diagnoses(tables, period),
-        summarise_charges(tables, period).drop("line_hn", "line_date"),
+        summarise_charges(tables, period),
         summarise_procedures(tables, period),
-    )
+    ).drop(*_UNMASKED)
 
 
 def build_export(tables: Tables, period: Period, stamp: RunStamp) -> DataFrame:
@@ -36,6 +39,17 @@ def build_export(tables: Tables, period: Period, stamp: RunStamp) -> DataFrame:
     return render(summarise_visits(tables, period), period, stamp)
 
 
+def typed_visit_export(
+    spark: SparkSession, source: Source, *, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
+    """The masked export for analysts: numbers as numbers, and lists as arrays.
+
+    Nothing needs parsing, so commas in names do no harm. It also has what the fixed layout has no
+    column for, such as the real dental flags and the prescribers.
+    """
+    return summarise_visits(open_tables(spark, source), period)
+
+
 def visit_export(
     spark: SparkSession,
     source: Source,

@@ -54,6 +54,8 @@ def summarise_diagnoses(tables: Tables, period: Period) -> DataFrame:
         merged_ordered_list("provider_labels", by="diagtype").alias("provider_fname"),
         any_flag("principal").alias("check_has_pdx"),
         any_flag(DIABETES.holds("icd10") & F.col("is_physician")).alias("doctor_dm"),
+        F.min("hn").alias("diagnosis_hn"),
+        F.min("vstdate").alias("diagnosis_date"),
     )
 
 
@@ -66,7 +68,7 @@ def diagnosis_summary(
     made distinct on its own, so positions do not line up between lists.
     """
     summary = summarise_diagnoses(open_tables(spark, source), period)
-    return lists_as_text(summary).drop("start_date")
+    return lists_as_text(summary).drop("start_date", "diagnosis_hn", "diagnosis_date")
 
 
 def condition_visit_flags(

@@ -1,5 +1,7 @@
 """What the parts of the export share: their key, the run's stamps and the final text form."""
 
+from __future__ import annotations
+
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -33,6 +35,22 @@ class RunStamp:
     source_version: str
     job_version: str
 
+    @classmethod
+    def oldest_in(cls, export: DataFrame) -> RunStamp | None:
+        """The stamp of the earliest run that has rows in an export; ``None`` if it is empty."""
+        (cells,) = export.agg(F.min(F.struct("export_stamp", "patient_fname", "patient_lname"))).first()
+        return cells and cls(datetime.fromisoformat(cells[0]), *cells[1:])
+
+    def cells(self) -> dict[str, str]:
+        """The export columns that describe the run and not the visit."""
+        run_time = f"{self.run_time:%Y-%m-%d %H:%M:%S}"
+        return {
+            "export_stamp": run_time,
+            "import_datetimestamp": run_time,
+            "patient_fname": self.source_version,
+            "patient_lname": self.job_version,
+        }
+
 
 DEFAULT_STAMP = RunStamp(datetime(2025, 8, 4, 12), "db", "v1")
 
@@ -51,14 +69,7 @@ def lists_as_text(rows: DataFrame) -> DataFrame:
 
 def render(visits: DataFrame, period: Period, stamp: RunStamp) -> DataFrame:
     """Stamp typed visit summaries and lay them out as the 44 text columns."""
-    run_time = f"{stamp.run_time:%Y-%m-%d %H:%M:%S}"
-    constants = {
-        "export_stamp": run_time,
-        "import_datetimestamp": run_time,
-        "patient_fname": stamp.source_version,
-        "patient_lname": stamp.job_version,
-        **PLACEHOLDERS,
-    }
+    constants = stamp.cells() | PLACEHOLDERS
     named = lists_as_text(visits).withColumns(
         {
             "hdc_date": F.col("vn"),

@@ -76,6 +76,7 @@ def summarise_procedures(tables: Tables, period: Period) -> DataFrame:
             merged_sorted_list("profession_labels").alias("list_procedure_provider_code_name"),
             any_flag(F.col("source") == DENTAL).alias("check_procedure_dental"),
             F.max("check_dent_treatment").alias("check_dent_treatment"),
+            F.min("vstdate").alias("procedure_date"),
         )
     )
 
@@ -95,4 +96,4 @@ def procedure_summary(
 ) -> DataFrame:
     """Per visit: the codes and providers of its procedures, and whether any was dental."""
     summary = summarise_procedures(open_tables(spark, source), period)
-    return lists_as_text(summary).drop("start_date")
+    return lists_as_text(summary).drop("start_date", "procedure_date")

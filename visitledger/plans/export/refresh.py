@@ -34,9 +34,10 @@ def as_loaded_before(tables: Tables, moment: datetime) -> Tables:
     )
 
 
-def rebuild_touched(tables: Tables, period: Period, stamp: RunStamp, since: datetime) -> DataFrame:
-    """Export rows for only those visits that have gained a row since the given moment."""
-    late = (tables.within(name, period).where(_loaded_since(since)) for name in SERVICE_DATE)
+def rebuild_touched(tables: Tables, period: Period, stamp: RunStamp) -> DataFrame:
+    """Export rows for only those visits that have gained a row since the stamped run."""
+    is_late = _loaded_since(stamp.run_time)
+    late = (tables.within(name, period).where(is_late) for name in SERVICE_DATE)
     touched = materialize(stack(rows.select(VISIT) for rows in late).distinct(), "touched")
 
     def of_touched_visits(_: str, rows: DataFrame) -> DataFrame:
@@ -46,14 +47,16 @@ def rebuild_touched(tables: Tables, period: Period, stamp: RunStamp, since: date
 
 
 def changed_rows(rebuilt: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rebuilt rows that are new or differ from the stored ones, with what changed."""
+    """The rebuilt rows that are new or differ from the stored ones, with what changed.
+
+    A stored visit keeps the stamps of the run that exported it.
+    """
     earlier = stored.select(*EXPORT_KEY, F.struct(*EXPORT_COLUMNS).alias("old"))
     is_new = F.col("old").isNull()
-    differing = names_where(
-        {name: ~F.equal_null(name, f"old.{name}") for name in EXPORT_COLUMNS}
-    )
+    differing = names_where({name: ~F.equal_null(name, f"old.{name}") for name in EXPORT_COLUMNS})
     return (
         rebuilt.join(earlier, EXPORT_KEY, "left")
+        .withColumns({name: F.coalesce(f"old.{name}", name) for name in DEFAULT_STAMP.cells()})
         .select(
             *EXPORT_COLUMNS,
             F.when(is_new, "inserted").otherwise("updated").alias("change_type"),
@@ -65,14 +68,9 @@ def changed_rows(rebuilt: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def refresh_export(
-    store: ExportStore,
-    tables: Tables,
-    period: Period,
-    stamp: RunStamp,
-    since: datetime,
-    work_dir: str,
+    store: ExportStore, tables: Tables, period: Period, stamp: RunStamp, work_dir: str
 ) -> DataFrame:
-    """Merge everything loaded since a moment into the store, and return the changed rows.
+    """Merge everything loaded since the stamped run into the store, and return the changed rows.
 
     The merged facilities are first written to ``work_dir`` and only then copied into the store.
     A refresh that stops at any point can therefore be finished by calling it with the same folder.
@@ -85,7 +83,7 @@ def refresh_export(
         return spark.read.schema(_CHANGES_SCHEMA).parquet(changes_dir)
 
     def compare() -> Facts:
-        found = changed_rows(rebuild_touched(tables, period, stamp, since), store.read(period))
+        found = changed_rows(rebuild_touched(tables, period, stamp), store.read(period))
         return {"changed_visits": write_table(found, changes_dir).count()}
 
     def merge() -> Facts:
@@ -116,8 +114,8 @@ def export_late_row_refresh(
 ) -> DataFrame:
     """Take late visits, diagnoses, charges and procedures into a stored export.
 
-    ``stamp`` is that of the stored export, and rows loaded from its run time on are late. If
-    ``output_dir`` lacks the period, the export is first stored as it stood at that time. Returns
+    Rows are late if they were loaded at or after the stored export's run time. If ``output_dir``
+    lacks the period, the export is first stored as it stood at the run time of ``stamp``. Returns
     every refreshed visit as inserted, updated or unchanged, with the columns that changed.
     """
     tables = open_tables(spark, source)
@@ -131,11 +129,13 @@ def export_late_row_refresh(
         return {}
 
     # The finding is recorded, so that a half-written original is not later taken for a whole one.
-    if not log.run_once("inspect", lambda: {"stored": store.has(period)})["stored"]:
+    if log.run_once("inspect", lambda: {"stored": store.has(period)})["stored"]:
+        stamp = RunStamp.oldest_in(store.read(period)) or stamp
+    else:
         log.run_once("original", store_original)
 
     attempt = f"refresh-{sum(step.startswith('refresh-') for step in log.finished()):06d}"
-    changes = refresh_export(store, tables, period, stamp, stamp.run_time, f"{work_dir}/{attempt}")
+    changes = refresh_export(store, tables, period, stamp, f"{work_dir}/{attempt}")
     log.record(attempt, {})
 
     unchanged = F.col("change_type").isNull()

@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from visitledger.functions.lists import SEPARATOR
 from visitledger.functions.money import or_zero
 from visitledger.functions.text import matches_whole
+from visitledger.plans.inbox.conform import conform
 from visitledger.sources.schemas import EXPORT_COLUMNS
 from visitledger.sources.tables import Source, open_tables
 
@@ -41,3 +43,21 @@ def inbox_column_profile(spark: SparkSession, source: Source) -> DataFrame:
             F.max(F.nvl2(cell, n, F.lit(0))).alias("top_count"),
         )
     )
+
+
+def inbox_problem_report(spark: SparkSession, source: Source) -> DataFrame:
+    """Per received file and column: the cells that could not be read, as feedback for the sender.
+
+    ``rejected_rows`` are those of the affected rows that went to quarantine, and ``first_row_no``
+    tells the sender where to look.
+    """
+    return (
+        conform(open_tables(spark, source)["export_inbox"])
+        .withColumn("column_name", F.explode(F.split("problems", SEPARATOR)))
+        .groupBy("file_id", "column_name")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(~F.col("accepted")).alias("rejected_rows"),
+            F.min("row_no").alias("first_row_no"),
+        )
+    )

@@ -7,6 +7,7 @@ loaded whole or set aside whole.
 import re
 from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,8 +54,7 @@ class StagingArea:
         uploads = materialize(self._new_uploads(drop_dir, names), "uploads")
         # One short text per file, which is less than Spark's own listing of the folder holds.
         paths = sorted(path for (path,) in uploads.select("path").collect())
-        for offset in range(0, len(paths), files_per_batch):
-            batch = paths[offset : offset + files_per_batch]
+        for batch in batched(paths, files_per_batch):
             literal_paths = [re.sub(r"([*?\[\]{}\\])", r"\\\1", path) for path in batch]
             lines = materialize(read_lines(self._spark, literal_paths), "lines")
             self._stage(uploads.where(F.col("path").between(batch[0], batch[-1])), lines)
@@ -88,7 +88,7 @@ class StagingArea:
         kind = F.when(pasted, "header").when(chars == 0, "empty").otherwise("staged")
 
         # Spreadsheets may put a byte order mark before the header.
-        names = F.array(F.ltrim(first_cell, F.lit("﻿")), *EXPORT_COLUMNS[1:])
+        names = F.array(F.ltrim(first_cell, F.lit("\ufeff")), *EXPORT_COLUMNS[1:])
         openings = lines.groupBy("file_path").agg(
             F.min("position").alias("header_position"),
             F.min_by(names == F.lit(EXPORT_COLUMNS), "position").alias("header_fits"),

@@ -1 +1,11 @@
 """Getting the facilities' own tables into the central store."""
+
+from visitledger.plans.ingest.extract import extract_period
+from visitledger.plans.ingest.history import visit_version_history
+from visitledger.plans.ingest.load import source_load
+
+__all__ = [
+    "extract_period",
+    "source_load",
+    "visit_version_history",
+]

@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from visitledger.functions.codes import is_principal, is_well_formed
 from visitledger.functions.text import is_filled
+from visitledger.operators.joins import join_lookup
 from visitledger.operators.ranking import top_per_key
+from visitledger.plans.export.procedures import (
+    DENTAL,
+    GENERAL,
+    GENERAL_CODE_SOURCES,
+    with_candidate_codes,
+)
 from visitledger.plans.facts import FACILITY_MONTH, visit_months
 from visitledger.sources.schemas import VISIT
 from visitledger.sources.tables import Source, open_tables
@@ -42,6 +49,35 @@ def diagnosis_coding_audit(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def procedure_code_sources(spark: SparkSession, source: Source) -> DataFrame:
+    """Per facility: where the codes of its procedures come from, and how many have none.
+
+    The export falls back through several columns for a code, so this shows which catalogue needs
+    filling in. ``none`` and ``uncatalogued`` rows never reach the export; ``empty`` ones reach it
+    without a code. As in the export, a row counts once for each catalogue entry that it matches.
+    """
+    tables = open_tables(spark, source)
+    entries = tables.lookup("dttm").withColumn("tmcode", F.col("code"))
+    dental_source = (
+        F.when(F.col("code").isNull(), "uncatalogued")
+        .when(F.coalesce("icd10tm_operation_code", "icd9cm") == "", "empty")
+        .when(F.col("icd10tm_operation_code").isNotNull(), "catalogue_icd10")
+        .when(F.col("icd9cm").isNotNull(), "catalogue_icd9")
+    )
+    general_source = F.coalesce(*(F.when(is_filled(name), name) for name in GENERAL_CODE_SOURCES))
+    dental = join_lookup(tables["dtmain"], entries, ["hospcode", "tmcode"])
+    general = with_candidate_codes(tables["doctor_operation"], tables)
+    keys = ["hospcode", "source", "code_source"]
+    return (
+        dental.select("hospcode", F.lit(DENTAL), dental_source)
+        .union(general.select("hospcode", F.lit(GENERAL), general_source))
+        .toDF(*keys)
+        .fillna("none", ["code_source"])
+        .groupBy(*keys)
+        .agg(F.count("*").alias("n_rows"))
+    )
+
+
 def audit_visit_sample(
     spark: SparkSession, source: Source, *, size: int = 10, seed: int = 1
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from visitledger.operators.joins import stack
 from visitledger.period import Period
 from visitledger.sources.schemas import LOOKUP_LISTS, SCHEMAS, SERVICE_DATE
 
@@ -39,6 +40,31 @@ class Tables:
         """Tables from anywhere else, such as a catalog."""
         return cls(frames.__getitem__)
 
+    @classmethod
+    def of_one_facility(
+        cls, open_table: Callable[[str], DataFrame], hospcode: str | None = None
+    ) -> Tables:
+        """One facility's tables as its own database has them: each list apart, and no ``hospcode``.
+
+        Without ``hospcode``, the code comes from the single row of the ``opdconfig`` table.
+        """
+        if hospcode is None:
+            configured = open_table("opdconfig").select("hospitalcode").take(2)
+            if len(configured) != 1 or configured[0][0] is None:
+                raise ValueError("opdconfig does not hold exactly one code; pass hospcode")
+            hospcode = configured[0][0]
+        added = {"hospcode": F.lit(hospcode), "loaded_at": F.localtimestamp()}
+
+        def central(name: str) -> DataFrame:
+            if name != "lookups":
+                return open_table(name).withColumns(added).to(SCHEMAS[name])
+            return stack(
+                open_table(own).withColumns({**added, "source_table": F.lit(own)}).to(SCHEMAS[name])
+                for own in LOOKUP_LISTS
+            )
+
+        return cls(central)
+
     def __getitem__(self, name: str) -> DataFrame:
         return self._declared(name, self._open(name))
 

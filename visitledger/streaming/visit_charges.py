@@ -45,12 +45,14 @@ def start_visit_charges(
         .withColumn("charge", as_instant("loaded_at"))
         .withWatermark("charge", disorder)
     )
-    reach = F.expr(f"INTERVAL {within_hours:d} HOURS")
+    # Spark adds long intervals to instants by the session's clock, which daylight saving shifts.
+    # So the join reaches a little further, and the exact limit is applied to the local times.
+    limit, reach = (F.expr(f"INTERVAL {hours:d} HOURS") for hours in (within_hours, within_hours + 2))
     near = F.col("charge").between(F.col("arrival") - reach, F.col("arrival") + reach)
     matches = arrivals.join(charges, [*(arrivals[key] == charges[key] for key in VISIT), near])
     stored = matches.select(
         *(arrivals[key] for key in VISIT), "loaded_at", "n_lines", "price", "arrived_at"
-    )
+    ).where(F.abs(F.col("loaded_at") - F.col("arrived_at")) <= limit)
     writer = stored.writeStream.format("parquet").option("path", f"{output_dir}/matches")
     return start(writer, output_dir, every)
 
