@@ -60,6 +60,11 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def data_files(folder: str) -> list[Path]:
+    """The files that Spark wrote under a folder. Their names differ on every write."""
+    return sorted(Path(folder).rglob("part-*"))
+
+
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with the folder's tables as views."""
     connection = duckdb.connect()

@@ -1,36 +1,49 @@
 """Every job that has a SQL statement returns exactly what the statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support import assert_same, connect, sample_dir
+from tests.support import assert_same, connect, sample_dir, write_tables
 from visitledger.cli import JOBS
 from visitledger.sqlspec import has_spec, spec_sql
 
 STATED_JOBS = [name for name in JOBS if has_spec(name)]
 
-
-def check(spark, name, folder):
-    database = connect(folder)
-    database.sql(spec_sql(name)).create("expected")
-    expected = database.table("expected")
-    assert_same(JOBS[name](spark, folder), expected)
-    return len(expected)
-
-
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_sample_tables(spark, name):
-    assert check(spark, name, sample_dir("sf0.01")) > 0
-
-
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_messy_tables_without_broadcasts(spark, configure, messy, name):
-    """Joins take the path for large lookups, in a zone whose clocks change."""
-    configure(
-        {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.session.timeZone": "America/Santiago"}
-    )
-    assert check(spark, name, messy) > 0
+# On the messy tables, joins take the path for large lookups, in a zone whose clocks change.
+AWKWARD_SESSION = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.session.timeZone": "America/Santiago",
+}
+
+
+@pytest.fixture(scope="module", params=["sample", "messy", "empty"])
+def comparisons(request, spark, messy, tmp_path_factory):
+    """The selected jobs, running side by side, as tiny jobs mostly wait for planning."""
+    session = spark.newSession()
+    if request.param == "sample":
+        folder = sample_dir("sf0.01")
+    elif request.param == "empty":
+        folder = write_tables(tmp_path_factory.mktemp("empty"))
+    else:
+        folder = messy
+        for name, value in AWKWARD_SESSION.items():
+            session.conf.set(name, value)
+
+    def compare(name):
+        database = connect(folder)
+        database.sql(spec_sql(name)).create("expected")
+        expected = database.table("expected")
+        assert_same(JOBS[name](session, folder), expected)
+        assert len(expected) > 0 or request.param == "empty"
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    names = [case["name"] for case in cases if case["comparisons"] == request.param]
+    pool = ThreadPoolExecutor(5)
+    yield {name: pool.submit(compare, name) for name in names}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_empty_tables(spark, source, name):
-    check(spark, name, source())
+def test_job_agrees_with_its_statement(comparisons, name):
+    comparisons[name].result()

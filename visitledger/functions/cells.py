@@ -4,7 +4,7 @@ Each takes a trimmed cell and gives a typed value, or null if the cell is unread
 checked before the cast, because Spark's casts accept forms such as ``6.8E+11`` and ``2025-7``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +25,15 @@ def tidy(cell: ColumnOrName) -> Column:
     return empty_to_null(F.trim(cell))
 
 
+def read_with(reader: Callable[[Column], Column], cell: ColumnOrName) -> Column:
+    """Tidy a cell once and hand it to a reader.
+
+    Binding the cell in a lambda also keeps the reader out of the stage's generated method. A dozen
+    readers in line make that method too large for the JVM to compile, which halves the speed.
+    """
+    return F.transform(F.array(tidy(cell)), lambda tidied: reader(tidied))[0]
+
+
 def read_digits(cell: Column) -> Column:
     return F.when(matches_whole(cell, "[0-9]+"), cell)
 

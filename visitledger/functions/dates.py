@@ -18,14 +18,10 @@ def week_start(day: ColumnOrName) -> Column:
     return F.trunc(day, "week")
 
 
-def since_epoch(moment: ColumnOrName) -> Column:
-    """A local timestamp as an interval, whatever the session's zone. Negate it to sort back."""
-    return as_column(moment) - local_time("1970-01-01")
-
-
-def as_instant(moment: ColumnOrName) -> Column:
-    """A local timestamp read as UTC, for watermarks. No hour is skipped or repeated."""
-    return F.timestamp_seconds(since_epoch(moment).cast("decimal(18,6)"))
+def epoch_micros(moment: ColumnOrName) -> Column:
+    """A local timestamp as a number. No hour is skipped or repeated, whatever the session's zone."""
+    seconds = (as_column(moment) - local_time("1970-01-01")).cast("decimal(18,6)")
+    return F.unix_micros(F.timestamp_seconds(seconds))
 
 
 def local_time(moment: datetime | str) -> Column:

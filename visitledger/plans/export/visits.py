@@ -29,12 +29,13 @@ def select_eligible(tables: Tables, period: Period) -> DataFrame:
     """
     persons = least_per_key(tables["person"].withColumnRenamed("patient_hn", "hn"), PATIENT)
     registered = persons.join(tables["patient"].distinct(), PATIENT)
-    candidates = join_lookup(visit_rows(tables, "ovst", period), registered, PATIENT, "inner")
+    visits = visit_rows(tables, "ovst", period)
+    candidates = join_lookup(visits, registered, PATIENT, "inner")
     covered = join_lookup(candidates, coverage_schemes(tables), SCHEME).drop("loaded_at")
     return (
         least_per_key(covered, PERIOD_VISIT, ["person_id", *_VISIT_FIELDS])
-        .join(least_per_key(tables["ovst_seq"], VISIT), VISIT)
-        .join(least_per_key(tables["opdscreen"], VISIT), VISIT)
+        .join(least_per_key(_near(visits, tables["ovst_seq"]), VISIT), VISIT)
+        .join(least_per_key(_near(visits, tables["opdscreen"]), VISIT), VISIT)
         .select(
             *PERIOD_VISIT,
             "person_id",
@@ -88,3 +89,15 @@ def masked_visit_header(
     """
     fields = (value.alias(name) for name, value in masked_fields().items())
     return eligible_visits(spark, source, period=period).select(*VISIT, *fields)
+
+
+def _near(visits: DataFrame, undated: DataFrame) -> DataFrame:
+    """The rows of an undated table whose visit number lies within the range of ``visits``.
+
+    Such a table holds all of history. Visit numbers rise with time, so this keeps most of it out of
+    the shuffle; however they are given out, no row that could match is lost. The broadcast has one
+    row per facility, and five-digit codes allow no more than 100,000 of those.
+    """
+    ranges = visits.groupBy("hospcode").agg(F.min("vn").alias("first"), F.max("vn").alias("last"))
+    bounded = undated.join(F.broadcast(ranges), "hospcode")
+    return bounded.where(F.col("vn").between(F.col("first"), F.col("last"))).select(undated.columns)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitledger.functions.codes import DIABETES, category, is_principal
-from visitledger.functions.dates import month_label, since_epoch
+from visitledger.functions.dates import epoch_micros, month_label
 from visitledger.functions.lists import sorted_list
 from visitledger.functions.privacy import citizen_id
 from visitledger.functions.text import is_filled
@@ -38,7 +38,7 @@ def as_last_sent(visit_rows: DataFrame, field: str) -> DataFrame:
 
     Ties go to the earliest date and then to the least value of the field, nulls last.
     """
-    rows = visit_rows.select(*VISIT, "vstdate", field, (-since_epoch("loaded_at")).alias("age"))
+    rows = visit_rows.select(*VISIT, "vstdate", field, (-epoch_micros("loaded_at")).alias("age"))
     return least_per_key(rows, VISIT, ["age", "vstdate", F.col(field).isNull()]).drop("age")
 
 

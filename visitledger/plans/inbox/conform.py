@@ -3,7 +3,7 @@
 from functools import partial, reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitledger.functions import cells
@@ -48,19 +48,17 @@ def conform(received: DataFrame) -> DataFrame:
     its length tells whether it was cut. ``raw`` keeps the cells of rows that are not accepted.
     """
     readers = REQUIRED | OPTIONAL
-
-    def cell(name: str) -> Column:
-        return cells.tidy(f"raw.{'hdc_date' if name == 'vn' else name}")
-
-    typed = received.withColumn("raw", F.struct(*EXPORT_COLUMNS)).withColumns(
+    texts = [name for name in EXPORT_COLUMNS if name not in (*readers, "list_drug_name")]
+    typed = received.withColumn("vn", F.col("hdc_date")).withColumns(
         {
-            **{name: cell(name) for name in EXPORT_COLUMNS if name != "list_drug_name"},
-            **{name: read(cell(name)) for name, read in readers.items()},
-            **{name: cells.read_code_list(cell(text)) for name, text in CODE_LISTS.items()},
+            **{name: cells.tidy(name) for name in texts},
+            **{name: cells.read_with(reader, name) for name, reader in readers.items()},
+            **{name: cells.read_code_list(cells.tidy(text)) for name, text in CODE_LISTS.items()},
+            "raw": F.struct(*EXPORT_COLUMNS),
         }
     )
     failed = {name: F.col(name).isNull() for name in REQUIRED}
-    failed |= {name: F.col(name).isNull() & cell(name).isNotNull() for name in OPTIONAL}
+    failed |= {name: F.col(name).isNull() & (F.trim(f"raw.{name}") != "") for name in OPTIONAL}
     accepted = reduce(and_, (F.col(name).isNotNull() for name in REQUIRED))
     return typed.withColumns(
         {

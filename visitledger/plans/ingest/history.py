@@ -10,6 +10,7 @@ from visitledger.functions.dates import local_time, month_label
 from visitledger.functions.text import is_filled
 from visitledger.operators.dedupe import least_per_key
 from visitledger.operators.history import number_versions
+from visitledger.operators.joins import join_lookup
 from visitledger.plans.export.layout import DEFAULT_STAMP
 from visitledger.sources.schemas import VISIT
 from visitledger.sources.tables import Source, open_tables
@@ -38,16 +39,25 @@ def merge_loads(table: VersionedTable, visit_rows: DataFrame) -> None:
     if newest is None:
         return
 
-    # Each touched visit's open version goes first, so the new rows are compared with it.
     open_versions = (
         table.read()
         .where(F.col("valid_to").isNull())
-        .join(rows.select(VISIT).distinct(), VISIT, "left_semi")
         .withColumnsRenamed({"valid_from": "loaded_at", "version_no": "step"})
         .drop("valid_to")
     )
-    loads = least_per_key(rows, [*VISIT, "loaded_at"]).withColumn("step", F.lit(1))
-    versions = number_versions(open_versions.unionByName(loads), VISIT, "loaded_at", CONTENT, "step")
+    # Nearly all visits are sent once. Only the others need their rows put in order.
+    sent = rows.groupBy(*VISIT).count().join(open_versions, VISIT, "left")
+    again = sent.where((F.col("count") > 1) | F.col("step").isNotNull()).select(VISIT)
+    again = materialize(again, "sent-again")
+    firsts = join_lookup(rows, again, VISIT, "left_anti").withColumn("version_no", F.lit(1))
+
+    loads = least_per_key(join_lookup(rows, again, VISIT, "left_semi"), [*VISIT, "loaded_at"])
+    observations = join_lookup(open_versions, again, VISIT, "left_semi").unionByName(
+        loads.withColumn("step", F.lit(1))
+    )
+    versions = number_versions(observations, VISIT, "loaded_at", CONTENT, "step").unionByName(
+        firsts.withColumnRenamed("loaded_at", "valid_from"), allowMissingColumns=True
+    )
     table.upsert(
         f"{newest:%Y%m%dT%H%M%S%f}",
         materialize(versions, "versions"),

@@ -37,7 +37,7 @@ def complaint_diagnosis_model(
     source: Source,
     *,
     split: date = DEFAULT_SPLIT,
-    vocabulary_size: int = 8_192,
+    vocabulary_size: int = 2_048,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Learn diagnoses from earlier complaints, and suggest one for each visit from ``split`` on.

@@ -1,7 +1,7 @@
 """Grouping patients by how much care they use."""
 
 import numpy as np
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from visitledger.functions.money import LEDGER_TOTAL
 from visitledger.functions.text import is_filled
 from visitledger.operators.joins import attach
-from visitledger.session import run_concurrently
 from visitledger.sources.schemas import PATIENT
 from visitledger.sources.tables import Source, Tables, open_tables
 from visitledger.sources.workspace import materialize
@@ -38,12 +37,11 @@ def care_use(tables: Tables) -> DataFrame:
 
 
 def patient_segments(
-    spark: SparkSession, source: Source, *, segments: int = 6, starts: int = 3
+    spark: SparkSession, source: Source, *, segments: int = 6, seed: int = 1
 ) -> DataFrame:
     """Sort patients into groups by their use of care, numbered from the lightest use upwards.
 
-    The groups come from k-means on the standardised logarithms of the measures. K-means can settle
-    on a poor grouping, so the best of several ``starts`` is kept.
+    The groups come from k-means on the standardised logarithms of the measures.
     """
     patients = materialize(care_use(open_tables(spark, source)), "care-use")
     logs = [F.log1p(F.col(name).cast("double")) for name in MEASURES]
@@ -54,12 +52,8 @@ def patient_segments(
     scaled = [(log - mean) / sd if sd else F.lit(0.0) for log, (mean, sd) in zip(logs, moments)]
     points = patients.withColumn("features", array_to_vector(F.array(*scaled)))
 
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, tol=1e-2).fit(points)
-
-    fits = run_concurrently(spark, fit, range(starts))
-    best = min(fits, key=lambda model: model.summary.trainingCost)
-    use = np.sum(best.clusterCenters(), axis=1)
+    model = KMeans(k=segments, seed=seed, tol=1e-2).fit(points)
+    use = np.sum(model.clusterCenters(), axis=1)
     numbers = F.lit((use.argsort().argsort() + 1).tolist())
     segment = numbers[F.col("prediction")].alias("segment")
-    return best.transform(points).select(*patients.columns, segment)
+    return model.transform(points).select(*patients.columns, segment)

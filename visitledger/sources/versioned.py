@@ -76,7 +76,12 @@ class VersionedTable:
             touched = touched.union(replaced.select(self._partition))
         partitions = [name for (name,) in touched.distinct().collect()]
         kept = self.read(partitions).join(changes.select(self._keys), self._keys, "left_anti")
-        self.replace(batch, partitions, changes.unionByName(kept), notes=notes)
+        # The kept rows already lie in well-sized files, and go from there straight to the new ones.
+        self.replace(batch, partitions, self.gather(changes).unionByName(kept), notes=notes)
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that a small partition becomes one file, and a large one several."""
+        return rows.select("*", self._partition).hint("rebalance", _PART).drop(_PART)
 
     def replace(
         self,
@@ -91,7 +96,7 @@ class VersionedTable:
             return
         version = f"{len(self._versions):010d}_{batch}"
         path = f"{self._folder}/{version}"
-        placed = rows.select(*self._schema.names, self._partition).hint("rebalance", _PART)
+        placed = rows.select(*self._schema.names, self._partition)
         writer = placed.write.option("partitionOverwriteMode", "static")
         writer.parquet(path, mode="overwrite", partitionBy=_PART)
 

@@ -1,21 +1,35 @@
-"""Charge lines attached to their visits as both arrive."""
+"""Charge lines attached to their visits as both arrive.
 
-from collections.abc import Iterator
+A stream-stream join would pair every arrival of a visit with every one of its lines, all in one
+task. Here each batch is first reduced to one row per visit and load time. An arrival's lines are
+then the difference of two running sums over that timeline, so the work stays linear for any visit.
+"""
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import math
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from visitledger.functions.dates import as_instant
-from visitledger.functions.money import total
+from visitledger.functions.dates import epoch_micros, week_start
+from visitledger.functions.money import LEDGER_TOTAL, or_zero, total
 from visitledger.functions.text import is_filled
 from visitledger.sources.schemas import VISIT
 from visitledger.sources.tables import Source, open_tables
-from visitledger.sources.workspace import new_folder
+from visitledger.sources.versioned import VersionedTable
+from visitledger.sources.workspace import cached, new_folder, write_table
 from visitledger.streaming.feeds import DEFAULT_BATCHES, replay, start
 
-_LOAD_TOTALS = "hospcode string, vn string, loaded_at timestamp_ntz, n_lines long, price decimal(38,3)"
+_MOMENT = [*VISIT, "loaded_at"]
+_TIMELINE = (
+    "hospcode string, vn string, loaded_at timestamp_ntz, arrival boolean, n_lines long, "
+    f"price {LEDGER_TOTAL}"
+)
+_MATCHES = (
+    "hospcode string, vn string, arrived_at timestamp_ntz, n_lines long, "
+    f"price {LEDGER_TOTAL}, last_line_at timestamp_ntz"
+)
 
 
 def start_visit_charges(
@@ -23,51 +37,45 @@ def start_visit_charges(
     lines: DataFrame,
     output_dir: str,
     *,
-    within_hours: int = 168,
-    disorder: str = "1 day",
+    within: timedelta = timedelta(hours=168),
     every: str | None = None,
 ) -> StreamingQuery:
-    """Join a stream of visit rows to a stream of charge lines, and append every match.
+    """Follow streams of visit rows and charge lines, and append what each batch adds to an arrival.
 
-    Both feeds come in the order of ``loaded_at``, give or take ``disorder``. That lets watermarks
-    clear the join's state, which holds only the rows that can still find a partner.
+    The timeline is stored by week, and a batch reads only the weeks within reach of its own rows.
+    No row is ever too late, and the cost of a batch does not grow with history.
     """
-    arrivals = (
-        visits.where(is_filled("vn"))
-        .select(
-            *VISIT, F.col("loaded_at").alias("arrived_at"), as_instant("loaded_at").alias("arrival")
-        )
-        .withWatermark("arrival", disorder)
-        .dropDuplicates([*VISIT, "arrival"])
-    )
-    charges = (
-        _combine_lines(lines.where(is_filled("vn")))
-        .withColumn("charge", as_instant("loaded_at"))
-        .withWatermark("charge", disorder)
+    timeline = _timeline_table(visits.sparkSession, output_dir)
+    events = visits.select(*_MOMENT, F.lit(True), F.lit(0), F.lit(None)).union(
+        lines.select(*_MOMENT, F.lit(False), F.lit(1), "sum_price")
     )
-    # Spark adds long intervals to instants by the session's clock, which daylight saving shifts.
-    # So the join reaches a little further, and the exact limit is applied to the local times.
-    limit, reach = (F.expr(f"INTERVAL {hours:d} HOURS") for hours in (within_hours, within_hours + 2))
-    near = F.col("charge").between(F.col("arrival") - reach, F.col("arrival") + reach)
-    matches = arrivals.join(charges, [*(arrivals[key] == charges[key] for key in VISIT), near])
-    stored = matches.select(
-        *(arrivals[key] for key in VISIT), "loaded_at", "n_lines", "price", "arrived_at"
-    ).where(F.abs(F.col("loaded_at") - F.col("arrived_at")) <= limit)
-    writer = stored.writeStream.format("parquet").option("path", f"{output_dir}/matches")
-    return start(writer, output_dir, every)
+    events = events.toDF(*_MOMENT, "arrival", "n_lines", "price").where(is_filled("vn"))
+    reach = math.ceil(within / timedelta(weeks=1))
+
+    def match(rows: DataFrame, batch: int) -> None:
+        if timeline.has_applied(batch):
+            return
+        touched = [week for (week,) in rows.select(_week()).distinct().collect()]
+        near = {str(week + timedelta(weeks=n)) for week in touched for n in range(-reach, reach + 1)}
+        with cached(_merge_moments(timeline.read(near), rows)) as moments:
+            write_table(_new_matches(moments, within), f"{output_dir}/matches/{batch}")
+            changed = timeline.gather(moments.where(_week().isin(touched)))
+            timeline.replace(batch, [str(week) for week in touched], changed)
+
+    return start(events.writeStream.foreachBatch(match), output_dir, every)
 
 
 def read_visit_charges(spark: SparkSession, output_dir: str) -> DataFrame:
     """The stored matches, added up per arrival. Arrivals that may still gain lines are included."""
-    schema = f"{_LOAD_TOTALS}, arrived_at timestamp_ntz"
+    batches = _timeline_table(spark, output_dir).applied_batches()
     return (
-        spark.read.schema(schema)
-        .parquet(f"{output_dir}/matches")
+        spark.read.schema(_MATCHES)
+        .parquet(*(f"{output_dir}/matches/{batch}" for batch in batches))
         .groupBy(*VISIT, "arrived_at")
         .agg(
             F.sum("n_lines").alias("n_lines"),
             total("price").alias("price"),
-            F.max("loaded_at").alias("last_line_at"),
+            F.max("last_line_at").alias("last_line_at"),
         )
     )
 
@@ -90,20 +98,54 @@ def stream_visit_charges(
     return read_visit_charges(spark, output_dir)
 
 
-def _combine_lines(lines: DataFrame) -> DataFrame:
-    """Add up the lines of one visit and load within each task, before they are shuffled.
+def _week() -> Column:
+    return week_start(F.to_date("loaded_at"))
 
-    A streaming aggregate would hold the newest lines back until the watermark has passed them. This
-    keeps no state, yet a visit with millions of lines reaches the join as a few rows.
-    """
-    keys = [*VISIT, "loaded_at"]
 
-    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(keys, use_threads=False)
-            sums = groups.aggregate([([], "count_all"), ("price", "sum")])
-            named = sums.rename_columns({"count_all": "n_lines", "price_sum": "price"})
-            yield from named.select([*keys, "n_lines", "price"]).to_batches()
+def _timeline_table(spark: SparkSession, output_dir: str) -> VersionedTable:
+    return VersionedTable(spark, f"{output_dir}/timeline", _TIMELINE, _MOMENT, _week())
 
-    wide_price = F.col("sum_price").cast("decimal(38,3)").alias("price")
-    return lines.select(*keys, wide_price).mapInArrow(combine, _LOAD_TOTALS)
+
+def _merge_moments(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """One row per visit and load time: everything so far, and the part that the batch brought."""
+    new = F.col("new")
+    return (
+        batch.withColumn("new", F.lit(True))
+        .unionByName(stored.withColumn("new", F.lit(False)))
+        .groupBy(*_MOMENT)
+        .agg(
+            F.bool_or("arrival").alias("arrival"),
+            F.sum("n_lines").alias("n_lines"),
+            total("price").alias("price"),
+            F.bool_or(F.col("arrival") & ~new).alias("known_arrival"),
+            F.sum(F.when(new, F.col("n_lines"))).alias("new_lines"),
+            F.sum(F.when(new, F.col("price"))).alias("new_price"),
+        )
+    )
+
+
+def _new_matches(moments: DataFrame, within: timedelta) -> DataFrame:
+    """A new arrival takes all lines within reach, and a known one only the new lines."""
+    reach = within // timedelta(microseconds=1)
+    in_time = Window.partitionBy(*VISIT).orderBy("micros")
+    through_end = in_time.rangeBetween(Window.unboundedPreceding, reach)
+    before_start = in_time.rangeBetween(Window.unboundedPreceding, -reach - 1)
+
+    def in_reach(name: str) -> Column:
+        return or_zero(F.sum(name).over(through_end)) - or_zero(F.sum(name).over(before_start))
+
+    def totals(n_lines: str, price: str) -> Column:
+        last = F.max(F.when(F.col(n_lines) > 0, F.col("loaded_at"))).over(through_end)
+        return F.struct(
+            in_reach(n_lines).alias("n_lines"),
+            in_reach(price).cast(LEDGER_TOTAL).alias("price"),
+            last.alias("last_line_at"),
+        )
+
+    gained = F.when(F.col("known_arrival"), totals("new_lines", "new_price"))
+    return (
+        moments.withColumn("micros", epoch_micros("loaded_at"))
+        .withColumn("gained", gained.otherwise(totals("n_lines", "price")))
+        .where(F.col("arrival") & (F.col("gained.n_lines") > 0))
+        .select(*VISIT, F.col("loaded_at").alias("arrived_at"), "gained.*")
+    )
