@@ -44,10 +44,12 @@ def test_month_end_resumes_and_audits_own_and_received_rows(spark, messy, out, s
     audit = inbox.month_end_run(spark, messy, output_dir=out)
     assert data_files(f"{run_dir}/delivered") + data_files(f"{run_dir}/conformed") == finished
 
+    # The SQL needs file_id and row_no to be a key, so each delivered file gets its own thousand.
     database = connect(messy)
     database.sql(f"""
         CREATE TABLE combined AS FROM export_inbox UNION ALL BY NAME
-        SELECT *, 0 AS file_id, row_number() OVER (PARTITION BY hospcode ORDER BY hdc_date) AS row_no
+        SELECT *, 0 AS file_id, 1000 * hospcode::INT
+               + row_number() OVER (PARTITION BY hospcode ORDER BY hdc_date) AS row_no
         FROM ({spec_sql("visit_export")});
         CREATE OR REPLACE VIEW export_inbox AS FROM combined
     """)
@@ -55,8 +57,8 @@ def test_month_end_resumes_and_audits_own_and_received_rows(spark, messy, out, s
     assert_same(audit, expected.select(*audit.columns))
 
     places = ["hospcode", "vn", "file_id", "row_no"]
-    newest = database.sql(spec_sql("inbox_consolidate")).select(*places).fetchall()
-    assert rows_of(spark.read.parquet(f"{run_dir}/central"), *places) == sorted(newest)
+    newest = database.sql(spec_sql("inbox_consolidate")).select(", ".join(places) + " % 1000")
+    assert rows_of(spark.read.parquet(f"{run_dir}/central"), *places) == sorted(newest.fetchall())
 
     log = RunLog(spark, f"{run_dir}/_stages")
     received = len(database.table("combined"))

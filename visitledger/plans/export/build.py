@@ -8,7 +8,7 @@ from visitledger.operators.joins import attach
 from visitledger.period import DEFAULT_PERIOD, Period
 from visitledger.plans.export.charges import summarise_charges
 from visitledger.plans.export.diagnoses import summarise_diagnoses
-from visitledger.plans.export.layout import DEFAULT_STAMP, PERIOD_VISIT, RunStamp, render
+from visitledger.plans.export.layout import DEFAULT_STAMP, RunStamp, export_key, render
 from visitledger.plans.export.procedures import summarise_procedures
 from visitledger.plans.export.visits import masked_fields, select_eligible
 from visitledger.sources.export_store import ExportStore
@@ -27,7 +27,7 @@ def summarise_visits(tables: Tables, period: Period) -> DataFrame:
     """
     return attach(
         select_eligible(tables, period).withColumns(masked_fields()),
-        PERIOD_VISIT,
+        export_key(period),
         summarise_diagnoses(tables, period),
         summarise_charges(tables, period),
         summarise_procedures(tables, period),

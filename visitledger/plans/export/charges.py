@@ -7,7 +7,7 @@ from visitledger.functions.lists import merged_sorted_list, sorted_list
 from visitledger.functions.money import cut_to_cents
 from visitledger.operators.joins import join_lookup
 from visitledger.period import DEFAULT_PERIOD, Period
-from visitledger.plans.export.layout import PERIOD_VISIT, lists_as_text, visit_rows
+from visitledger.plans.export.layout import export_key, lists_as_text, visit_rows
 from visitledger.plans.lookups import LOGIN, drug_catalogue, logins
 from visitledger.sources.schemas import ITEM, VISIT
 from visitledger.sources.tables import Source, Tables, open_tables
@@ -42,7 +42,7 @@ def charge_totals(
 
     Sums are exact and are cut to two decimals only at the end.
     """
-    return _per_visit(open_tables(spark, source), period, *_totals()).drop("start_date")
+    return _per_visit(open_tables(spark, source), period, *_totals())
 
 
 def drug_lists(
@@ -53,7 +53,7 @@ def drug_lists(
     The provider labels are those of the login that keyed the line, not of the prescriber.
     """
     lists = _per_visit(open_tables(spark, source), period, *_drug_lists())
-    return lists_as_text(lists).drop("start_date")
+    return lists_as_text(lists)
 
 
 def drug_list_json(
@@ -79,7 +79,7 @@ def drug_list_json(
 
 def _per_visit(tables: Tables, period: Period, *aggregates: Column) -> DataFrame:
     lines = with_catalogue_and_login(visit_rows(tables, "opitemrece", period), tables)
-    return lines.groupBy(*PERIOD_VISIT).agg(*aggregates)
+    return lines.groupBy(*export_key(period)).agg(*aggregates)
 
 
 def _totals() -> list[Column]:

@@ -16,7 +16,7 @@ from visitledger.functions.lists import as_text, merged_ordered_list, ordered_li
 from visitledger.functions.text import is_filled
 from visitledger.operators.joins import join_lookup
 from visitledger.period import DEFAULT_PERIOD, Period
-from visitledger.plans.export.layout import PERIOD_VISIT, lists_as_text, visit_rows
+from visitledger.plans.export.layout import export_key, lists_as_text, visit_rows
 from visitledger.plans.lookups import PROVIDER, providers, with_physician_flag
 from visitledger.sources.schemas import VISIT
 from visitledger.sources.tables import Source, Tables, open_tables
@@ -44,7 +44,7 @@ def summarise_diagnoses(tables: Tables, period: Period) -> DataFrame:
         F.lit("-"),
         as_text(merged_ordered_list(if_principal("provider_labels"), by="icd10")),
     )
-    return diagnoses.groupBy(*PERIOD_VISIT).agg(
+    return diagnoses.groupBy(*export_key(period)).agg(
         F.size(codes).cast("long").alias("count_diag_use"),
         codes.alias("list_diag_code"),
         sorted_list(if_principal("icd10")).alias("pdx"),
@@ -68,7 +68,7 @@ def diagnosis_summary(
     made distinct on its own, so positions do not line up between lists.
     """
     summary = summarise_diagnoses(open_tables(spark, source), period)
-    return lists_as_text(summary).drop("start_date", "diagnosis_hn", "diagnosis_date")
+    return lists_as_text(summary).drop("diagnosis_hn", "diagnosis_date")
 
 
 def condition_visit_flags(

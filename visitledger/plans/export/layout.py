@@ -11,12 +11,9 @@ from pyspark.sql.types import ArrayType
 
 from visitledger.functions.lists import as_text
 from visitledger.functions.privacy import MASK
-from visitledger.period import Period
+from visitledger.period import Months, Period
 from visitledger.sources.schemas import EXPORT_COLUMNS, VISIT
-from visitledger.sources.tables import Tables, service_date
-
-# A visit within one period. With a single period, start_date is a constant that Spark folds away.
-PERIOD_VISIT = [*VISIT, "start_date"]
+from visitledger.sources.tables import Tables
 
 # Columns that the receivers' tables still have, with the fixed values that they expect there.
 PLACEHOLDERS = {
@@ -55,10 +52,19 @@ class RunStamp:
 DEFAULT_STAMP = RunStamp(datetime(2025, 8, 4, 12), "db", "v1")
 
 
+def export_key(period: Period) -> list[str]:
+    """What makes one row of the export: the visit and, over several months, the month."""
+    return [*VISIT, "start_date"] if isinstance(period, Months) else VISIT
+
+
+def with_export_key(rows: DataFrame, period: Period) -> DataFrame:
+    """The rows that name a visit, each with the start of the period of its own date."""
+    keyed = rows.where(F.col("vn").isNotNull())
+    return keyed.withColumn("start_date", period.start_of(F.col("vstdate")))
+
+
 def visit_rows(tables: Tables, name: str, period: Period) -> DataFrame:
-    """A table's rows that name a visit, each with the start of the period of its own date."""
-    rows = tables.within(name, period).where(F.col("vn").isNotNull())
-    return rows.withColumn("start_date", period.start_of(service_date(name)))
+    return with_export_key(tables.within(name, period), period)
 
 
 def lists_as_text(rows: DataFrame) -> DataFrame:
@@ -75,6 +81,7 @@ def render(visits: DataFrame, period: Period, stamp: RunStamp) -> DataFrame:
             "hdc_date": F.col("vn"),
             "seq": F.col("seq_id"),
             "date_serv": F.col("vstdate"),
+            "start_date": period.start_of(F.col("vstdate")),
             "stop_date": period.stop_of(F.col("vstdate")),
             **{name: F.lit(value) for name, value in constants.items()},
         }

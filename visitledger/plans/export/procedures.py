@@ -8,7 +8,7 @@ from visitledger.functions.lists import merged_sorted_list, sorted_list
 from visitledger.functions.text import first_filled
 from visitledger.operators.joins import join_lookup
 from visitledger.period import DEFAULT_PERIOD, Period
-from visitledger.plans.export.layout import PERIOD_VISIT, lists_as_text
+from visitledger.plans.export.layout import export_key, lists_as_text, with_export_key
 from visitledger.plans.lookups import PROVIDER, providers
 from visitledger.sources.schemas import VISIT
 from visitledger.sources.tables import Source, Tables, open_tables, service_date
@@ -60,15 +60,12 @@ def stack_procedures(tables: Tables, period: Period) -> DataFrame:
 def summarise_procedures(tables: Tables, period: Period) -> DataFrame:
     """One row per period and visit with a coded procedure, with the lists as arrays."""
     # Copies of a catalogue row cannot change a summary, so they are not allowed to multiply rows.
-    coded = (
-        stack_procedures(tables.without_lookup_copies(), period)
-        .where(F.col("vn").isNotNull() & F.col("procedure_code").isNotNull())
-        .withColumn("start_date", period.start_of(F.col("vstdate")))
-    )
+    procedures = with_export_key(stack_procedures(tables.without_lookup_copies(), period), period)
+    coded = procedures.where(F.col("procedure_code").isNotNull())
     codes = sorted_list("procedure_code")
     return (
         join_lookup(coded, providers(tables), PROVIDER)
-        .groupBy(*PERIOD_VISIT)
+        .groupBy(*export_key(period))
         .agg(
             F.size(codes).cast("long").alias("count_procedure_use"),
             codes.alias("list_procedure_code"),
@@ -96,4 +93,4 @@ def procedure_summary(
 ) -> DataFrame:
     """Per visit: the codes and providers of its procedures, and whether any was dental."""
     summary = summarise_procedures(open_tables(spark, source), period)
-    return lists_as_text(summary).drop("start_date", "procedure_date")
+    return lists_as_text(summary).drop("procedure_date")

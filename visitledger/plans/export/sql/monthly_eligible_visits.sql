@@ -4,8 +4,8 @@ SELECT v.hospcode, v.vn, date_trunc('month', v.vstdate)::DATE AS month_start,
        p.cid, p.pname, p.sex, p.nationality, p.citizenship,
        scheme.name AS scheme_name, standard.pttype_std_code AS instype, s.cc
 FROM ovst v
-JOIN ovst_seq q ON q.hospcode = v.hospcode AND q.vn = v.vn
-JOIN opdscreen s ON s.hospcode = v.hospcode AND s.vn = v.vn
+JOIN (SELECT DISTINCT * FROM ovst_seq) q ON q.hospcode = v.hospcode AND q.vn = v.vn
+JOIN (SELECT DISTINCT * FROM opdscreen) s ON s.hospcode = v.hospcode AND s.vn = v.vn
 JOIN person p ON p.hospcode = v.hospcode AND p.patient_hn = v.hn
 SEMI JOIN patient r ON r.hospcode = v.hospcode AND r.hn = v.hn
 LEFT JOIN lookups scheme

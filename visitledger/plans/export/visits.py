@@ -8,7 +8,7 @@ from visitledger.functions.text import single_line, zero_pad
 from visitledger.operators.dedupe import least_per_key
 from visitledger.operators.joins import join_lookup
 from visitledger.period import DEFAULT_PERIOD, Period
-from visitledger.plans.export.layout import PERIOD_VISIT, visit_rows
+from visitledger.plans.export.layout import export_key, visit_rows
 from visitledger.plans.lookups import SCHEME, coverage_schemes
 from visitledger.sources.schemas import PATIENT, VISIT
 from visitledger.sources.tables import Source, Tables, open_tables
@@ -33,11 +33,11 @@ def select_eligible(tables: Tables, period: Period) -> DataFrame:
     candidates = join_lookup(visits, registered, PATIENT, "inner")
     covered = join_lookup(candidates, coverage_schemes(tables), SCHEME).drop("loaded_at")
     return (
-        least_per_key(covered, PERIOD_VISIT, ["person_id", *_VISIT_FIELDS])
+        least_per_key(covered, export_key(period), ["person_id", *_VISIT_FIELDS])
         .join(least_per_key(_near(visits, tables["ovst_seq"]), VISIT), VISIT)
         .join(least_per_key(_near(visits, tables["opdscreen"]), VISIT), VISIT)
         .select(
-            *PERIOD_VISIT,
+            *export_key(period),
             "person_id",
             "seq_id",
             *_VISIT_FIELDS,
@@ -75,7 +75,7 @@ def eligible_visits(
 
     Values are as the facility stored them, citizen ID included.
     """
-    return select_eligible(open_tables(spark, source), period).drop("start_date")
+    return select_eligible(open_tables(spark, source), period)
 
 
 def masked_visit_header(

@@ -16,8 +16,9 @@ from visitledger.sources.schemas import VISIT
 from visitledger.sources.tables import Source, Tables, open_tables
 from visitledger.sources.workspace import materialize, new_folder
 
-# Thai vowels and tones are combining marks, and belong to the word that they stand in.
-_WORD = r"[\p{L}\p{M}]+"
+# Thai vowels and tones are combining marks, and belong to the word that they stand in. A text
+# without any letter is one word.
+_WORD = r"[\p{L}\p{M}]+|\A\P{L}+\z"
 
 
 def labelled_complaints(tables: Tables) -> DataFrame:

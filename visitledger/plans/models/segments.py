@@ -46,7 +46,7 @@ def patient_segments(
     patients = materialize(care_use(open_tables(spark, source)), "care-use")
     logs = [F.log1p(F.col(name).cast("double")) for name in MEASURES]
     moments = patients.agg(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
-    if moments[0][0] is None:
+    if not any(sd for _, sd in moments):
         return patients.withColumn("segment", F.lit(1))
 
     scaled = [(log - mean) / sd if sd else F.lit(0.0) for log, (mean, sd) in zip(logs, moments)]
