@@ -118,7 +118,8 @@ JULY_EXPORT = [
 def clinic(*hospcodes: str) -> dict[str, list[dict]]:
     """The clinic's rows per table, once for each of the facility codes."""
     tables = {
-        name: [dict(zip(SCHEMAS[name].names[1:], row)) for row in rows] for name, rows in _ROWS.items()
+        name: [dict(zip(SCHEMAS[name].names[1:], row)) for row in rows]
+        for name, rows in _ROWS.items()
     }
     tables["lookups"] = [
         dict(zip(LOOKUP_LISTS[name], row), source_table=name)

@@ -44,8 +44,8 @@ def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     def typed(row: Mapping) -> dict:
         assert set(row) <= set(schema.names), f"{name} has no {set(row) - set(schema.names)}"
         return {
-            column: parsers[column](value) if column in parsers and isinstance(value, str) else value
-            for column, value in (ROW_DEFAULTS | dict(row)).items()
+            key: parsers[key](value) if key in parsers and isinstance(value, str) else value
+            for key, value in (ROW_DEFAULTS | dict(row)).items()
         }
 
     return pa.Table.from_pylist([typed(row) for row in rows], schema)
@@ -70,7 +70,8 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in SCHEMAS:
         path = Path(folder, f"{name}.parquet")
-        connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(name)
+        files = f"{path}/*.parquet" if path.is_dir() else str(path)
+        connection.read_parquet(files).create_view(name)
     return connection
 
 

@@ -110,6 +110,10 @@ def test_delivered_cells_read_back_unchanged_and_a_rerun_adds_no_file(spark, out
     assert rows_of(folder.read_lines(DEFAULT_PERIOD), *EXPORT_COLUMNS) == in_order(rows)
     assert len(data_files(out)) == 1
 
+    DeliveryFolder(spark, out, rows_per_file=5).write(spark.createDataFrame(rows, EXPORT_SCHEMA))
+    assert rows_of(folder.read_lines(DEFAULT_PERIOD), *EXPORT_COLUMNS) == in_order(rows)
+    assert len(data_files(out)) == 3
+
 
 def test_refresh_survives_a_stop_and_reports_each_change(spark, messy, out, stop_before_recording):
     def exported(database):
@@ -131,7 +135,8 @@ def test_refresh_survives_a_stop_and_reports_each_change(spark, messy, out, stop
     stop_before_recording("publish")
     with pytest.raises(InterruptedError):
         export.export_late_row_refresh(spark, messy, output_dir=out)
-    assert rows_of(export.export_late_row_refresh(spark, messy, output_dir=out)) == in_order(expected)
+    resumed = export.export_late_row_refresh(spark, messy, output_dir=out)
+    assert rows_of(resumed) == in_order(expected)
     assert_same(ExportStore(spark, out).read(), connect(messy).sql(spec_sql("visit_export")))
 
     stored = data_files(f"{out}/period={DEFAULT_PERIOD.label}")

@@ -35,7 +35,7 @@ def test_upsert_resumes_and_ends_with_the_newest_rows(spark, messy, out, stop_be
     assert_same(central_table(spark, out).read().select(newest.columns), newest)
 
 
-def test_month_end_resumes_and_audits_own_and_received_rows(spark, messy, out, stop_before_recording):
+def test_month_end_resumes_and_audits_all_rows(spark, messy, out, stop_before_recording):
     run_dir = f"{out}/{DEFAULT_PERIOD.label}"
     stop_before_recording("central")
     with pytest.raises(InterruptedError):

@@ -78,7 +78,7 @@ def test_load_writes_nothing_if_a_column_is_missing_or_mistyped(spark, source, o
     persons = pq.read_table(f"{folder}/person.parquet").drop_columns("cid")
     mistyped = persons.set_column(0, "hospcode", persons["hospcode"].cast("int32"))
     pq.write_table(mistyped, f"{folder}/person.parquet")
-    with pytest.raises(SchemaMismatch, match="hospcode should be string but is int; cid .* missing"):
+    with pytest.raises(SchemaMismatch, match="hospcode should be string but is int; cid .*missing"):
         ingest.source_load(spark, folder, output_dir=out)
     assert data_files(out) == []
 

@@ -17,7 +17,8 @@ def sample():
 
 
 def altered(spark, folder, table, change):
-    return open_tables(spark, folder).narrowed(lambda name, rows: change(rows) if name == table else rows)
+    tables = open_tables(spark, folder)
+    return tables.narrowed(lambda name, rows: change(rows) if name == table else rows)
 
 
 def test_complaints_predict_most_diagnoses(spark, sample):
@@ -42,7 +43,9 @@ def test_complaint_model_reads_whole_texts_and_only_earlier_labels(spark, source
         ("2025-08-02", "Z00", padding + "\r\nไอ"),
     ]
     folder = source(
-        ovstdiag=[{"vn": day, "vstdate": day, "icd10": code, "diagtype": "1"} for day, code, _ in visits],
+        ovstdiag=[
+            {"vn": day, "vstdate": day, "icd10": code, "diagtype": "1"} for day, code, _ in visits
+        ],
         opdscreen=[{"vn": day, "cc": text} for day, _, text in visits],
     )
     found = rows_of(models.complaint_diagnosis_model(spark, folder), "vn", "predicted")

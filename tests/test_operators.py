@@ -119,7 +119,7 @@ def test_as_of_join_respects_both_limits(frame, rng):
     rows = frame([(key, day) for key in ("k", "other", None) for day in days], "key day")
     history = frame([(key, day) for key in ("k", None) for day in known], "key seen")
     expected = [
-        (key, day, max((s for s in known if key == "k" and 1 <= (day - s).days <= 10), default=None))
+        (key, day, max((s for s in known if key == "k" and 0 < (day - s).days <= 10), default=None))
         for key, day in rows_of(rows)
     ]
     assert rows_of(join_latest_before(rows, history, ["key"], "day", "seen", 10)) == expected

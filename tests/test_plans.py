@@ -13,6 +13,7 @@ from visitledger.plans.export.build import build_export
 from visitledger.plans.export.layout import DEFAULT_STAMP
 from visitledger.plans.lookups import PROVIDER, providers
 from visitledger.plans.quality import audit_visit_sample
+from visitledger.sources.schemas import SERVICE_DATE
 from visitledger.sources.tables import open_tables
 
 
@@ -22,13 +23,13 @@ def plan_of(frame):
 
 @pytest.fixture
 def tables(spark, configure):
-    configure({"spark.sql.maxMetadataStringLength": "1000", "spark.sql.debug.maxToStringFields": "99"})
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
     return open_tables(spark, sample_dir("sf0.001"))
 
 
 def test_export_pushes_the_period_into_every_dated_scan_and_stays_in_the_jvm(tables):
     plan = plan_of(build_export(tables, DEFAULT_PERIOD, DEFAULT_STAMP))
-    dated = re.findall(r"FileScan .*/(?:ovst|ovstdiag|opitemrece|dtmain|doctor_operation)\..*", plan)
+    dated = re.findall(rf"FileScan .*/(?:{'|'.join(SERVICE_DATE)})\..*", plan)
     assert len(dated) >= 5
     assert all(re.search(r"GreaterThanOrEqual\(\w+,2025-07-01", scan) for scan in dated)
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|Window|Expand|SinglePartition", plan)

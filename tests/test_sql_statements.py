@@ -37,7 +37,8 @@ def comparisons(request, spark, messy, tmp_path_factory):
         assert_same(JOBS[name](session, folder), expected)
         assert len(expected) > 0 or request.param == "empty"
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
     names = [case["name"] for case in cases if case["comparisons"] == request.param]
     pool = ThreadPoolExecutor(5)
     yield {name: pool.submit(compare, name) for name in names}

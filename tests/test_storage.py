@@ -32,7 +32,7 @@ def test_a_key_can_move_and_leave_its_partition_empty(table, rows):
     assert rows_of(table().read()) == [(1, "07")]
 
 
-def test_a_stopped_batch_is_invisible_and_a_replayed_one_is_ignored(table, rows, stop_before_recording):
+def test_stopped_and_replayed_batches_change_nothing(table, rows, stop_before_recording):
     table().upsert("a", rows("(1, '06')"))
     stop_before_recording("_b.json")
     with pytest.raises(InterruptedError):

@@ -22,7 +22,8 @@ def test_restart_after_a_stop_inside_a_batch(spark, messy, out, stop_before_reco
     if name == "stream_inbox_consolidate":
         rejected = connect(messy).sql(spec_sql("inbox_conform")).filter("NOT accepted")
         columns = ["file_id", "row_no", "problems"]
-        assert_same(spark.read.parquet(f"{out}/quarantine").select(columns), rejected.select(*columns))
+        quarantine = spark.read.parquet(f"{out}/quarantine")
+        assert_same(quarantine.select(columns), rejected.select(*columns))
 
 
 def test_restart_after_a_batch_was_stored_but_not_checkpointed(spark, messy, out, monkeypatch):

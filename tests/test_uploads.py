@@ -60,7 +60,8 @@ def upload(tmp_path):
 
 
 def test_csv_files_are_staged_once_and_bad_ones_set_aside(spark, upload, drop, out):
-    upload(1, "july [final] 100%.csv", csv_file(EXPORT_COLUMNS, ROW, EXPORT_COLUMNS, [""] * WIDTH, ROW))
+    pasted_together = csv_file(EXPORT_COLUMNS, ROW, EXPORT_COLUMNS, [""] * WIDTH, ROW)
+    upload(1, "july [final] 100%.csv", pasted_together)
     upload(2, "a.csv", csv_file(EXPORT_COLUMNS, ROW, encoding="utf-8-sig", lineterminator="\r\n"))
     upload(3, "a.csv", csv_file(EXPORT_COLUMNS))
     upload(4, "a.csv", csv_file(EXPORT_COLUMNS[::-1], ROW))

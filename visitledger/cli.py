@@ -107,4 +107,5 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         # A scheduled run must never fall back silently on a default date.
         command.add_argument(flag, type=read, required=True)
     else:
-        command.add_argument(flag, type=read, default=parameter.default, help="default: %(default)s")
+        default = parameter.default
+        command.add_argument(flag, type=read, default=default, help="default: %(default)s")

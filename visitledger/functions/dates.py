@@ -19,7 +19,7 @@ def week_start(day: ColumnOrName) -> Column:
 
 
 def epoch_micros(moment: ColumnOrName) -> Column:
-    """A local timestamp as a number. No hour is skipped or repeated, whatever the session's zone."""
+    """A local timestamp as a number. No hour is skipped or repeated, in any session zone."""
     seconds = (as_column(moment) - local_time("1970-01-01")).cast("decimal(18,6)")
     return F.unix_micros(F.timestamp_seconds(seconds))
 

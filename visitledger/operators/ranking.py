@@ -42,7 +42,11 @@ def with_running_totals(
 
 
 def exact_percentiles(
-    histogram: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int], *extra: Column
+    histogram: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    percents: Mapping[str, int],
+    *extra: Column,
 ) -> DataFrame:
     """Per key: ``n_rows`` and the least value that at least each percentage do not exceed.
 

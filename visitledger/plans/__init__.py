@@ -1,5 +1,5 @@
 """Batch jobs, grouped by subject.
 
 Every job is a function of a session and a source (a folder of tables, or a ``Tables``) that
-returns a DataFrame. A ``.sql`` file of the same name states its result in plain SQL.
+returns a DataFrame. Where SQL can state its result, the package's ``sql`` folder does so.
 """

@@ -56,7 +56,8 @@ def weekly_diagnosis_signals(
     diagnoses = categorised_diagnoses(open_tables(spark, source)).where(
         is_filled("vn") & F.col("vstdate").isNotNull()
     )
-    weekly = diagnoses.groupBy("hospcode", "category", week_start("vstdate").alias("week_start")).agg(
+    week = week_start("vstdate").alias("week_start")
+    weekly = diagnoses.groupBy("hospcode", "category", week).agg(
         F.count_distinct("vn").alias("cases")
     )
     baseline = (

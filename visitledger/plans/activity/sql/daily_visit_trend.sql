@@ -2,7 +2,8 @@ WITH counted AS (
   SELECT hospcode, vstdate AS service_date, count(DISTINCT vn) AS n
   FROM ovst WHERE vn <> '' AND vstdate IS NOT NULL GROUP BY ALL
 ), calendar AS (
-  SELECT hospcode, unnest(generate_series(min(service_date), (SELECT max(service_date) FROM counted),
+  SELECT hospcode, unnest(generate_series(min(service_date),
+                                          (SELECT max(service_date) FROM counted),
                                           INTERVAL 1 DAY))::DATE AS service_date
   FROM counted GROUP BY hospcode
 )

@@ -62,7 +62,8 @@ def polypharmacy_days(
         return F.coalesce(F.datediff(later, earlier) >= window_days, F.lit(True))
 
     def event(day: Column, is_given: bool, change: Column) -> Column:
-        return F.struct(day.alias("vstdate"), F.lit(is_given).alias("given"), change.alias("change"))
+        given_flag = F.lit(is_given).alias("given")
+        return F.struct(day.alias("vstdate"), given_flag, change.alias("change"))
 
     today = F.col("vstdate")
     events = F.array(

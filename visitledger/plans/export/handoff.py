@@ -50,14 +50,16 @@ def export_handoff_files(
     period: Period = DEFAULT_PERIOD,
     facilities: Sequence[str] | None = None,
     stamp: RunStamp = DEFAULT_STAMP,
+    rows_per_file: int = 0,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Write each facility's export as one CSV file, with a manifest of control totals.
 
     The manifest is computed from the files as they read back, lists every file of the period, and
-    lies beside them. A rerun replaces its files and adds no copies. Returns the manifest.
+    lies beside them. A rerun replaces its files and adds no copies. Set ``rows_per_file`` to split
+    facilities that are too large for one sheet. Returns the manifest.
     """
     tables = open_tables(spark, source).of_facilities(facilities)
-    folder = DeliveryFolder(spark, output_dir or new_folder(spark, "handoff"))
+    folder = DeliveryFolder(spark, output_dir or new_folder(spark, "handoff"), rows_per_file)
     folder.replace(build_export(tables, period, stamp), period, owners=tables["ovst"])
     return write_manifest(folder, period)

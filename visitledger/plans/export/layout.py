@@ -35,7 +35,8 @@ class RunStamp:
     @classmethod
     def oldest_in(cls, export: DataFrame) -> RunStamp | None:
         """The stamp of the earliest run that has rows in an export; ``None`` if it is empty."""
-        (cells,) = export.agg(F.min(F.struct("export_stamp", "patient_fname", "patient_lname"))).first()
+        oldest = F.min(F.struct("export_stamp", "patient_fname", "patient_lname"))
+        (cells,) = export.agg(oldest).first()
         return cells and cls(datetime.fromisoformat(cells[0]), *cells[1:])
 
     def cells(self) -> dict[str, str]:
@@ -86,4 +87,4 @@ def render(visits: DataFrame, period: Period, stamp: RunStamp) -> DataFrame:
             **{name: F.lit(value) for name, value in constants.items()},
         }
     )
-    return named.select([F.col(name).cast("string") for name in EXPORT_COLUMNS])
+    return named.selectExpr([f"CAST({name} AS STRING) AS {name}" for name in EXPORT_COLUMNS])

@@ -15,7 +15,8 @@ from visitledger.sources.workspace import materialize
 
 def prices_by_diagnosis(tables: Tables) -> DataFrame:
     """The visits that have a price and a principal diagnosis, with the least such ``category``."""
-    categories = principal_diagnoses(tables).groupBy(*VISIT).agg(F.min("category").alias("category"))
+    least = F.min("category").alias("category")
+    categories = principal_diagnoses(tables).groupBy(*VISIT).agg(least)
     priced = categories.join(visit_charges(tables), VISIT).where(F.col("price").isNotNull())
     return priced.select(*VISIT, "category", F.col("price").cast(LEDGER_TOTAL))
 

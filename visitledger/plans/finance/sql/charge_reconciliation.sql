@@ -12,7 +12,8 @@ WITH july AS (
     FROM charge_matches SEMI JOIN eligible_visits USING (hospcode, vn)
     WHERE month_start = DATE '2025-07-01'
     UNION ALL BY NAME
-    SELECT hospcode, price AS shown FROM charge_totals SEMI JOIN eligible_visits USING (hospcode, vn))
+    SELECT hospcode, price AS shown
+    FROM charge_totals SEMI JOIN eligible_visits USING (hospcode, vn))
   GROUP BY hospcode
 )
 SELECT hospcode, ledger::DECIMAL(28, 3) AS ledger_total, lost::DECIMAL(28, 3) AS unexported_total,

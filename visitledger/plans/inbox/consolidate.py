@@ -41,7 +41,8 @@ def stored_rivals(table: VersionedTable, candidates: DataFrame) -> DataFrame:
 
 def with_action(candidates: DataFrame, rivals: DataFrame) -> DataFrame:
     """Mark each candidate as ``inserted``, ``updated`` or ``stale``, and add its ``rival``."""
-    known = rivals.select(*VISIT, F.struct(F.struct(*RECENCY).alias("rank"), "price").alias("rival"))
+    rival = F.struct(F.struct(*RECENCY).alias("rank"), "price")
+    known = rivals.select(*VISIT, rival.alias("rival"))
     action = (
         F.when(F.col("rival").isNull(), "inserted")
         .when(F.struct(*RECENCY) > F.col("rival.rank"), "updated")

@@ -9,6 +9,7 @@ FROM (SELECT column_name FROM (DESCRIBE export_inbox) OFFSET 3)
 LEFT JOIN (
   SELECT column_name, cell, count(*) AS n
   FROM export_inbox
-  UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (file_id, row_no, received_at))))
+  UNPIVOT INCLUDE NULLS (
+    cell FOR column_name IN (COLUMNS(* EXCLUDE (file_id, row_no, received_at))))
   GROUP BY ALL) USING (column_name)
 GROUP BY ALL

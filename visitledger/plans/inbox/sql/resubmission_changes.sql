@@ -2,7 +2,8 @@
 WITH sent AS (
   SELECT hospcode, start_date, stop_date, export_stamp, vn, price,
          (date_serv, price, diag_codes, pdx_codes, procedure_codes) AS content,
-         dense_rank() OVER (PARTITION BY hospcode, start_date, stop_date ORDER BY export_stamp) AS nth
+         dense_rank() OVER (PARTITION BY hospcode, start_date, stop_date ORDER BY export_stamp)
+           AS nth
   FROM accepted_rows
   QUALIFY 1 = row_number() OVER (PARTITION BY hospcode, start_date, stop_date, export_stamp, vn
                                  ORDER BY file_id DESC, row_no DESC)

@@ -24,9 +24,11 @@ from visitledger.sources.workspace import materialize, write_table
 
 LineReader = Callable[[SparkSession, Sequence[str]], DataFrame]
 
+_FILE_ID = "/file_id=(-?[0-9]+)/[^/]+$"
 _COUNTS = ["n_rows", "header_rows", "empty_rows", "staged_rows", "staged_chars"]
-_LEDGER = "file_path string, file_id long, received_at timestamp_ntz, fault string, " + ", ".join(
-    f"{name} long" for name in ["header_position", *_COUNTS]
+_LEDGER = (
+    "file_path string, file_id long, received_at timestamp_ntz, fault string, "
+    "n_rows long, header_rows long, empty_rows long, staged_rows long, staged_chars long"
 )
 
 
@@ -66,7 +68,7 @@ class StagingArea:
         found = listing.select(
             "path",
             "_metadata.file_path",
-            F.regexp_extract("path", "/file_id=(-?[0-9]+)/[^/]+$", 1).try_cast("long").alias("file_id"),
+            F.regexp_extract("path", _FILE_ID, 1).try_cast("long").alias("file_id"),
             F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
         )
         ledger = self.ledger()
@@ -85,7 +87,7 @@ class StagingArea:
         first_cell = F.col(EXPORT_COLUMNS[0])
         chars = total_chars(EXPORT_COLUMNS)
         pasted = first_cell.eqNullSafe(EXPORT_COLUMNS[0])
-        kind = F.when(pasted, "header").when(chars == 0, "empty").otherwise("staged")
+        staged = ~pasted & (chars > 0)
 
         # Spreadsheets may put a byte order mark before the header.
         names = F.array(F.ltrim(first_cell, F.lit("\ufeff")), *EXPORT_COLUMNS[1:])
@@ -108,10 +110,11 @@ class StagingArea:
             .withColumn("row_no", (F.col("position") - F.col("header_position")).cast("int"))
             .where(F.col("row_no") > 0)
         )
-        staged = kind == "staged"
         counts = body.groupBy("file_path").agg(
             F.count("*").alias("n_rows"),
-            *(F.count_if(kind == name).alias(f"{name}_rows") for name in ("header", "empty", "staged")),
+            F.count_if(pasted).alias("header_rows"),
+            F.count_if(chars == 0).alias("empty_rows"),
+            F.count_if(staged).alias("staged_rows"),
             F.sum(F.when(staged, chars)).alias("staged_chars"),
         )
         ledger = checked.join(counts, "file_path", "left")

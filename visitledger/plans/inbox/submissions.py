@@ -35,7 +35,8 @@ def submission_completeness(
         .groupBy(*_DECLARED, "file_id")
         .agg(F.min("received_at").alias("received_at"))
     )
-    months = F.sequence(F.trunc(F.lit(due.start), "month"), F.lit(due.stop), F.expr("INTERVAL 1 MONTH"))
+    one_month = F.make_ym_interval(months=F.lit(1))
+    months = F.sequence(calendar_day(due.start.replace(day=1)), calendar_day(due.stop), one_month)
     first = F.greatest("start_date", "month")
     last = F.least("stop_date", F.last_day("month"))
 
@@ -86,7 +87,10 @@ def resubmission_changes(spark: SparkSession, source: Source) -> DataFrame:
             F.lit(is_new).alias("is_new"),
         )
 
-    sides = F.array(side("export_stamp", "previous", True), side("following", "export_stamp", False))
+    sides = F.array(
+        side("export_stamp", "previous", is_new=True),
+        side("following", "export_stamp", is_new=False),
+    )
     content, is_new = F.struct(*_COMPARED), F.col("is_new")
     comparison = [*_SUBMISSION, "vn", "previous_stamp"]
     compared = (
@@ -94,7 +98,10 @@ def resubmission_changes(spark: SparkSession, source: Source) -> DataFrame:
         .select(*_DECLARED, "vn", *_COMPARED, F.inline(sides))
         .dropna(subset=["export_stamp", "previous_stamp"])
         .groupBy(*comparison)
-        .agg(F.max(F.when(~is_new, content)).alias("old"), F.max(F.when(is_new, content)).alias("new"))
+        .agg(
+            F.max(F.when(~is_new, content)).alias("old"),
+            F.max(F.when(is_new, content)).alias("new"),
+        )
     )
     change_type = (
         F.when(F.col("old").isNull(), "added")

@@ -81,7 +81,7 @@ def drug_catalogue(tables: Tables) -> DataFrame:
 
 def coverage_schemes(tables: Tables) -> DataFrame:
     """Per local scheme: its name and standard code; the least pair if there are several."""
-    codes = least_per_key(tables.lookup("provis_instype").toDF(*STANDARD_SCHEME, "instype"), STANDARD_SCHEME)
+    codes = least_per_key(_standard_codes(tables), STANDARD_SCHEME)
     schemes = join_lookup(tables.lookup("pttype"), codes, STANDARD_SCHEME)
     named = schemes.select(*SCHEME, F.col("name").alias("scheme_name"), "instype")
     return least_per_key(named, SCHEME)
@@ -90,7 +90,7 @@ def coverage_schemes(tables: Tables) -> DataFrame:
 def standard_coverage_codes(tables: Tables) -> DataFrame:
     """Per local scheme: the least standard code that any of its rows leads to."""
     least = F.min("instype").alias("instype")
-    codes = tables.lookup("provis_instype").toDF(*STANDARD_SCHEME, "instype").groupBy(*STANDARD_SCHEME).agg(least)
+    codes = _standard_codes(tables).groupBy(*STANDARD_SCHEME).agg(least)
     return join_lookup(tables.lookup("pttype"), codes, STANDARD_SCHEME).groupBy(*SCHEME).agg(least)
 
 
@@ -100,3 +100,7 @@ def with_physician_flag(
     """Add ``is_physician`` for each row's ``doctor``. An unknown provider is no physician."""
     flags = providers(tables, physician_prefix).select(*PROVIDER, "is_physician")
     return join_lookup(rows, flags, PROVIDER).fillna(False, ["is_physician"])
+
+
+def _standard_codes(tables: Tables) -> DataFrame:
+    return tables.lookup("provis_instype").toDF(*STANDARD_SCHEME, "instype")

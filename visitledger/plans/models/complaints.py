@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +16,8 @@ from visitledger.sources.schemas import VISIT
 from visitledger.sources.tables import Source, Tables, open_tables
 from visitledger.sources.workspace import materialize, new_folder
 
-# Thai vowels and tones are combining marks, and belong to the word that they stand in. A text
-# without any letter is one word.
-_WORD = r"[\p{L}\p{M}]+|\A\P{L}+\z"
+# Thai vowels and tones are combining marks, and belong to the word that they stand in.
+_WORD = r"[\p{L}\p{M}]+"
 
 
 def labelled_complaints(tables: Tables) -> DataFrame:
@@ -38,14 +37,14 @@ def complaint_diagnosis_model(
     source: Source,
     *,
     split: date = DEFAULT_SPLIT,
-    vocabulary_size: int = 2_048,
+    features: int = 2_048,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Learn diagnoses from earlier complaints, and suggest one for each visit from ``split`` on.
 
-    The model is naive Bayes over the words of the whole text. It trains by counting, in a fixed
-    number of passes, and its size depends on the vocabulary and not on the number of visits. With
-    nothing to learn from, the suggestions are null.
+    The model is naive Bayes over all words of the text, hashed into ``features`` counters. It
+    trains in one pass, and its size does not depend on the number of visits. With nothing to learn
+    from, the suggestions are null.
     """
     visits = materialize(labelled_complaints(open_tables(spark, source)), "complaints")
     training, later = split_by_date(visits, split)
@@ -57,9 +56,7 @@ def complaint_diagnosis_model(
     pipeline = Pipeline(
         stages=[
             RegexTokenizer(inputCol="text", outputCol="words", pattern=_WORD, gaps=False),
-            CountVectorizer(
-                inputCol="words", outputCol="features", vocabSize=vocabulary_size, binary=True
-            ),
+            HashingTF(inputCol="words", outputCol="features", numFeatures=features, binary=True),
             NaiveBayes(smoothing=0.1),
             IndexToString(inputCol="prediction", outputCol="predicted", labels=categories.labels),
         ]

@@ -12,6 +12,7 @@ from visitledger.functions.codes import category, is_principal
 from visitledger.functions.money import total
 from visitledger.functions.text import ColumnOrName, is_filled
 from visitledger.operators.joins import stack
+from visitledger.operators.ranking import exact_percentiles
 from visitledger.plans.models.training import DEFAULT_SPLIT, fit_and_reload, split_by_date
 from visitledger.sources.schemas import VISIT
 from visitledger.sources.tables import Source, Tables, open_tables
@@ -64,16 +65,18 @@ def visit_price_model(
         .withColumn("terms", F.coalesce("terms", F.array()))
     )
     training, later = split_by_date(materialize(priced, "visit-terms"), split)
-    bounds = training.approxQuantile("price", [0.02, 0.98], 0.001)
-    if not bounds:
+    histogram = training.groupBy("price").agg(F.count("*").alias("n_rows"))
+    bounds = exact_percentiles(histogram, [], "price", {"low": 2, "high": 98}).first()
+    if not bounds.n_rows:
         return later.select(*VISIT, "price", F.lit(0.0).alias("predicted"))
 
-    low, high = map(F.lit, bounds)
-    label = F.least(F.greatest(F.col("price").cast("double"), low), high)
+    label = F.least(F.greatest("price", F.lit(bounds.low)), F.lit(bounds.high)).cast("double")
     pipeline = Pipeline(
         stages=[
             HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES),
-            LinearRegression(predictionCol="predicted", regParam=0.3, standardization=False, maxIter=30),
+            LinearRegression(
+                predictionCol="predicted", regParam=0.3, standardization=False, maxIter=30
+            ),
         ]
     )
     model_dir = f"{output_dir or new_folder(spark, 'visit-prices')}/model"

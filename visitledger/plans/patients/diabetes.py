@@ -27,7 +27,7 @@ def diabetes_registry(
     reporting_date: date = DEFAULT_REPORTING_DATE,
     overdue_days: int = 90,
 ) -> DataFrame:
-    """A register of diabetes patients: contacts, confirmation by a physician, and who is overdue."""
+    """A register of diabetes patients: contacts, confirmation by a physician, who is overdue."""
     tables = open_tables(spark, source)
     today = calendar_day(reporting_date)
     diagnoses = diabetes_diagnoses(tables["ovstdiag"]).where(F.col("vstdate") <= today)
@@ -90,7 +90,7 @@ def diabetes_cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
 def countable_diabetes_followups(
     spark: SparkSession, source: Source, *, min_gap_days: int = 28
 ) -> DataFrame:
-    """Which diabetes contacts count as follow-ups, each ``min_gap_days`` after the last counted one.
+    """Which diabetes contacts count as follow-ups, each four weeks after the last counted one.
 
     Whether a day counts depends on which earlier days did, which no window frame can say. So each
     patient's distinct days are folded in order. Days that do not count never restart the wait.

@@ -9,6 +9,7 @@ WITH visits AS (
 )
 SELECT hospcode, hn, episode_no, min(vstdate) AS first_date, max(vstdate) AS last_date,
        count(*) AS visits, coalesce(sum(price), 0)::DECIMAL(28, 3) AS price
-FROM (SELECT *, (sum(opens::INT) OVER (PARTITION BY hospcode, hn ORDER BY vstdate))::INT AS episode_no
+FROM (SELECT *, (sum(opens::INT) OVER (PARTITION BY hospcode, hn ORDER BY vstdate))::INT
+                  AS episode_no
       FROM marked)
 GROUP BY ALL

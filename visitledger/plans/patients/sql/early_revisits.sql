@@ -5,7 +5,8 @@ WITH contacts AS (
   WHERE principal AND vstdate IS NOT NULL AND hn <> '' AND vn <> '' AND category <> ''
   GROUP BY ALL
 )
-SELECT c.*, e.vstdate AS previous_date, e.vn AS previous_vn, (c.vstdate - e.vstdate)::INT AS gap_days
+SELECT c.*, e.vstdate AS previous_date, e.vn AS previous_vn,
+       (c.vstdate - e.vstdate)::INT AS gap_days
 FROM contacts c
 ASOF JOIN contacts e
   ON c.hospcode = e.hospcode AND c.hn = e.hn AND c.category = e.category AND c.vstdate > e.vstdate

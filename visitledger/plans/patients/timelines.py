@@ -74,7 +74,7 @@ def last_known_diagnosis(
     """
     tables = open_tables(spark, source)
     principal = tables["ovstdiag"].where(is_filled("icd10") & is_principal("diagtype"))
-    visits = dated_visits(tables).where(is_filled("hn")).select(*VISIT, "hn", "vstdate")
+    visits = dated_visits(tables).where(is_filled(*PATIENT)).select(*VISIT, "hn", "vstdate")
     uncoded = join_skewed(visits, principal.select(VISIT).distinct(), VISIT, "left_anti").distinct()
     known = (
         principal.where(is_filled("hn") & F.col("vstdate").isNotNull())

@@ -25,13 +25,14 @@ def diagnosis_coding_audit(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     principal_code = F.when(is_principal("diagtype"), F.col("icd10"))
+    principals_differ = ~F.equal_null(F.min(principal_code), F.max(principal_code))
     coded = (
         tables["ovstdiag"]
         .where(is_filled("vn", "icd10"))
         .groupBy(*VISIT)
         .agg(
             (F.count(principal_code) == 0).alias("no_principal"),
-            (~F.equal_null(F.min(principal_code), F.max(principal_code))).alias("several_principals"),
+            principals_differ.alias("several_principals"),
             F.bool_or(~is_well_formed("icd10")).alias("malformed"),
         )
     )

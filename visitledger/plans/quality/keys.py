@@ -153,7 +153,7 @@ def _list_key() -> Column:
 
 
 def _absences(tables: Tables, keys: list[str], flags: dict[str, str]) -> DataFrame:
-    """For each key that some of the tables have: one flag per table, true where it lacks the key."""
+    """For each key that one of the tables has: a flag per table, true where it lacks the key."""
     found = stack(
         tables[name].select("hospcode", ROW_KEY[name], F.lit(name)).toDF(*keys, "found_in")
         for name in flags.values()

@@ -43,7 +43,7 @@ def read_csv_lines(spark: SparkSession, paths: Sequence[str], *, check_header: b
             multiLine=True,
             recursiveFileLookup=True,
             columnNameOfCorruptRecord="_misfit",
-            # Spark reads "" as null too, unless null has a token of its own. No cell holds this one.
+            # Spark reads "" as null too, unless null has a token of its own. No cell holds this.
             nullValue=uuid.uuid4().hex,
         )
         .csv(list(paths))

@@ -38,7 +38,8 @@ class _ExportFolder(ABC):
         placed = export.withColumns(
             {"period": F.concat_ws("_", "start_date", "stop_date"), "facility": F.col("hospcode")}
         )
-        writer = self._writer(self._arrange(placed)).partitionBy(*_FOLDERS)
+        ordered = self._distribute(placed).sortWithinPartitions(*_FOLDERS, "hdc_date")
+        writer = self._writer(ordered).partitionBy(*_FOLDERS)
         writer.option("partitionOverwriteMode", "dynamic").save(self.folder, mode="overwrite")
 
     def replace(self, export: DataFrame, period: Period, owners: DataFrame) -> None:
@@ -61,8 +62,8 @@ class _ExportFolder(ABC):
                 self._writer(export.limit(0)).save(path, mode="overwrite")
 
     @abstractmethod
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        """Distribute and order the rows as the files should hold them."""
+    def _distribute(self, rows: DataFrame) -> DataFrame:
+        """Deal the rows out to the tasks that write them."""
 
     @abstractmethod
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
@@ -85,27 +86,35 @@ class ExportStore(_ExportFolder):
             rows = rows.where(F.col("facility").isin(list(facilities)))
         return rows.select(EXPORT_COLUMNS)
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        return rows.hint("rebalance", *_FOLDERS).sortWithinPartitions(*_FOLDERS, "hdc_date")
+    def _distribute(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", *_FOLDERS)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("parquet")
 
 
 class DeliveryFolder(_ExportFolder):
-    """CSV exports: exactly one file per period and facility, in visit number order.
+    """CSV exports: one file per period and facility, in visit number order.
 
-    Receivers need a single file, so one task streams each facility's finished rows to disk. All
-    the work before that is spread by visit.
+    Receivers expect a single file, so one task streams each facility's finished rows to disk. All
+    the work before that is spread by visit. With ``rows_per_file``, many tasks share a large
+    facility, and each writes sorted files of at most that many rows.
     """
 
+    def __init__(self, spark: SparkSession, folder: str, rows_per_file: int = 0) -> None:
+        super().__init__(spark, folder)
+        self._rows_per_file = rows_per_file
+
     def read_lines(self, period: Period) -> DataFrame:
         """The period's rows, with the file and position that each was read from."""
         paths = [self.period_dir(period)] if self.has(period) else []
         return read_csv_lines(self.spark, paths, check_header=True).drop("fault")
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        return rows.repartition(*_FOLDERS).sortWithinPartitions(*_FOLDERS, "hdc_date")
+    def _distribute(self, rows: DataFrame) -> DataFrame:
+        if self._rows_per_file:
+            return rows.hint("rebalance", *_FOLDERS)
+        return rows.repartition(*_FOLDERS)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format("csv").options(**CSV_FORMAT, header=True, lineSep="\n")
+        writer = rows.write.format("csv").options(**CSV_FORMAT, header=True, lineSep="\n")
+        return writer.option("maxRecordsPerFile", self._rows_per_file)

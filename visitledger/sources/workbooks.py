@@ -50,7 +50,7 @@ def read_workbook_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
     A workbook that cannot be read gives a line with a ``fault`` and does not fail the others.
     """
-    workbooks = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    workbooks = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
     lines = workbooks.select("_metadata.file_path", "content").mapInArrow(
         _read_batches, "file_path string, position long, fault string, cells array<string>"
     )

@@ -51,12 +51,13 @@ def start_visit_charges(
     )
     events = events.toDF(*_MOMENT, "arrival", "n_lines", "price").where(is_filled("vn"))
     reach = math.ceil(within / timedelta(weeks=1))
+    shifts = [timedelta(weeks=weeks) for weeks in range(-reach, reach + 1)]
 
     def match(rows: DataFrame, batch: int) -> None:
         if timeline.has_applied(batch):
             return
         touched = [week for (week,) in rows.select(_week()).distinct().collect()]
-        near = {str(week + timedelta(weeks=n)) for week in touched for n in range(-reach, reach + 1)}
+        near = {str(week + shift) for week in touched for shift in shifts}
         with cached(_merge_moments(timeline.read(near), rows)) as moments:
             write_table(_new_matches(moments, within), f"{output_dir}/matches/{batch}")
             changed = timeline.gather(moments.where(_week().isin(touched)))
