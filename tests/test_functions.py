@@ -74,8 +74,9 @@ def test_ordered_list_places_a_value_at_its_lowest_key(spark):
     rows = spark.sql(
         "VALUES ('b', '2'), ('a', '2'), ('c', '4'), ('c', '1'), ('z', NULL), (NULL, '0') t(v, k)"
     )
+    gathered = F.collect_set(F.struct("k", "v", F.split("v", ",").alias("vs")))
     plain, merged = rows.agg(
-        lists.ordered_list("v", by="k"), lists.merged_ordered_list(F.split("v", ","), by="k")
+        lists.ordered_list(gathered, "v", by="k"), lists.merged_ordered_list(gathered, "vs", by="k")
     ).first()
     assert plain == merged == ["z", "c", "a", "b"]
 

@@ -1,4 +1,4 @@
-"""Aggregates that build the export's lists.
+"""Expressions that build the export's lists.
 
 A list holds distinct non-null values in a fixed order and is never cut. Values are gathered
 into sets on the map side, so repeated rows are gone before the shuffle and a group costs only
@@ -28,18 +28,21 @@ def merged_sorted_list(values: ColumnOrName) -> Column:
     return F.sort_array(F.array_distinct(F.flatten(F.collect_set(values))))
 
 
-def ordered_list(value: ColumnOrName, by: ColumnOrName) -> Column:
-    """The distinct values, each placed by its lowest ``by`` (nulls first), then by itself."""
-    return _values_in_order(_ranked(value, by))
+def ordered_list(rows: ColumnOrName, field: str, by: str) -> Column:
+    """From an array of structs, the distinct values of one field.
 
+    Each value is placed by the lowest ``by`` that it occurs with (nulls first), then by itself.
+    """
+    return _values_in_order(F.transform(rows, lambda row: _pair(row[by], row[field])))
 
-def merged_ordered_list(values: ColumnOrName, by: ColumnOrName) -> Column:
-    """``ordered_list`` over the elements of all arrays."""
 
-    def rank_each(group: Column) -> Column:
-        return F.transform(group["value"], lambda value: _pair(group["rank"], value))
+def merged_ordered_list(rows: ColumnOrName, field: str, by: str) -> Column:
+    """``ordered_list`` over the elements of a field that holds arrays."""
 
-    return _values_in_order(F.flatten(F.transform(_ranked(values, by), rank_each)))
+    def pairs(row: Column) -> Column:
+        return F.transform(F.coalesce(row[field], F.array()), lambda value: _pair(row[by], value))
+
+    return _values_in_order(F.flatten(F.transform(rows, pairs)))
 
 
 def as_text(values: ColumnOrName) -> Column:
@@ -57,10 +60,5 @@ def _pair(rank: Column, value: Column) -> Column:
     return F.struct(rank.alias("rank"), value.alias("value"))
 
 
-def _ranked(value: ColumnOrName, by: ColumnOrName) -> Column:
-    value = as_column(value)
-    return F.collect_set(F.when(value.isNotNull(), _pair(as_column(by), value)))
-
-
 def _values_in_order(pairs: Column) -> Column:
-    return F.array_distinct(F.sort_array(pairs)["value"])
+    return F.array_compact(F.array_distinct(F.sort_array(pairs)["value"]))

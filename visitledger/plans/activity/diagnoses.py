@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from visitledger.functions.dates import month_label, week_start
+from visitledger.functions.lists import sorted_list
 from visitledger.functions.money import or_zero
 from visitledger.functions.text import is_filled
 from visitledger.operators.ranking import top_per_key
@@ -18,11 +19,12 @@ def top_diagnoses(spark: SparkSession, source: Source, *, top: int = 10) -> Data
     A visit with several principal diagnoses counts for each, but only once among all visits.
     """
     facility_month = ["hospcode", "month"]
+    # A visit adds to the total under its least category. That is the same one in a retried task.
     counts = (
         principal_diagnoses(open_tables(spark, source))
         .where(F.col("vstdate").isNotNull())
         .groupBy(*VISIT, F.trunc("vstdate", "month").alias("month"))
-        .agg(F.collect_set("category").alias("categories"))
+        .agg(sorted_list("category").alias("categories"))
         .select(*facility_month, F.posexplode("categories").alias("position", "category"))
         .groupBy(*facility_month, "category")
         .agg(F.count("*").alias("visits"), F.count_if(F.col("position") == 0).alias("firsts"))

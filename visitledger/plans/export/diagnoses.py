@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitledger.functions.codes import (
@@ -10,9 +10,10 @@ from visitledger.functions.codes import (
     PHYSICIAN_PREFIX,
     CodeRange,
     any_flag,
+    as_flag,
     is_principal,
 )
-from visitledger.functions.lists import as_text, merged_ordered_list, ordered_list, sorted_list
+from visitledger.functions.lists import as_text, merged_ordered_list, ordered_list
 from visitledger.functions.text import is_filled
 from visitledger.operators.joins import join_lookup
 from visitledger.period import DEFAULT_PERIOD, Period
@@ -30,32 +31,41 @@ DEFAULT_CONDITIONS = {
 
 
 def summarise_diagnoses(tables: Tables, period: Period) -> DataFrame:
-    """One row per period and visit, with the lists as arrays."""
-    diagnoses = join_lookup(
-        visit_rows(tables, "ovstdiag", period), providers(tables), PROVIDER
-    ).withColumn("principal", is_principal("diagtype"))
+    """One row per period and visit, with the lists as arrays.
 
-    def if_principal(name: str) -> Column:
-        return F.when(F.col("principal"), F.col(name))
-
-    codes = ordered_list("icd10", by="diagtype")
+    One set of distinct diagnoses per visit feeds all lists, which is much faster than a set each.
+    """
+    diagnosis = F.struct("diagtype", "icd10", "doctor", "provider_labels", "profession_labels")
+    visits = (
+        join_lookup(visit_rows(tables, "ovstdiag", period), providers(tables), PROVIDER)
+        .groupBy(*export_key(period))
+        .agg(
+            F.collect_set(diagnosis).alias("all"),
+            any_flag(DIABETES.holds("icd10") & F.col("is_physician")).alias("doctor_dm"),
+            F.min("hn").alias("diagnosis_hn"),
+            F.min("vstdate").alias("diagnosis_date"),
+        )
+        .withColumn("principal", F.filter("all", lambda row: is_principal(row["diagtype"])))
+    )
+    codes = ordered_list("all", "icd10", by="diagtype")
     principal_providers = F.concat(
-        as_text(merged_ordered_list(if_principal("profession_labels"), by="icd10")),
+        as_text(merged_ordered_list("principal", "profession_labels", by="icd10")),
         F.lit("-"),
-        as_text(merged_ordered_list(if_principal("provider_labels"), by="icd10")),
+        as_text(merged_ordered_list("principal", "provider_labels", by="icd10")),
     )
-    return diagnoses.groupBy(*export_key(period)).agg(
+    return visits.select(
+        *export_key(period),
         F.size(codes).cast("long").alias("count_diag_use"),
         codes.alias("list_diag_code"),
-        sorted_list(if_principal("icd10")).alias("pdx"),
+        ordered_list("principal", "icd10", by="icd10").alias("pdx"),
         principal_providers.alias("list_diagnosis_provider"),
-        ordered_list("doctor", by="diagtype").alias("provider_id"),
-        merged_ordered_list("profession_labels", by="diagtype").alias("providertype"),
-        merged_ordered_list("provider_labels", by="diagtype").alias("provider_fname"),
-        any_flag("principal").alias("check_has_pdx"),
-        any_flag(DIABETES.holds("icd10") & F.col("is_physician")).alias("doctor_dm"),
-        F.min("hn").alias("diagnosis_hn"),
-        F.min("vstdate").alias("diagnosis_date"),
+        ordered_list("all", "doctor", by="diagtype").alias("provider_id"),
+        merged_ordered_list("all", "profession_labels", by="diagtype").alias("providertype"),
+        merged_ordered_list("all", "provider_labels", by="diagtype").alias("provider_fname"),
+        as_flag(F.size("principal") > 0).alias("check_has_pdx"),
+        "doctor_dm",
+        "diagnosis_hn",
+        "diagnosis_date",
     )
 
 

@@ -33,30 +33,27 @@ def central_table(spark: SparkSession, output_dir: str) -> VersionedTable:
     return VersionedTable(spark, folder, CENTRAL_SCHEMA, VISIT, month_label("date_serv"))
 
 
-def stored_rivals(table: VersionedTable, candidates: DataFrame) -> DataFrame:
-    """What the table holds for the candidates' visits. Only a few narrow columns are read."""
-    stored = table.read().select(*VISIT, *RECENCY, "date_serv", "price")
-    return stored.join(candidates.select(VISIT), VISIT, "left_semi")
+def with_action(candidates: DataFrame, table: VersionedTable) -> DataFrame:
+    """Mark each candidate as ``inserted``, ``updated`` or ``stale``, and add its stored ``rival``.
 
-
-def with_action(candidates: DataFrame, rivals: DataFrame) -> DataFrame:
-    """Mark each candidate as ``inserted``, ``updated`` or ``stale``, and add its ``rival``."""
-    rival = F.struct(F.struct(*RECENCY).alias("rank"), "price")
-    known = rivals.select(*VISIT, rival.alias("rival"))
+    Only a few narrow columns of the table are read, and only the candidates' visits go on from
+    that scan. ``candidates`` is read twice, so it should be cached or stored.
+    """
+    rival = F.struct(F.struct(*RECENCY).alias("rank"), "date_serv", "price").alias("rival")
+    rivals = table.read().select(*VISIT, rival).join(candidates.select(VISIT), VISIT, "left_semi")
     action = (
         F.when(F.col("rival").isNull(), "inserted")
         .when(F.struct(*RECENCY) > F.col("rival.rank"), "updated")
         .otherwise("stale")
     )
-    return candidates.join(known, VISIT, "left").withColumn("action", action)
+    return candidates.join(rivals, VISIT, "left").withColumn("action", action)
 
 
-def merge_newer(
-    table: VersionedTable, batch: int | str, candidates: DataFrame, rivals: DataFrame
-) -> None:
+def merge_newer(table: VersionedTable, batch: int | str, judged: DataFrame) -> None:
     """Store the candidates that are new or newer. A corrected date moves a visit's month."""
-    winners = with_action(candidates, rivals).where(F.col("action") != "stale")
-    table.upsert(batch, winners.drop("action", "rival"), replaced=rivals)
+    winners = judged.where(F.col("action") != "stale")
+    replaced = judged.where(F.col("action") == "updated").select("rival.date_serv")
+    table.upsert(batch, winners.drop("action", "rival"), replaced=replaced)
 
 
 def inbox_consolidate(
@@ -121,11 +118,11 @@ def inbox_batch_upsert(
 
     for (month,) in sorted(batches.select(batch_month).distinct().collect()):
         candidates = batches.where(batch_month == month).drop(batch_month)
-        with cached(stored_rivals(table, candidates)) as rivals:
+        with cached(with_action(candidates, table)) as judged:
             # The log goes first. It is read only for applied batches, and is rewritten on a retry.
-            log = _batch_log(with_action(candidates, rivals), table.read(), month)
+            log = _batch_log(judged, table.read(), month)
             write_table(log, f"{output_dir}/log/{month}")
-            merge_newer(table, month, candidates, rivals)
+            merge_newer(table, month, judged)
     logs = (f"{output_dir}/log/{month}" for month in table.applied_batches())
     return spark.read.schema(_BATCH_LOG).parquet(*logs)
 

@@ -66,16 +66,20 @@ def procedure_code_sources(spark: SparkSession, source: Source) -> DataFrame:
         .when(F.col("icd9cm").isNotNull(), "catalogue_icd9")
     )
     general_source = F.coalesce(*(F.when(is_filled(name), name) for name in GENERAL_CODE_SOURCES))
-    dental = join_lookup(tables["dtmain"], entries, ["hospcode", "tmcode"])
-    general = with_candidate_codes(tables["doctor_operation"], tables)
+
+    # Rows are counted first, so a catalogue key with many entries multiplies counts and not rows.
+    treatment = ["hospcode", "tmcode"]
+    operation = ["hospcode", "icd9", "er_oper_code", "er_oper_code_area_id"]
+    dental = join_lookup(tables["dtmain"].groupBy(treatment).count(), entries, treatment)
+    general = with_candidate_codes(tables["doctor_operation"].groupBy(operation).count(), tables)
     keys = ["hospcode", "source", "code_source"]
     return (
-        dental.select("hospcode", F.lit(DENTAL), dental_source)
-        .union(general.select("hospcode", F.lit(GENERAL), general_source))
-        .toDF(*keys)
+        dental.select("hospcode", F.lit(DENTAL), dental_source, "count")
+        .union(general.select("hospcode", F.lit(GENERAL), general_source, "count"))
+        .toDF(*keys, "count")
         .fillna("none", ["code_source"])
         .groupBy(*keys)
-        .agg(F.count("*").alias("n_rows"))
+        .agg(F.sum("count").alias("n_rows"))
     )
 
 

@@ -8,7 +8,7 @@ from visitledger.plans.inbox.consolidate import (
     central_table,
     merge_newer,
     newest_visits,
-    stored_rivals,
+    with_action,
 )
 from visitledger.sources.schemas import VISIT
 from visitledger.sources.tables import Source, open_tables
@@ -32,9 +32,9 @@ def start_inbox_consolidate(
         write_table(only_rejected(rows), f"{output_dir}/quarantine/batch={batch}")
         with (
             cached(newest_visits(only_accepted(rows))) as candidates,
-            cached(stored_rivals(table, candidates)) as rivals,
+            cached(with_action(candidates, table)) as judged,
         ):
-            merge_newer(table, batch, candidates, rivals)
+            merge_newer(table, batch, judged)
 
     return start(conform(received).writeStream.foreachBatch(merge), output_dir, every)
 
