@@ -26,7 +26,8 @@ def test_people_served(spark, folder, out):
     assert len(found) == len(exact)
     for *key, people in found:
         assert people == pytest.approx(exact[tuple(key)], rel=0.05, abs=2)
-    assert spark.read.parquet(out).columns == ["hospcode", "service_month", "sketch"]
+    stored = spark.read.parquet(f"{out}/sketches")
+    assert stored.columns == ["hospcode", "service_month", "sketch"]
 
 
 def test_price_quantiles(spark, folder):

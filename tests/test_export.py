@@ -26,6 +26,14 @@ def test_export_of_two_facilities_that_share_every_number(spark, source):
     assert filled_cells(rows) == JULY_EXPORT + [row | {"hospcode": "00002"} for row in JULY_EXPORT]
 
 
+def test_loose_keys_match_despite_case_and_trailing_spaces(spark, source):
+    tables = clinic()
+    sloppy = {"vn": "1 ", "staff": "Clerk"}
+    tables["opitemrece"] = [line | sloppy for line in tables["opitemrece"]]
+    rows = export.visit_export(spark, source(**tables), loose_keys=True)
+    assert filled_cells(rows) == JULY_EXPORT
+
+
 def test_one_facility_exports_under_its_configured_code(spark, source):
     central = open_tables(spark, source(**clinic("99999")))
 

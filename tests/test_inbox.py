@@ -10,7 +10,7 @@ from visitledger.sqlspec import spec_sql
 
 def test_quarantine_keeps_the_raw_cells(spark, messy, out):
     inbox.inbox_conform(spark, messy, output_dir=out)
-    quarantined = spark.read.parquet(f"{out}/outcome=quarantined")
+    quarantined = spark.read.parquet(f"{out}/conformed/outcome=quarantined")
     expected = f"""
         SELECT * EXCLUDE (received_at) FROM export_inbox
         SEMI JOIN (FROM ({spec_sql("inbox_conform")}) WHERE NOT accepted) USING (file_id, row_no)

@@ -103,6 +103,8 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     elif parameter.annotation is RunStamp:
         command.add_argument("--run-time", type=datetime.fromisoformat, help="default: now")
         command.add_argument("--source-version", default="unknown", help="of the source database")
+    elif parameter.annotation is bool:
+        command.add_argument(flag, action="store_true")
     elif parameter.default is parameter.empty or parameter.annotation in (Period, date):
         # A scheduled run must never fall back silently on a default date.
         command.add_argument(flag, type=read, required=True)

@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from visitledger.functions.text import ColumnOrName, as_column, empty_to_null
+from visitledger.functions.text import ColumnOrName, empty_to_null
 
 SEPARATOR = ","
 

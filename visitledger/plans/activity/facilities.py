@@ -23,7 +23,7 @@ def facility_month_scorecard(spark: SparkSession, source: Source) -> DataFrame:
         .agg(
             F.count("*").alias("visits"),
             F.count_distinct("pid").alias("patients"),
-            F.count_if(F.size("pdx") > 0).alias("with_pdx"),
+            F.count_if(F.col("has_pdx_code") == 1).alias("with_pdx"),
             F.count_if(F.col("count_drug_use") > 0).alias("with_drug"),
             F.count_if(F.col("count_procedure_use") > 0).alias("with_procedure"),
             F.count_if(F.col("doctor_dm") == 1).alias("with_diabetes"),

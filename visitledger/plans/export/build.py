@@ -57,6 +57,7 @@ def visit_export(
     period: Period = DEFAULT_PERIOD,
     facilities: Sequence[str] | None = None,
     stamp: RunStamp = DEFAULT_STAMP,
+    loose_keys: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Store the masked outpatient export of one period: 44 text columns, one row per visit.
@@ -64,8 +65,12 @@ def visit_export(
     A visit without diagnoses, charges or procedures has nulls in those columns, not zeros. A rerun
     replaces its own facilities and period in ``output_dir`` and leaves all others alone. Returns
     the period's stored rows, of ``facilities`` if given.
+
+    Keys match exactly. With ``loose_keys``, their case and trailing spaces are ignored.
     """
     tables = open_tables(spark, source).of_facilities(facilities)
+    if loose_keys:
+        tables = tables.with_loose_keys()
     store = ExportStore(spark, output_dir or new_folder(spark, "export"))
     store.replace(build_export(tables, period, stamp), period, owners=tables["ovst"])
     return store.read(period, facilities)

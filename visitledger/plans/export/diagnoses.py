@@ -29,6 +29,8 @@ DEFAULT_CONDITIONS = {
     "respiratory": CodeRange("J00", "J99"),
 }
 
+_UNEXPORTED = ["has_pdx_code", "diagnosis_hn", "diagnosis_date"]
+
 
 def summarise_diagnoses(tables: Tables, period: Period) -> DataFrame:
     """One row per period and visit, with the lists as arrays.
@@ -42,6 +44,7 @@ def summarise_diagnoses(tables: Tables, period: Period) -> DataFrame:
         .agg(
             F.collect_set(diagnosis).alias("all"),
             any_flag(DIABETES.holds("icd10") & F.col("is_physician")).alias("doctor_dm"),
+            any_flag(is_principal("diagtype") & F.col("icd10").isNotNull()).alias("has_pdx_code"),
             F.min("hn").alias("diagnosis_hn"),
             F.min("vstdate").alias("diagnosis_date"),
         )
@@ -64,8 +67,7 @@ def summarise_diagnoses(tables: Tables, period: Period) -> DataFrame:
         merged_ordered_list("all", "provider_labels", by="diagtype").alias("provider_fname"),
         as_flag(F.size("principal") > 0).alias("check_has_pdx"),
         "doctor_dm",
-        "diagnosis_hn",
-        "diagnosis_date",
+        *_UNEXPORTED,
     )
 
 
@@ -78,7 +80,7 @@ def diagnosis_summary(
     made distinct on its own, so positions do not line up between lists.
     """
     summary = summarise_diagnoses(open_tables(spark, source), period)
-    return lists_as_text(summary).drop("diagnosis_hn", "diagnosis_date")
+    return lists_as_text(summary).drop(*_UNEXPORTED)
 
 
 def condition_visit_flags(

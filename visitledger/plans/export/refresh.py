@@ -1,5 +1,6 @@
 """Bringing a stored export up to date after rows have arrived late."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -109,16 +110,18 @@ def export_late_row_refresh(
     source: Source,
     *,
     period: Period = DEFAULT_PERIOD,
+    facilities: Sequence[str] | None = None,
     stamp: RunStamp = DEFAULT_STAMP,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Take late visits, diagnoses, charges and procedures into a stored export.
 
     Rows are late if they were loaded at or after the stored export's run time. If ``output_dir``
-    lacks the period, the export is first stored as it stood at the run time of ``stamp``. Returns
-    every refreshed visit as inserted, updated or unchanged, with the columns that changed.
+    lacks the period, the export is first stored as it stood at the run time of ``stamp``. If it
+    holds only some facilities, name them. Returns every refreshed visit as inserted, updated or
+    unchanged, with the columns that changed.
     """
-    tables = open_tables(spark, source)
+    tables = open_tables(spark, source).of_facilities(facilities)
     output_dir = output_dir or new_folder(spark, "refresh")
     store = ExportStore(spark, output_dir)
     work_dir = f"{output_dir}/_refresh/{period.label}"
@@ -129,10 +132,9 @@ def export_late_row_refresh(
         return {}
 
     # The finding is recorded, so that a half-written original is not later taken for a whole one.
-    if log.run_once("inspect", lambda: {"stored": store.has(period)})["stored"]:
-        stamp = RunStamp.oldest_in(store.read(period)) or stamp
-    else:
+    if not log.run_once("inspect", lambda: {"stored": store.has(period)})["stored"]:
         log.run_once("original", store_original)
+    stamp = RunStamp.oldest_in(store.read(period, facilities)) or stamp
 
     attempt = f"refresh-{sum(step.startswith('refresh-') for step in log.finished()):06d}"
     changes = refresh_export(store, tables, period, stamp, f"{work_dir}/{attempt}")
@@ -140,7 +142,7 @@ def export_late_row_refresh(
 
     unchanged = F.col("change_type").isNull()
     return (
-        store.read(period)
+        store.read(period, facilities)
         .join(changes.select(*EXPORT_KEY, *_CHANGE_COLUMNS), EXPORT_KEY, "left")
         .select(
             *EXPORT_KEY,

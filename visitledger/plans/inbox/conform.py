@@ -96,11 +96,12 @@ def inbox_conform(
     """Bring received all-text rows into the central format, and flag what fails.
 
     Leading zeros are put back, Buddhist dates converted and code lists split. A cell that cannot
-    be read becomes null and is named in ``problems``. Accepted rows are stored under
-    ``outcome=accepted`` and the others, with their raw cells, under ``outcome=quarantined``.
-    Returns the typed columns of both.
+    be read becomes null and is named in ``problems``. In the folder ``conformed``, accepted rows
+    are stored under ``outcome=accepted`` and the others, with their raw cells, under
+    ``outcome=quarantined``. Returns the typed columns of both.
     """
+    output_dir = output_dir or new_folder(spark, "inbox")
     rows = with_outcome(conform(open_tables(spark, source)["export_inbox"]))
-    stored = write_table(rows, output_dir or new_folder(spark, "conformed"), [OUTCOME])
+    stored = write_table(rows, f"{output_dir}/conformed", [OUTCOME])
     typed = [*REQUIRED, *OPTIONAL, *CODE_LISTS]
     return stored.select("file_id", "row_no", *typed, "problems", "accepted")

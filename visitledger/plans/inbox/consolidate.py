@@ -65,12 +65,13 @@ def inbox_consolidate(
     and a visit that is missing from a newer file stays. Returns each stored visit's main columns,
     with how many rows and versions of it were received.
     """
+    output_dir = output_dir or new_folder(spark, "inbox")
     accepted = accepted_rows(open_tables(spark, source))
     received = accepted.groupBy(*VISIT).agg(
         F.count("*").alias("n_rows"), F.count_distinct("export_stamp").alias("n_versions")
     )
     visits = with_service_month(newest_visits(accepted).join(received, VISIT))
-    stored = write_table(visits, output_dir or new_folder(spark, "central"), [SERVICE_MONTH])
+    stored = write_table(visits, f"{output_dir}/central", [SERVICE_MONTH])
     return stored.select(
         *VISIT,
         "file_id",

@@ -84,26 +84,11 @@ class StagingArea:
 
     def _stage(self, uploads: DataFrame, lines: DataFrame) -> None:
         batch = f"{len(self._log.finished()):08d}"
-        first_cell = F.col(EXPORT_COLUMNS[0])
         chars = total_chars(EXPORT_COLUMNS)
-        pasted = first_cell.eqNullSafe(EXPORT_COLUMNS[0])
+        pasted = F.col("hdc_date").eqNullSafe("hdc_date")
         staged = ~pasted & (chars > 0)
 
-        # Spreadsheets may put a byte order mark before the header.
-        names = F.array(F.ltrim(first_cell, F.lit("\ufeff")), *EXPORT_COLUMNS[1:])
-        openings = lines.groupBy("file_path").agg(
-            F.min("position").alias("header_position"),
-            F.min_by(names == F.lit(EXPORT_COLUMNS), "position").alias("header_fits"),
-            F.min("fault").alias("line_fault"),
-        )
-        fault = F.coalesce(
-            "id_fault", "line_fault", F.when(~F.col("header_fits").eqNullSafe(True), "wrong_header")
-        )
-        checked = uploads.join(openings, "file_path", "left").select(
-            "file_path", "file_id", "received_at", fault.alias("fault"), "header_position"
-        )
-        checked = materialize(checked, "uploads")
-
+        checked = materialize(_check_files(uploads, lines), "uploads")
         sound = checked.where(F.col("fault").isNull()).drop("fault")
         body = (
             join_lookup(lines, sound, ["file_path"], "inner")
@@ -156,3 +141,19 @@ def load_workbook_uploads(
     staging = StagingArea(spark, output_dir)
     staging.load(drop_dir, "*.{xlsx,xls,XLSX,XLS}", read_workbook_lines, files_per_batch)
     return staging.loaded_files()
+
+
+def _check_files(uploads: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per upload: the position of its header, and the ``fault`` that sets it aside, if any."""
+    # Spreadsheets may put a byte order mark before the header.
+    cells = F.array(F.ltrim(EXPORT_COLUMNS[0], F.lit("\ufeff")), *EXPORT_COLUMNS[1:])
+    openings = lines.groupBy("file_path").agg(
+        F.min("position").alias("header_position"),
+        F.min_by(cells == F.lit(EXPORT_COLUMNS), "position").alias("header_fits"),
+        F.min("fault").alias("line_fault"),
+    )
+    header_fault = F.when(~F.col("header_fits").eqNullSafe(True), "wrong_header")
+    fault = F.coalesce("id_fault", "line_fault", header_fault)
+    return uploads.join(openings, "file_path", "left").select(
+        "file_path", "file_id", "received_at", fault.alias("fault"), "header_position"
+    )

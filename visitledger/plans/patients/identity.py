@@ -105,6 +105,7 @@ def approx_people_served(
     A dimension that is summed over is null.
     """
     tables = open_tables(spark, source)
+    output_dir = output_dir or new_folder(spark, "people")
     months = tables["ovst"].select(*PATIENT, F.trunc("vstdate", "month").alias("month"))
     sketches = (
         join_lookup(months.dropna().distinct(), _valid_ids(tables), PATIENT, "inner")
@@ -112,7 +113,7 @@ def approx_people_served(
         .agg(F.hll_sketch_agg("citizen_id", precision).alias("sketch"))
         .select("hospcode", month_label("month").alias("service_month"), "sketch")
     )
-    return people_from_sketches(write_table(sketches, output_dir or new_folder(spark, "sketches")))
+    return people_from_sketches(write_table(sketches, f"{output_dir}/sketches"))
 
 
 def _valid_ids(tables: Tables) -> DataFrame:

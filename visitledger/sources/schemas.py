@@ -122,6 +122,12 @@ ROW_KEY = {table: "vn" for table in FACILITY_TABLES} | {
     "lookups": "source_table",
 }
 
+# The text columns by which the facilities' tables point to each other.
+LOCAL_KEYS = """
+    vn hn patient_hn icode tmcode pttype nhso_code code
+    doctor doctorcode provider_type_code staff loginname
+""".split()
+
 # The column that tells when the service was given, for the tables that have one.
 SERVICE_DATE = {
     "ovst": "vstdate",

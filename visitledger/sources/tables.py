@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from visitledger.operators.joins import stack
 from visitledger.period import Period
-from visitledger.sources.schemas import LOOKUP_LISTS, SCHEMAS, SERVICE_DATE
+from visitledger.sources.schemas import LOCAL_KEYS, LOOKUP_LISTS, SCHEMAS, SERVICE_DATE
 
 # Folder columns of a store that ``source_load`` has written.
 OUTCOME = "outcome"
@@ -90,6 +90,18 @@ class Tables:
             return self
         return self.narrowed(lambda _, rows: rows.where(F.col("hospcode").isin(list(facilities))))
 
+    def with_loose_keys(self) -> Tables:
+        """The same tables with local keys in upper case and without trailing spaces.
+
+        Keys then match as they do in a facility's own database, which ignores both.
+        """
+
+        def loosen(_: str, rows: DataFrame) -> DataFrame:
+            keys = [name for name in rows.columns if name in LOCAL_KEYS]
+            return rows.withColumns({name: F.upper(F.rtrim(name)) for name in keys})
+
+        return self.narrowed(loosen)
+
     def without_lookup_copies(self) -> Tables:
         """The same tables, with every lookup row once."""
         return self.narrowed(lambda name, rows: rows.distinct() if name == "lookups" else rows)

@@ -76,12 +76,9 @@ class VersionedTable:
             touched = touched.union(replaced.select(self._partition))
         partitions = [name for (name,) in touched.distinct().collect()]
         kept = self.read(partitions).join(changes.select(self._keys), self._keys, "left_anti")
-        # The kept rows already lie in well-sized files, and go from there straight to the new ones.
-        self.replace(batch, partitions, self.gather(changes).unionByName(kept), notes=notes)
-
-    def gather(self, rows: DataFrame) -> DataFrame:
-        """Shuffle rows so that a small partition becomes one file, and a large one several."""
-        return rows.select("*", self._partition).hint("rebalance", _PART).drop(_PART)
+        # Only the changes need a shuffle into well-sized files. The kept rows come from such files.
+        gathered = changes.select("*", self._partition).hint("rebalance", _PART).drop(_PART)
+        self.replace(batch, partitions, gathered.unionByName(kept), notes=notes)
 
     def replace(
         self,

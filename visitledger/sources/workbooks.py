@@ -35,6 +35,7 @@ _DATE_FORMATS = {
     }.items()
     for name in names
 }
+_SHARED_TEXTS = "xl/sharedStrings.xml"
 _XLS_SIGNATURE = b"\xd0\xcf\x11\xe0"
 _ESCAPED_CHARACTER = re.compile("_x([0-9A-Fa-f]{4})_")
 _ROWS_PER_BATCH = 2_000
@@ -102,17 +103,20 @@ def _xlsx_rows(content: bytes) -> Iterator[Cells]:
         target = next(link.get("Target") for link in links if link.get("Id") == sheet_id)
         from_1904 = any(p.get("date1904") in ("1", "true") for p in book.iterfind("{*}workbookPr"))
 
+        # Tags with their namespace spelled out are found much faster than by wildcard.
+        space = book.tag[: book.tag.find("}") + 1]
         shared = []
-        if "xl/sharedStrings.xml" in archive.namelist():
-            shared = [_text(item) for item in _elements(archive, "xl/sharedStrings.xml", "si")]
+        if _SHARED_TEXTS in archive.namelist():
+            items = _elements(archive, _SHARED_TEXTS, space + "si")
+            shared = [_text(item, space) for item in items]
 
-        for row in _elements(archive, posixpath.join("xl", target).lstrip("/"), "row"):
+        for row in _elements(archive, posixpath.join("xl", target).lstrip("/"), space + "row"):
             cells, index = {}, -1
-            for cell in row.iterfind("{*}c"):
+            for cell in row.findall(space + "c"):
                 index = _column_index(cell.get("r")) if cell.get("r") else index + 1
-                kind, value = cell.get("t", "n"), cell.findtext("{*}v")
-                if kind == "inlineStr":
-                    cells[index] = "".join(map(_text, cell.iterfind("{*}is")))
+                kind, value = cell.get("t", "n"), cell.findtext(space + "v")
+                if (inline := cell.find(space + "is")) is not None:
+                    cells[index] = _text(inline, space)
                 elif value and kind == "s":
                     cells[index] = shared[int(value)]
                 elif value and kind == "n":
@@ -142,14 +146,16 @@ def _elements(archive: zipfile.ZipFile, member: str, tag: str) -> Iterator[Eleme
     """Stream the elements with a tag, freeing each once it has been used."""
     with archive.open(member) as stream:
         for _, element in ElementTree.iterparse(stream):
-            if element.tag.rpartition("}")[2] == tag:
+            if element.tag == tag:
                 yield element
                 element.clear()
 
 
-def _text(item: ElementTree.Element) -> str:
-    runs = item.findall("{*}t") or item.findall("{*}r/{*}t")
-    written = "".join(run.text or "" for run in runs)
+def _text(item: ElementTree.Element, space: str) -> str:
+    """A text, whether it is stored in one piece or as runs of different formatting."""
+    written = item.findtext(space + "t")
+    if written is None:
+        written = "".join(run.findtext(space + "t", "") for run in item.findall(space + "r"))
     return _ESCAPED_CHARACTER.sub(lambda found: chr(int(found[1], 16)), written)
 
 

@@ -42,7 +42,7 @@ def start_visit_charges(
 ) -> StreamingQuery:
     """Follow streams of visit rows and charge lines, and append what each batch adds to an arrival.
 
-    The timeline is stored by week, and a batch reads only the weeks within reach of its own rows.
+    The timeline is stored by week, and a batch reads only its own visits in the weeks within reach.
     No row is ever too late, and the cost of a batch does not grow with history.
     """
     timeline = _timeline_table(visits.sparkSession, output_dir)
@@ -58,10 +58,10 @@ def start_visit_charges(
             return
         touched = [week for (week,) in rows.select(_week()).distinct().collect()]
         near = {str(week + shift) for week in touched for shift in shifts}
-        with cached(_merge_moments(timeline.read(near), rows)) as moments:
+        stored = timeline.read(near).join(rows.select(VISIT).distinct(), VISIT, "left_semi")
+        with cached(_merge_moments(stored, rows)) as moments:
             write_table(_new_matches(moments, within), f"{output_dir}/matches/{batch}")
-            changed = timeline.gather(moments.where(_week().isin(touched)))
-            timeline.replace(batch, [str(week) for week in touched], changed)
+            timeline.upsert(batch, moments.where("changed").select(rows.columns))
 
     return start(events.writeStream.foreachBatch(match), output_dir, every)
 
@@ -118,6 +118,7 @@ def _merge_moments(stored: DataFrame, batch: DataFrame) -> DataFrame:
             F.bool_or("arrival").alias("arrival"),
             F.sum("n_lines").alias("n_lines"),
             total("price").alias("price"),
+            F.bool_or(new).alias("changed"),
             F.bool_or(F.col("arrival") & ~new).alias("known_arrival"),
             F.sum(F.when(new, F.col("n_lines"))).alias("new_lines"),
             F.sum(F.when(new, F.col("price"))).alias("new_price"),
