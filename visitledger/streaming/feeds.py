@@ -19,7 +19,7 @@ from visitledger.sources.run_log import Facts, RunLog
 from visitledger.sources.schemas import SCHEMAS
 from visitledger.sources.tables import Tables
 from visitledger.sources.versioned import VersionedTable
-from visitledger.sources.workspace import cached
+from visitledger.sources.workspace import write_table
 
 DEFAULT_BATCHES = 3
 
@@ -76,13 +76,14 @@ def start_updates(
     output_dir: str,
     every: str | None,
 ) -> StreamingQuery:
-    """Hand each batch's changed rows, cached, to ``apply``."""
+    """Hand each batch's changed rows to ``apply``.
+
+    Reading a batch is what updates the stream's state, so it must be read exactly once, even when
+    it is a replay. It is therefore stored first; a cache would not rule out a second read.
+    """
 
     def on_batch(rows: DataFrame, batch: int) -> None:
-        with cached(rows):
-            # State is committed as the rows are read, so all are read even in a replayed batch.
-            rows.count()
-            apply(rows, batch)
+        apply(write_table(rows, f"{output_dir}/_batch"), batch)
 
     writer = updates.writeStream.outputMode("update").foreachBatch(on_batch)
     return start(writer, output_dir, every)
