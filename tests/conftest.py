@@ -1,4 +1,5 @@
 import itertools
+import sys
 
 import pytest
 
@@ -7,14 +8,24 @@ from tests.support import write_tables
 from visitledger.session import build_session
 from visitledger.sources.run_log import RunLog
 
+# The tests run thousands of tiny jobs, so start-up costs matter and peak speed does not.
+JVM_OPTIONS = [
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    *(["-Djdk.lang.Process.launchMechanism=vfork"] if sys.platform == "linux" else []),
+]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
-        # The tests run thousands of tiny jobs, for which the quick compiler alone is faster.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.memory": "2g",
+        "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "10",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
     session = build_session("local[*]", settings)

@@ -48,7 +48,9 @@ def test_price_quantiles(spark, folder):
             assert first <= last and first - slack <= share * n <= last + slack
 
 
-def test_common_regimens(spark, folder):
+def test_common_regimens(spark, folder, configure):
+    # Enough tasks for both steps of the merge.
+    configure({"spark.sql.shuffle.partitions": "260", "spark.sql.adaptive.enabled": "false"})
     exact = dict(connect(folder).sql(spec_sql("regimen_counts")).fetchall())
     n = sum(exact.values())
     found = rows_of(approx_common_regimens(spark, folder))
@@ -84,3 +86,16 @@ def test_sample_is_even_and_depends_only_on_the_seed_and_its_own_visits(spark, s
     one_facility = source(ovst=random.Random(1).sample(visits[:40] * 3, 120))
     assert rows_of(audit_visit_sample(spark, one_facility)) == sample[:10]
     assert rows_of(audit_visit_sample(spark, one_facility, seed=2)) != sample[:10]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        approx_people_served,
+        approx_visit_price_quantiles,
+        approx_common_regimens,
+        audit_visit_sample,
+    ],
+)
+def test_empty_tables_give_no_rows(spark, source, job):
+    assert job(spark, source()).collect() == []

@@ -72,13 +72,12 @@ def frequent_sets(baskets: DataFrame, items: str, min_support: int) -> DataFrame
     costs no more than the frequent sets that it holds. MLlib's FP-growth is not used, because it
     overflows the stack on such baskets.
     """
-    rest = F.col("rest")
     nothing = F.array().cast(baskets.schema[items].dataType)
     followers = baskets.select(nothing.alias("stem"), F.col(items).alias("rest"), "weight")
     levels = []
     while True:
         counted = (
-            followers.select("stem", F.explode(rest).alias("item"), "weight")
+            followers.select("stem", F.explode("rest").alias("item"), "weight")
             .groupBy("stem", "item")
             .agg(F.sum("weight").alias("support"))
         )
@@ -90,18 +89,26 @@ def frequent_sets(baskets: DataFrame, items: str, min_support: int) -> DataFrame
         if siblings.isEmpty():
             return stack(level.toDF("itemset", "support") for level in levels)
 
-        grown = (
-            join_lookup(followers, siblings, ["stem"], "inner")
-            .select("stem", F.array_intersect(rest, "siblings").alias("rest"), "weight")
-            .select("*", F.posexplode(rest).alias("position", "item"))
-            .where(F.col("position") < F.size(rest) - 1)
-            .groupBy(
-                F.array_append("stem", F.col("item")).alias("stem"),
-                _after_position("rest").alias("rest"),
-            )
-            .agg(F.sum("weight").alias("weight"))
+        if len(levels) == 1:
+            # All baskets start from the empty set, so there is no key to join on yet.
+            followers = followers.withColumn("siblings", siblings.select("siblings").scalar())
+        else:
+            followers = join_lookup(followers, siblings, ["stem"], "inner")
+        followers = materialize(_grow(followers), "followers")
+
+
+def _grow(followers: DataFrame) -> DataFrame:
+    """Move each frequent item in turn from a basket's rest to its stem, and fold equal rows."""
+    return (
+        followers.select("stem", F.array_intersect("rest", "siblings").alias("rest"), "weight")
+        .select("*", F.posexplode("rest").alias("position", "item"))
+        .where(F.col("position") < F.size("rest") - 1)
+        .groupBy(
+            F.array_append("stem", F.col("item")).alias("stem"),
+            _after_position("rest").alias("rest"),
         )
-        followers = materialize(grown, "followers")
+        .agg(F.sum("weight").alias("weight"))
+    )
 
 
 def _after_position(items: str) -> Column:

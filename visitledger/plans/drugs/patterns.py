@@ -18,6 +18,8 @@ _JOINER = " + "
 
 # The sketch errs by at most 3.5 / (items tracked) of all visits: here an eighth of the threshold.
 _TRACKED_PER_COMMON_REGIMEN = 28
+# Sketches are merged in two steps, so that no task receives one from every other.
+_SKETCHES_PER_MERGE = 256
 
 
 def diagnosis_drug_lift(spark: SparkSession, source: Source, *, min_visits: int = 5) -> DataFrame:
@@ -66,12 +68,20 @@ def approx_common_regimens(
     keeps a frequent-items sketch of fixed size instead. Its counts err only upwards, by less than
     an eighth of ``min_share``, so no regimen that reaches that share is missed.
     """
-    most = math.ceil(2 / min_share)
-    tracked = math.ceil(_TRACKED_PER_COMMON_REGIMEN / min_share)
-    regimen = F.array_join("drugs", _JOINER)
-    sketched = prescriptions(open_tables(spark, source)).agg(
-        F.call_function("approx_top_k", regimen, F.lit(most), F.lit(tracked)).alias("top"),
-        F.count("*").alias("total_visits"),
+    most = F.lit(math.ceil(2 / min_share))
+    tracked = F.lit(math.ceil(_TRACKED_PER_COMMON_REGIMEN / min_share))
+    sketch = F.call_function("approx_top_k_accumulate", F.array_join("drugs", _JOINER), tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    sketched = (
+        prescriptions(open_tables(spark, source))
+        .groupBy(F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
+        .agg(sketch.alias("sketch"), F.count("*").alias("visits"))
+        # This is one group. Without a key, tasks that have no rows would fail on an empty merge.
+        .groupBy(F.col("visits") > 0)
+        .agg(
+            F.call_function("approx_top_k_estimate", merged, most).alias("top"),
+            F.sum("visits").alias("total_visits"),
+        )
     )
     return sketched.select(F.inline("top").alias("regimen", "visits"), "total_visits").where(
         F.col("visits") / F.col("total_visits") >= min_share

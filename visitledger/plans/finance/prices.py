@@ -103,6 +103,7 @@ def patient_spend_deciles(spark: SparkSession, source: Source) -> DataFrame:
     spent_so_far = F.col("running_amount") - spend * (end - stop)
     return (
         ranked.withColumn("decile", F.explode(F.sequence(decile_of(start), decile_of(end - 1))))
+        .where(patients > 0)
         .groupBy(decile.cast("int").alias("decile"))
         .agg(
             F.sum(patients).alias("patients"),
