@@ -8,6 +8,8 @@ from visitledger.functions.codes import CodeRange
 from visitledger.period import Period
 from visitledger.sources.databases import FacilityDatabase
 
+EXPORT = "visit_export in --output-dir out"
+
 
 def parse(line):
     return build_parser().parse_args(line.split())
@@ -22,7 +24,7 @@ def test_every_job_explains_itself(capsys):
 
 
 def test_options_get_the_types_of_their_parameters():
-    options = parse("visit_export in --period 2025-07-01..2025-07-15 --facilities 001,002")
+    options = parse(f"{EXPORT} --period 2025-07-01..2025-07-15 --facilities 001,002")
     assert options.period == Period(date(2025, 7, 1), date(2025, 7, 15))
     assert options.facilities == ["001", "002"]
     assert parse("frequent_drug_sets in --min-share 0.01").min_share == 0.01
@@ -39,7 +41,7 @@ def test_databases_come_from_a_file_and_do_not_print_their_properties(tmp_path):
     assert databases == [FacilityDatabase(**fields)] and "nobody" not in repr(databases)
 
 
-@pytest.mark.parametrize("line", ["visit_export in", "visit_export in --period 2025-13"])
+@pytest.mark.parametrize("line", [EXPORT, f"{EXPORT} --period 2025-13"])
 def test_a_missing_or_impossible_period_is_refused(line):
     with pytest.raises(SystemExit):
         parse(line)

@@ -75,11 +75,11 @@ def test_rerun_replaces_only_its_own_facilities_and_period(spark, source, out):
 
 
 def test_command_line_runs_the_export(spark, source, out):
-    options = ["--period", "2025-08", "--run-time", "2025-09-02 08:00", "--result", out]
-    main(["visit_export", source(**clinic()), *options])
-    assert rows_of(spark.read.parquet(out), "hdc_date", "export_stamp", "stop_date") == [
-        ("4", "2025-09-02 08:00:00", "2025-08-31")
-    ]
+    options = ["--period", "2025-08", "--run-time", "2025-09-02 08:00", "--output-dir", out]
+    main(["visit_export", source(**clinic()), *options, "--result", f"{out}-result"])
+    for rows in (ExportStore(spark, out).read(), spark.read.parquet(f"{out}-result")):
+        shown = rows_of(rows, "hdc_date", "export_stamp", "stop_date")
+        assert shown == [("4", "2025-09-02 08:00:00", "2025-08-31")]
 
 
 def test_backfill_skips_complete_months_after_a_stop(spark, source, out, stop_before_recording):

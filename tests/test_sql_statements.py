@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import assert_same, connect, sample_dir, write_tables
 from visitledger.cli import JOBS
+from visitledger.session import tune
 from visitledger.sqlspec import has_spec, spec_sql
 
 STATED_JOBS = [name for name in JOBS if has_spec(name)]
@@ -20,7 +21,7 @@ AWKWARD_SESSION = {
 @pytest.fixture(scope="module", params=["sample", "messy", "empty"])
 def comparisons(request, spark, messy, tmp_path_factory):
     """The selected jobs, running side by side, as tiny jobs mostly wait for planning."""
-    session = spark.newSession()
+    session = tune(spark.newSession())
     if request.param == "sample":
         folder = sample_dir("sf0.01")
     elif request.param == "empty":

@@ -70,7 +70,12 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in JOBS.items():
         about = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        command = commands.add_parser(
+            name,
+            help=about.splitlines()[0],
+            description=about,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         _, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:
             _add_parameter(command, parameter)
@@ -105,8 +110,8 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         command.add_argument("--source-version", default="unknown", help="of the source database")
     elif parameter.annotation is bool:
         command.add_argument(flag, action="store_true")
-    elif parameter.default is parameter.empty or parameter.annotation in (Period, date):
-        # A scheduled run must never fall back silently on a default date.
+    elif parameter.name == "output_dir" or parameter.annotation in (Period, date):
+        # A scheduled run must never fall back silently on a scratch folder or a default date.
         command.add_argument(flag, type=read, required=True)
     else:
         default = parameter.default

@@ -22,7 +22,7 @@ from visitledger.sources.schemas import (
     with_text_columns,
 )
 from visitledger.sources.tables import Source, Tables, open_tables
-from visitledger.sources.workspace import materialize, new_folder, write_table
+from visitledger.sources.workspace import materialize, new_folder, read_table, write_table
 
 _CHANGE_COLUMNS = ["change_type", "changed_columns", "old_price"]
 _CHANGES_SCHEMA = with_text_columns(EXPORT_SCHEMA, *_CHANGE_COLUMNS)
@@ -81,7 +81,7 @@ def refresh_export(
     changes_dir, merged_dir = f"{work_dir}/changes", f"{work_dir}/merged"
 
     def changes() -> DataFrame:
-        return spark.read.schema(_CHANGES_SCHEMA).parquet(changes_dir)
+        return read_table(spark, _CHANGES_SCHEMA, changes_dir)
 
     def compare() -> Facts:
         found = changed_rows(rebuild_touched(tables, period, stamp), store.read(period))
@@ -96,7 +96,7 @@ def refresh_export(
         return {}
 
     def publish() -> Facts:
-        store.write(spark.read.schema(EXPORT_SCHEMA).parquet(merged_dir))
+        store.write(read_table(spark, EXPORT_SCHEMA, merged_dir))
         return {}
 
     if log.run_once("compare", compare)["changed_visits"]:

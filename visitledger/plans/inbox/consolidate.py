@@ -10,7 +10,7 @@ from visitledger.plans.inbox.conform import RECENCY, accepted_rows
 from visitledger.sources.schemas import CENTRAL_SCHEMA, VISIT
 from visitledger.sources.tables import SERVICE_MONTH, Source, open_tables
 from visitledger.sources.versioned import VersionedTable
-from visitledger.sources.workspace import cached, new_folder, write_table
+from visitledger.sources.workspace import cached, new_folder, read_table, write_table
 
 _BATCH_LOG = (
     "batch_month string, hospcode string, inserted long, updated long, stale long, "
@@ -125,7 +125,7 @@ def inbox_batch_upsert(
             write_table(log, f"{output_dir}/log/{month}")
             merge_newer(table, month, judged)
     logs = (f"{output_dir}/log/{month}" for month in table.applied_batches())
-    return spark.read.schema(_BATCH_LOG).parquet(*logs)
+    return read_table(spark, _BATCH_LOG, *logs)
 
 
 def _batch_log(judged: DataFrame, stored: DataFrame, month: str) -> DataFrame:

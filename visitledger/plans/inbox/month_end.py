@@ -17,7 +17,7 @@ from visitledger.sources.export_store import DeliveryFolder
 from visitledger.sources.run_log import Facts, RunLog
 from visitledger.sources.schemas import EXPORT_COLUMNS
 from visitledger.sources.tables import OUTCOME, SERVICE_MONTH, Source, in_months, open_tables
-from visitledger.sources.workspace import new_folder, write_table
+from visitledger.sources.workspace import new_folder, read_table, write_table
 
 # The file id of the rows that this run delivers itself.
 OWN_FILE_ID = 0
@@ -54,7 +54,7 @@ def month_end_run(
             return {"rows_in": given.count(), "rows_out": stored.count()}
 
         log.run_once(name, store)
-        return spark.read.schema(result.schema).parquet(f"{run_dir}/{name}")
+        return read_table(spark, result.schema, f"{run_dir}/{name}")
 
     log.run_once("delivered", deliver)
     lines = delivery.read_lines(period)

@@ -20,7 +20,7 @@ from visitledger.sources.export_csv import read_csv_lines
 from visitledger.sources.run_log import RunLog
 from visitledger.sources.schemas import EXPORT_COLUMNS, SCHEMAS
 from visitledger.sources.workbooks import read_workbook_lines
-from visitledger.sources.workspace import materialize, write_table
+from visitledger.sources.workspace import materialize, read_table, write_table
 
 LineReader = Callable[[SparkSession, Sequence[str]], DataFrame]
 
@@ -113,7 +113,7 @@ class StagingArea:
     def _read(self, table: str, schema: StructType | str) -> DataFrame:
         """Only finished batches count. A half-written one is overwritten by the next load."""
         paths = (f"{self._folder}/{table}/{batch}" for batch in self._log.finished())
-        return self._spark.read.schema(schema).parquet(*paths)
+        return read_table(self._spark, schema, *paths)
 
 
 def load_csv_uploads(
@@ -146,7 +146,7 @@ def load_workbook_uploads(
 def _check_files(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     """Per upload: the position of its header, and the ``fault`` that sets it aside, if any."""
     # Spreadsheets may put a byte order mark before the header.
-    cells = F.array(F.ltrim(EXPORT_COLUMNS[0], F.lit("\ufeff")), *EXPORT_COLUMNS[1:])
+    cells = F.array(F.replace(EXPORT_COLUMNS[0], F.lit("\ufeff")), *EXPORT_COLUMNS[1:])
     openings = lines.groupBy("file_path").agg(
         F.min("position").alias("header_position"),
         F.min_by(cells == F.lit(EXPORT_COLUMNS), "position").alias("header_fits"),

@@ -20,9 +20,13 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# These cannot be changed once a session runs.
+_AT_START = {
     # One export needs more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording a Python call site for every expression doubles the time to build wide plans.
+    # Recording a Python call site for every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -36,7 +40,16 @@ def build_session(
     builder = SparkSession.builder.appName("visitledger")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    return tune(builder.config(map={**_AT_START, **(settings or {})}).getOrCreate())
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply ``SETTINGS`` to a session, except those that the application was started with."""
+    given = spark.sparkContext.getConf()
+    for name, value in SETTINGS.items():
+        if not given.contains(name):
+            spark.conf.set(name, value)
+    return spark
 
 
 def run_concurrently(

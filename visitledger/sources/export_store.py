@@ -15,7 +15,7 @@ from visitledger.period import Period
 from visitledger.sources import files
 from visitledger.sources.export_csv import CSV_FORMAT, read_csv_lines
 from visitledger.sources.schemas import EXPORT_COLUMNS, EXPORT_SCHEMA, with_text_columns
-from visitledger.sources.workspace import materialize
+from visitledger.sources.workspace import materialize, read_table
 
 EXPORT_KEY = ["hospcode", "hdc_date"]
 
@@ -76,12 +76,11 @@ class ExportStore(_ExportFolder):
     def read(
         self, period: Period | None = None, facilities: Sequence[str] | None = None
     ) -> DataFrame:
-        reader = self.spark.read.schema(with_text_columns(EXPORT_SCHEMA, *_FOLDERS))
         if period is None:
             paths = [self.folder] if files.exists(self.spark, self.folder) else []
         else:
             paths = [self.period_dir(period)] if self.has(period) else []
-        rows = reader.parquet(*paths)
+        rows = read_table(self.spark, with_text_columns(EXPORT_SCHEMA, *_FOLDERS), *paths)
         if facilities is not None:
             rows = rows.where(F.col("facility").isin(list(facilities)))
         return rows.select(EXPORT_COLUMNS)

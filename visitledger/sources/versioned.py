@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from visitledger.sources import files
 from visitledger.sources.run_log import Facts, RunLog
+from visitledger.sources.workspace import as_schema, read_table
 
 _PART = "part"
 
@@ -33,7 +34,7 @@ class VersionedTable:
     ) -> None:
         self._spark = spark
         self._folder = folder
-        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._schema = as_schema(schema)
         self._keys = list(keys)
         self._partition = partition.cast("string").alias(_PART)
         self._log = RunLog(spark, f"{folder}/_commits")
@@ -56,7 +57,7 @@ class VersionedTable:
         holders = self._state["holders"]
         wanted = holders if partitions is None else holders.keys() & set(partitions)
         paths = [f"{self._folder}/{holders[name]}/{_PART}={name}" for name in sorted(wanted)]
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        return read_table(self._spark, self._schema, *paths)
 
     def upsert(
         self,

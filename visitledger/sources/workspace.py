@@ -6,6 +6,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -39,7 +40,18 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     """Replace the whole Parquet table at ``path`` and return the rows read back."""
     writer = rows.write.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return read_table(rows.sparkSession, rows.schema, path)
+
+
+def read_table(spark: SparkSession, schema: StructType | str, *paths: str) -> DataFrame:
+    """Parquet folders with a declared schema. Without any, a table that Spark knows to be empty."""
+    if paths:
+        return spark.read.schema(schema).parquet(*paths)
+    return spark.range(0).limit(0).to(as_schema(schema))
+
+
+def as_schema(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
 @contextmanager

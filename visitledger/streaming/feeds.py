@@ -19,7 +19,7 @@ from visitledger.sources.run_log import Facts, RunLog
 from visitledger.sources.schemas import SCHEMAS
 from visitledger.sources.tables import Tables
 from visitledger.sources.versioned import VersionedTable
-from visitledger.sources.workspace import write_table
+from visitledger.sources.workspace import read_table
 
 DEFAULT_BATCHES = 3
 
@@ -54,12 +54,11 @@ def replay(tables: Tables, name: str, output_dir: str, batches: int) -> DataFram
         ranges = rows.repartitionByRange(batches * files_per_batch, arrival, spread)
         ranges.write.parquet(folder, mode="overwrite")
         # File names follow the ranges, but the file source goes by modification time.
-        names = files.list_names(spark, folder)
+        names, now = files.list_names(spark, folder), int(time.time())
         for age, file_name in enumerate(sorted(names, key=_part_number, reverse=True)):
-            files.set_modified(spark, f"{folder}/{file_name}", (started - age) * 1000)
+            files.set_modified(spark, f"{folder}/{file_name}", (now - age) * 1000)
         return {"files_per_batch": max(1, math.ceil(len(names) / batches))}
 
-    started = int(time.time())
     facts = RunLog(spark, f"{output_dir}/_feeds/_ready").run_once(name, lay_out)
     return read_feed(spark, name, folder, facts["files_per_batch"])
 
@@ -81,9 +80,12 @@ def start_updates(
     Reading a batch is what updates the stream's state, so it must be read exactly once, even when
     it is a replay. It is therefore stored first; a cache would not rule out a second read.
     """
+    folder = f"{output_dir}/_batch"
 
     def on_batch(rows: DataFrame, batch: int) -> None:
-        apply(write_table(rows, f"{output_dir}/_batch"), batch)
+        rows.write.parquet(folder, mode="overwrite")
+        # The batch's own session has adaptive execution off, so the caller's reads it back.
+        apply(read_table(updates.sparkSession, rows.schema, folder), batch)
 
     writer = updates.writeStream.outputMode("update").foreachBatch(on_batch)
     return start(writer, output_dir, every)

@@ -18,7 +18,7 @@ from visitledger.functions.text import is_filled
 from visitledger.sources.schemas import VISIT
 from visitledger.sources.tables import Source, open_tables
 from visitledger.sources.versioned import VersionedTable
-from visitledger.sources.workspace import cached, new_folder, write_table
+from visitledger.sources.workspace import cached, new_folder, read_table, write_table
 from visitledger.streaming.feeds import DEFAULT_BATCHES, replay, start
 
 _MOMENT = [*VISIT, "loaded_at"]
@@ -70,8 +70,7 @@ def read_visit_charges(spark: SparkSession, output_dir: str) -> DataFrame:
     """The stored matches, added up per arrival. Arrivals that may still gain lines are included."""
     batches = _timeline_table(spark, output_dir).applied_batches()
     return (
-        spark.read.schema(_MATCHES)
-        .parquet(*(f"{output_dir}/matches/{batch}" for batch in batches))
+        read_table(spark, _MATCHES, *(f"{output_dir}/matches/{batch}" for batch in batches))
         .groupBy(*VISIT, "arrived_at")
         .agg(
             F.sum("n_lines").alias("n_lines"),
