@@ -3,7 +3,9 @@
 import csv
 import io
 import os
+import sys
 import zipfile
+from types import SimpleNamespace
 
 import pytest
 
@@ -11,6 +13,7 @@ from tests.support import rows_of
 from visitledger.plans.inbox import load_csv_uploads, load_workbook_uploads
 from visitledger.plans.inbox.staging import StagingArea
 from visitledger.sources.schemas import EXPORT_COLUMNS
+from visitledger.sources.workbooks import _lines
 
 WIDTH = len(EXPORT_COLUMNS)
 AWKWARD = [" 007 ", 'say "a", b\\', "line\nbreak", "ไข้😀"]
@@ -123,3 +126,25 @@ def test_workbook_cells_become_the_text_that_the_sheet_shows(spark, upload, drop
     assert first.chiefcomp == " ไข้\r\n& _x0041_"
     assert first.date_serv == second.date_serv == "2025-07-01"
     assert rows_of(staging.ledger().dropna(subset="fault"), "file_id") == [(3,), (4,), (5,)]
+
+
+def test_xls_cells_follow_the_same_rules_and_a_missing_reader_is_reported(monkeypatch):
+    """A stand-in takes the place of xlrd, so this covers the cell rules and not the file format."""
+    content = b"\xd0\xcf\x11\xe0"
+    monkeypatch.setitem(sys.modules, "xlrd", None)
+    assert list(_lines(content)) == [("xls_reader_missing", [])]
+
+    cells = [(2, 680701000001.0), (3, 45873.5), (0, ""), (5, 15), (1, " 00107")]
+    row = [SimpleNamespace(ctype=kind, value=value) for kind, value in cells]
+    sheet = SimpleNamespace(get_rows=lambda: [row])
+    xlrd = SimpleNamespace(
+        open_workbook=lambda **_: SimpleNamespace(datemode=0, sheet_by_index=lambda _: sheet),
+        XL_CELL_NUMBER=2,
+        XL_CELL_DATE=3,
+        XL_CELL_ERROR=5,
+        error_text_from_code={15: "#VALUE!"},
+    )
+    monkeypatch.setitem(sys.modules, "xlrd", xlrd)
+    ((fault, texts),) = _lines(content)
+    assert fault is None
+    assert texts[:5] == ["680701000001", "2025-08-04 12:00:00", None, "#VALUE!", " 00107"]
