@@ -116,7 +116,7 @@ def _merge_tree(records: DataFrame, fan_in: int, node_rows: int) -> DataFrame:
     leaves = records.select(*_IDENTITY, *_CLAIM, F.lit(1))
     runs = leaves.mapInArrow(_Level(0, levels, fan_in).sort_batches, _RUNS)
     for level in range(1, levels):
-        runs = runs.groupBy("node").applyInArrow(_Level(level, levels, fan_in).pass_on, _RUNS)
+        runs = _Level(level, levels, fan_in).pass_on(runs)
     return runs.groupBy("node").applyInArrow(_root, _GROUPS)
 
 
@@ -134,8 +134,11 @@ class _Level:
                 _, _, checksum, *_ = run[0]
                 yield self._deal(checksum % self.fan_in**self.levels, _fold(run))
 
-    def pass_on(self, received: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([self._deal(received["node"][0].as_py(), _merge(received))])
+    def pass_on(self, runs: DataFrame) -> DataFrame:
+        def merge_and_deal(received: pa.Table) -> pa.Table:
+            return pa.table(self._deal(received["node"][0].as_py(), _merge(received)))
+
+        return runs.groupBy("node").applyInArrow(merge_and_deal, _RUNS)
 
     def _deal(self, node: int, run: Iterable[tuple]) -> pa.RecordBatch:
         """Cut a run into ranges, and address each to the partner with that range as its digit."""
