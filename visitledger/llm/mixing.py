@@ -137,18 +137,21 @@ def _with_targets(
     )
     given = weights.groupBy(_pool("source")).agg(F.max("weight").alias("weight"))
     pools = materialize(totals.join(given, "pool", "left"), "source-sizes")
-    weight, limit = F.greatest("weight", F.lit(0.0)), F.col("source_size") * float(max_epochs)
+    # Only exact numbers are summed, so that the targets do not depend on the order of rows.
+    weight = F.greatest("weight", F.lit(0)).cast("decimal(28,12)")
+    size = F.col("source_size")
+    limit = size * float(max_epochs)
 
     level, n_full = 0.0, -1
     while True:
         full = limit <= weight * level
-        rest = F.sum("source_size") * volume - F.sum(F.when(full, limit).otherwise(0))
+        rest = F.sum(size) * volume - F.sum(F.when(full, size).otherwise(0)) * max_epochs
         now_full, words, open_weight = pools.agg(
             F.count_if(full), rest, F.sum(F.when(~full, weight))
         ).first()
         if now_full <= n_full or not open_weight:
             return pools.withColumn("target", F.least(limit, weight * level))
-        level, n_full = words / open_weight, now_full
+        level, n_full = words / float(open_weight), now_full
 
 
 def _rounded_up(rated: DataFrame, largest_pool: int, fan_in: int, seed: int) -> DataFrame:
