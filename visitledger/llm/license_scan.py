@@ -59,8 +59,9 @@ def scan_licenses(
 
 def _sentence_ids(text: Column, known: Mapping[str, str]) -> Column:
     def identify(sentence: Column) -> Column:
-        """A sentence may hold several clauses. They are listed in its own order."""
-        places = F.array(*(F.regexp_instr(sentence, F.lit(pattern)) for pattern in known.values()))
+        """A sentence may hold several clauses. They are listed in the order of their ends."""
+        through = (F.regexp_extract(sentence, f"^.*?(?:{clause})", 0) for clause in known.values())
+        places = F.array(*map(F.length, through))
         tried = F.arrays_zip(places.alias("place"), F.lit(list(known)).alias("name"))
         found = F.sort_array(F.filter(tried, lambda clause: clause["place"] > 0))["name"]
         return let(found, lambda ids: F.when(F.size(ids) > 0, ids).otherwise(F.lit([UNKNOWN])))
