@@ -30,7 +30,7 @@ _LEAF, _HEADLINE, _FURNITURE = _GROUP_OF[TEXT], _GROUP_OF["h1"], _GROUP_OF["nav"
 _TEXT_HOLDERS = [_GROUP_OF[tag] for tag in ("p", "h1", "h2", "li")]
 
 # Each node has one value of each aspect. An edge leads to text, to its holder or to a container.
-_ASPECTS, _VALUES = 9, 40
+_ASPECTS, _VALUES = 10, 40
 N_FEATURES, N_EDGE_KINDS = _ASPECTS * _VALUES, 3
 
 
@@ -55,12 +55,12 @@ class Pages:
             np.add.at(sums, self.parents[nodes], sums[nodes])
         return sums
 
-    def under(self, marked: np.ndarray) -> np.ndarray:
-        """Whether each node or one of its ancestors is marked."""
-        inherited = marked.copy()
+    def path_sums(self, values: np.ndarray) -> np.ndarray:
+        """For each node, the sum over itself and its ancestors."""
+        sums = values.astype(float)
         for nodes in self.levels:
-            inherited[nodes] |= inherited[self.parents[nodes]]
-        return inherited
+            sums[nodes] += sums[self.parents[nodes]]
+        return sums
 
     def lowest(self, path: np.ndarray) -> np.ndarray:
         """The nodes of downward paths that have no child on the path."""
@@ -73,12 +73,12 @@ class Pages:
         kinds = np.select([groups == _LEAF, np.isin(groups, _TEXT_HOLDERS)], [0, 1], 2)
         lengths = self.subtree_sums(self._lengths)
         link_share = self.subtree_sums(self._links) / np.maximum(lengths, 1)
-        aside = self.under((groups == _FURNITURE) | (hints & (CLUTTER | HIDDEN) > 0))
+        suspect = (groups == _FURNITURE) | (hints & (CLUTTER | HIDDEN) > 0)
         tagged = np.isin(groups, [_GROUP_OF["article"], _GROUP_OF["main"]])
-        declared = self.under(~aside & (tagged | (hints == ARTICLE)))
+        declared = self.path_sums(~suspect & (tagged | (hints == ARTICLE))) > 0
 
         # Two landmarks: the likeliest headline, and the container with the most plain text.
-        trust = np.where(aside, 0.02, np.where(declared, 5.0, 1.0))
+        trust = 0.005 ** np.minimum(self.path_sums(suspect), 9) * np.where(declared, 5, 1)
         headline = self._best((groups == _HEADLINE) * lengths * (1.01 - link_share) * trust)
         has_headline = self.subtree_sums(headline) > 0
         own_text = self._own_text(kinds, (self._lengths - self._links) * trust)
@@ -87,9 +87,10 @@ class Pages:
         landmarks = 2 * (has_core.astype(int) + core) + has_headline
         spans_both = self.lowest(has_core & has_headline)
 
-        passed = self._after(headline) + 2 * (self._after(core) & ~self.under(core))
+        passed = self._after(headline) + 2 * (self._after(core) & (self.path_sums(core) == 0))
         any_declared = (self.subtree_sums(declared) > 0)[self.roots][self.page_of]
         blocks = self.subtree_sums(groups == _LEAF)
+        aside = self.path_sums(suspect & ~has_core & ~has_headline) > 0
         aspects = [
             groups,
             2 * groups + has_core,
@@ -98,6 +99,7 @@ class Pages:
             3 * np.digitize(lengths, [1, 25, 80, 250, 1000]) + kinds,
             2 * landmarks + spans_both,
             3 * passed + kinds,
+            3 * aside + kinds,
             3 * (2 * any_declared + declared + 4 * (has_core | has_headline)) + kinds,
             np.where(kinds == 2, 1 + np.digitize(blocks, [1, 2, 4, 8]) + 5 * has_core, 0),
         ]

@@ -38,10 +38,14 @@ class _Page:
         self._lines: list[str] = []
 
     def render(self) -> tuple[str, str]:
-        middle = self._article() + self._some(0.4, "related", "comments", "advert", "form")
+        middle = self._article() if self._style == "plain" or self._maybe(0.95) else ""
+        middle += self._some(0.4, "related", "comments", "advert", "form")
         if self._maybe(0.5):
             middle = self._part("main", middle)
-        middle = self._some(0.25, "sidebar") + middle + self._some(0.4, "sidebar")
+        columns = [self._some(0.2, "sidebar", "menu"), middle, self._some(0.4, "sidebar")]
+        if self._maybe(0.15):
+            columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</table>"]
+        middle = "".join(columns)
         if self._maybe(0.5):
             middle = self._part("wrapper", middle)
         top = self._some(0.55, "notice", "masthead", "menu", "advert")
@@ -66,7 +70,8 @@ class _Page:
         inner = self._some(0.15, "related")
         if self._style != "plain":
             inner += self._some(0.12, "footer", "comments", "form", "notice", "sidebar")
-        return self._part("article", title + body + inner)
+        whole = title + body + inner
+        return self._part("article", whole) if self._maybe(0.9) else whole
 
     def _block(self) -> str:
         """A paragraph, and at times something else that articles hold."""
@@ -113,7 +118,8 @@ class _Page:
                 inner = f"<h3>{self._words(1, 3)}</h3>" * self._maybe(0.6)
                 inner += "".join(self._clutter("comment") for _ in times)
             case "comment":
-                inner = f"<div>{self._chance.choice([links[0], self._words(1, 4)])}</div>{blurb}"
+                author = self._chance.choice([links[0], self._words(1, 4), ""])
+                inner = f"<div>{author}</div>" * bool(author) + blurb * len(times)
             case _:
                 inner = blurb + links[0] * self._maybe(0.4)
         return self._part(name, inner)
