@@ -16,7 +16,7 @@ from visitledger.llm.license_rules import CATEGORIES, LEGAL_WORDS, NEUTRAL, RULE
 
 UNKNOWN = "unknown"
 
-_SENTENCE_END = r"[.!?]\s|\n[ \t\r/*#]*\n"
+_SENTENCE_END = r"(?:\.|(?<![!?])[!?])\s|\n[ \t\r/*#]*\n"
 
 # Looking at one letter first spares most positions the trial of every word.
 _INITIALS = "".join(sorted({word[0] for word in LEGAL_WORDS}))
