@@ -80,6 +80,6 @@ def test_a_stored_index_answers_phrase_and_proximity_queries(spark, out):
     rows = [(1, "x red rare fox"), (2, "red rare old fox"), (3, "red rare a b fox"), (4, "fox red")]
     PositionalIndex.build(documents(spark, rows), path=out)
     index = PositionalIndex.open(spark, out)
-    phrases = spark.createDataFrame([(1, ["red", "rare", "fox"])], "phrase int, terms array<string>")
+    phrases = spark.sql("SELECT 1 AS phrase, array('red', 'rare', 'fox') AS terms")
     assert bag(index.search(phrases), "id", "start") == bag([(1, 1)])
     assert bag(index.search(phrases, slop=1), "id", "start") == bag([(1, 1), (2, 0)])

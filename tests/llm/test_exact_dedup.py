@@ -16,7 +16,8 @@ COLUMNS = ["doc_id", "keep_id", "group_size", "kept", "text_sha256"]
 def brute_force(rows):
     groups = defaultdict(list)
     for doc_id, text, *_ in rows:
-        groups[re.sub("[ \t-\r]", "", text or "")].append((-len(text or ""), doc_id is None, doc_id))
+        text = text or ""
+        groups[re.sub("[ \t-\r]", "", text)].append((-len(text), doc_id is None, doc_id))
     for bare, claims in groups.items():
         best, digest = min(claims), hashlib.sha256(bare.encode()).hexdigest()
         yield from ((claim[2], best[2], len(claims), claim == best, digest) for claim in claims)

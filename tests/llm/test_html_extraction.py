@@ -16,7 +16,8 @@ ONE, TWO, NOISE = prose(1, 60), prose(2, 45), prose(3, 50)
 PAGES = {
     f"""<html><head><title>T</title><style>p{{}}</style><script>x="</p>"</script></head><body>
     <header><h1><a href="/">Site</a></h1></header><nav><a href="/a">Home</a></nav>
-    <div id="cookie-bar"><p>{NOISE}</p></div><main><article><header><h1>Fish &amp; chips</h1></header>
+    <div id="cookie-bar"><p>{NOISE}</p></div>
+    <main><article><header><h1>Fish &amp; chips</h1></header>
     <p>{ONE}<p>Yes.<div class="ad-slot">{NOISE}</div><ul><li>caf&eacute;<li><b>b</b>old &#65;</ul>
     <p>one<br>two\n\t three</p></article><section id="comments"><article><p>{NOISE} {NOISE} {NOISE}
     </p></article></section></main><aside><p>{NOISE}</aside><form><label>Mail</label></form>

@@ -38,11 +38,11 @@ CASES = [
     (comment(BSD), ["BSD-3-Clause"], "permissive"),
     (comment([*BSD[:2], *BSD[3:]]), ["BSD-2-Clause"], "permissive"),
     ("Licensed under the Apache License, Version 2.0.", ["Apache-2.0"], "permissive"),
-    ("It is licenced under the GNU General Public Licence, version 3.", ["GPL-3.0-only"], "copyleft"),
+    ("Licenced under the GNU General Public Licence, version 3.", ["GPL-3.0-only"], "copyleft"),
     (
-        "You can redistribute it and/or modify it under the terms of the GNU Lesser General Public\n"
-        "# License as published by the Free Software Foundation; either version 2.1 of the License, "
-        "or (at your option) any later version.",
+        "You can redistribute it and/or modify it under the terms of the GNU Lesser General\n"
+        "# Public License as published by the Free Software Foundation; either version 2.1 of the "
+        "License, or (at your option) any later version.",
         ["LGPL-2.1-or-later"],
         "copyleft",
     ),

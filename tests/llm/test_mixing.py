@@ -13,7 +13,7 @@ def weights(spark, given):
 
 def test_weights_are_dealt_by_code_point_with_null_last(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    sources = ["", "B", "a", "s10", "s2", "￿", "😀", None]
+    sources = ["", "B", "a", "s10", "s2", "\uffff", "😀", None]
     dealt = repeating_weights(documents(spark, [(1, "x", name) for name in sources * 2]), [3, 1, 2])
     assert bag(dealt) == bag(zip(sources, [3, 1, 2] * 3))
 

@@ -47,7 +47,8 @@ def test_odd_turns_and_pairs(spark):
         (None, 0, "u", "of no conversation"),
     ]
     pairs = [(1, 1, 1), (2, 1, 2), (2, 1, 2), (3, 3, 1), (None, 4, 99), (5, None, None)]
-    assert bag(examples(spark, turns, pairs), "pair_id", "prompt", "chosen", "rejected", "usable") == bag(
+    found = examples(spark, turns, pairs)
+    assert bag(found, "pair_id", "prompt", "chosen", "rejected", "usable") == bag(
         [
             (1, "<u>q|<a>x|", "", "", False),
             (2, "<u>q|", "<a>x|", "", False),
@@ -70,7 +71,7 @@ def test_the_parts_of_a_long_pair_add_up_to_the_whole(spark):
 
 def test_tokens_decode_to_the_texts_and_masks_to_the_answers(spark):
     file, end = TokenizerFile.read("byte_bpe_50k.json"), "<|endoftext|>"
-    turns = [*conversation(1, f"u:{end}", "a:très bien", "u:ok"), *conversation(2, f"u:{end}", "a:")]
+    turns = conversation(1, f"u:{end}", "a:très bien", "u:ok") + conversation(2, f"u:{end}", "a:")
     template = ChatTemplate("%s: ", end, trained_role="a")
     (row,) = examples(spark, turns, [(1, 1, 2)], template, tokenizer=file).collect()
 

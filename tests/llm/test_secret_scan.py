@@ -22,15 +22,14 @@ def known_shapes(text):
         *((m.start(), 2, "hex", m.end()) for m in re.finditer("[0-9a-f]+", text)),
     ]
     least = {"assign": 0, "access": 20, "hex": 24}
-    return [(kind, start, end) for start, _, kind, end in sorted(found) if end - start >= least[kind]]
+    return [(kind, at, end) for at, _, kind, end in sorted(found) if end - at >= least[kind]]
 
 
 def recounted_peak(text, of):
     windows = (text[start : start + of.window] for start in range(len(text) - of.window + 1))
     counts = (Counter(window).values() for window in windows if set(window) <= set(of.alphabet))
-    return max(
-        (-sum(n / of.window * math.log2(n / of.window) for n in own) for own in counts), default=None
-    )
+    entropies = (-sum(n / of.window * math.log2(n / of.window) for n in own) for own in counts)
+    return max(entropies, default=None)
 
 
 def test_known_shapes_agree_with_brute_force(spark):

@@ -31,7 +31,7 @@ def test_odd_rows_get_the_counts_of_the_library(spark, name):
 def test_counting_word_by_word_changes_no_count():
     file = TokenizerFile.read(BYTE_LEVEL)
     encoder, count = file.load(), library_count(file)
-    tricky = [" ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "᠎", "'s", "a", "<|endoftext|>"]
+    tricky = [" ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "\u180e", "'s", "a", "<|endoftext|>"]
 
     @settings(max_examples=500, deadline=None, database=None, derandomize=True)
     @given(st.lists(st.sampled_from(tricky) | st.text(max_size=3)).map("".join))

@@ -31,8 +31,8 @@ def test_automata_and_trie_find_what_comparing_all_pairs_finds(terms, words):
     words |= {edited for term in terms for edited in (f"z{term}z", f"a{term[2:]}", term)}
     expected = {}
     for word in words:
-        near = [(n, term) for term in terms if (n := edit_distance(word, term)) <= edits_allowed(term)]
-        if near:
+        distances = ((edit_distance(word, term), term) for term in terms)
+        if near := [(edits, term) for edits, term in distances if edits <= edits_allowed(term)]:
             expected[word] = min(near)[::-1]
     assert LexiconTrie(terms).nearest(words) == expected
 
