@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -28,6 +29,8 @@ _SPARK_TYPES = {
 
 
 def sample_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder of the sample tables")
     return f"{os.environ['TEST_DATA_DIR']}/{name}"
 
 

@@ -1,17 +1,18 @@
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
-from tests.support import rows_of
-from visitledger.sources.run_log import RunLog
-from visitledger.sources.versioned import VersionedTable
+from tests.support import data_files, rows_of
+from visitledger.sources.run_log import Journal, RunLog
+from visitledger.sources.versioned import VersionedTable, last_written
 from visitledger.sources.workspace import materialize, shared_root
 
 
 @pytest.fixture
 def table(spark, out):
-    return lambda: VersionedTable(spark, out, "key int, month string", ["key"], F.col("month"))
+    schema, fold = "key int, month string", last_written(["key"])
+    return lambda **options: VersionedTable(spark, out, schema, fold, **options)
 
 
 @pytest.fixture
@@ -19,29 +20,40 @@ def rows(spark):
     return lambda values: spark.sql(f"VALUES {values} t(key, month)")
 
 
-def test_upsert_rewrites_only_touched_partitions(table, rows, out):
-    table().upsert("a", rows("(1, '06'), (2, '07')"))
-    table().upsert("b", rows("(3, '07')"))
-    assert rows_of(table().read()) == [(1, "06"), (2, "07"), (3, "07")]
-    assert table().superseded_folders() == [f"{out}/0000000000_a/part=07"]
+def test_a_batch_of_one_row_writes_one_row(spark, table, rows, out):
+    table().append(0, spark.range(100_000).selectExpr("int(id) AS key", "'06' AS month"))
+    before = data_files(out)
+    table().append(1, rows("(1, '05')"))
+    written = [file for file in data_files(out) if file not in before]
+    assert sum(pq.read_metadata(file).num_rows for file in written) == 1
+    assert rows_of(table().read().groupBy("month").count()) == [("05", 1), ("06", 99_999)]
 
 
-def test_a_key_can_move_and_leave_its_partition_empty(table, rows):
-    table().upsert("a", rows("(1, '06')"))
-    table().upsert("b", rows("(1, '07')"), replaced=table().read())
-    assert rows_of(table().read()) == [(1, "07")]
+def test_merging_runs_keeps_the_last_row_of_each_key(table, rows):
+    for batch in range(10):
+        table().append(batch, rows(f"({batch % 3}, '{9 - batch}')"))
+    assert rows_of(table().read()) == [(0, "0"), (1, "2"), (2, "1")]
+    assert len(table().superseded_folders()) == 8
 
 
 def test_stopped_and_replayed_batches_change_nothing(table, rows, stop_before_recording):
-    table().upsert("a", rows("(1, '06')"))
-    stop_before_recording("_b.json")
+    table().append(0, rows("(1, '06')"))
+    stop_before_recording("0000000001")
     with pytest.raises(InterruptedError):
-        table().upsert("b", rows("(2, '06'), (9, '09')"))
+        table().append(1, rows("(2, '06'), (9, '09')"))
     assert rows_of(table().read()) == [(1, "06")]
 
-    table().upsert("b", rows("(2, '06')"))
-    table().upsert("a", rows("(5, '06')"))
-    assert rows_of(table().read()) == [(1, "06"), (2, "06")]
+    table().append(1, rows("(2, '06')"))
+    table().append(0, rows("(5, '06')"))
+    table(writer="another").append(0, rows("(3, '06')"))
+    assert rows_of(table().read()) == [(1, "06"), (2, "06"), (3, "06")]
+
+
+def test_a_journal_finds_its_last_record(spark, out):
+    for number in range(10):
+        journal = Journal(spark, out)
+        assert (len(journal), journal.last()) == (number, {"n": number - 1} if number else None)
+        journal.add({"n": number})
 
 
 def test_a_finished_step_is_neither_run_nor_recorded_again(spark, out):
@@ -56,7 +68,8 @@ def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
-def test_a_cluster_gets_no_local_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_root(SimpleNamespace(sparkContext=context, conf={}))
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_gets_no_local_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "hdfs:/w"})
+    assert shared_root(session) == "hdfs:/w/scratch"

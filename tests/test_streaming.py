@@ -1,20 +1,22 @@
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same, connect
+from tests.support import arrow_table, assert_same, connect, rows_of
 from visitledger import streaming
 from visitledger.sources.versioned import VersionedTable
 from visitledger.sqlspec import spec_sql
 from visitledger.streaming.feeds import read_feed
-from visitledger.streaming.visit_charges import read_visit_charges, start_visit_charges
+from visitledger.streaming.uncoded_visits import start_uncoded_visit_alerts
+from visitledger.streaming.visit_charges import start_visit_charges, visit_charges_table
 
 
 @pytest.mark.parametrize("name", streaming.__all__)
 def test_restart_after_a_stop_inside_a_batch(spark, messy, out, stop_before_recording, name):
     job = getattr(streaming, name)
-    # The alert stream stops between its two tables, when its alerts are already stored.
-    table = "pending/" if name == "stream_uncoded_visit_alerts" else ""
-    stop_before_recording(f"{table}_commits/0000000001")
+    # Streams with two tables stop between them, when their results are already stored.
+    second = {"stream_uncoded_visit_alerts": "pending/", "stream_visit_charges": "timeline/"}
+    stop_before_recording(f"{second.get(name, '')}_commits/0000000001")
     with pytest.raises(StreamingQueryException):
         job(spark, messy, batches=2, output_dir=out)
     assert_same(job(spark, messy, output_dir=out), connect(messy).sql(spec_sql(name)))
@@ -27,14 +29,14 @@ def test_restart_after_a_stop_inside_a_batch(spark, messy, out, stop_before_reco
 
 
 def test_restart_after_a_batch_was_stored_but_not_checkpointed(spark, messy, out, monkeypatch):
-    upsert = VersionedTable.upsert
+    append = VersionedTable.append
 
     def store_then_stop(table, batch, rows):
-        upsert(table, batch, rows)
+        append(table, batch, rows)
         monkeypatch.undo()
         raise InterruptedError("stopped for the test")
 
-    monkeypatch.setattr(VersionedTable, "upsert", store_then_stop)
+    monkeypatch.setattr(VersionedTable, "append", store_then_stop)
     with pytest.raises(StreamingQueryException):
         streaming.stream_drug_spend(spark, messy, output_dir=out)
     resumed = streaming.stream_drug_spend(spark, messy, output_dir=out)
@@ -51,4 +53,36 @@ def test_charges_find_their_visit_in_any_order_of_arrival(spark, messy, out, tmp
             rows.write_parquet(str(tmp_path / name / f"{part}.parquet"))
             feeds.append(read_feed(spark, name, str(tmp_path / name)))
         start_visit_charges(*feeds, out).awaitTermination()
-    assert_same(read_visit_charges(spark, out), database.sql(spec_sql("stream_visit_charges")))
+    stored = visit_charges_table(spark, out).read()
+    assert_same(stored, database.sql(spec_sql("stream_visit_charges")))
+
+
+def visit(vn, day):
+    return {"vn": vn, "loaded_at": f"2025-07-{day:02d}"}
+
+
+def coding(vn, day):
+    return visit(vn, day) | {"icd10": "I10", "diagtype": "1"}
+
+
+def test_a_feed_out_of_order_fails_the_alert_stream(spark, out, tmp_path):
+    def send(number, **tables):
+        for name, rows in tables.items():
+            (tmp_path / name).mkdir(exist_ok=True)
+            pq.write_table(arrow_table(name, rows), tmp_path / name / f"{number}.parquet")
+        feeds = [read_feed(spark, name, str(tmp_path / name)) for name in tables]
+        start_uncoded_visit_alerts(*feeds, out).awaitTermination()
+
+    send(1, ovst=[visit("1", 20)], ovstdiag=[coding("1", 20)])
+    with pytest.raises(StreamingQueryException, match="FeedOutOfOrder"):
+        send(2, ovst=[visit("2", 1)], ovstdiag=[])
+
+
+def test_a_backdated_diagnosis_that_disproves_an_alert_fails_the_rerun(spark, source, out):
+    def run(*diagnoses):
+        folder = source(ovst=[visit("1", 1), visit("2", 20)], ovstdiag=diagnoses)
+        return streaming.stream_uncoded_visit_alerts(spark, folder, batches=1, output_dir=out)
+
+    assert rows_of(run(coding("2", 20)), "vn") == [("1",)]
+    with pytest.raises(StreamingQueryException, match="FeedOutOfOrder"):
+        run(coding("2", 20), coding("1", 2))

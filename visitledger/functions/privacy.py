@@ -1,9 +1,11 @@
 """Recognising and masking citizen IDs."""
 
+import hashlib
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from visitledger.functions.text import ColumnOrName, matches_whole
+from visitledger.functions.text import ColumnOrName, as_column, matches_whole
 
 # What stands in the export for a value that must not leave the facility.
 MASK = "xxx"
@@ -30,3 +32,11 @@ def citizen_id(value: ColumnOrName) -> Column:
 def holds_id_like_number(text: Column) -> Column:
     """Whether the text has a run of digits that is exactly as long as a citizen ID."""
     return text.rlike(f"(?<![0-9]){CITIZEN_ID_DIGITS}(?![0-9])")
+
+
+def pseudonym(value: ColumnOrName, secret: str) -> Column:
+    """The value's HMAC-SHA256 in hex, keyed by the secret's SHA-512. Null stays null."""
+    key = hashlib.sha512(secret.encode()).digest()
+    inner, outer = (F.lit(bytes(byte ^ pad for byte in key)) for pad in (0x36, 0x5C))
+    message = as_column(value).cast("string").cast("binary")
+    return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, message), 256))), 256)

@@ -2,6 +2,7 @@
 
 from functools import reduce
 from operator import and_
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,6 +38,11 @@ def zero_pad(value: ColumnOrName, width: int) -> Column:
     return F.lpad(as_column(value).cast("string"), width, "0")
 
 
+def loose_key(key: ColumnOrName) -> Column:
+    """The key as a facility's database compares it: no trailing spaces, and a to z as A to Z."""
+    return F.translate(F.rtrim(key), ascii_lowercase, ascii_uppercase)
+
+
 def single_line(value: ColumnOrName) -> Column:
     """Each line break, CRLF included, becomes one space; then outer spaces go."""
     return F.trim(F.regexp_replace(value, r"\r\n?|\n", " "))

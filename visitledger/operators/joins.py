@@ -21,7 +21,10 @@ def join_lookup(
     Spark overestimates anything that came out of a join, and would shuffle all of ``rows`` before
     it learns that the lookup is small. So the lookup's inputs are measured here. It is broadcast
     if they fit ``spark.sql.autoBroadcastJoinThreshold``; beyond that, both sides are shuffled.
+    Where the plan cannot be measured, as under Spark Connect, the choice is left to Spark.
     """
+    if not hasattr(lookup, "_jdf"):
+        return join_skewed(rows, lookup, keys, how)
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if input_bytes(lookup) <= limit:
         return rows.join(F.broadcast(lookup), list(keys), how)

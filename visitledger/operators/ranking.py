@@ -10,6 +10,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from visitledger.operators.joins import join_lookup
+from visitledger.sources.workspace import materialize
+
 # A band spans 0.4% of its value, so all decimals of 38 digits fit into 45,000 bands.
 _BANDS_PER_LOG_UNIT = 256
 
@@ -70,3 +73,22 @@ def top_per_key(
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(rank, position).where(F.col(rank) <= limit)
+
+
+def number_in_order(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], number: str
+) -> DataFrame:
+    """Number each key's rows from 1, with a hot key sorted by many tasks. No key may be null.
+
+    The rows are sorted range by range and stored. Only the counts of the ranges are put in order.
+    """
+    ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    stored = materialize(ranged.withColumns(places), "ranges")
+
+    piece = [*keys, "_range"]
+    pieces = stored.groupBy(*piece).agg(F.count("*").alias("_rows"), F.max("_place").alias("_last"))
+    through = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_range"))
+    shifts = pieces.select(*piece, (through - F.col("_last")).alias("_shift"))
+    numbered = join_lookup(stored, materialize(shifts, "shifts"), piece, "inner")
+    return numbered.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(number))

@@ -6,16 +6,19 @@ from pyspark.sql import functions as F
 from visitledger.functions.dates import month_label
 from visitledger.functions.money import EXPORT_TOTAL, or_zero, total
 from visitledger.operators.dedupe import greatest_per_key
+from visitledger.operators.joins import join_lookup
 from visitledger.plans.inbox.conform import RECENCY, accepted_rows
 from visitledger.sources.schemas import CENTRAL_SCHEMA, VISIT
 from visitledger.sources.tables import SERVICE_MONTH, Source, open_tables
 from visitledger.sources.versioned import VersionedTable
-from visitledger.sources.workspace import cached, new_folder, read_table, write_table
+from visitledger.sources.workspace import cached, materialize, new_folder, read_table, write_table
 
 _BATCH_LOG = (
     "batch_month string, hospcode string, inserted long, updated long, stale long, "
     f"stored_visits long, stored_price {EXPORT_TOTAL}"
 )
+_BATCH_FILES = "batch_month string, file_id long, n_rows long"
+_ACTIONS = ["inserted", "updated", "stale"]
 
 
 def newest_visits(accepted: DataFrame) -> DataFrame:
@@ -24,36 +27,37 @@ def newest_visits(accepted: DataFrame) -> DataFrame:
 
 
 def with_service_month(visits: DataFrame) -> DataFrame:
-    return visits.withColumn(SERVICE_MONTH, month_label("date_serv"))
+    """Add the folder column, and gather each month's rows into files of a good size."""
+    months = visits.withColumn(SERVICE_MONTH, month_label("date_serv"))
+    return months.hint("rebalance", SERVICE_MONTH)
 
 
-def central_table(spark: SparkSession, output_dir: str) -> VersionedTable:
-    """The central table in the form that takes batches. A batch rewrites only its own months."""
+def central_table(spark: SparkSession, output_dir: str, writer: str = "batches") -> VersionedTable:
+    """The central table in the form that takes batches. The newest row wins when it is read."""
     folder = f"{output_dir}/visits"
-    return VersionedTable(spark, folder, CENTRAL_SCHEMA, VISIT, month_label("date_serv"))
+    return VersionedTable(spark, folder, CENTRAL_SCHEMA, newest_visits, writer=writer)
 
 
-def with_action(candidates: DataFrame, table: VersionedTable) -> DataFrame:
-    """Mark each candidate as ``inserted``, ``updated`` or ``stale``, and add its stored ``rival``.
-
-    Only a few narrow columns of the table are read, and only the candidates' visits go on from
-    that scan. ``candidates`` is read twice, so it should be cached or stored.
-    """
-    rival = F.struct(F.struct(*RECENCY).alias("rank"), "date_serv", "price").alias("rival")
-    rivals = table.read().select(*VISIT, rival).join(candidates.select(VISIT), VISIT, "left_semi")
+def with_action(candidates: DataFrame, stored: DataFrame) -> DataFrame:
+    """Mark each candidate ``inserted``, ``updated`` or ``stale``, and add its stored ``rival``."""
+    rival = F.struct(F.struct(*RECENCY).alias("rank"), "price").alias("rival")
     action = (
         F.when(F.col("rival").isNull(), "inserted")
         .when(F.struct(*RECENCY) > F.col("rival.rank"), "updated")
         .otherwise("stale")
     )
-    return candidates.join(rivals, VISIT, "left").withColumn("action", action)
+    return candidates.join(stored.select(*VISIT, rival), VISIT, "left").withColumn("action", action)
 
 
-def merge_newer(table: VersionedTable, batch: int | str, judged: DataFrame) -> None:
-    """Store the candidates that are new or newer. A corrected date moves a visit's month."""
-    winners = judged.where(F.col("action") != "stale")
-    replaced = judged.where(F.col("action") == "updated").select("rival.date_serv")
-    table.upsert(batch, winners.drop("action", "rival"), replaced=replaced)
+def consolidated(accepted: DataFrame) -> DataFrame:
+    """``newest_visits`` with each visit's numbers of rows and versions, in one pass."""
+    others = (name for name in accepted.columns if name not in (*VISIT, *RECENCY))
+    visits = accepted.groupBy(*VISIT).agg(
+        F.max(F.struct(*RECENCY, *others)).alias("newest"),
+        F.count("*").alias("n_rows"),
+        F.size(F.collect_set("export_stamp")).cast("long").alias("n_versions"),
+    )
+    return visits.select(*VISIT, "newest.*", "n_rows", "n_versions")
 
 
 def inbox_consolidate(
@@ -66,11 +70,7 @@ def inbox_consolidate(
     with how many rows and versions of it were received.
     """
     output_dir = output_dir or new_folder(spark, "inbox")
-    accepted = accepted_rows(open_tables(spark, source))
-    received = accepted.groupBy(*VISIT).agg(
-        F.count("*").alias("n_rows"), F.count_distinct("export_stamp").alias("n_versions")
-    )
-    visits = with_service_month(newest_visits(accepted).join(received, VISIT))
+    visits = with_service_month(consolidated(accepted_rows(open_tables(spark, source))))
     stored = write_table(visits, f"{output_dir}/central", [SERVICE_MONTH])
     return stored.select(
         *VISIT,
@@ -97,42 +97,54 @@ def inbox_batch_upsert(
 ) -> DataFrame:
     """Merge the received files into the central table, one month of arrivals at a time.
 
-    A batch is applied once: a restart goes on after the last finished one. Set ``through_month``
-    (``yyyy-MM``) to the last closed month, so that a month still receiving files is left for later.
-    Returns the log: per batch and facility, the visits inserted, updated and found stale, and what
-    the table held afterwards.
+    Every file is applied once, and a restart goes on after the last finished batch. Files that a
+    month gains later are a further batch of that month. ``through_month`` (``yyyy-MM``) leaves
+    later months for another run. Returns the log: per month and facility, the visits inserted,
+    updated and found stale, and what the table held after the month's last batch.
     """
     output_dir = output_dir or new_folder(spark, "central")
-    accepted = accepted_rows(open_tables(spark, source))
-    table = central_table(spark, output_dir)
+    tables, table = open_tables(spark, source), central_table(spark, output_dir)
 
-    batch_month = F.col("batch_month")
-    pending = accepted.withColumn("batch_month", month_label("received_at"))
-    pending = pending.where(~batch_month.isin(table.applied_batches()))
+    def recorded(name: str, schema: str) -> DataFrame:
+        """Records precede their batch and are rewritten on a retry, so only applied ones count."""
+        paths = [f"{output_dir}/{name}"] if table.next_batch else []
+        rows = read_table(spark, f"{schema}, batch long", *paths)
+        return rows.where(F.col("batch") < table.next_batch)
+
+    arrival = month_label("received_at").alias("batch_month")
+    received = tables["export_inbox"].groupBy(arrival, "file_id").agg(F.count("*").alias("n_rows"))
     if through_month:
-        pending = pending.where(batch_month <= through_month)
-    batches = write_table(
+        received = received.where(F.col("batch_month") <= through_month)
+    applied = recorded("files", _BATCH_FILES).drop("batch")
+    unseen = materialize(received.subtract(applied), "unseen-files")
+
+    accepted = accepted_rows(tables).select("*", arrival)
+    pending = join_lookup(accepted, unseen, ["batch_month", "file_id"], "left_semi")
+    candidates = write_table(
         greatest_per_key(pending, [*VISIT, "batch_month"], RECENCY),
         new_folder(spark, "candidates"),
         ["batch_month"],
     )
-
-    for (month,) in sorted(batches.select(batch_month).distinct().collect()):
-        candidates = batches.where(batch_month == month).drop(batch_month)
-        with cached(with_action(candidates, table)) as judged:
-            # The log goes first. It is read only for applied batches, and is rewritten on a retry.
-            log = _batch_log(judged, table.read(), month)
-            write_table(log, f"{output_dir}/log/{month}")
-            merge_newer(table, month, judged)
-    logs = (f"{output_dir}/log/{month}" for month in table.applied_batches())
-    return read_table(spark, _BATCH_LOG, *logs)
+    for (month,) in sorted(unseen.select("batch_month").distinct().collect()):
+        batch, in_month = table.next_batch, F.col("batch_month") == month
+        stored = table.read(lambda rows: rows.select(*VISIT, *RECENCY, "price"))
+        with cached(with_action(candidates.where(in_month), stored)) as judged:
+            write_table(unseen.where(in_month), f"{output_dir}/files/batch={batch}")
+            write_table(_batch_log(judged, stored, month), f"{output_dir}/log/batch={batch}")
+            table.append(batch, judged.where(F.col("action") != "stale"))
+
+    months = recorded("log", _BATCH_LOG).groupBy("batch_month", "hospcode")
+    return months.agg(
+        *(F.sum(name).alias(name) for name in _ACTIONS),
+        *(F.max_by(name, "batch").alias(name) for name in ("stored_visits", "stored_price")),
+    )
 
 
 def _batch_log(judged: DataFrame, stored: DataFrame, month: str) -> DataFrame:
     action = F.col("action")
     price_change = F.when(action != "stale", or_zero("price") - or_zero("rival.price"))
     changes = judged.groupBy("hospcode").agg(
-        *(F.count_if(action == name).alias(name) for name in ("inserted", "updated", "stale")),
+        *(F.count_if(action == name).alias(name) for name in _ACTIONS),
         total(price_change, EXPORT_TOTAL).alias("price_change"),
     )
     before = stored.groupBy("hospcode").agg(

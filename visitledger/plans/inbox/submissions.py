@@ -71,13 +71,14 @@ def resubmission_changes(spark: SparkSession, source: Source) -> DataFrame:
     """
     accepted = accepted_rows(open_tables(spark, source), "start_date", "stop_date", *_COMPARED)
     visits = greatest_per_key(accepted, [*_SUBMISSION, "vn"], ["file_id", "row_no"])
+    visits = materialize(visits, "submitted-visits")
 
     in_order = Window.partitionBy(*_DECLARED).orderBy("export_stamp")
     neighbours = {
         "previous": F.lag("export_stamp").over(in_order),
         "following": F.lead("export_stamp").over(in_order),
     }
-    submissions = accepted.select(_SUBMISSION).distinct().withColumns(neighbours)
+    submissions = visits.select(_SUBMISSION).distinct().withColumns(neighbours)
 
     # A row is the new side of its own submission and the old side of the next one.
     def side(stamp: str, previous_stamp: str, is_new: bool) -> Column:

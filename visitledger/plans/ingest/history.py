@@ -6,63 +6,64 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitledger.functions.dates import local_time, month_label
+from visitledger.functions.dates import local_time
 from visitledger.functions.text import is_filled
-from visitledger.operators.dedupe import least_per_key
+from visitledger.operators.checksums import CHECKSUM_SCHEMA, checksum
+from visitledger.operators.dedupe import greatest_per_key, least_per_key
 from visitledger.operators.history import number_versions
 from visitledger.operators.joins import join_lookup
-from visitledger.plans.export.layout import DEFAULT_STAMP
+from visitledger.plans.export.layout import FIXED_STAMP
 from visitledger.sources.schemas import VISIT
 from visitledger.sources.tables import Source, open_tables
-from visitledger.sources.versioned import VersionedTable
+from visitledger.sources.versioned import VersionedTable, last_written
 from visitledger.sources.workspace import materialize, new_folder
 
 CONTENT = ["hn", "vstdate", "pttype", "hospmain", "hospsub"]
 
+_VERSION = [*VISIT, "version_no"]
+_LOAD = ["hospcode", "day"]
 _HISTORY = (
     "hospcode string, vn string, version_no int, hn string, vstdate date, pttype string, "
     "hospmain string, hospsub string, valid_from timestamp_ntz, valid_to timestamp_ntz"
 )
 
 
-def history_table(spark: SparkSession, folder: str) -> VersionedTable:
-    keys = [*VISIT, "version_no"]
-    return VersionedTable(spark, folder, _HISTORY, keys, month_label("valid_from"))
+class VisitHistory:
+    """The stored versions, and a checksum of each facility's loads of each day that is merged.
 
+    A version that a late row has done away with is overwritten by one without ``valid_from``.
+    """
 
-def merge_loads(table: VersionedTable, visit_rows: DataFrame) -> None:
-    """Add the rows loaded after the last merged load, closing the versions that they replace."""
-    rows = visit_rows.where(is_filled("vn")).select(*VISIT, "loaded_at", *CONTENT)
-    if merged_through := table.notes.get("loaded_through"):
-        rows = rows.where(F.col("loaded_at") > local_time(merged_through))
-    (newest,) = rows.agg(F.max("loaded_at")).first()
-    if newest is None:
-        return
-
-    open_versions = (
-        table.read()
-        .where(F.col("valid_to").isNull())
-        .withColumnsRenamed({"valid_from": "loaded_at", "version_no": "step"})
-        .drop("valid_to")
-    )
-    # Nearly all visits are sent once. Only the others need their rows put in order.
-    sent = rows.groupBy(*VISIT).count().join(open_versions, VISIT, "left")
-    again = sent.where((F.col("count") > 1) | F.col("step").isNotNull()).select(VISIT)
-    again = materialize(again, "sent-again")
-    firsts = join_lookup(rows, again, VISIT, "left_anti").withColumn("version_no", F.lit(1))
-
-    loads = least_per_key(join_lookup(rows, again, VISIT, "left_semi"), [*VISIT, "loaded_at"])
-    observations = join_lookup(open_versions, again, VISIT, "left_semi").unionByName(
-        loads.withColumn("step", F.lit(1))
-    )
-    versions = number_versions(observations, VISIT, "loaded_at", CONTENT, "step").unionByName(
-        firsts.withColumnRenamed("loaded_at", "valid_from"), allowMissingColumns=True
-    )
-    table.upsert(
-        f"{newest:%Y%m%dT%H%M%S%f}",
-        materialize(versions, "versions"),
-        notes={"loaded_through": str(newest)},
-    )
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._table = VersionedTable(spark, f"{folder}/versions", _HISTORY, last_written(_VERSION))
+        loads = f"hospcode string, day date, {CHECKSUM_SCHEMA}"
+        self._merged = VersionedTable(spark, f"{folder}/loads", loads)
+
+    def read(self) -> DataFrame:
+        return self._table.read().dropna(subset="valid_from")
+
+    def merge(self, visit_rows: DataFrame) -> None:
+        """Number anew the visits of every load that is new or has grown, however old it is."""
+        rows = visit_rows.where(is_filled("vn")).select(*VISIT, "loaded_at", *CONTENT)
+        dated = rows.withColumn("day", F.to_date("loaded_at"))
+        loads = dated.groupBy(*_LOAD).agg(*checksum(*rows.columns))
+        new_loads = materialize(loads.subtract(self._merged.read()), "new-loads")
+        if new_loads.isEmpty():
+            return
+        touched = join_lookup(dated, new_loads, _LOAD, "left_semi").select(VISIT).distinct()
+        touched = materialize(touched, "touched")
+
+        def of_touched(some: DataFrame) -> DataFrame:
+            return join_lookup(some, touched, VISIT, "left_semi")
+
+        # The stored versions stand in for earlier loads that the source may no longer hold.
+        stored = self._table.read(of_touched).dropna(subset="valid_from")
+        earlier = stored.select(*VISIT, F.col("valid_from").alias("loaded_at"), *CONTENT)
+        versions = _versions(of_touched(rows).unionByName(earlier))
+        either = versions.unionByName(stored.select(_VERSION), allowMissingColumns=True)
+        # After a stop between the two, the same visits are merged again, to the same effect.
+        self._table.append(self._table.next_batch, greatest_per_key(either, _VERSION))
+        self._merged.append(self._merged.next_batch, new_loads)
 
 
 def as_of(history: DataFrame, moment: datetime) -> DataFrame:
@@ -75,18 +76,29 @@ def visit_version_history(
     spark: SparkSession,
     source: Source,
     *,
-    commit_at: Sequence[datetime] = (DEFAULT_STAMP.run_time,),
+    commit_at: Sequence[datetime] = (FIXED_STAMP.run_time,),
     output_dir: str | None = None,
 ) -> DataFrame:
     """Keep every version of every visit header, with the times between which it was current.
 
-    Sending the current content again opens no version. Only loads newer than the stored history are
-    read. They are merged in steps that end at the ``commit_at`` moments and at the newest load, and
-    a restart goes on after the last step. Returns the whole history.
+    Sending the current content again opens no version. Only the visits of loads that the stored
+    history lacks are written. Loads are merged in steps that end at the ``commit_at`` moments and
+    at the newest load, and a restart goes on after the last step. Returns the whole history.
     """
-    table = history_table(spark, output_dir or new_folder(spark, "history"))
+    history = VisitHistory(spark, output_dir or new_folder(spark, "history"))
     visit_rows = open_tables(spark, source)["ovst"]
     for moment in sorted(commit_at):
-        merge_loads(table, visit_rows.where(F.col("loaded_at") < local_time(moment)))
-    merge_loads(table, visit_rows)
-    return table.read()
+        history.merge(visit_rows.where(F.col("loaded_at") < local_time(moment)))
+    history.merge(visit_rows)
+    return history.read()
+
+
+def _versions(rows: DataFrame) -> DataFrame:
+    """Nearly all visits are sent once. Only the others need their rows put in order."""
+    sent = materialize(least_per_key(rows, [*VISIT, "loaded_at"]), "sent")
+    again = materialize(sent.groupBy(*VISIT).count().where(F.col("count") > 1), "sent-again")
+    once = join_lookup(sent, again, VISIT, "left_anti").withColumn("version_no", F.lit(1))
+    repeated = join_lookup(sent, again, VISIT, "left_semi").withColumn("step", F.lit(1))
+    return number_versions(repeated, VISIT, "loaded_at", CONTENT, "step").unionByName(
+        once.withColumnRenamed("loaded_at", "valid_from"), allowMissingColumns=True
+    )

@@ -46,6 +46,7 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was written by another run")
 
 
-def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
-    file_system, location = _resolve(spark, path)
-    file_system.setTimes(location, epoch_millis, -1)
+def same_place(spark: SparkSession, one: str, other: str) -> bool:
+    resolved = (_resolve(spark, path) for path in (one, other))
+    first, second = (file_system.makeQualified(location) for file_system, location in resolved)
+    return first.equals(second)

@@ -2,6 +2,7 @@
 
 import json
 import logging
+from bisect import bisect_left
 from collections.abc import Callable
 from typing import Any
 
@@ -29,6 +30,9 @@ class RunLog:
         """The names of the finished steps, sorted."""
         return [name.removesuffix(".json") for name in files.list_names(self._spark, self._folder)]
 
+    def has(self, step: str) -> bool:
+        return files.exists(self._spark, self._path(step))
+
     def facts(self, step: str) -> Facts:
         return json.loads(files.read_text(self._spark, self._path(step)))
 
@@ -37,7 +41,7 @@ class RunLog:
 
     def run_once(self, step: str, action: Callable[[], Facts]) -> Facts:
         """Run the step unless it is finished, and return what it reported."""
-        if files.exists(self._spark, self._path(step)):
+        if self.has(step):
             logger.info("%s: already finished, skipped", step)
             return self.facts(step)
         facts = action()
@@ -47,3 +51,31 @@ class RunLog:
 
     def _path(self, step: str) -> str:
         return f"{self._folder}/{step}.json"
+
+
+class Journal:
+    """Numbered records with one writer. The newest is found by bisection, without a listing."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._log = RunLog(spark, folder)
+        beyond = 1
+        while not self._is_free(beyond - 1):
+            beyond *= 2
+        self._length = bisect_left(range(beyond - 1), True, lo=beyond // 2, key=self._is_free)
+
+    def __len__(self) -> int:
+        return self._length
+
+    def last(self) -> Facts | None:
+        return self._log.facts(self._name(self._length - 1)) if self._length else None
+
+    def add(self, facts: Facts) -> None:
+        self._log.record(self._name(self._length), facts)
+        self._length += 1
+
+    def _is_free(self, number: int) -> bool:
+        return not self._log.has(self._name(number))
+
+    @staticmethod
+    def _name(number: int) -> str:
+        return f"{number:010d}"

@@ -1,27 +1,42 @@
-"""A Parquet table that takes upserts, one batch at a time.
+"""A Parquet table that takes changes one batch at a time, at the cost of the batch alone.
 
-Plain Parquet cannot be changed in place without a moment in which a stop loses rows. So a batch
-writes the partitions that it changes to a folder of its own, and then records which folder holds
-each partition. Until that record exists, readers and restarts see the table as it was before.
+A batch appends its rows as a run, a folder of its own, and then records the list of runs. Until
+that record exists, readers and restarts see the table as it was. Readers fold the runs into one row
+per key. Runs of equal age are merged eight at a time, so they stay few and a row is rewritten only
+a logarithmic number of times.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from visitledger.operators.dedupe import greatest_per_key
+from visitledger.operators.joins import stack
 from visitledger.sources import files
-from visitledger.sources.run_log import Facts, RunLog
-from visitledger.sources.workspace import as_schema, read_table
+from visitledger.sources.run_log import Facts, Journal
+from visitledger.sources.workspace import as_schema, read_table, write_table
 
-_PART = "part"
+Step = Callable[[DataFrame], DataFrame]
+
+_RUN = "_run"
+_RUNS_PER_MERGE = 8
+
+
+def last_written(keys: Sequence[str]) -> Step:
+    """The fold of a table that takes upserts."""
+    return lambda rows: greatest_per_key(rows, keys, [_RUN])
+
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
 
 
 class VersionedTable:
-    """A keyed table with one writer.
+    """A table with one writer at a time. Each ``writer`` numbers its own batches upwards.
 
-    ``partition`` names each row's partition, such as its month. It must never be null, and should
-    keep the rows that change together in few partitions: only those are rewritten.
+    ``fold`` combines the rows of several batches, in any grouping. A batch is folded already.
     """
 
     def __init__(
@@ -29,87 +44,73 @@ class VersionedTable:
         spark: SparkSession,
         folder: str,
         schema: StructType | str,
-        keys: Sequence[str],
-        partition: Column,
+        fold: Step = _unchanged,
+        partition_by: Sequence[str] = (),
+        writer: str = "main",
     ) -> None:
         self._spark = spark
         self._folder = folder
         self._schema = as_schema(schema)
-        self._keys = list(keys)
-        self._partition = partition.cast("string").alias(_PART)
-        self._log = RunLog(spark, f"{folder}/_commits")
-        self._versions = self._log.finished()
-        empty = {"holders": {}, "notes": {}}
-        self._state = self._log.facts(self._versions[-1]) if self._versions else empty
+        self._fold = fold
+        self._partition_by = partition_by
+        self._writer = writer
+        self._commits = Journal(spark, f"{folder}/_commits")
+        self._state = self._commits.last() or {"runs": [], "next": {}, "notes": {}}
 
     @property
     def notes(self) -> Facts:
         """Whatever the last batch asked to have stored with it."""
         return self._state["notes"]
 
-    def applied_batches(self) -> list[str]:
-        return [version.partition("_")[2] for version in self._versions]
+    @property
+    def next_batch(self) -> int:
+        return self._state["next"].get(self._writer, 0)
 
-    def has_applied(self, batch: int | str) -> bool:
-        return str(batch) in self.applied_batches()
+    def has_applied(self, batch: int) -> bool:
+        return batch < self.next_batch
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        holders = self._state["holders"]
-        wanted = holders if partitions is None else holders.keys() & set(partitions)
-        paths = [f"{self._folder}/{holders[name]}/{_PART}={name}" for name in sorted(wanted)]
-        return read_table(self._spark, self._schema, *paths)
+    def read(self, narrow: Step = _unchanged) -> DataFrame:
+        """The table. ``narrow`` drops columns or whole keys before the fold has to move them."""
+        return self._combine(self._state["runs"], narrow)
 
-    def upsert(
-        self,
-        batch: int | str,
-        changes: DataFrame,
-        *,
-        replaced: DataFrame | None = None,
-        notes: Facts | None = None,
-    ) -> None:
-        """Insert ``changes``, one row per key, in place of any stored rows with those keys.
-
-        If a change can move a key to another partition, pass the stored rows as ``replaced``.
-        ``changes`` is read more than once, so it should be cached or stored.
-        """
-        touched = changes.select(self._partition)
-        if replaced is not None:
-            touched = touched.union(replaced.select(self._partition))
-        partitions = [name for (name,) in touched.distinct().collect()]
-        kept = self.read(partitions).join(changes.select(self._keys), self._keys, "left_anti")
-        # Only the changes need a shuffle into well-sized files. The kept rows come from such files.
-        gathered = changes.select("*", self._partition).hint("rebalance", _PART).drop(_PART)
-        self.replace(batch, partitions, gathered.unionByName(kept), notes=notes)
-
-    def replace(
-        self,
-        batch: int | str,
-        partitions: Sequence[str],
-        rows: DataFrame,
-        *,
-        notes: Facts | None = None,
-    ) -> None:
-        """Drop ``partitions`` and store ``rows`` in theirs. A replayed batch changes nothing."""
+    def append(self, batch: int, rows: DataFrame) -> None:
+        """Add a batch's new and changed rows. A replayed batch changes nothing."""
         if self.has_applied(batch):
             return
-        version = f"{len(self._versions):010d}_{batch}"
-        path = f"{self._folder}/{version}"
-        placed = rows.select(*self._schema.names, self._partition)
-        writer = placed.write.option("partitionOverwriteMode", "static")
-        writer.parquet(path, mode="overwrite", partitionBy=_PART)
-
-        written = [name.partition("=")[2] for name in files.list_names(self._spark, path)]
-        holders = {k: held for k, held in self._state["holders"].items() if k not in partitions}
-        state = {"holders": holders | dict.fromkeys(written, version), "notes": notes or {}}
-        self._log.record(version, state)
-        self._versions.append(version)
-        self._state = state
+        runs = [*self._state["runs"], self._write(rows, age=0)]
+        while len(runs) >= _RUNS_PER_MERGE and runs[-_RUNS_PER_MERGE]["age"] == runs[-1]["age"]:
+            merged = self._combine(runs[-_RUNS_PER_MERGE:], _unchanged)
+            runs[-_RUNS_PER_MERGE:] = [self._write(merged, runs[-1]["age"] + 1)]
+        self._commit(batch, runs, self.notes)
+
+    def replace(self, batch: int, rows: DataFrame, notes: Facts) -> None:
+        """Make these rows the whole table. A replayed batch changes nothing."""
+        if not self.has_applied(batch):
+            self._commit(batch, [self._write(rows, age=0)], notes)
 
     def superseded_folders(self) -> list[str]:
-        """Folders that hold only past versions, for a retention policy to act on."""
-        return [
-            f"{self._folder}/{version}/{name}"
-            for version in self._versions
-            for name in files.list_names(self._spark, f"{self._folder}/{version}")
-            if self._state["holders"].get(name.partition("=")[2]) != version
-        ]
+        """Folders that readers no longer need, for a retention policy to act on between batches."""
+        current = {run["name"] for run in self._state["runs"]}
+        names = files.list_names(self._spark, self._folder)
+        return [f"{self._folder}/{name}" for name in names if name not in current]
+
+    def _combine(self, runs: Sequence[Facts], narrow: Step) -> DataFrame:
+        paths = [f"{self._folder}/{run['name']}" for run in runs]
+        if len(paths) < 2:
+            return narrow(read_table(self._spark, self._schema, *paths))
+        rows = stack(
+            read_table(self._spark, self._schema, path).withColumn(_RUN, F.lit(number))
+            for number, path in enumerate(paths)
+        )
+        return self._fold(narrow(rows)).drop(_RUN)
+
+    def _write(self, rows: DataFrame, age: int) -> Facts:
+        name = f"{len(self._commits):010d}-{age}"
+        write_table(rows.select(self._schema.names), f"{self._folder}/{name}", self._partition_by)
+        return {"name": name, "age": age}
+
+    def _commit(self, batch: int, runs: list[Facts], notes: Facts) -> None:
+        following = self._state["next"] | {self._writer: batch + 1}
+        state = {"runs": runs, "next": following, "notes": notes}
+        self._commits.add(state)
+        self._state = state

@@ -1,10 +1,11 @@
 """Working folders on the storage that all executors share."""
 
-import tempfile
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -12,15 +13,16 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a session on one machine may go without one."""
+    """The session's checkpoint folder, or else its warehouse, which executors share as well.
+
+    A session that runs in one JVM falls back on the folder that Spark removes when it ends.
+    """
     context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if configured:
+    if configured := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="visitledger-"))
-    return context.getCheckpointDir()
+    if re.fullmatch(r"local(\[.*])?", context.master):
+        return SparkFiles.getRootDirectory()
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/scratch"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

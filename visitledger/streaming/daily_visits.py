@@ -4,19 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from visitledger.functions.dates import month_label
-from visitledger.functions.text import empty_to_null, is_filled
+from visitledger.functions.money import or_zero
+from visitledger.functions.text import is_filled
 from visitledger.sources.tables import Source, open_tables
 from visitledger.sources.versioned import VersionedTable
 from visitledger.sources.workspace import new_folder
-from visitledger.streaming.feeds import DEFAULT_BATCHES, replay, start_upserts
+from visitledger.streaming.feeds import DEFAULT_BATCHES, replay, start_updates
 
 _FACILITY_DAY = ["hospcode", "vstdate"]
 _SCHEMA = "hospcode string, vstdate date, visits long, patients long, last_loaded_at timestamp_ntz"
 
 
 def daily_visits_table(spark: SparkSession, output_dir: str) -> VersionedTable:
-    return VersionedTable(spark, output_dir, _SCHEMA, _FACILITY_DAY, month_label("vstdate"))
+    return VersionedTable(spark, f"{output_dir}/days", _SCHEMA, _add_up)
 
 
 def start_daily_visits(
@@ -24,30 +24,30 @@ def start_daily_visits(
 ) -> StreamingQuery:
     """Follow a stream of visit rows.
 
-    Streams have no exact distinct count. So each row is split into three sightings (a visit, a
-    patient and a load time), repeats are dropped, and what is left is counted. The state is spread
-    by sighting, so a busy facility is not a hot key. There is no watermark: no row is too late.
+    Streams have no exact distinct count. So the state remembers each visit and patient of a day,
+    and a batch stores how many it saw first. The state is spread by these numbers, so a busy
+    facility is not a hot key. Load times pass it by. There is no watermark: no row is too late.
     """
-    sighting = F.col("sighting")
-    counts = (
-        visits.where(is_filled("vn") & F.col("vstdate").isNotNull())
-        .withColumn("sighting", F.explode(F.lit(["visit", "patient", "load"])))
+    counted = visits.where(is_filled("vn") & F.col("vstdate").isNotNull())
+    kind = F.col("kind")
+    firsts = (
+        counted.unpivot(_FACILITY_DAY, ["vn", "hn"], "kind", "number")
+        .where(is_filled("number"))
+        .dropDuplicates()
         .select(
             *_FACILITY_DAY,
-            F.when(sighting == "visit", F.col("vn")).alias("vn"),
-            F.when(sighting == "patient", empty_to_null("hn")).alias("hn"),
-            F.when(sighting == "load", F.col("loaded_at")).alias("loaded_at"),
-        )
-        .dropDuplicates()
-        .groupBy(*_FACILITY_DAY)
-        .agg(
-            F.count("vn").alias("visits"),
-            F.count("hn").alias("patients"),
-            F.max("loaded_at").alias("last_loaded_at"),
+            F.when(kind == "vn", 1).alias("visits"),
+            F.when(kind == "hn", 1).alias("patients"),
         )
     )
+    loads = counted.select(*_FACILITY_DAY, F.col("loaded_at").alias("last_loaded_at"))
     table = daily_visits_table(visits.sparkSession, output_dir)
-    return start_upserts(counts, table, output_dir, every)
+    return start_updates(
+        firsts.unionByName(loads, allowMissingColumns=True),
+        lambda rows, batch: table.append(batch, _add_up(rows)),
+        output_dir,
+        every,
+    )
 
 
 def stream_daily_visits(
@@ -59,6 +59,15 @@ def stream_daily_visits(
 ) -> DataFrame:
     """Stream the visit rows into exact daily counts per facility. Re-sent rows count once."""
     output_dir = output_dir or new_folder(spark, "daily-visits")
-    visits = replay(open_tables(spark, source), "ovst", output_dir, batches)
+    columns = [*_FACILITY_DAY, "vn", "hn"]
+    visits = replay(open_tables(spark, source), "ovst", columns, output_dir, batches)
     start_daily_visits(visits, output_dir).awaitTermination()
     return daily_visits_table(spark, output_dir).read()
+
+
+def _add_up(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*_FACILITY_DAY).agg(
+        or_zero(F.sum("visits")).alias("visits"),
+        or_zero(F.sum("patients")).alias("patients"),
+        F.max("last_loaded_at").alias("last_loaded_at"),
+    )

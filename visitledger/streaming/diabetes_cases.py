@@ -10,7 +10,7 @@ from visitledger.plans.facts import diabetes_diagnoses
 from visitledger.plans.lookups import PROVIDER, providers
 from visitledger.sources.schemas import PATIENT
 from visitledger.sources.tables import Source, Tables, open_tables
-from visitledger.sources.versioned import VersionedTable
+from visitledger.sources.versioned import VersionedTable, last_written
 from visitledger.sources.workspace import materialize, new_folder
 from visitledger.streaming.feeds import DEFAULT_BATCHES, replay, start_upserts
 
@@ -19,14 +19,9 @@ _SCHEMA = (
     "contact_days long"
 )
 
-# Cases have no date that stays fixed, so they are stored by facility. A facility's upload then
-# rewrites one bucket. Stored tables depend on this number.
-_FACILITY_BUCKETS = 16
-
 
 def diabetes_cases_table(spark: SparkSession, output_dir: str) -> VersionedTable:
-    bucket = F.pmod(F.xxhash64("hospcode"), F.lit(_FACILITY_BUCKETS))
-    return VersionedTable(spark, output_dir, _SCHEMA, PATIENT, bucket)
+    return VersionedTable(spark, f"{output_dir}/cases", _SCHEMA, last_written(PATIENT))
 
 
 def start_diabetes_cases(
@@ -66,6 +61,7 @@ def stream_diabetes_cases(
     """Stream the diagnoses into a list of patients whom physicians found diabetic on two days."""
     tables = open_tables(spark, source)
     output_dir = output_dir or new_folder(spark, "diabetes-cases")
-    diagnoses = replay(tables, "ovstdiag", output_dir, batches)
+    columns = [*PATIENT, "vstdate", "icd10", "doctor"]
+    diagnoses = replay(tables, "ovstdiag", columns, output_dir, batches)
     start_diabetes_cases(diagnoses, tables, output_dir).awaitTermination()
     return diabetes_cases_table(spark, output_dir).read()

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from visitledger.functions.dates import month_label, week_start
+from visitledger.functions.dates import week_start
 from visitledger.functions.money import LEDGER_TOTAL, or_zero, total
 from visitledger.operators.joins import join_lookup
 from visitledger.sources.schemas import ITEM
 from visitledger.sources.tables import Source, Tables, open_tables
-from visitledger.sources.versioned import VersionedTable
+from visitledger.sources.versioned import VersionedTable, last_written
 from visitledger.sources.workspace import new_folder
 from visitledger.streaming.feeds import DEFAULT_BATCHES, replay, start_upserts
 
@@ -21,7 +21,7 @@ _SCHEMA = (
 
 
 def drug_spend_table(spark: SparkSession, output_dir: str) -> VersionedTable:
-    return VersionedTable(spark, output_dir, _SCHEMA, _ITEM_WEEK, month_label("week_start"))
+    return VersionedTable(spark, f"{output_dir}/weeks", _SCHEMA, last_written(_ITEM_WEEK))
 
 
 def start_drug_spend(
@@ -58,6 +58,7 @@ def stream_drug_spend(
     """Stream the charge lines into weekly quantity, billing and cost per facility and drug."""
     tables = open_tables(spark, source)
     output_dir = output_dir or new_folder(spark, "drug-spend")
-    lines = replay(tables, "opitemrece", output_dir, batches)
+    columns = [*ITEM, "vstdate", "qty", "sum_price"]
+    lines = replay(tables, "opitemrece", columns, output_dir, batches)
     start_drug_spend(lines, tables, output_dir).awaitTermination()
     return drug_spend_table(spark, output_dir).read()

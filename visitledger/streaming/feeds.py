@@ -1,66 +1,65 @@
 """Where the streams come from, and how they are run.
 
 A feed is a folder into which the loader drops Parquet files of one table. Every job in this
-package has a ``start_`` function that follows feeds, and a function that replays stored tables
-through that same stream, to build its table from history.
+package has a ``start_`` function that follows feeds directly, and a function that replays stored
+tables through that same stream. A stored table may have been rewritten since the last run, so its
+file names say nothing. A replay keeps a feed of its own and adds the rows that this feed lacks.
 """
 
 import math
-import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import pairwise, zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from visitledger.operators.joins import input_bytes
-from visitledger.sources import files
-from visitledger.sources.run_log import Facts, RunLog
+from visitledger.functions.dates import local_time
+from visitledger.operators.checksums import checksum
+from visitledger.operators.joins import join_lookup
+from visitledger.sources.run_log import Journal
 from visitledger.sources.schemas import SCHEMAS
 from visitledger.sources.tables import Tables
 from visitledger.sources.versioned import VersionedTable
-from visitledger.sources.workspace import read_table
+from visitledger.sources.workspace import materialize, read_table
 
 DEFAULT_BATCHES = 3
 
-_REPLAY_FILE_BYTES = 16 * 2**20
-
 
 def read_feed(
     spark: SparkSession, name: str, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A table's feed as a stream with its declared schema, oldest file first."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
 
 
-def replay(tables: Tables, name: str, output_dir: str, batches: int) -> DataFrame:
-    """A stored table as a stream of several batches, with all its rows in their order of arrival.
+def replay(
+    tables: Tables, name: str, columns: Sequence[str], output_dir: str, batches: int
+) -> DataFrame:
+    """These columns of a table's new rows, as a stream of several batches in any order."""
+    feed = _ReplayFeed(tables, name, columns, output_dir)
+    rows = feed.unseen_rows()
+    added = feed.add(rows, rows_per_file=math.ceil(rows.count() / batches))
+    return feed.stream(math.ceil(len(added.inputFiles()) / batches))
+
+
+def replay_in_order(
+    tables: Tables, columns: Mapping[str, Sequence[str]], output_dir: str, batches: int
+) -> Iterator[list[DataFrame]]:
+    """The streams of several tables, once for each batch of new rows in their order of arrival.
 
-    The feed is laid out once under ``output_dir``, so a restarted stream finds the same files.
+    The caller uses the streams up before the next batch is written, so the order does not rest on
+    the times of files. New rows that are older than some already fed are all in the first batch.
     """
-    rows = tables[name]
-    spark = rows.sparkSession
-    folder = f"{output_dir}/_feeds/{name}"
-
-    def lay_out() -> Facts:
-        arrival = "received_at" if name == "export_inbox" else "loaded_at"
-        stored_bytes = input_bytes(rows) if rows.inputFiles() else 0
-        files_per_batch = stored_bytes // (batches * _REPLAY_FILE_BYTES) + 1
-        # The hash lets one huge load, whose rows all have the same time, span several files.
-        spread = F.xxhash64(*rows.columns)
-        ranges = rows.repartitionByRange(batches * files_per_batch, arrival, spread)
-        ranges.write.parquet(folder, mode="overwrite")
-        # File names follow the ranges, but the file source goes by modification time.
-        names, now = files.list_names(spark, folder), int(time.time())
-        for age, file_name in enumerate(sorted(names, key=_part_number, reverse=True)):
-            files.set_modified(spark, f"{folder}/{file_name}", (now - age) * 1000)
-        return {"files_per_batch": max(1, math.ceil(len(names) / batches))}
-
-    facts = RunLog(spark, f"{output_dir}/_feeds/_ready").run_once(name, lay_out)
-    return read_feed(spark, name, folder, facts["files_per_batch"])
+    feeds = [_ReplayFeed(tables, name, own, output_dir) for name, own in columns.items()]
+    for spans in zip_longest(*(feed.unseen_spans(batches) for feed in feeds)):
+        for feed, rows in zip(feeds, spans):
+            if rows is not None:
+                feed.add(rows)
+        yield [feed.stream() for feed in feeds]
 
 
 def start(writer: DataStreamWriter, output_dir: str, every: str | None) -> StreamingQuery:
@@ -95,8 +94,51 @@ def start_upserts(
     updates: DataFrame, table: VersionedTable, output_dir: str, every: str | None
 ) -> StreamingQuery:
     """Keep ``table`` equal to a streaming aggregate."""
-    return start_updates(updates, lambda rows, batch: table.upsert(batch, rows), output_dir, every)
-
-
-def _part_number(file_name: str) -> int:
-    return int(file_name.split("-")[1])
+    return start_updates(updates, lambda rows, batch: table.append(batch, rows), output_dir, every)
+
+
+class _ReplayFeed:
+    """Numbered folders of rows. One that a stop left half written is overwritten, never read."""
+
+    def __init__(self, tables: Tables, name: str, columns: Sequence[str], output_dir: str) -> None:
+        self._name = name
+        self._arrival = "received_at" if name == "export_inbox" else "loaded_at"
+        self._source = tables[name].select(*dict.fromkeys([*columns, self._arrival]))
+        self._spark = self._source.sparkSession
+        self._folder = f"{output_dir}/_feeds/{name}"
+        self._written = Journal(self._spark, f"{self._folder}/_written")
+        paths = (f"{self._folder}/{number}" for number in range(len(self._written)))
+        self._fed = read_table(self._spark, self._source.schema, *paths)
+
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        return read_feed(self._spark, self._name, self._folder, files_per_batch)
+
+    def add(self, rows: DataFrame, rows_per_file: int = 0) -> DataFrame:
+        path = f"{self._folder}/{len(self._written)}"
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path, mode="overwrite")
+        self._written.add({})
+        return read_table(self._spark, rows.schema, path)
+
+    def unseen_rows(self) -> DataFrame:
+        """The source less the feed, repeats counted. Only days whose checksums differ are moved."""
+        if not self._written:
+            return self._source
+        day = F.coalesce(F.unix_date(F.to_date(self._arrival)), F.lit(0))
+        source, fed = (rows.withColumn("day", day) for rows in (self._source, self._fed))
+        now, before = (rows.groupBy("day").agg(*checksum(*rows.columns)) for rows in (source, fed))
+        days = materialize(now.subtract(before), "changed-days")
+        source, fed = (join_lookup(rows, days, ["day"], "left_semi") for rows in (source, fed))
+        return materialize(source.drop("day").exceptAll(fed.drop("day")), "unseen")
+
+    def unseen_spans(self, count: int) -> list[DataFrame]:
+        """The unseen rows in at most ``count`` spans of arrival time, of about equal size."""
+        rows, arrival = self.unseen_rows(), F.col(self._arrival)
+        shares = [(number + 1) / count for number in range(count)]
+        (ends,) = rows.agg(F.percentile_approx(arrival, shares).cast("array<string>")).first()
+        (fed_through,) = self._fed.agg(F.max(arrival).cast("string")).first()
+        cuts = sorted({max(end, fed_through or end) for end in (ends or [])[:-1]})
+        if not cuts:
+            return [rows]
+        later = [arrival > local_time(cut) for cut in cuts]
+        between = (one & ~following for one, following in pairwise(later))
+        return [rows.where(span) for span in (arrival.isNull() | ~later[0], *between, later[-1])]

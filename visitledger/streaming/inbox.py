@@ -4,15 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from visitledger.plans.inbox.conform import conform, only_accepted, only_rejected
-from visitledger.plans.inbox.consolidate import (
-    central_table,
-    merge_newer,
-    newest_visits,
-    with_action,
-)
-from visitledger.sources.schemas import VISIT
+from visitledger.plans.inbox.consolidate import central_table, newest_visits
+from visitledger.sources.schemas import SCHEMAS, VISIT
 from visitledger.sources.tables import Source, open_tables
-from visitledger.sources.workspace import cached, new_folder, write_table
+from visitledger.sources.workspace import new_folder, write_table
 from visitledger.streaming.feeds import DEFAULT_BATCHES, replay, start
 
 
@@ -21,20 +16,16 @@ def start_inbox_consolidate(
 ) -> StreamingQuery:
     """Follow a stream of received export rows.
 
-    The table itself is the state. A batch that is run again after a stop overwrites its own
-    quarantine folder and is merged at most once.
+    A batch appends its newest row of each visit and reads nothing of the table. One that is run
+    again after a stop overwrites its own quarantine folder and is appended at most once.
     """
-    table = central_table(received.sparkSession, output_dir)
+    table = central_table(received.sparkSession, output_dir, writer="stream")
 
     def merge(rows: DataFrame, batch: int) -> None:
         if table.has_applied(batch):
             return
         write_table(only_rejected(rows), f"{output_dir}/quarantine/batch={batch}")
-        with (
-            cached(newest_visits(only_accepted(rows))) as candidates,
-            cached(with_action(candidates, table)) as judged,
-        ):
-            merge_newer(table, batch, judged)
+        table.append(batch, newest_visits(only_accepted(rows)))
 
     return start(conform(received).writeStream.foreachBatch(merge), output_dir, every)
 
@@ -51,7 +42,8 @@ def stream_inbox_consolidate(
     An older export never overwrites a newer one, so the order of arrival does not matter.
     """
     output_dir = output_dir or new_folder(spark, "central")
-    received = replay(open_tables(spark, source), "export_inbox", output_dir, batches)
+    columns = SCHEMAS["export_inbox"].names
+    received = replay(open_tables(spark, source), "export_inbox", columns, output_dir, batches)
     start_inbox_consolidate(received, output_dir).awaitTermination()
     shown = ["file_id", "row_no", "export_stamp", "date_serv", "pid", "price", "count_diag_use"]
     return central_table(spark, output_dir).read().select(*VISIT, *shown)

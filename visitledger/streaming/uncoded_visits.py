@@ -1,29 +1,36 @@
 """Alerts for visits that still have no principal diagnosis some time after they arrived."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from visitledger.functions.codes import is_principal
-from visitledger.functions.dates import local_time, month_label
+from visitledger.functions.dates import local_time
 from visitledger.functions.text import is_filled
 from visitledger.sources.schemas import VISIT
 from visitledger.sources.tables import Source, open_tables
 from visitledger.sources.versioned import VersionedTable
 from visitledger.sources.workspace import cached, new_folder
-from visitledger.streaming.feeds import DEFAULT_BATCHES, replay, start_updates
+from visitledger.streaming.feeds import DEFAULT_BATCHES, replay_in_order, start_updates
 
 _SCHEMA = "hospcode string, vn string, arrived_at timestamp_ntz, due_at timestamp_ntz"
-_CLOCKS = ["visits_through", "diagnoses_through"]
+_FEEDS = ["visit", "diagnosis"]
+
+# The latest load time of each feed that has sent anything, as text that sorts like the time.
+Clocks = dict[str, str]
+
+
+class FeedOutOfOrder(RuntimeError):
+    """A feed sent rows from before the time that it had reached, so alerts may be false."""
 
 
 def alerts_table(spark: SparkSession, output_dir: str) -> VersionedTable:
-    return VersionedTable(spark, f"{output_dir}/alerts", _SCHEMA, VISIT, month_label("due_at"))
+    return VersionedTable(spark, f"{output_dir}/alerts", _SCHEMA)
 
 
 def pending_table(spark: SparkSession, output_dir: str) -> VersionedTable:
     """The uncoded visits whose deadline has not passed yet."""
-    return VersionedTable(spark, f"{output_dir}/pending", _SCHEMA, VISIT, F.lit("all"))
+    return VersionedTable(spark, f"{output_dir}/pending", _SCHEMA)
 
 
 def start_uncoded_visit_alerts(
@@ -32,6 +39,7 @@ def start_uncoded_visit_alerts(
     output_dir: str,
     *,
     due_hours: int = 168,
+    accept_backlog: bool = False,
     every: str | None = None,
 ) -> StreamingQuery:
     """Follow streams of visit rows and diagnoses, each in the order of ``loaded_at``.
@@ -40,6 +48,9 @@ def start_uncoded_visit_alerts(
     would take a visit sent again for a new one. So the state keeps two times per visit: when it
     first arrived and when it was first coded. Uncoded visits wait in a small table until both feeds
     have moved past their deadline. A stalled feed thus delays alerts and never causes false ones.
+
+    A row older than its feed's clock fails the stream. Set ``accept_backlog`` if all such rows come
+    in one batch, as when a facility joins; the stream then fails only if they disprove an alert.
     """
     spark = visits.sparkSession
     alerts, pending = alerts_table(spark, output_dir), pending_table(spark, output_dir)
@@ -50,32 +61,38 @@ def start_uncoded_visit_alerts(
         diagnoses.select(*VISIT, loaded_at.alias("diagnosis"), coding.alias("coding")),
         allowMissingColumns=True,
     )
-    # Rows without a visit number raise no alert, but they too show how far their feed has come.
-    firsts = events.groupBy(*VISIT).agg(
+    telling = events.where(is_filled("vn") & F.coalesce("visit", "coding").isNotNull())
+    firsts = telling.groupBy(*VISIT).agg(
         F.min("visit").alias("arrived_at"),
         (F.min("visit") + F.expr(f"INTERVAL {due_hours:d} HOURS")).alias("due_at"),
         F.min("coding").alias("coded_at"),
-        F.max("visit").alias("visits_through"),
-        F.max("diagnosis").alias("diagnoses_through"),
     )
+    # Every row shows how far its feed has come, so all load times pass the state by.
+    updates = firsts.unionByName(events.select(_FEEDS), allowMissingColumns=True)
 
-    def raise_due(changed: DataFrame, batch: int) -> None:
+    def raise_due(rows: DataFrame, batch: int) -> None:
         if pending.has_applied(batch):
             return
-        clocks = _advance(pending.notes, changed)
+        clocks, behind = _advance(pending.notes, rows)
+        changed = rows.where(F.col("arrived_at").isNotNull())
+        untouched = pending.read().join(changed, VISIT, "left_anti")
         in_time = F.coalesce(F.col("coded_at") <= F.col("due_at"), F.lit(False))
-        uncoded = changed.where(is_filled("vn") & F.col("arrived_at").isNotNull() & ~in_time)
-        untouched = pending.read().join(changed.select(VISIT), VISIT, "left_anti")
-
-        overdue = F.lit(False)
-        if len(clocks) == len(_CLOCKS):
-            overdue = F.col("due_at") < F.least(*map(local_time, clocks.values()))
-        with cached(untouched.unionByName(uncoded.select(untouched.columns))) as waiting:
+        uncoded = changed.where(~in_time).select(untouched.columns)
+
+        with cached(untouched.unionByName(uncoded)) as waiting:
+            due = waiting.where(_overdue(clocks))
+            if behind:
+                raised = alerts.read().join(changed, VISIT, "left_semi")
+                if not accept_backlog or not raised.subtract(uncoded).isEmpty():
+                    raise FeedOutOfOrder(f"batch {batch} has rows from before {pending.notes}")
+                new = due.join(raised, VISIT, "left_anti")
+            else:
+                new = due.where(~_overdue(pending.notes))
             # Alerts go first. After a stop between the two, the batch finds its alerts stored.
-            alerts.upsert(batch, waiting.where(overdue))
-            pending.replace(batch, ["all"], waiting.where(~overdue), notes=clocks)
+            alerts.append(batch, new)
+            pending.replace(batch, waiting.where(~_overdue(clocks)), clocks)
 
-    return start_updates(firsts, raise_due, output_dir, every)
+    return start_updates(updates, raise_due, output_dir, every)
 
 
 def stream_uncoded_visit_alerts(
@@ -87,19 +104,26 @@ def stream_uncoded_visit_alerts(
 ) -> DataFrame:
     """Stream visits and diagnoses, and alert on visits without a principal diagnosis after a week.
 
-    Each alert is stored once, and a diagnosis that comes later does not withdraw it.
+    Each alert is appended once, and a diagnosis that comes later does not withdraw it. A rerun
+    fails if the source has gained backdated rows that disprove a stored alert.
     """
-    tables = open_tables(spark, source)
     output_dir = output_dir or new_folder(spark, "uncoded-visits")
-    visits, diagnoses = (replay(tables, name, output_dir, batches) for name in ("ovst", "ovstdiag"))
-    start_uncoded_visit_alerts(visits, diagnoses, output_dir).awaitTermination()
+    columns = {"ovst": VISIT, "ovstdiag": [*VISIT, "icd10", "diagtype"]}
+    for feeds in replay_in_order(open_tables(spark, source), columns, output_dir, batches):
+        start_uncoded_visit_alerts(*feeds, output_dir, accept_backlog=True).awaitTermination()
     return alerts_table(spark, output_dir).read()
 
 
-def _advance(clocks: dict[str, str], changed: DataFrame) -> dict[str, str]:
-    """The latest load time of each feed that has sent anything so far."""
-    latest = (
-        F.greatest(F.max(name), F.lit(clocks.get(name)).cast("timestamp_ntz")).cast("string")
-        for name in _CLOCKS
-    )
-    return {name: seen for name, seen in zip(_CLOCKS, changed.agg(*latest).first()) if seen}
+def _advance(clocks: Clocks, rows: DataFrame) -> tuple[Clocks, bool]:
+    """The clocks after a batch, and whether it has rows from before them."""
+    spans = rows.agg(*(F.array(F.min(feed), F.max(feed)).cast("array<string>") for feed in _FEEDS))
+    sent = {feed: span for feed, span in zip(_FEEDS, spans.first()) if span[0]}
+    behind = any(first < clocks.get(feed, first) for feed, (first, _) in sent.items())
+    reached = {feed: max(last, clocks.get(feed, last)) for feed, (_, last) in sent.items()}
+    return clocks | reached, behind
+
+
+def _overdue(clocks: Clocks) -> Column:
+    if len(clocks) < len(_FEEDS):
+        return F.lit(False)
+    return F.col("due_at") < local_time(min(clocks.values()))

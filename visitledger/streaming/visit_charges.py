@@ -18,13 +18,13 @@ from visitledger.functions.text import is_filled
 from visitledger.sources.schemas import VISIT
 from visitledger.sources.tables import Source, open_tables
 from visitledger.sources.versioned import VersionedTable
-from visitledger.sources.workspace import cached, new_folder, read_table, write_table
-from visitledger.streaming.feeds import DEFAULT_BATCHES, replay, start
+from visitledger.sources.workspace import cached, new_folder
+from visitledger.streaming.feeds import DEFAULT_BATCHES, replay_in_order, start
 
 _MOMENT = [*VISIT, "loaded_at"]
 _TIMELINE = (
     "hospcode string, vn string, loaded_at timestamp_ntz, arrival boolean, n_lines long, "
-    f"price {LEDGER_TOTAL}"
+    f"price {LEDGER_TOTAL}, week date"
 )
 _MATCHES = (
     "hospcode string, vn string, arrived_at timestamp_ntz, n_lines long, "
@@ -45,7 +45,9 @@ def start_visit_charges(
     The timeline is stored by week, and a batch reads only its own visits in the weeks within reach.
     No row is ever too late, and the cost of a batch does not grow with history.
     """
-    timeline = _timeline_table(visits.sparkSession, output_dir)
+    spark = visits.sparkSession
+    timeline = VersionedTable(spark, f"{output_dir}/timeline", _TIMELINE, partition_by=["week"])
+    matches = visit_charges_table(spark, output_dir)
     events = visits.select(*_MOMENT, F.lit(True), F.lit(0), F.lit(None)).union(
         lines.select(*_MOMENT, F.lit(False), F.lit(1), "sum_price")
     )
@@ -57,27 +59,29 @@ def start_visit_charges(
         if timeline.has_applied(batch):
             return
         touched = [week for (week,) in rows.select(_week()).distinct().collect()]
-        near = {str(week + shift) for week in touched for shift in shifts}
-        stored = timeline.read(near).join(rows.select(VISIT).distinct(), VISIT, "left_semi")
+        near = F.col("week").isin({week + shift for week in touched for shift in shifts})
+        stored = timeline.read().where(near).drop("week")
+        stored = stored.join(rows.select(VISIT).distinct(), VISIT, "left_semi")
         with cached(_merge_moments(stored, rows)) as moments:
-            write_table(_new_matches(moments, within), f"{output_dir}/matches/{batch}")
-            timeline.upsert(batch, moments.where("changed").select(rows.columns))
+            # Matches go first. After a stop between the two, the batch finds its matches stored.
+            matches.append(batch, _new_matches(moments, within))
+            brought = {"n_lines": F.col("new_lines"), "price": F.col("new_price"), "week": _week()}
+            timeline.append(batch, moments.where("changed").withColumns(brought))
 
     return start(events.writeStream.foreachBatch(match), output_dir, every)
 
 
-def read_visit_charges(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The stored matches, added up per arrival. Arrivals that may still gain lines are included."""
-    batches = _timeline_table(spark, output_dir).applied_batches()
-    return (
-        read_table(spark, _MATCHES, *(f"{output_dir}/matches/{batch}" for batch in batches))
-        .groupBy(*VISIT, "arrived_at")
-        .agg(
+def visit_charges_table(spark: SparkSession, output_dir: str) -> VersionedTable:
+    """The matches, added up per arrival. Arrivals that may still gain lines are included."""
+
+    def add_up(matches: DataFrame) -> DataFrame:
+        return matches.groupBy(*VISIT, "arrived_at").agg(
             F.sum("n_lines").alias("n_lines"),
             total("price").alias("price"),
             F.max("last_line_at").alias("last_line_at"),
         )
-    )
+
+    return VersionedTable(spark, f"{output_dir}/matches", _MATCHES, add_up)
 
 
 def stream_visit_charges(
@@ -91,21 +95,17 @@ def stream_visit_charges(
 
     Either may come first. A visit that is sent again later is a new arrival with its own total.
     """
-    tables = open_tables(spark, source)
     output_dir = output_dir or new_folder(spark, "visit-charges")
-    visits, lines = (replay(tables, name, output_dir, batches) for name in ("ovst", "opitemrece"))
-    start_visit_charges(visits, lines, output_dir).awaitTermination()
-    return read_visit_charges(spark, output_dir)
+    columns = {"ovst": VISIT, "opitemrece": [*VISIT, "sum_price"]}
+    for feeds in replay_in_order(open_tables(spark, source), columns, output_dir, batches):
+        start_visit_charges(*feeds, output_dir).awaitTermination()
+    return visit_charges_table(spark, output_dir).read()
 
 
 def _week() -> Column:
     return week_start(F.to_date("loaded_at"))
 
 
-def _timeline_table(spark: SparkSession, output_dir: str) -> VersionedTable:
-    return VersionedTable(spark, f"{output_dir}/timeline", _TIMELINE, _MOMENT, _week())
-
-
 def _merge_moments(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """One row per visit and load time: everything so far, and the part that the batch brought."""
     new = F.col("new")
@@ -120,7 +120,7 @@ def _merge_moments(stored: DataFrame, batch: DataFrame) -> DataFrame:
             F.bool_or(new).alias("changed"),
             F.bool_or(F.col("arrival") & ~new).alias("known_arrival"),
             F.sum(F.when(new, F.col("n_lines"))).alias("new_lines"),
-            F.sum(F.when(new, F.col("price"))).alias("new_price"),
+            total(F.when(new, F.col("price"))).alias("new_price"),
         )
     )
 
