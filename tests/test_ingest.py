@@ -1,18 +1,19 @@
 import uuid
 from datetime import datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.clinic import JULY_EXPORT, clinic, filled_cells
-from tests.support import assert_same, connect, data_files, rows_of
+from tests.support import arrow_table, assert_same, connect, data_files, rows_of
 from visitledger.period import DEFAULT_PERIOD
 from visitledger.plans import ingest
-from visitledger.plans.export import visit_export
 from visitledger.plans.ingest.extract import IncompleteExtract
 from visitledger.plans.ingest.history import as_of
-from visitledger.plans.ingest.load import SchemaMismatch
+from visitledger.plans.repeatable import visit_export
 from visitledger.sources.databases import DATABASE_TABLES, FacilityDatabase
+from visitledger.sources.schema_check import SchemaMismatch, missing_columns
 from visitledger.sources.schemas import LOOKUP_LISTS, SCHEMAS
 from visitledger.sources.tables import open_tables
 from visitledger.sqlspec import spec_sql
@@ -83,6 +84,38 @@ def test_load_writes_nothing_if_a_column_is_missing_or_mistyped(spark, source, o
     assert data_files(out) == []
 
 
+def test_load_names_the_one_file_that_lacks_a_column(spark, source, out):
+    persons = Path(source(**clinic()), "person.parquet")
+    rows = pq.read_table(persons)
+    persons.unlink()
+    persons.mkdir()
+    pq.write_table(rows, persons / "whole.parquet")
+    pq.write_table(rows.drop_columns("cid"), persons / "incomplete.parquet")
+    with pytest.raises(SchemaMismatch, match="cid is missing in .*incomplete.parquet"):
+        ingest.source_load(spark, str(persons.parent), output_dir=out)
+    assert data_files(out) == []
+
+
+@pytest.mark.parametrize("name", ["opitemrece", "doctor_operation"])
+def test_a_missing_column_of_any_type_is_told_from_a_null_one(spark, tmp_path, name):
+    nulls = arrow_table(name, [dict.fromkeys(SCHEMAS[name].names)])
+    for column in nulls.column_names:
+        pq.write_table(nulls.drop_columns(column), tmp_path / column)
+    gaps = rows_of(missing_columns(spark, SCHEMAS[name], [str(tmp_path)]))
+    assert [(Path(file).name, column) for file, column in gaps] == [
+        (column, column) for column in sorted(nulls.column_names)
+    ]
+
+
+def test_a_backdated_row_renumbers_and_merges_versions(spark, source, out):
+    def sent(scheme, day):
+        return {"vn": "1", "pttype": scheme, "loaded_at": f"2025-07-0{day}"}
+
+    for rows in ([sent("A", 1), sent("B", 2), sent("C", 3)], [sent("A", 2)]):
+        history = ingest.visit_version_history(spark, source(ovst=rows), output_dir=out)
+    assert rows_of(history, "version_no", "pttype") == [(1, "A"), (2, "C")]
+
+
 def test_history_is_extended_by_later_runs_and_answers_for_any_moment(spark, source, out):
     sent = [
         {"vn": "1", "pttype": scheme, "loaded_at": f"2025-07-0{day}"}

@@ -7,13 +7,15 @@ import sys
 import zipfile
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import rows_of
-from visitledger.plans.inbox import load_csv_uploads, load_workbook_uploads
+from tests.support import rows_of, sample_dir
+from visitledger.plans.inbox import load_csv_uploads, load_workbook_uploads, workbook_table_load
 from visitledger.plans.inbox.staging import StagingArea
 from visitledger.sources.schemas import EXPORT_COLUMNS
-from visitledger.sources.workbooks import _lines
+from visitledger.sources.workbooks import NO_XLS_READER, _lines, read_workbook_lines
 
 WIDTH = len(EXPORT_COLUMNS)
 AWKWARD = [" 007 ", 'say "a", b\\', "line\nbreak", "ไข้😀"]
@@ -26,19 +28,25 @@ def csv_file(*rows, encoding="utf-8", lineterminator="\n"):
     return text.getvalue().encode(encoding)
 
 
-def xlsx_file(*rows, shared=(), from_1904=False):
+def text_row(cells):
+    return "".join(f'<c t="inlineStr"><is><t>{cell}</t></is></c>' for cell in cells)
+
+
+def xlsx_file(*rows, shared=(), from_1904=False, more_sheets=()):
     """A workbook as spreadsheets write it: shared strings, and no cell where there is no value."""
     texts = [*shared, *(f"<t>{name}</t>" for name in EXPORT_COLUMNS)]
     header = "".join(f'<c t="s"><v>{len(shared) + n}</v></c>' for n in range(WIDTH))
+    sheets = dict(zip("zyxwv", [(header, *rows), *more_sheets]))
+    tabs = "".join(f'<sheet xmlns:r="urn:links" r:id="{name}"/>' for name in sheets)
     parts = {
-        "workbook.xml": (
-            f'<workbookPr date1904="{from_1904:d}"/>'
-            '<sheets><sheet xmlns:r="urn:links" r:id="rId9"/></sheets>'
+        "workbook.xml": f'<workbookPr date1904="{from_1904:d}"/><sheets>{tabs}</sheets>',
+        "_rels/workbook.xml.rels": "".join(
+            f'<Relationship Id="{name}" Target="/xl/worksheets/{name}.xml"/>' for name in sheets
         ),
-        "_rels/workbook.xml.rels": '<Relationship Id="rId9" Target="/xl/worksheets/data.xml"/>',
         "sharedStrings.xml": "".join(f"<si>{text}</si>" for text in texts),
-        "worksheets/data.xml": "".join(f"<row>{row}</row>" for row in (header, *rows)),
     }
+    for name, own in sheets.items():
+        parts[f"worksheets/{name}.xml"] = "".join(f"<row>{row}</row>" for row in own)
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for name, body in parts.items():
@@ -128,6 +136,43 @@ def test_workbook_cells_become_the_text_that_the_sheet_shows(spark, upload, drop
     assert rows_of(staging.ledger().dropna(subset="fault"), "file_id") == [(3,), (4,), (5,)]
 
 
+def test_every_sheet_is_staged_in_the_order_of_the_tabs(spark, upload, drop, out):
+    def row(number):
+        return [str(number), *"x" * (WIDTH - 1)]
+
+    notes = [text_row(["a note"]), text_row(["by", "Anan"])]
+    mirrored = [text_row([*cells[::-1], "remarks"]) for cells in (EXPORT_COLUMNS, row(3), row(4))]
+    sheets = [notes, [], ["", *mirrored], map(text_row, [EXPORT_COLUMNS, row(5)])]
+    upload(1, "a.xlsx", xlsx_file(text_row(row(1)), text_row(row(2)), more_sheets=sheets))
+    upload(2, "a.xlsx", xlsx_file(text_row(row(6)), more_sheets=[[text_row(row(7))]]))
+
+    load_workbook_uploads(spark, drop, output_dir=out)
+    staging = StagingArea(spark, out)
+    assert rows_of(staging.rows().drop("received_at")) == [(1, n, *row(n)) for n in range(1, 6)]
+    assert rows_of(staging.ledger(), "file_id", "fault") == [(1, None), (2, "wrong_header")]
+
+
+def test_a_file_that_only_lacked_a_reader_is_tried_again(spark, upload, drop, out):
+    def no_reader(session, paths):
+        return read_workbook_lines(session, paths).withColumn("fault", F.lit(NO_XLS_READER))
+
+    upload(1, "a.xls", xlsx_file(text_row(["1"])))
+    staging = StagingArea(spark, out)
+    for _ in range(2):
+        staging.load(drop, "*", no_reader, files_per_batch=10)
+    assert rows_of(staging.ledger(), "fault") == [(NO_XLS_READER,)]
+    load_workbook_uploads(spark, drop, output_dir=out)
+    assert rows_of(staging.ledger(), "fault", "staged_rows") == [(None, 1)]
+
+
+def test_every_workbook_of_a_table_is_staged_once_or_reported(spark, out):
+    folder = sample_dir("sf0.001")
+    first, again = (rows_of(workbook_table_load(spark, folder, output_dir=out)) for _ in range(2))
+    uploads = pq.read_table(f"{folder}/workbook_uploads.parquet")
+    assert first == again and [row[0] for row in first] == sorted(uploads["file_id"].to_pylist())
+    assert StagingArea(spark, out).rows().count() == sum(row[5] for row in first) > 0
+
+
 def test_xls_cells_follow_the_same_rules_and_a_missing_reader_is_reported(monkeypatch):
     """A stand-in takes the place of xlrd, so this covers the cell rules and not the file format."""
     content = b"\xd0\xcf\x11\xe0"
@@ -136,15 +181,15 @@ def test_xls_cells_follow_the_same_rules_and_a_missing_reader_is_reported(monkey
 
     cells = [(2, 680701000001.0), (3, 45873.5), (0, ""), (5, 15), (1, " 00107")]
     row = [SimpleNamespace(ctype=kind, value=value) for kind, value in cells]
-    sheet = SimpleNamespace(get_rows=lambda: [row])
+    header = [SimpleNamespace(ctype=1, value=name) for name in EXPORT_COLUMNS]
+    sheet = SimpleNamespace(get_rows=lambda: [header, row])
     xlrd = SimpleNamespace(
-        open_workbook=lambda **_: SimpleNamespace(datemode=0, sheet_by_index=lambda _: sheet),
-        XL_CELL_NUMBER=2,
-        XL_CELL_DATE=3,
+        open_workbook=lambda **_: SimpleNamespace(datemode=0, sheets=lambda: [sheet]),
+        sheet=SimpleNamespace(Cell=SimpleNamespace),
         XL_CELL_ERROR=5,
         error_text_from_code={15: "#VALUE!"},
     )
     monkeypatch.setitem(sys.modules, "xlrd", xlrd)
-    ((fault, texts),) = _lines(content)
+    _, (fault, texts) = _lines(content)
     assert fault is None
     assert texts[:5] == ["680701000001", "2025-08-04 12:00:00", None, "#VALUE!", " 00107"]

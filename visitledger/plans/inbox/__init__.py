@@ -6,7 +6,11 @@ from visitledger.plans.inbox.consolidate import inbox_batch_upsert, inbox_consol
 from visitledger.plans.inbox.drug_entries import inbox_drug_entries
 from visitledger.plans.inbox.month_end import month_end_run
 from visitledger.plans.inbox.profile import inbox_column_profile, inbox_problem_report
-from visitledger.plans.inbox.staging import load_csv_uploads, load_workbook_uploads
+from visitledger.plans.inbox.staging import (
+    load_csv_uploads,
+    load_workbook_uploads,
+    workbook_table_load,
+)
 from visitledger.plans.inbox.submissions import (
     resubmission_changes,
     script_version_survey,
@@ -27,4 +31,5 @@ __all__ = [
     "script_version_survey",
     "service_audit",
     "submission_completeness",
+    "workbook_table_load",
 ]

@@ -9,22 +9,25 @@ from collections.abc import Callable, Sequence
 from functools import partial
 from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from visitledger.functions.cells import total_chars
 from visitledger.functions.money import or_zero
 from visitledger.operators.joins import join_lookup
-from visitledger.sources.export_csv import read_csv_lines
+from visitledger.sources.export_csv import WRONG_HEADER, read_csv_lines
 from visitledger.sources.run_log import RunLog
 from visitledger.sources.schemas import EXPORT_COLUMNS, SCHEMAS
-from visitledger.sources.workbooks import read_workbook_lines
-from visitledger.sources.workspace import materialize, read_table, write_table
+from visitledger.sources.tables import table_path
+from visitledger.sources.workbooks import NO_XLS_READER, read_workbook_lines, workbook_lines
+from visitledger.sources.workspace import materialize, new_folder, read_table, write_table
 
 LineReader = Callable[[SparkSession, Sequence[str]], DataFrame]
 
 _FILE_ID = "/file_id=(-?[0-9]+)/[^/]+$"
+_WORKBOOK_UPLOADS = "file_id long, received_at timestamp_ntz, content binary"
+_UPLOAD = ["file_path", "received_at"]
 _COUNTS = ["n_rows", "header_rows", "empty_rows", "staged_rows", "staged_chars"]
 _LEDGER = (
     "file_path string, file_id long, received_at timestamp_ntz, fault string, "
@@ -45,7 +48,10 @@ class StagingArea:
 
     def ledger(self) -> DataFrame:
         """One row per file seen. ``fault`` tells why it was set aside; null if it was loaded."""
-        return self._read("ledger", _LEDGER)
+        entries = self._read("ledger", _LEDGER)
+        settled = entries.where(~_awaits_reader())
+        waiting = entries.where(_awaits_reader()).distinct().join(settled, _UPLOAD, "left_anti")
+        return settled.unionByName(waiting)
 
     def loaded_files(self) -> DataFrame:
         """Per loaded file: its rows, the pasted headers and empty rows dropped, and the rest."""
@@ -53,16 +59,6 @@ class StagingArea:
 
     def load(self, drop_dir: str, names: str, read_lines: LineReader, files_per_batch: int) -> None:
         """Stage the uploads that match the glob ``names`` and are not in the ledger yet."""
-        uploads = materialize(self._new_uploads(drop_dir, names), "uploads")
-        # One short text per file, which is less than Spark's own listing of the folder holds.
-        paths = sorted(path for (path,) in uploads.select("path").collect())
-        for batch in batched(paths, files_per_batch):
-            literal_paths = [re.sub(r"([*?\[\]{}\\])", r"\\\1", path) for path in batch]
-            lines = materialize(read_lines(self._spark, literal_paths), "lines")
-            self._stage(uploads.where(F.col("path").between(batch[0], batch[-1])), lines)
-
-    def _new_uploads(self, drop_dir: str, names: str) -> DataFrame:
-        """Unseen files, and set-aside ones that were uploaded anew. No content is read here."""
         listing = self._spark.read.format("binaryFile")
         listing = listing.options(recursiveFileLookup=True, pathGlobFilter=names).load(drop_dir)
         found = listing.select(
@@ -71,10 +67,25 @@ class StagingArea:
             F.regexp_extract("path", _FILE_ID, 1).try_cast("long").alias("file_id"),
             F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
         )
-        ledger = self.ledger()
+        uploads = materialize(self._new_uploads(found), "uploads")
+        paths = (path for (path,) in uploads.select("path").orderBy("path").toLocalIterator())
+        for batch in batched(paths, files_per_batch):
+            literal_paths = [re.sub(r"([*?\[\]{}\\])", r"\\\1", path) for path in batch]
+            lines = materialize(read_lines(self._spark, literal_paths), "lines")
+            self._stage(uploads.where(F.col("path").between(batch[0], batch[-1])), lines)
+
+    def load_table(self, workbooks: DataFrame) -> None:
+        """Stage the new workbooks among rows of ``file_id``, ``received_at`` and ``content``."""
+        named = workbooks.withColumn("file_path", F.concat(F.lit("file_id="), "file_id"))
+        uploads = materialize(self._new_uploads(named.drop("content")), "uploads")
+        new = join_lookup(named, uploads, ["file_path"], "left_semi")
+        self._stage(uploads, materialize(workbook_lines(new), "lines"))
+
+    def _new_uploads(self, found: DataFrame) -> DataFrame:
+        """Unseen files, and set-aside ones that were uploaded anew or only lacked a reader."""
+        ledger = self._read("ledger", _LEDGER).where(~_awaits_reader())
         loaded = ledger.where(F.col("fault").isNull())
-        new = found.join(loaded, "file_path", "left_anti")
-        new = new.join(ledger, ["file_path", "received_at"], "left_anti")
+        new = found.join(loaded, "file_path", "left_anti").join(ledger, _UPLOAD, "left_anti")
 
         claims = new.select("file_id").union(loaded.select("file_id")).groupBy("file_id").count()
         fault = F.when(F.col("file_id").isNull(), "no_file_id").when(
@@ -136,13 +147,31 @@ def load_workbook_uploads(
 ) -> DataFrame:
     """Load the drop folder's workbooks into the staging table, by the rules for CSV files.
 
-    The first sheet of each workbook is read. Damaged workbooks are set aside.
+    All sheets are read, and their columns are found by name. Damaged workbooks are set aside. So
+    are ``.xls`` files while ``xlrd`` is not installed, but every run tries those again.
     """
     staging = StagingArea(spark, output_dir)
     staging.load(drop_dir, "*.{xlsx,xls,XLSX,XLS}", read_workbook_lines, files_per_batch)
     return staging.loaded_files()
 
 
+def workbook_table_load(
+    spark: SparkSession, folder: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Stage the workbooks that an upload portal keeps as rows of the table ``workbook_uploads``.
+
+    The rules are those of ``load_workbook_uploads``. A file's content tells its format, whatever
+    its name. Returns the counts of every file, and the ``fault`` of those that were set aside.
+    """
+    staging = StagingArea(spark, output_dir or new_folder(spark, "staging"))
+    staging.load_table(read_table(spark, _WORKBOOK_UPLOADS, table_path(folder, "workbook_uploads")))
+    return staging.ledger().select("file_id", "fault", *_COUNTS)
+
+
+def _awaits_reader() -> Column:
+    return F.col("fault").eqNullSafe(NO_XLS_READER)
+
+
 def _check_files(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     """Per upload: the position of its header, and the ``fault`` that sets it aside, if any."""
     # Spreadsheets may put a byte order mark before the header.
@@ -152,7 +181,7 @@ def _check_files(uploads: DataFrame, lines: DataFrame) -> DataFrame:
         F.min_by(cells == F.lit(EXPORT_COLUMNS), "position").alias("header_fits"),
         F.min("fault").alias("line_fault"),
     )
-    header_fault = F.when(~F.col("header_fits").eqNullSafe(True), "wrong_header")
+    header_fault = F.when(~F.col("header_fits").eqNullSafe(True), WRONG_HEADER)
     fault = F.coalesce("id_fault", "line_fault", header_fault)
     return uploads.join(openings, "file_path", "left").select(
         "file_path", "file_id", "received_at", fault.alias("fault"), "header_position"

@@ -7,6 +7,7 @@ from visitledger.functions.dates import month_label
 from visitledger.functions.text import is_filled
 from visitledger.operators.joins import stack
 from visitledger.session import run_concurrently
+from visitledger.sources.schema_check import SchemaMismatch, missing_columns, wrong_types
 from visitledger.sources.schemas import FACILITY_TABLES, ROW_KEY, SCHEMAS, SERVICE_DATE
 from visitledger.sources.tables import (
     LOADED,
@@ -19,21 +20,17 @@ from visitledger.sources.tables import (
 from visitledger.sources.workspace import new_folder, write_table
 
 
-class SchemaMismatch(ValueError):
-    """A raw table lacks a declared column or holds it in another type."""
-
-
 def check_schema(spark: SparkSession, raw_dir: str, name: str) -> None:
-    """Fail on a missing or mistyped column. Read as declared, a missing one would be all null."""
-    stored = spark.read.option("mergeSchema", True).parquet(table_path(raw_dir, name)).schema
-    types = {field.name: field.dataType.simpleString() for field in stored}
+    """Fail if any file lacks or mistypes a column. A missing citizen ID would mask nothing."""
+    schema, paths = SCHEMAS[name], [table_path(raw_dir, name)]
     faults = [
-        f"{field.name} should be {field.dataType.simpleString()} but is {found}"
-        for field in SCHEMAS[name]
-        if (found := types.get(field.name, "missing")) != field.dataType.simpleString()
+        f"{column} should be {schema[column].dataType.simpleString()} but is {found}"
+        for column, found in wrong_types(spark, schema, paths).items()
     ]
     if faults:
         raise SchemaMismatch(f"{name}: {'; '.join(faults)}")
+    if gap := missing_columns(spark, schema, paths).first():
+        raise SchemaMismatch(f"{name}: {gap.column} is missing in {gap.file_path}")
 
 
 def with_load_outcome(name: str, rows: DataFrame) -> DataFrame:
@@ -49,7 +46,7 @@ def with_load_outcome(name: str, rows: DataFrame) -> DataFrame:
 def source_load(spark: SparkSession, raw_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Load the raw tables into a typed store, setting aside rows without a key or service date.
 
-    Nothing is written unless every table has its declared columns. Each table is then written in
+    Nothing is written unless every file has its declared columns. Each table is then written in
     one pass and without a shuffle: good rows to ``outcome=loaded``, by month where they are dated,
     and the others to the quarantine folders ``outcome=no_key`` and ``outcome=no_date``. A rerun
     replaces the tables whole. Other jobs take ``output_dir`` as their source; they see the loaded

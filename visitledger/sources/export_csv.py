@@ -22,6 +22,7 @@ CSV_FORMAT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+WRONG_HEADER = "wrong_header"
 WRONG_WIDTH = "wrong_cell_count"
 
 

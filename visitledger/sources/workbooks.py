@@ -1,4 +1,4 @@
-"""Reading the first sheet of uploaded workbooks.
+"""Reading the export from all sheets of uploaded workbooks, hidden ones included.
 
 Spark spreads the files over its tasks, and each task streams their rows back in Arrow batches.
 ``.xlsx`` needs only the standard library. The older ``.xls`` needs the optional ``xlrd`` package
@@ -20,15 +20,18 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitledger.sources.export_csv import WRONG_WIDTH
+from visitledger.sources.export_csv import WRONG_HEADER, WRONG_WIDTH
 from visitledger.sources.schemas import EXPORT_COLUMNS
 
 UNREADABLE = "unreadable_workbook"
 NO_XLS_READER = "xls_reader_missing"
 
+# A row with no more cells than this cannot be a visit. Above a header it is a title or a note.
+_NOTE_CELLS = 3
+
 # Spreadsheets store dates as day numbers. These columns get their text form back.
 _DATE_FORMATS = {
-    EXPORT_COLUMNS.index(name): pattern
+    name: pattern
     for pattern, names in {
         "%Y-%m-%d": ["start_date", "stop_date", "date_serv"],
         "%Y-%m-%d %H:%M:%S": ["export_stamp", "import_datetimestamp"],
@@ -40,19 +43,26 @@ _XLS_SIGNATURE = b"\xd0\xcf\x11\xe0"
 _ESCAPED_CHARACTER = re.compile("_x([0-9A-Fa-f]{4})_")
 _ROWS_PER_BATCH = 2_000
 
-Cells = dict[int, str]
+# A row's values by column, and a sheet's rows with whether its dates count from 1904.
+Cells = dict[int, str | float]
+Sheet = tuple[Iterator[Cells], bool]
 
 # The readers travel with the task, so executors need not have this library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def read_workbook_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Workbook rows in the shape of ``read_csv_lines``, the header included.
+    workbooks = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    return workbook_lines(workbooks.select("_metadata.file_path", "content"))
+
 
-    A workbook that cannot be read gives a line with a ``fault`` and does not fail the others.
+def workbook_lines(workbooks: DataFrame) -> DataFrame:
+    """The rows of each ``file_path`` and ``content`` in the shape of ``read_csv_lines``.
+
+    The header comes once, and then the rows of all sheets in the order of their tabs. A workbook
+    that cannot be read gives a line with a ``fault`` and does not fail the others.
     """
-    workbooks = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
-    lines = workbooks.select("_metadata.file_path", "content").mapInArrow(
+    lines = workbooks.select("file_path", "content").mapInArrow(
         _read_batches, "file_path string, position long, fault string, cells array<string>"
     )
     cells = (F.get("cells", index).alias(name) for index, name in enumerate(EXPORT_COLUMNS))
@@ -72,19 +82,16 @@ def _read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         (path.as_py(), position, *line)
         for batch in batches
         for path, content in zip(*batch.columns)
-        for position, line in enumerate(_lines(content.as_py()))
+        for position, line in enumerate(_lines(content.as_py() or b""))
     )
     while chunk := list(itertools.islice(lines, _ROWS_PER_BATCH)):
         yield pa.record_batch(list(zip(*chunk)), schema=schema)
 
 
 def _lines(content: bytes) -> Iterator[tuple[str | None, list[str | None]]]:
-    width = len(EXPORT_COLUMNS)
-    read_rows = _xls_rows if content.startswith(_XLS_SIGNATURE) else _xlsx_rows
+    read_sheets = _xls_sheets if content.startswith(_XLS_SIGNATURE) else _xlsx_sheets
     try:
-        for cells in read_rows(content):
-            too_wide = any(index >= width and text for index, text in cells.items())
-            yield WRONG_WIDTH if too_wide else None, [cells.get(index) for index in range(width)]
+        yield from _export_lines(read_sheets(content))
     except ImportError:
         yield NO_XLS_READER, []
     except MemoryError:
@@ -94,13 +101,33 @@ def _lines(content: bytes) -> Iterator[tuple[str | None, list[str | None]]]:
         yield f"{UNREADABLE}: {type(error).__name__}", []
 
 
-def _xlsx_rows(content: bytes) -> Iterator[Cells]:
+def _export_lines(sheets: Iterator[Sheet]) -> Iterator[tuple[str | None, list[str | None]]]:
+    """Columns may come in any order, and those with other names, such as remarks, are left out."""
+    headed = False
+    for rows, from_1904 in sheets:
+        wide = (cells for cells in rows if sum(v != "" for v in cells.values()) > _NOTE_CELLS)
+        if not (header := next(wide, None)):
+            continue
+        if sorted(n for n in header.values() if n in EXPORT_COLUMNS) != sorted(EXPORT_COLUMNS):
+            yield WRONG_HEADER, []
+            return
+        if not headed:
+            yield None, EXPORT_COLUMNS
+        headed = True
+        place = {name: index for index, name in header.items()}
+        for cells in rows:
+            unnamed = any(value != "" and not header.get(index) for index, value in cells.items())
+            texts = [_shown(cells.get(place[name]), name, from_1904) for name in EXPORT_COLUMNS]
+            yield WRONG_WIDTH if unnamed else None, texts
+    if not headed:
+        yield WRONG_HEADER, []
+
+
+def _xlsx_sheets(content: bytes) -> Iterator[Sheet]:
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         book = ElementTree.fromstring(archive.read("xl/workbook.xml"))
         links = ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels"))
-        sheet = book.find("{*}sheets/{*}sheet")
-        sheet_id = next(value for key, value in sheet.attrib.items() if key.endswith("}id"))
-        target = next(link.get("Target") for link in links if link.get("Id") == sheet_id)
+        targets = {link.get("Id"): link.get("Target") for link in links}
         from_1904 = any(p.get("date1904") in ("1", "true") for p in book.iterfind("{*}workbookPr"))
 
         # Tags with their namespace spelled out are found much faster than by wildcard.
@@ -110,36 +137,39 @@ def _xlsx_rows(content: bytes) -> Iterator[Cells]:
             items = _elements(archive, _SHARED_TEXTS, space + "si")
             shared = [_text(item, space) for item in items]
 
-        for row in _elements(archive, posixpath.join("xl", target).lstrip("/"), space + "row"):
-            cells, index = {}, -1
-            for cell in row.findall(space + "c"):
-                index = _column_index(cell.get("r")) if cell.get("r") else index + 1
-                kind, value = cell.get("t", "n"), cell.findtext(space + "v")
-                if (inline := cell.find(space + "is")) is not None:
-                    cells[index] = _text(inline, space)
-                elif value and kind == "s":
-                    cells[index] = shared[int(value)]
-                elif value and kind == "n":
-                    cells[index] = _number_text(float(value), index, from_1904)
-                elif value:
-                    cells[index] = value
-            yield cells
-
-
-def _xls_rows(content: bytes) -> Iterator[Cells]:
+        for sheet in book.iterfind("{*}sheets/{*}sheet"):
+            sheet_id = next(value for key, value in sheet.attrib.items() if key.endswith("}id"))
+            member = posixpath.join("xl", targets[sheet_id]).lstrip("/")
+            rows = _elements(archive, member, space + "row")
+            yield (_xlsx_cells(row, space, shared) for row in rows), from_1904
+
+
+def _xlsx_cells(row: ElementTree.Element, space: str, shared: list[str]) -> Cells:
+    cells, index = {}, -1
+    for cell in row.findall(space + "c"):
+        index = _column_index(cell.get("r")) if cell.get("r") else index + 1
+        kind, value = cell.get("t", "n"), cell.findtext(space + "v")
+        if (inline := cell.find(space + "is")) is not None:
+            cells[index] = _text(inline, space)
+        elif value and kind == "s":
+            cells[index] = shared[int(value)]
+        elif value:
+            cells[index] = float(value) if kind == "n" else value
+    return cells
+
+
+def _xls_sheets(content: bytes) -> Iterator[Sheet]:
     import xlrd
 
-    book = xlrd.open_workbook(file_contents=content, on_demand=True)
-    for row in book.sheet_by_index(0).get_rows():
-        cells = {}
-        for index, cell in enumerate(row):
-            if cell.ctype in (xlrd.XL_CELL_NUMBER, xlrd.XL_CELL_DATE):
-                cells[index] = _number_text(cell.value, index, book.datemode == 1)
-            elif cell.ctype == xlrd.XL_CELL_ERROR:
-                cells[index] = xlrd.error_text_from_code[cell.value]
-            elif cell.value != "":
-                cells[index] = str(cell.value)
-        yield cells
+    def value_of(cell: xlrd.sheet.Cell) -> str | float:
+        if cell.ctype == xlrd.XL_CELL_ERROR:
+            return xlrd.error_text_from_code[cell.value]
+        return cell.value
+
+    book = xlrd.open_workbook(file_contents=content)
+    for sheet in book.sheets():
+        rows = (enumerate(map(value_of, row)) for row in sheet.get_rows())
+        yield ({at: value for at, value in row if value != ""} for row in rows), book.datemode == 1
 
 
 def _elements(archive: zipfile.ZipFile, member: str, tag: str) -> Iterator[ElementTree.Element]:
@@ -167,10 +197,12 @@ def _column_index(address: str) -> int:
     return number - 1
 
 
-def _number_text(number: float, index: int, from_1904: bool) -> str:
-    """A numeric cell as a spreadsheet shows it, which is to 15 digits."""
-    if index in _DATE_FORMATS and 0 < number < 1_000_000:
+def _shown(value: str | float | None, column: str, from_1904: bool) -> str | None:
+    """A cell as a spreadsheet shows it, which for a number is to 15 digits."""
+    if value is None or isinstance(value, str):
+        return value
+    if column in _DATE_FORMATS and 0 < value < 1_000_000:
         day_zero = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
-        moment = day_zero + timedelta(seconds=round(number * 86_400))
-        return moment.strftime(_DATE_FORMATS[index])
-    return f"{number:.15g}"
+        moment = day_zero + timedelta(seconds=round(value * 86_400))
+        return moment.strftime(_DATE_FORMATS[column])
+    return f"{value:.15g}"
