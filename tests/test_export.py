@@ -9,10 +9,12 @@ from tests.clinic import JULY_EXPORT, clinic, filled_cells
 from tests.support import assert_same, connect, data_files, in_order, rows_of
 from visitledger.cli import main
 from visitledger.period import DEFAULT_PERIOD, Period
-from visitledger.plans import export
+from visitledger.plans import export, repeatable
 from visitledger.plans.export.build import build_export
-from visitledger.plans.export.layout import DEFAULT_STAMP, RunStamp
+from visitledger.plans.export.handoff import control_totals
+from visitledger.plans.export.layout import FIXED_STAMP, RunStamp
 from visitledger.sources.export_store import DeliveryFolder, ExportStore
+from visitledger.sources.run_log import RunLog
 from visitledger.sources.schemas import EXPORT_COLUMNS, EXPORT_SCHEMA, LOOKUP_LISTS, SERVICE_DATE
 from visitledger.sources.tables import Tables, open_tables
 from visitledger.sqlspec import spec_sql
@@ -21,7 +23,7 @@ AUGUST = Period.month_of(date(2025, 8, 1))
 
 
 def test_export_of_two_facilities_that_share_every_number(spark, source):
-    rows = export.visit_export(spark, source(**clinic("00001", "00002")))
+    rows = repeatable.visit_export(spark, source(**clinic("00001", "00002")))
     assert rows.columns == EXPORT_COLUMNS
     assert filled_cells(rows) == JULY_EXPORT + [row | {"hospcode": "00002"} for row in JULY_EXPORT]
 
@@ -30,7 +32,7 @@ def test_loose_keys_match_despite_case_and_trailing_spaces(spark, source):
     tables = clinic()
     sloppy = {"vn": "1 ", "staff": "Clerk"}
     tables["opitemrece"] = [line | sloppy for line in tables["opitemrece"]]
-    rows = export.visit_export(spark, source(**tables), loose_keys=True)
+    rows = repeatable.visit_export(spark, source(**tables), loose_keys=True)
     assert filled_cells(rows) == JULY_EXPORT
 
 
@@ -42,7 +44,7 @@ def test_one_facility_exports_under_its_configured_code(spark, source):
         return rows.drop("hospcode", "loaded_at")
 
     tables = Tables.of_one_facility(own_table)
-    assert filled_cells(build_export(tables, DEFAULT_PERIOD, DEFAULT_STAMP)) == JULY_EXPORT
+    assert filled_cells(build_export(tables, DEFAULT_PERIOD, FIXED_STAMP)) == JULY_EXPORT
     with pytest.raises(ValueError, match="exactly one code"):
         Tables.of_one_facility(lambda name: own_table(name).union(own_table(name)))
 
@@ -58,11 +60,11 @@ def test_typed_export_has_the_hidden_columns_and_no_citizen_id(spark, source):
 
 def test_rerun_replaces_only_its_own_facilities_and_period(spark, source, out):
     tables = clinic("00001", "00002", "00003")
-    export.monthly_export_backfill(spark, source(**tables), output_dir=out)
+    repeatable.monthly_export_backfill(spark, source(**tables), output_dir=out)
 
     tables["opdscreen"] = [row for row in tables["opdscreen"] if row["hospcode"] != "00003"]
     stamp = RunStamp(datetime(2025, 9, 1), "db", "v2")
-    rerun = export.visit_export(
+    rerun = repeatable.visit_export(
         spark, source(**tables), facilities=["00002", "00003"], stamp=stamp, output_dir=out
     )
     assert rows_of(rerun, "hospcode", "hdc_date") == [("00002", "1"), ("00002", "2")]
@@ -74,6 +76,18 @@ def test_rerun_replaces_only_its_own_facilities_and_period(spark, source, out):
     ]
 
 
+def test_a_named_facility_without_visit_rows_is_emptied(spark, source, out):
+    repeatable.visit_export(spark, source(**clinic()), output_dir=out)
+    rerun = repeatable.visit_export(spark, source(), facilities=["00001"], output_dir=out)
+    assert rerun.collect() == []
+
+
+def test_the_run_time_is_the_clock_unless_a_stamp_is_given(spark, source):
+    before = datetime.now().replace(microsecond=0)
+    stamped = export.visit_export(spark, source(**clinic())).first().export_stamp
+    assert before <= datetime.fromisoformat(stamped) <= datetime.now()
+
+
 def test_command_line_runs_the_export(spark, source, out):
     options = ["--period", "2025-08", "--run-time", "2025-09-02 08:00", "--output-dir", out]
     main(["visit_export", source(**clinic()), *options, "--result", f"{out}-result"])
@@ -86,18 +100,18 @@ def test_backfill_skips_complete_months_after_a_stop(spark, source, out, stop_be
     folder = source(**clinic())
     stop_before_recording(AUGUST.label)
     with pytest.raises(InterruptedError):
-        export.monthly_export_backfill(spark, folder, output_dir=out)
+        repeatable.monthly_export_backfill(spark, folder, output_dir=out)
     july = data_files(f"{out}/period={DEFAULT_PERIOD.label}")
     # Made-up damage: August's file was only half written.
     data_files(f"{out}/period={AUGUST.label}")[0].write_bytes(b"PAR1")
 
-    resumed = export.monthly_export_backfill(spark, folder, output_dir=out)
+    resumed = repeatable.monthly_export_backfill(spark, folder, output_dir=out)
     assert_same(resumed, connect(folder).sql(spec_sql("monthly_export_backfill")))
     assert data_files(f"{out}/period={DEFAULT_PERIOD.label}") == july
 
 
 def test_manifest_agrees_with_the_export_and_with_another_csv_reader(spark, messy, out):
-    manifest = export.export_handoff_files(spark, messy, output_dir=out)
+    manifest = repeatable.export_handoff_files(spark, messy, output_dir=out)
     assert_same(manifest.drop("file_name"), connect(messy).sql(spec_sql("export_control_totals")))
 
     exported = connect(messy).sql(spec_sql("visit_export")).fetchall()
@@ -123,6 +137,22 @@ def test_delivered_cells_read_back_unchanged_and_a_rerun_adds_no_file(spark, out
     assert len(data_files(out)) == 3
 
 
+def test_a_large_facility_fills_numbered_parts_and_leaves_none_stale(spark, out, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    fixed = {"hospcode": "00001", "start_date": "2025-07-01", "stop_date": "2025-07-31"}
+    folder = DeliveryFolder(spark, out, rows_per_file=10)
+
+    def deliver(count):
+        rows = [[fixed.get(name, f"{n:02d}") for name in EXPORT_COLUMNS] for n in range(count)]
+        folder.write(spark.createDataFrame(rows[::-1], EXPORT_SCHEMA))
+        manifest = control_totals(folder.read_lines(DEFAULT_PERIOD))
+        return rows_of(manifest, "part_no", "n_rows", "first_vn", "last_vn")
+
+    full = [(n + 1, 10, f"{n}0", f"{n}9") for n in range(9)]
+    assert deliver(93) == [*full, (10, 3, "90", "92")]
+    assert deliver(20) == full[:2]
+
+
 def test_refresh_survives_a_stop_and_reports_each_change(spark, messy, out, stop_before_recording):
     def exported(database):
         rows = database.sql(spec_sql("visit_export")).fetchall()
@@ -142,24 +172,26 @@ def test_refresh_survives_a_stop_and_reports_each_change(spark, messy, out, stop
 
     stop_before_recording("publish")
     with pytest.raises(InterruptedError):
-        export.export_late_row_refresh(spark, messy, output_dir=out)
-    resumed = export.export_late_row_refresh(spark, messy, output_dir=out)
+        repeatable.export_late_row_refresh(spark, messy, output_dir=out)
+    resumed = repeatable.export_late_row_refresh(spark, messy, output_dir=out)
     assert rows_of(resumed) == in_order(expected)
     assert_same(ExportStore(spark, out).read(), connect(messy).sql(spec_sql("visit_export")))
 
     stored = data_files(f"{out}/period={DEFAULT_PERIOD.label}")
-    again = export.export_late_row_refresh(spark, messy, output_dir=out)
+    again = repeatable.export_late_row_refresh(spark, messy, output_dir=out)
     assert set(rows_of(again, "change_type")) == {("unchanged",)}
     assert data_files(f"{out}/period={DEFAULT_PERIOD.label}") == stored
+    steps = RunLog(spark, f"{out}/_refresh/{DEFAULT_PERIOD.label}/000002/_steps")
+    assert steps.facts("compare")["changed_inputs"] == 0
 
 
-def test_refresh_takes_its_cut_off_from_the_stored_export(spark, source, out):
+def test_refresh_continues_an_export_that_another_job_stored(spark, source, out):
     tables = clinic()
     stamp = RunStamp(datetime(2025, 8, 2), "db", "v1")
-    export.visit_export(spark, source(**tables), stamp=stamp, output_dir=out)
+    repeatable.visit_export(spark, source(**tables), stamp=stamp, output_dir=out)
     late = {"vn": "2", "vstdate": "2025-07-31", "sum_price": "5", "loaded_at": "2025-08-02"}
     tables["opitemrece"].append(late)
-    refreshed = export.export_late_row_refresh(spark, source(**tables), output_dir=out)
+    refreshed = repeatable.export_late_row_refresh(spark, source(**tables), output_dir=out)
     assert rows_of(refreshed, "hdc_date", "changed_columns", "price", "old_price") == [
         ("1", None, "56.03", "56.03"),
         ("2", "actualpay,count_drug_use,pay_price,price", "5.00", None),

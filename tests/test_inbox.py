@@ -2,7 +2,7 @@ import pytest
 
 from tests.support import assert_same, connect, data_files, rows_of
 from visitledger.period import DEFAULT_PERIOD
-from visitledger.plans import inbox
+from visitledger.plans import inbox, repeatable
 from visitledger.plans.inbox.consolidate import central_table
 from visitledger.sources.run_log import RunLog
 from visitledger.sqlspec import spec_sql
@@ -20,10 +20,10 @@ def test_quarantine_keeps_the_raw_cells(spark, messy, out):
 
 def test_upsert_resumes_and_ends_with_the_newest_rows(spark, messy, out, stop_before_recording):
     database = connect(messy)
-    stop_before_recording("2025-08")
+    stop_before_recording("_commits/0000000001")
     with pytest.raises(InterruptedError):
         inbox.inbox_batch_upsert(spark, messy, output_dir=out)
-    assert central_table(spark, out).applied_batches() == ["2025-07"]
+    assert central_table(spark, out).next_batch == 1
 
     inbox.inbox_batch_upsert(spark, messy, output_dir=out)
     written = data_files(out)
@@ -39,9 +39,9 @@ def test_month_end_resumes_and_audits_all_rows(spark, messy, out, stop_before_re
     run_dir = f"{out}/{DEFAULT_PERIOD.label}"
     stop_before_recording("central")
     with pytest.raises(InterruptedError):
-        inbox.month_end_run(spark, messy, output_dir=out)
+        repeatable.month_end_run(spark, messy, output_dir=out)
     finished = data_files(f"{run_dir}/delivered") + data_files(f"{run_dir}/conformed")
-    audit = inbox.month_end_run(spark, messy, output_dir=out)
+    audit = repeatable.month_end_run(spark, messy, output_dir=out)
     assert data_files(f"{run_dir}/delivered") + data_files(f"{run_dir}/conformed") == finished
 
     # The SQL needs file_id and row_no to be a key, so each delivered file gets its own thousand.

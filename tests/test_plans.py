@@ -10,7 +10,10 @@ from visitledger.operators.joins import join_lookup, join_skewed
 from visitledger.period import DEFAULT_PERIOD
 from visitledger.plans.activity import facility_month_scorecard
 from visitledger.plans.export.build import build_export
-from visitledger.plans.export.layout import DEFAULT_STAMP
+from visitledger.plans.export.layout import FIXED_STAMP
+from visitledger.plans.inbox import resubmission_changes
+from visitledger.plans.inbox.conform import accepted_rows
+from visitledger.plans.inbox.consolidate import consolidated
 from visitledger.plans.lookups import PROVIDER, providers
 from visitledger.plans.quality import audit_visit_sample
 from visitledger.sources.schemas import SERVICE_DATE
@@ -28,7 +31,7 @@ def tables(spark, configure):
 
 
 def test_export_pushes_the_period_into_every_dated_scan_and_stays_in_the_jvm(tables):
-    plan = plan_of(build_export(tables, DEFAULT_PERIOD, DEFAULT_STAMP))
+    plan = plan_of(build_export(tables, DEFAULT_PERIOD, FIXED_STAMP))
     dated = re.findall(rf"FileScan .*/(?:{'|'.join(SERVICE_DATE)})\..*", plan)
     assert len(dated) >= 5
     assert all(re.search(r"GreaterThanOrEqual\(\w+,2025-07-01", scan) for scan in dated)
@@ -37,7 +40,7 @@ def test_export_pushes_the_period_into_every_dated_scan_and_stays_in_the_jvm(tab
 
 def test_export_shuffles_by_visit_once_per_input(tables, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    plan = plan_of(build_export(tables, DEFAULT_PERIOD, DEFAULT_STAMP))
+    plan = plan_of(build_export(tables, DEFAULT_PERIOD, FIXED_STAMP))
     # Visits, sequence numbers, screenings, diagnoses, charges and procedures.
     assert len(re.findall(r"Exchange hashpartitioning\(hospcode#\d+, vn#", plan)) == 6
 
@@ -76,3 +79,12 @@ def test_scorecard_builds_no_export_text(spark, tables):
     plan = plan_of(facility_month_scorecard(spark, tables))
     assert "|qty=" not in plan
     assert "cc:string" not in plan
+
+
+def test_consolidation_scans_and_shuffles_the_inbox_once(tables):
+    plan = plan_of(consolidated(accepted_rows(tables)))
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
+
+
+def test_resubmissions_are_compared_without_going_back_to_the_inbox(spark, tables):
+    assert "export_inbox" not in plan_of(resubmission_changes(spark, tables))

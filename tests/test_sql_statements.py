@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import assert_same, connect, sample_dir, write_tables
 from visitledger.cli import JOBS
+from visitledger.plans import repeatable
 from visitledger.session import tune
 from visitledger.sqlspec import has_spec, spec_sql
 
@@ -35,7 +36,7 @@ def comparisons(request, spark, messy, tmp_path_factory):
         database = connect(folder)
         database.sql(spec_sql(name)).create("expected")
         expected = database.table("expected")
-        assert_same(JOBS[name](session, folder), expected)
+        assert_same(getattr(repeatable, name, JOBS[name])(session, folder), expected)
         assert len(expected) > 0 or request.param == "empty"
 
     selected = [item for item in request.session.items if item.module is request.module]

@@ -13,7 +13,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from visitledger import __version__, streaming
+from visitledger import streaming
 from visitledger.functions.codes import CodeRange
 from visitledger.period import Period
 from visitledger.plans import (
@@ -56,6 +56,10 @@ def databases(path: str) -> list[FacilityDatabase]:
     return [FacilityDatabase(**fields) for fields in json.loads(Path(path).read_text("utf-8"))]
 
 
+def secret(path: str) -> str:
+    return Path(path).read_text("utf-8").strip()
+
+
 _READ_BY_NAME = {
     "conditions": conditions,
     "databases": databases,
@@ -89,7 +93,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, result_dir = JOBS[options.pop("job")], options.pop("result")
     if "run_time" in options:
         run_time = options.pop("run_time") or datetime.now()
-        options["stamp"] = RunStamp(run_time, options.pop("source_version"), __version__)
+        options["stamp"] = RunStamp(run_time, options.pop("source_version"))
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("visitledger").setLevel(logging.INFO)
@@ -104,8 +108,12 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     read = _READ_BY_NAME.get(parameter.name) or _READ_BY_TYPE.get(parameter.annotation, str)
     flag = f"--{parameter.name.replace('_', '-')}"
     if parameter.kind is not parameter.KEYWORD_ONLY:
-        command.add_argument(parameter.name, type=read)
-    elif parameter.annotation is RunStamp:
+        several = parameter.annotation == Sequence[str]
+        command.add_argument(parameter.name, type=read, nargs="+" if several else None)
+    elif parameter.name == "secret":
+        # Other users of a machine can see a command line.
+        command.add_argument("--secret-file", dest="secret", type=secret, metavar="FILE")
+    elif parameter.name == "stamp":
         command.add_argument("--run-time", type=datetime.fromisoformat, help="default: now")
         command.add_argument("--source-version", default="unknown", help="of the source database")
     elif parameter.annotation is bool:

@@ -1,6 +1,7 @@
 """The export for every month of history."""
 
 from collections.abc import Iterator
+from functools import cache
 from itertools import batched, groupby
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +9,10 @@ from pyspark.sql import functions as F
 
 from visitledger.period import Months, Period
 from visitledger.plans.export.build import build_export
-from visitledger.plans.export.layout import DEFAULT_STAMP, RunStamp
+from visitledger.plans.export.layout import RunStamp
 from visitledger.sources.export_store import ExportStore
 from visitledger.sources.run_log import RunLog
-from visitledger.sources.tables import Source, Tables, open_tables
+from visitledger.sources.tables import Source, Tables, has_repaired_keys, open_tables
 from visitledger.sources.workspace import new_folder
 
 _OVERVIEW = """
@@ -30,7 +31,8 @@ def monthly_export_backfill(
     spark: SparkSession,
     source: Source,
     *,
-    stamp: RunStamp = DEFAULT_STAMP,
+    stamp: RunStamp | None = None,
+    loose_keys: bool = False,
     months_per_pass: int = 12,
     output_dir: str | None = None,
 ) -> DataFrame:
@@ -38,10 +40,11 @@ def monthly_export_backfill(
 
     Several months are built in one pass over the sources and then recorded as complete, so
     ``months_per_pass`` trades repeated scans against the work that a stop can lose. A restart
-    skips complete months and overwrites half-written ones. Returns the main columns of all
-    stored rows.
+    skips complete months and overwrites half-written ones. ``stamp`` and ``loose_keys`` are as in
+    ``visit_export``. Returns the main columns of all stored rows.
     """
-    tables = open_tables(spark, source)
+    tables, stamp = open_tables(spark, source, loose_keys), stamp or RunStamp()
+    owners, loose = cache(tables.facilities), loose_keys or has_repaired_keys(spark, source)
     output_dir = output_dir or new_folder(spark, "backfill")
     store = ExportStore(spark, output_dir)
     log = RunLog(spark, f"{output_dir}/_complete")
@@ -50,6 +53,7 @@ def monthly_export_backfill(
     for batch in _passes(months_with_visits(tables), complete, months_per_pass):
         store.write(build_export(tables, Months(batch[0].start, batch[-1].stop), stamp))
         for month in batch:
+            store.note_keys(month, owners, loose)
             log.record(month.label, {"run_time": str(stamp.run_time)})
     return store.read().select(_OVERVIEW)
 

@@ -1,6 +1,7 @@
 """The visit export itself."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,11 +9,11 @@ from visitledger.operators.joins import attach
 from visitledger.period import DEFAULT_PERIOD, Period
 from visitledger.plans.export.charges import summarise_charges
 from visitledger.plans.export.diagnoses import summarise_diagnoses
-from visitledger.plans.export.layout import DEFAULT_STAMP, RunStamp, export_key, render
+from visitledger.plans.export.layout import RunStamp, export_key, render
 from visitledger.plans.export.procedures import summarise_procedures
 from visitledger.plans.export.visits import masked_fields, select_eligible
 from visitledger.sources.export_store import ExportStore
-from visitledger.sources.tables import Source, Tables, open_tables
+from visitledger.sources.tables import Source, Tables, has_repaired_keys, open_tables
 from visitledger.sources.workspace import new_folder
 
 # Source values that have a masked or padded form, and must not travel on beside it.
@@ -56,7 +57,7 @@ def visit_export(
     *,
     period: Period = DEFAULT_PERIOD,
     facilities: Sequence[str] | None = None,
-    stamp: RunStamp = DEFAULT_STAMP,
+    stamp: RunStamp | None = None,
     loose_keys: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
@@ -66,11 +67,12 @@ def visit_export(
     replaces its own facilities and period in ``output_dir`` and leaves all others alone. Returns
     the period's stored rows, of ``facilities`` if given.
 
-    Keys match exactly. With ``loose_keys``, their case and trailing spaces are ignored.
+    Keys match exactly. With ``loose_keys``, their case and trailing spaces are ignored, also by
+    later refreshes. Without a ``stamp``, the rows carry the current time.
     """
-    tables = open_tables(spark, source).of_facilities(facilities)
-    if loose_keys:
-        tables = tables.with_loose_keys()
+    tables = open_tables(spark, source, loose_keys).of_facilities(facilities)
+    owners = cache(lambda: facilities or tables.facilities())
     store = ExportStore(spark, output_dir or new_folder(spark, "export"))
-    store.replace(build_export(tables, period, stamp), period, owners=tables["ovst"])
+    store.note_keys(period, owners, loose_keys or has_repaired_keys(spark, source))
+    store.replace(build_export(tables, period, stamp or RunStamp()), period, owners)
     return store.read(period, facilities)

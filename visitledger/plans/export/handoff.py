@@ -2,16 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from visitledger.functions.cells import count_cells, total_chars
 from visitledger.functions.money import EXPORT_AMOUNT, EXPORT_TOTAL, total
 from visitledger.period import DEFAULT_PERIOD, Period
 from visitledger.plans.export.build import build_export
-from visitledger.plans.export.layout import DEFAULT_STAMP, RunStamp
+from visitledger.plans.export.layout import RunStamp
 from visitledger.sources.export_csv import CSV_FORMAT
-from visitledger.sources.export_store import DeliveryFolder
+from visitledger.sources.export_store import SHEET_ROWS, DeliveryFolder
 from visitledger.sources.schemas import EXPORT_COLUMNS
 from visitledger.sources.tables import Source, open_tables
 from visitledger.sources.workspace import materialize, new_folder
@@ -19,25 +19,26 @@ from visitledger.sources.workspace import materialize, new_folder
 
 def control_totals(lines: DataFrame) -> DataFrame:
     """Per delivered file: the figures by which a receiver can tell that nothing was lost."""
-    return (
-        lines.groupBy("hospcode", "file_path")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.min_by("hdc_date", "position").alias("first_vn"),
-            F.max_by("hdc_date", "position").alias("last_vn"),
-            F.sum(count_cells(EXPORT_COLUMNS, None)).alias("null_cells"),
-            F.sum(count_cells(EXPORT_COLUMNS, "")).alias("empty_cells"),
-            F.sum(total_chars(EXPORT_COLUMNS)).alias("total_chars"),
-            total(F.col("price").cast(EXPORT_AMOUNT), EXPORT_TOTAL).alias("total_price"),
-        )
-        .withColumn("file_path", F.substring_index("file_path", "/", -2))
-        .withColumnRenamed("file_path", "file_name")
+    totals = lines.groupBy("hospcode", "file_path").agg(
+        F.count("*").alias("n_rows"),
+        F.min_by("hdc_date", "position").alias("first_vn"),
+        F.max_by("hdc_date", "position").alias("last_vn"),
+        F.sum(count_cells(EXPORT_COLUMNS, None)).alias("null_cells"),
+        F.sum(count_cells(EXPORT_COLUMNS, "")).alias("empty_cells"),
+        F.sum(total_chars(EXPORT_COLUMNS)).alias("total_chars"),
+        total(F.col("price").cast(EXPORT_AMOUNT), EXPORT_TOTAL).alias("total_price"),
+    )
+    return totals.select(
+        "hospcode",
+        F.row_number().over(Window.partitionBy("hospcode").orderBy("first_vn")).alias("part_no"),
+        F.substring_index("file_path", "/", -2).alias("file_name"),
+        *totals.columns[2:],
     )
 
 
-def write_manifest(folder: DeliveryFolder, period: Period) -> DataFrame:
-    """Read the period's files back and store their control totals beside them."""
-    manifest = materialize(control_totals(folder.read_lines(period)), "manifest")
+def write_manifest(folder: DeliveryFolder, period: Period, lines: DataFrame) -> DataFrame:
+    """Store the control totals of the period's ``lines``, as read back, beside their files."""
+    manifest = materialize(control_totals(lines), "manifest")
     writer = manifest.write.options(**CSV_FORMAT, header=True)
     writer.csv(f"{folder.period_dir(period)}/_manifest", mode="overwrite")
     return manifest
@@ -49,17 +50,20 @@ def export_handoff_files(
     *,
     period: Period = DEFAULT_PERIOD,
     facilities: Sequence[str] | None = None,
-    stamp: RunStamp = DEFAULT_STAMP,
-    rows_per_file: int = 0,
+    stamp: RunStamp | None = None,
+    loose_keys: bool = False,
+    rows_per_file: int = SHEET_ROWS,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Write each facility's export as one CSV file, with a manifest of control totals.
 
-    The manifest is computed from the files as they read back, lists every file of the period, and
-    lies beside them. A rerun replaces its files and adds no copies. Set ``rows_per_file`` to split
-    facilities that are too large for one sheet. Returns the manifest.
+    A facility with more than ``rows_per_file`` visits fills several parts, in visit number order.
+    The manifest numbers them. It is computed from the files as they read back, lists every file of
+    the period, and lies beside them. A rerun replaces all parts of its facilities. ``stamp`` and
+    ``loose_keys`` are as in ``visit_export``. Returns the manifest.
     """
-    tables = open_tables(spark, source).of_facilities(facilities)
+    tables = open_tables(spark, source, loose_keys).of_facilities(facilities)
     folder = DeliveryFolder(spark, output_dir or new_folder(spark, "handoff"), rows_per_file)
-    folder.replace(build_export(tables, period, stamp), period, owners=tables["ovst"])
-    return write_manifest(folder, period)
+    export = build_export(tables, period, stamp or RunStamp())
+    folder.replace(export, period, lambda: facilities or tables.facilities())
+    return write_manifest(folder, period, folder.read_lines(period))

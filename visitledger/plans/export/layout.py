@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from visitledger.functions.lists import as_text
+from visitledger import __version__
+from visitledger.functions.lists import as_text, names_where
 from visitledger.functions.privacy import MASK
 from visitledger.period import Months, Period
 from visitledger.sources.schemas import EXPORT_COLUMNS, VISIT
@@ -28,9 +29,9 @@ PLACEHOLDERS = {
 class RunStamp:
     """When an export was made and with which versions. Passing it in makes a run repeatable."""
 
-    run_time: datetime
-    source_version: str
-    job_version: str
+    run_time: datetime = field(default_factory=datetime.now)
+    source_version: str = "unknown"
+    job_version: str = __version__
 
     @classmethod
     def oldest_in(cls, export: DataFrame) -> RunStamp | None:
@@ -50,7 +51,8 @@ class RunStamp:
         }
 
 
-DEFAULT_STAMP = RunStamp(datetime(2025, 8, 4, 12), "db", "v1")
+# The stamp of runs whose result must depend on the tables alone.
+FIXED_STAMP = RunStamp(datetime(2025, 8, 4, 12), "db", "v1")
 
 
 def export_key(period: Period) -> list[str]:
@@ -74,6 +76,11 @@ def lists_as_text(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: as_text(name) for name in lists})
 
 
+def differing_cells(new: Column, old: Column) -> Column:
+    """The names of the columns in which two export rows differ. Null differs from ``''``."""
+    return names_where({name: ~new[name].eqNullSafe(old[name]) for name in EXPORT_COLUMNS})
+
+
 def render(visits: DataFrame, period: Period, stamp: RunStamp) -> DataFrame:
     """Stamp typed visit summaries and lay them out as the 44 text columns."""
     constants = stamp.cells() | PLACEHOLDERS

@@ -1,32 +1,47 @@
-"""Bringing a stored export up to date after rows have arrived late."""
+"""Bringing a stored export up to date after rows have arrived late.
+
+Half of the tables have no load time, so a refresh cannot go by time. It keeps a checksum of the
+source rows of each visit, each patient and each facility's lists, and rebuilds the visits that
+depend on one that has changed.
+"""
 
 from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from visitledger.functions.dates import local_time
-from visitledger.functions.lists import names_where
+from visitledger.operators.checksums import CHECKSUM_SCHEMA, checksum
 from visitledger.operators.joins import join_lookup, stack
 from visitledger.period import DEFAULT_PERIOD, Period
 from visitledger.plans.export.build import build_export
-from visitledger.plans.export.layout import DEFAULT_STAMP, RunStamp
+from visitledger.plans.export.layout import FIXED_STAMP, RunStamp, differing_cells
+from visitledger.plans.export.visits import near_visits
 from visitledger.sources.export_store import EXPORT_KEY, ExportStore
 from visitledger.sources.run_log import Facts, RunLog
 from visitledger.sources.schemas import (
     EXPORT_COLUMNS,
     EXPORT_SCHEMA,
+    FACILITY_TABLES,
+    ROW_KEY,
     SERVICE_DATE,
     VISIT,
     with_text_columns,
 )
-from visitledger.sources.tables import Source, Tables, open_tables
+from visitledger.sources.tables import Source, Tables, has_repaired_keys, open_tables
+from visitledger.sources.versioned import VersionedTable, last_written
 from visitledger.sources.workspace import materialize, new_folder, read_table, write_table
 
 _CHANGE_COLUMNS = ["change_type", "changed_columns", "old_price"]
 _CHANGES_SCHEMA = with_text_columns(EXPORT_SCHEMA, *_CHANGE_COLUMNS)
 
+# What a source row belongs to, by the name of its key. All other rows are lists of the facility.
+_OWNER_KINDS = {"vn": "visit", "hn": "patient", "patient_hn": "patient"}
+_OWNER = ["hospcode", "owner"]
+_INPUTS = f"hospcode string, owner string, {CHECKSUM_SCHEMA}, loaded_at timestamp_ntz"
+
 
 def as_loaded_before(tables: Tables, moment: datetime) -> Tables:
     """The tables as they stood at an earlier moment. Those without a load time count whole."""
@@ -35,11 +50,27 @@ def as_loaded_before(tables: Tables, moment: datetime) -> Tables:
     )
 
 
-def rebuild_touched(tables: Tables, period: Period, stamp: RunStamp) -> DataFrame:
-    """Export rows for only those visits that have gained a row since the stamped run."""
-    is_late = _loaded_since(stamp.run_time)
-    late = (tables.within(name, period).where(is_late) for name in SERVICE_DATE)
-    touched = materialize(stack(rows.select(VISIT) for rows in late).distinct(), "touched")
+def input_checksums(tables: Tables, period: Period) -> DataFrame:
+    """Per ``owner``: a checksum of its rows that the export may use, and their latest load time."""
+
+    def hashed(name: str) -> DataFrame:
+        rows = tables.within(name, period) if name in SERVICE_DATE else tables[name]
+        if name not in SERVICE_DATE and ROW_KEY[name] == "vn":
+            rows = near_visits(tables.within("ovst", period), rows)
+        loaded_at = F.col("loaded_at") if name in SERVICE_DATE else F.lit(None)
+        row = F.xxhash64(F.lit(name), *rows.columns).alias("row")
+        return rows.select("hospcode", _owner(ROW_KEY[name]), row, loaded_at.alias("loaded_at"))
+
+    owned = stack(map(hashed, FACILITY_TABLES)).groupBy(*_OWNER)
+    return owned.agg(*checksum("row"), F.max("loaded_at").alias("loaded_at"))
+
+
+def rebuild(tables: Tables, period: Period, stamp: RunStamp, owners: DataFrame) -> DataFrame:
+    """Export rows for only those visits that depend on the rows of these owners."""
+    needs = F.explode(F.array(*map(_owner, ["vn", "hn", "icode"]))).alias("owner")
+    visits = tables.within("ovst", period).select(*VISIT, needs)
+    touched = join_lookup(visits, owners, _OWNER, "left_semi").select(VISIT).distinct()
+    touched = materialize(touched, "touched")
 
     def of_touched_visits(_: str, rows: DataFrame) -> DataFrame:
         return join_lookup(rows, touched, VISIT, "left_semi") if "vn" in rows.columns else rows
@@ -54,10 +85,10 @@ def changed_rows(rebuilt: DataFrame, stored: DataFrame) -> DataFrame:
     """
     earlier = stored.select(*EXPORT_KEY, F.struct(*EXPORT_COLUMNS).alias("old"))
     is_new = F.col("old").isNull()
-    differing = names_where({name: ~F.equal_null(name, f"old.{name}") for name in EXPORT_COLUMNS})
+    differing = differing_cells(F.struct(*EXPORT_COLUMNS), F.col("old"))
     return (
         rebuilt.join(earlier, EXPORT_KEY, "left")
-        .withColumns({name: F.coalesce(f"old.{name}", name) for name in DEFAULT_STAMP.cells()})
+        .withColumns({name: F.coalesce(f"old.{name}", name) for name in FIXED_STAMP.cells()})
         .select(
             *EXPORT_COLUMNS,
             F.when(is_new, "inserted").otherwise("updated").alias("change_type"),
@@ -68,77 +99,26 @@ def changed_rows(rebuilt: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def refresh_export(
-    store: ExportStore, tables: Tables, period: Period, stamp: RunStamp, work_dir: str
-) -> DataFrame:
-    """Merge everything loaded since the stamped run into the store, and return the changed rows.
-
-    The merged facilities are first written to ``work_dir`` and only then copied into the store.
-    A refresh that stops at any point can therefore be finished by calling it with the same folder.
-    """
-    spark = store.spark
-    log = RunLog(spark, f"{work_dir}/_steps")
-    changes_dir, merged_dir = f"{work_dir}/changes", f"{work_dir}/merged"
-
-    def changes() -> DataFrame:
-        return read_table(spark, _CHANGES_SCHEMA, changes_dir)
-
-    def compare() -> Facts:
-        found = changed_rows(rebuild_touched(tables, period, stamp), store.read(period))
-        return {"changed_visits": write_table(found, changes_dir).count()}
-
-    def merge() -> Facts:
-        changed = changes().select(EXPORT_COLUMNS)
-        facilities = changed.select("hospcode").distinct()
-        affected = join_lookup(store.read(period), facilities, ["hospcode"], "left_semi")
-        kept = affected.join(changed, EXPORT_KEY, "left_anti")
-        write_table(changed.unionByName(kept), merged_dir)
-        return {}
-
-    def publish() -> Facts:
-        store.write(read_table(spark, EXPORT_SCHEMA, merged_dir))
-        return {}
-
-    if log.run_once("compare", compare)["changed_visits"]:
-        log.run_once("merge", merge)
-        log.run_once("publish", publish)
-    return changes()
-
-
 def export_late_row_refresh(
     spark: SparkSession,
     source: Source,
     *,
     period: Period = DEFAULT_PERIOD,
     facilities: Sequence[str] | None = None,
-    stamp: RunStamp = DEFAULT_STAMP,
+    stamp: RunStamp | None = None,
+    loose_keys: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Take late visits, diagnoses, charges and procedures into a stored export.
+    """Take all rows that the source has gained into a stored export.
 
-    Rows are late if they were loaded at or after the stored export's run time. If ``output_dir``
-    lacks the period, the export is first stored as it stood at the run time of ``stamp``. If it
-    holds only some facilities, name them. Returns every refreshed visit as inserted, updated or
-    unchanged, with the columns that changed.
+    A facility that ``output_dir`` lacks is first exported as it stood at the run time of ``stamp``,
+    and with ``loose_keys`` if asked. A stored facility keeps the way its keys were matched. Returns
+    every refreshed visit as inserted, updated or unchanged, with the columns that changed.
     """
     tables = open_tables(spark, source).of_facilities(facilities)
-    output_dir = output_dir or new_folder(spark, "refresh")
-    store = ExportStore(spark, output_dir)
-    work_dir = f"{output_dir}/_refresh/{period.label}"
-    log = RunLog(spark, f"{work_dir}/_steps")
-
-    def store_original() -> Facts:
-        store.write(build_export(as_loaded_before(tables, stamp.run_time), period, stamp))
-        return {}
-
-    # The finding is recorded, so that a half-written original is not later taken for a whole one.
-    if not log.run_once("inspect", lambda: {"stored": store.has(period)})["stored"]:
-        log.run_once("original", store_original)
-    stamp = RunStamp.oldest_in(store.read(period, facilities)) or stamp
-
-    attempt = f"refresh-{sum(step.startswith('refresh-') for step in log.finished()):06d}"
-    changes = refresh_export(store, tables, period, stamp, f"{work_dir}/{attempt}")
-    log.record(attempt, {})
+    store = ExportStore(spark, output_dir or new_folder(spark, "refresh"))
+    refresh = _Refresh(store, tables, period, stamp or RunStamp())
+    changes = refresh.run(loose_keys or has_repaired_keys(spark, source))
 
     unchanged = F.col("change_type").isNull()
     return (
@@ -157,5 +137,85 @@ def export_late_row_refresh(
     )
 
 
+class _Refresh:
+    """One refresh in recorded steps. If it stops, the next call finishes it and looks again."""
+
+    def __init__(self, store: ExportStore, tables: Tables, period: Period, stamp: RunStamp) -> None:
+        self._store, self._tables, self._period, self._stamp = store, tables, period, stamp
+        self._spark = store.spark
+        root = f"{store.folder}/_refresh/{period.label}"
+        self._seen = VersionedTable(self._spark, f"{root}/inputs", _INPUTS, last_written(_OWNER))
+        self._work_dir = f"{root}/{self._seen.next_batch:06d}"
+        self._log = RunLog(self._spark, f"{self._work_dir}/_steps")
+        self._just_stored: list[str] = []
+
+    def run(self, loose_keys: bool) -> DataFrame:
+        """The rows that were inserted or updated."""
+        resumed = self._log.has("compare")
+        lacking = self._log.run_once("inspect", self._inspect)["lacking"]
+        if lacking:
+            self._log.run_once("original", lambda: self._store_original(lacking, loose_keys))
+        if self._log.run_once("compare", self._compare)["changed_visits"]:
+            # The merged facilities are complete elsewhere before any stored one is overwritten.
+            self._log.run_once("merge", self._merge)
+            self._log.run_once("publish", self._publish)
+        self._seen.append(self._seen.next_batch, self._read("inputs", _INPUTS))
+
+        changes = self._read("changes", _CHANGES_SCHEMA)
+        if not resumed:
+            return changes
+        since = _Refresh(self._store, self._tables, self._period, self._stamp).run(loose_keys)
+        return changes.unionByName(since.join(changes, EXPORT_KEY, "left_anti"))
+
+    def _inspect(self) -> Facts:
+        stored = self._store.facilities(self._period)
+        return {"lacking": sorted(set(self._tables.facilities()) - set(stored))}
+
+    def _store_original(self, lacking: list[str], loose_keys: bool) -> Facts:
+        self._store.note_keys(self._period, lambda: lacking, loose_keys)
+        earlier = as_loaded_before(self._matched().of_facilities(lacking), self._stamp.run_time)
+        self._store.write(build_export(earlier, self._period, self._stamp))
+        self._just_stored = lacking
+        return {}
+
+    def _compare(self) -> Facts:
+        tables, stored = self._matched(), self._store.read(self._period)
+        current = input_checksums(tables, self._period)
+        unseen = current.join(self._seen.read(), [*_OWNER, "n_rows", "checksum"], "left_anti")
+        owners = write_table(unseen, f"{self._work_dir}/inputs").where(
+            ~F.col("hospcode").isin(self._just_stored) | _loaded_since(self._stamp.run_time)
+        )
+        rebuilt = read_table(self._spark, EXPORT_SCHEMA)
+        if n_owners := owners.count():
+            stamp = RunStamp.oldest_in(stored) or self._stamp
+            rebuilt = rebuild(tables, self._period, stamp, owners)
+        changes = write_table(changed_rows(rebuilt, stored), f"{self._work_dir}/changes")
+        return {"changed_inputs": n_owners, "changed_visits": changes.count()}
+
+    def _merge(self) -> Facts:
+        changed = self._read("changes", EXPORT_SCHEMA)
+        facilities = changed.select("hospcode").distinct()
+        affected = join_lookup(self._store.read(self._period), facilities, ["hospcode"], "semi")
+        kept = affected.join(changed, EXPORT_KEY, "left_anti")
+        write_table(changed.unionByName(kept), f"{self._work_dir}/merged")
+        return {}
+
+    def _publish(self) -> Facts:
+        self._store.write(self._read("merged", EXPORT_SCHEMA))
+        return {}
+
+    def _matched(self) -> Tables:
+        loose = self._store.loose_facilities(self._period)
+        return self._tables.with_loose_keys(loose) if loose else self._tables
+
+    def _read(self, name: str, schema: StructType | str) -> DataFrame:
+        return read_table(self._spark, schema, f"{self._work_dir}/{name}")
+
+
+def _owner(key: str) -> Column:
+    kind = _OWNER_KINDS.get(key)
+    return (F.concat_ws(":", F.lit(kind), key) if kind else F.lit("lists")).alias("owner")
+
+
 def _loaded_since(moment: datetime) -> Column:
     return F.col("loaded_at") >= local_time(moment)

@@ -16,6 +16,9 @@ from visitledger.sources.tables import Source, Tables, open_tables
 # The width of the complaint column at the receiving end.
 COMPLAINT_WIDTH = 255
 
+_RANGE_SLOTS = 2**17
+_RANGE_CHARACTERS = 16
+
 _VISIT_FIELDS = ["hn", "vstdate", "pttype", "pttypeno", "hospmain", "hospsub"]
 _PERSON_FIELDS = ["cid", "pname", "sex", "nationality", "citizenship"]
 
@@ -32,10 +35,12 @@ def select_eligible(tables: Tables, period: Period) -> DataFrame:
     visits = visit_rows(tables, "ovst", period)
     candidates = join_lookup(visits, registered, PATIENT, "inner")
     covered = join_lookup(candidates, coverage_schemes(tables), SCHEME).drop("loaded_at")
+    # Null is the least number here too. Unlike a least row, this needs no sort.
+    least_number = F.when(F.count("seq_id") == F.count("*"), F.min("seq_id")).alias("seq_id")
     return (
         least_per_key(covered, export_key(period), ["person_id", *_VISIT_FIELDS])
-        .join(least_per_key(_near(visits, tables["ovst_seq"]), VISIT), VISIT)
-        .join(least_per_key(_near(visits, tables["opdscreen"]), VISIT), VISIT)
+        .join(near_visits(visits, tables["ovst_seq"]).groupBy(*VISIT).agg(least_number), VISIT)
+        .join(least_per_key(near_visits(visits, tables["opdscreen"]), VISIT), VISIT)
         .select(
             *export_key(period),
             "person_id",
@@ -91,13 +96,15 @@ def masked_visit_header(
     return eligible_visits(spark, source, period=period).select(*VISIT, *fields)
 
 
-def _near(visits: DataFrame, undated: DataFrame) -> DataFrame:
+def near_visits(visits: DataFrame, undated: DataFrame) -> DataFrame:
     """The rows of an undated table whose visit number lies within the range of ``visits``.
 
     Such a table holds all of history. Visit numbers rise with time, so this keeps most of it out of
-    the shuffle; however they are given out, no row that could match is lost. The broadcast has one
-    row per facility, and five-digit codes allow no more than 100,000 of those.
+    the shuffle; however they are given out, no row that could match is lost. Facilities are hashed
+    to a fixed number of ranges with short ends, so the broadcast stays under 25 MB on any data.
     """
-    ranges = visits.groupBy("hospcode").agg(F.min("vn").alias("first"), F.max("vn").alias("last"))
-    bounded = undated.join(F.broadcast(ranges), "hospcode")
-    return bounded.where(F.col("vn").between(F.col("first"), F.col("last"))).select(undated.columns)
+    slot = F.pmod(F.hash("hospcode"), F.lit(_RANGE_SLOTS)).alias("slot")
+    start = F.substring("vn", 1, _RANGE_CHARACTERS)
+    ranges = visits.groupBy(slot).agg(F.min(start).alias("first"), F.max(start).alias("last"))
+    bounded = undated.select("*", slot).join(F.broadcast(ranges), "slot")
+    return bounded.where(start.between(F.col("first"), F.col("last"))).select(undated.columns)

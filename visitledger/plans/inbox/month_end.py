@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from visitledger.period import DEFAULT_PERIOD, Period
 from visitledger.plans.export.build import build_export
 from visitledger.plans.export.handoff import write_manifest
-from visitledger.plans.export.layout import DEFAULT_STAMP, RunStamp
+from visitledger.plans.export.layout import RunStamp
 from visitledger.plans.inbox.audit import summarise_gaps, visits_by_service
 from visitledger.plans.inbox.conform import conform, only_accepted, with_outcome
 from visitledger.plans.inbox.consolidate import newest_visits, with_service_month
 from visitledger.sources.export_csv import number_rows
-from visitledger.sources.export_store import DeliveryFolder
+from visitledger.sources.export_store import SHEET_ROWS, DeliveryFolder
 from visitledger.sources.run_log import Facts, RunLog
 from visitledger.sources.schemas import EXPORT_COLUMNS
 from visitledger.sources.tables import OUTCOME, SERVICE_MONTH, Source, in_months, open_tables
@@ -28,25 +28,22 @@ def month_end_run(
     source: Source,
     *,
     period: Period = DEFAULT_PERIOD,
-    stamp: RunStamp = DEFAULT_STAMP,
+    stamp: RunStamp | None = None,
+    loose_keys: bool = False,
+    rows_per_file: int = SHEET_ROWS,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Export, deliver, load, conform, consolidate and audit one period.
 
     The delivered files join the exports that other facilities have sent, and both go through the
     same checks. Every stage stores its result under ``<output_dir>/<period>`` and logs its rows in
-    and out in ``_stages`` there. A restart skips the finished stages. Returns the period's audit,
-    per facility and service.
+    and out in ``_stages`` there. A restart skips the finished stages. The other options are those
+    of ``export_handoff_files``. Returns the period's audit, per facility and service.
     """
-    tables = open_tables(spark, source)
+    tables = open_tables(spark, source, loose_keys)
     run_dir = f"{output_dir or new_folder(spark, 'month-end')}/{period.label}"
     log = RunLog(spark, f"{run_dir}/_stages")
-    delivery = DeliveryFolder(spark, f"{run_dir}/delivered")
-
-    def deliver() -> Facts:
-        delivery.write(build_export(tables, period, stamp))
-        (delivered,) = write_manifest(delivery, period).agg(F.sum("n_rows")).first()
-        return {"rows_in": tables.within("ovst", period).count(), "rows_out": delivered or 0}
+    delivery = DeliveryFolder(spark, f"{run_dir}/delivered", rows_per_file)
 
     def stage(name: str, given: DataFrame, result: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         def store() -> Facts:
@@ -56,9 +53,17 @@ def month_end_run(
         log.run_once(name, store)
         return read_table(spark, result.schema, f"{run_dir}/{name}")
 
+    export = build_export(tables, period, stamp or RunStamp())
+    exported = stage("exported", tables.within("ovst", period), export)
+
+    def deliver() -> Facts:
+        delivery.write(exported)
+        return dict.fromkeys(["rows_in", "rows_out"], exported.count())
+
+    # The files are parsed once. The manifest and all later stages work on the loaded copy.
     log.run_once("delivered", deliver)
-    lines = delivery.read_lines(period)
-    loaded = stage("loaded", lines, lines)
+    loaded = stage("loaded", exported, delivery.read_lines(period))
+    log.run_once("manifest", lambda: {"files": write_manifest(delivery, period, loaded).count()})
 
     columns = ["file_id", "row_no", *EXPORT_COLUMNS]
     own = number_rows(loaded).withColumn("file_id", F.lit(OWN_FILE_ID).cast("long"))

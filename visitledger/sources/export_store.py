@@ -5,21 +5,30 @@ and no facility code is ever read back as a number.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from visitledger.operators.ranking import number_in_order
 from visitledger.period import Period
 from visitledger.sources import files
 from visitledger.sources.export_csv import CSV_FORMAT, read_csv_lines
+from visitledger.sources.run_log import Journal
 from visitledger.sources.schemas import EXPORT_COLUMNS, EXPORT_SCHEMA, with_text_columns
 from visitledger.sources.workspace import materialize, read_table
 
 EXPORT_KEY = ["hospcode", "hdc_date"]
+FACILITY = "facility"
 
-_FOLDERS = ("period", "facility")
+# The rows that a sheet holds below its header.
+SHEET_ROWS = 1_048_575
+
+# Lists the facilities that a run answers for. That may take a scan, so it is asked only at need.
+Owners = Callable[[], Sequence[str]]
+
+_FOLDERS = ("period", FACILITY)
 
 
 class _ExportFolder(ABC):
@@ -33,33 +42,42 @@ class _ExportFolder(ABC):
     def has(self, period: Period) -> bool:
         return files.exists(self.spark, self.period_dir(period))
 
+    def facilities(self, period: Period) -> dict[str, str]:
+        """The folder of each facility that is stored for the period."""
+        parent = self.period_dir(period)
+        names = files.list_names(self.spark, parent)
+        return {unquote(name.partition("=")[2]): f"{parent}/{name}" for name in names}
+
     def write(self, export: DataFrame) -> None:
-        """Overwrite the periods and facilities that occur in ``export``, and no others."""
-        placed = export.withColumns(
-            {"period": F.concat_ws("_", "start_date", "stop_date"), "facility": F.col("hospcode")}
+        """Overwrite the periods and facilities that occur in ``export``, and no others.
+
+        A row's folder is that of its ``hospcode``, unless a column ``facility`` names another.
+        """
+        placed = export.select(
+            *EXPORT_COLUMNS,
+            F.concat_ws("_", "start_date", "stop_date").alias("period"),
+            F.col(_folder_column(export)).alias(FACILITY),
         )
         ordered = self._distribute(placed).sortWithinPartitions(*_FOLDERS, "hdc_date")
         writer = self._writer(ordered).partitionBy(*_FOLDERS)
         writer.option("partitionOverwriteMode", "dynamic").save(self.folder, mode="overwrite")
 
-    def replace(self, export: DataFrame, period: Period, owners: DataFrame) -> None:
+    def replace(self, export: DataFrame, period: Period, owners: Owners) -> None:
         """Make ``export`` the whole content of the period for the facilities in ``owners``.
 
         Beyond ``write``, this empties the export of a facility that had visits in an earlier run
         and has none now.
         """
-        earlier = files.list_names(self.spark, self.period_dir(period))
+        earlier = self.facilities(period)
         if not earlier:
             self.write(export)
             return
         export = materialize(export, "export")
         self.write(export)
-        idle = owners.select("hospcode").distinct().subtract(export.select("hospcode").distinct())
-        idle_folders = {f"facility={code}" for (code,) in idle.collect()}
-        for name in earlier:
-            if unquote(name) in idle_folders:
-                path = f"{self.period_dir(period)}/{name}"
-                self._writer(export.limit(0)).save(path, mode="overwrite")
+        active = {code for (code,) in export.select(_folder_column(export)).distinct().collect()}
+        nothing = read_table(self.spark, EXPORT_SCHEMA)
+        for code in earlier.keys() & set(owners()) - active:
+            self._writer(nothing).save(earlier[code], mode="overwrite")
 
     @abstractmethod
     def _distribute(self, rows: DataFrame) -> DataFrame:
@@ -76,14 +94,32 @@ class ExportStore(_ExportFolder):
     def read(
         self, period: Period | None = None, facilities: Sequence[str] | None = None
     ) -> DataFrame:
+        return self.read_by_folder(period, facilities).drop(FACILITY)
+
+    def read_by_folder(self, period: Period | None, facilities: Sequence[str] | None) -> DataFrame:
+        """The 44 columns, after the ``facility`` whose folder holds the row."""
         if period is None:
             paths = [self.folder] if files.exists(self.spark, self.folder) else []
         else:
             paths = [self.period_dir(period)] if self.has(period) else []
         rows = read_table(self.spark, with_text_columns(EXPORT_SCHEMA, *_FOLDERS), *paths)
         if facilities is not None:
-            rows = rows.where(F.col("facility").isin(list(facilities)))
-        return rows.select(EXPORT_COLUMNS)
+            rows = rows.where(F.col(FACILITY).isin(list(facilities)))
+        return rows.select(FACILITY, *EXPORT_COLUMNS)
+
+    def loose_facilities(self, period: Period) -> list[str]:
+        """The facilities whose export was made from repaired or loosely matched keys."""
+        return (self._key_notes(period).last() or {"loose": []})["loose"]
+
+    def note_keys(self, period: Period, owners: Owners, loose: bool) -> None:
+        """Remember how the keys of these facilities are matched, so that a refresh does alike."""
+        before = set(self.loose_facilities(period))
+        if loose or before:
+            after = before.union(owners()) if loose else before.difference(owners())
+            self._key_notes(period).add({"loose": sorted(after)})
+
+    def _key_notes(self, period: Period) -> Journal:
+        return Journal(self.spark, f"{self.folder}/_keys/{period.label}")
 
     def _distribute(self, rows: DataFrame) -> DataFrame:
         return rows.hint("rebalance", *_FOLDERS)
@@ -93,15 +129,16 @@ class ExportStore(_ExportFolder):
 
 
 class DeliveryFolder(_ExportFolder):
-    """CSV exports: one file per period and facility, in visit number order.
+    """CSV exports. A facility's rows, in visit number order, fill files of ``rows_per_file``.
 
-    Receivers expect a single file, so one task streams each facility's finished rows to disk. All
-    the work before that is spread by visit. With ``rows_per_file``, many tasks share a large
-    facility, and each writes sorted files of at most that many rows.
+    Many tasks sort and number a facility's rows by ranges. Each file then goes to one task, so no
+    task's work grows with a facility.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, rows_per_file: int = 0) -> None:
+    def __init__(self, spark: SparkSession, folder: str, rows_per_file: int = SHEET_ROWS) -> None:
         super().__init__(spark, folder)
+        if rows_per_file < 1:
+            raise ValueError("rows_per_file must be positive")
         self._rows_per_file = rows_per_file
 
     def read_lines(self, period: Period) -> DataFrame:
@@ -110,10 +147,15 @@ class DeliveryFolder(_ExportFolder):
         return read_csv_lines(self.spark, paths, check_header=True).drop("fault")
 
     def _distribute(self, rows: DataFrame) -> DataFrame:
-        if self._rows_per_file:
-            return rows.hint("rebalance", *_FOLDERS)
-        return rows.repartition(*_FOLDERS)
+        # All parts but the last are full, so a task with several cuts its files between them.
+        numbered = number_in_order(rows, _FOLDERS, ["hdc_date"], "place")
+        part = F.floor((F.col("place") - 1) / self._rows_per_file)
+        return numbered.repartition(*_FOLDERS, part).drop("place")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = rows.write.format("csv").options(**CSV_FORMAT, header=True, lineSep="\n")
         return writer.option("maxRecordsPerFile", self._rows_per_file)
+
+
+def _folder_column(export: DataFrame) -> str:
+    return FACILITY if FACILITY in export.columns else "hospcode"

@@ -9,15 +9,26 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from visitledger.functions.text import loose_key
 from visitledger.operators.joins import stack
 from visitledger.period import Period
-from visitledger.sources.schemas import LOCAL_KEYS, LOOKUP_LISTS, SCHEMAS, SERVICE_DATE
+from visitledger.sources import files
+from visitledger.sources.schemas import (
+    FACILITY_TABLES,
+    LOCAL_KEYS,
+    LOOKUP_LISTS,
+    SCHEMAS,
+    SERVICE_DATE,
+)
 
 # Folder columns of a store that ``source_load`` has written.
 OUTCOME = "outcome"
 LOADED = "loaded"
 SERVICE_MONTH = "service_month"
 
+# A folder that ``source_key_repair`` has written holds this log.
+REPAIR_LOG = "repaired_cells"
+
 
 class Tables:
     """The source tables by name, each opened when a job first asks for it."""
@@ -80,6 +91,10 @@ class Tables:
         rows = self["lookups"].where(F.col("source_table") == list_name)
         return rows.select("hospcode", *LOOKUP_LISTS[list_name])
 
+    def facilities(self) -> list[str]:
+        """The codes of the facilities that have a visit row."""
+        return [code for (code,) in self["ovst"].select("hospcode").distinct().collect()]
+
     def narrowed(self, narrow: Callable[[str, DataFrame], DataFrame]) -> Tables:
         """The same tables, each passed through ``narrow(name, rows)``."""
         return Tables(lambda name: narrow(name, self._open(name)))
@@ -90,15 +105,19 @@ class Tables:
             return self
         return self.narrowed(lambda _, rows: rows.where(F.col("hospcode").isin(list(facilities))))
 
-    def with_loose_keys(self) -> Tables:
+    def with_loose_keys(self, facilities: Sequence[str] | None = None) -> Tables:
         """The same tables with local keys in upper case and without trailing spaces.
 
-        Keys then match as they do in a facility's own database, which ignores both.
+        Keys then match as they do in a facility's own database, which ignores both. Name
+        ``facilities`` to leave the keys of all others as they are.
         """
+        chosen = F.lit(True) if facilities is None else F.col("hospcode").isin(list(facilities))
 
-        def loosen(_: str, rows: DataFrame) -> DataFrame:
-            keys = [name for name in rows.columns if name in LOCAL_KEYS]
-            return rows.withColumns({name: F.upper(F.rtrim(name)) for name in keys})
+        def loosen(name: str, rows: DataFrame) -> DataFrame:
+            keys = [key for key in rows.columns if key in LOCAL_KEYS and name in FACILITY_TABLES]
+            return rows.withColumns(
+                {key: F.when(chosen, loose_key(key)).otherwise(F.col(key)) for key in keys}
+            )
 
         return self.narrowed(loosen)
 
@@ -115,8 +134,13 @@ class Tables:
 Source = Tables | str | os.PathLike
 
 
-def open_tables(spark: SparkSession, source: Source) -> Tables:
-    return source if isinstance(source, Tables) else Tables.in_folder(spark, source)
+def open_tables(spark: SparkSession, source: Source, loose_keys: bool = False) -> Tables:
+    tables = source if isinstance(source, Tables) else Tables.in_folder(spark, source)
+    return tables.with_loose_keys() if loose_keys else tables
+
+
+def has_repaired_keys(spark: SparkSession, source: Source) -> bool:
+    return not isinstance(source, Tables) and files.exists(spark, f"{source}/{REPAIR_LOG}")
 
 
 def table_path(folder: str | os.PathLike, name: str) -> str:
