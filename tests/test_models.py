@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import connect, rows_of, sample_dir
@@ -77,7 +78,10 @@ def test_price_model_beats_the_median_without_seeing_later_charges(spark, sample
     assert (price - found.predicted).abs().mean() <= 0.9 * (price - median).abs().mean()
 
     def without_amounts(lines):
-        return lines.withColumns({"qty": F.lit(0), "icode": F.lit("x")})
+        priced_on = F.when(F.col("sum_price").isNotNull(), F.col("vstdate"))
+        later = F.min(priced_on).over(Window.partitionBy("hospcode", "vn")) >= "2025-08-01"
+        price = F.col("sum_price") * F.when(later, 7).otherwise(1)
+        return lines.withColumns({"qty": F.lit(0), "icode": F.lit("x"), "sum_price": price})
 
     again = models.visit_price_model(spark, altered(spark, sample, "opitemrece", without_amounts))
     assert np.allclose(found.predicted, again.orderBy("hospcode", "vn").toPandas().predicted)

@@ -3,16 +3,16 @@
 from datetime import date
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, VarianceThresholdSelector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitledger.functions.codes import category, is_principal
+from visitledger.functions.lists import sorted_list
 from visitledger.functions.money import total
 from visitledger.functions.text import ColumnOrName, is_filled
 from visitledger.operators.joins import stack
-from visitledger.operators.ranking import exact_percentiles
 from visitledger.plans.models.training import DEFAULT_SPLIT, fit_and_reload, split_by_date
 from visitledger.sources.schemas import VISIT
 from visitledger.sources.tables import Source, Tables, open_tables
@@ -40,7 +40,7 @@ def visit_terms(tables: Tables) -> DataFrame:
         tables[name].where(is_filled("vn")).select(*VISIT, F.explode(F.array(*own)).alias("term"))
         for name, own in terms.items()
     )
-    return found.groupBy(*VISIT).agg(F.collect_set("term").alias("terms"))
+    return found.groupBy(*VISIT).agg(sorted_list("term").alias("terms"))
 
 
 def visit_price_model(
@@ -52,8 +52,8 @@ def visit_price_model(
 ) -> DataFrame:
     """Predict the price of each visit from ``split`` on, so that auditors can rank by surprise.
 
-    The model is a ridge regression on the visit's diagnoses and procedures. For learning, prices
-    are pulled in to their 2nd and 98th percentile, so that keying errors do not become the norm.
+    The model is a linear regression on the visit's diagnoses and procedures. It learns from the
+    real prices under Huber's loss, so that keying errors do not become the norm.
     """
     tables = open_tables(spark, source)
     priced = (
@@ -65,17 +65,22 @@ def visit_price_model(
         .withColumn("terms", F.coalesce("terms", F.array()))
     )
     training, later = split_by_date(materialize(priced, "visit-terms"), split)
-    histogram = training.groupBy("price").agg(F.count("*").alias("n_rows"))
-    bounds = exact_percentiles(histogram, [], "price", {"low": 2, "high": 98}).first()
-    if not bounds.n_rows:
-        return later.select(*VISIT, "price", F.lit(0.0).alias("predicted"))
+    label = F.col("price").cast("double")
+    varied, mean = training.agg(F.min("terms") != F.max("terms"), F.avg(label)).first()
+    if not varied:
+        return later.select(*VISIT, "price", F.lit(mean or 0.0).alias("predicted"))
 
-    label = F.least(F.greatest("price", F.lit(bounds.low)), F.lit(bounds.high)).cast("double")
     pipeline = Pipeline(
         stages=[
-            HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES),
+            HashingTF(inputCol="terms", outputCol="hashed", numFeatures=_FEATURES),
+            # The solver's time grows with the columns, used or not.
+            VarianceThresholdSelector(featuresCol="hashed", outputCol="features"),
             LinearRegression(
-                predictionCol="predicted", regParam=0.3, standardization=False, maxIter=30
+                predictionCol="predicted",
+                loss="huber",
+                regParam=1e-5,
+                standardization=False,
+                maxIter=40,
             ),
         ]
     )

@@ -1,10 +1,13 @@
 """Recognising one person at several facilities by their citizen ID."""
 
+from secrets import token_hex
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitledger.functions.dates import month_label
 from visitledger.functions.lists import as_text, merged_sorted_list, sorted_list
+from visitledger.functions.privacy import pseudonym
 from visitledger.operators.components import connected_components
 from visitledger.operators.joins import join_lookup, join_skewed
 from visitledger.plans.facts import FACILITY_MONTH, patient_citizen_ids
@@ -21,7 +24,7 @@ def patient_identity_clusters(spark: SparkSession, source: Source) -> DataFrame:
     The graph is built on IDs and not on records. Only the rare record with several IDs adds edges,
     so the iterative part stays small, and an ID that thousands of records share is a single node.
     """
-    ids = patient_citizen_ids(open_tables(spark, source))
+    ids = _disguised(patient_citizen_ids(open_tables(spark, source)))
     records = materialize(
         ids.groupBy(*PATIENT).agg(
             F.min("citizen_id").alias("node"), F.max("citizen_id").alias("last_id")
@@ -66,7 +69,7 @@ def same_day_double_visits(spark: SparkSession, source: Source) -> DataFrame:
     Facilities are gathered per ID and day, so patients are never paired with each other.
     """
     tables = open_tables(spark, source)
-    ids = _valid_ids(tables)
+    ids = _disguised(_valid_ids(tables))
     shared = ids.groupBy("citizen_id").agg((F.min("hospcode") < F.max("hospcode")).alias("shared"))
     travellers = join_skewed(ids, shared.where("shared"), ["citizen_id"], "left_semi")
 
@@ -116,5 +119,10 @@ def approx_people_served(
     return people_from_sketches(write_table(sketches, f"{output_dir}/sketches"))
 
 
+def _disguised(ids: DataFrame) -> DataFrame:
+    """Scratch tables outlive a run, so they get digests whose key is forgotten with it."""
+    return ids.withColumn("citizen_id", F.substring(pseudonym("citizen_id", token_hex()), 1, 32))
+
+
 def _valid_ids(tables: Tables) -> DataFrame:
     return patient_citizen_ids(tables).where(F.col("citizen_id").isNotNull()).distinct()
