@@ -1,12 +1,16 @@
 """Small made-up corpora for the tests."""
 
+import os
 import random
 from collections import Counter
 from collections.abc import Iterable
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from visitledger.llm.tokenizer import TokenizerFile
+
 # Names that the operators use for their own columns.
 CLASHING = """id key place row_key node digest bare size score kept term position copies pool target
     findings licenses copy_no _key_hash KEY_ odd.name""".split()
@@ -45,6 +49,12 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return docs.select("*", *(F.lit(name).alias(name) for name in CLASHING))
 
 
+def tokenizer_file(name: str) -> TokenizerFile:
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("set TOKENIZER_DIR to the folder of the tokenizer files")
+    return TokenizerFile.read(name)
+
+
 def bag(rows: DataFrame | Iterable[tuple], *columns: str) -> Counter:
     """Rows without their order. Lists become tuples."""
     if isinstance(rows, DataFrame):

@@ -87,6 +87,7 @@ def test_odd_pages(spark, model):
         ("", ""),
         ("<![bogus[ x ]]></div><!-- c -->", ""),
         (f"<article><p>{LONG_TEXT}", LONG_TEXT),
+        (f"<article><p>{ONE}&#{'1' * 5000};", f"{ONE}\ufffd"),
         ("<article>" + "<p>word" * 20_000, "\n".join(["word"] * 20_000)),
         ("<div>" * 3000 + f"<article><h1>Deep</h1><p>{ONE}", f"Deep\n{ONE}"),
     ]

@@ -1,10 +1,16 @@
 """The jobs on the sample tables."""
 
+import hashlib
+import html
+import re
+
 import duckdb
 import pytest
 
+from tests.llm.corpus import bag, documents
 from tests.support import assert_same, sample_dir
 from visitledger.llm import jobs
+from visitledger.llm.__main__ import main
 from visitledger.sqlspec import spec_sql
 
 
@@ -23,3 +29,24 @@ def test_toxicity_is_predicted_on_held_out_documents(spark):
     caught = sum(row.predicted and row.toxic for row in rows)
     assert caught / sum(row.predicted for row in rows) > 0.9
     assert caught / sum(row.toxic for row in rows) > 0.8
+
+
+def test_sample_pages_give_the_blocks_of_their_article(spark):
+    def article(page):
+        blocks = re.split("</?(?:p|h1)>", re.search("(?s)<article>(.*)</article>", page)[1])
+        texts = (" ".join(html.unescape(re.sub("<b>|<br>", "", one)).split()) for one in blocks)
+        return "\n".join(filter(None, texts))
+
+    folder = sample_dir("sf0.01")
+    pages = jobs.read_corpus(spark, folder, "pages").collect()
+    expected = [(row.page_id, row.url, text := article(row.html), len(text)) for row in pages]
+    assert bag(jobs.page_texts(spark, folder)) == bag(expected)
+
+
+def test_the_command_line_stores_a_report_of_secrets(spark, tmp_path, out):
+    # The token is made up for the test.
+    documents(spark, [(1, f"token={'ab' * 12}")]).write.parquet(f"{tmp_path}/documents.parquet")
+    main(["document_secrets", str(tmp_path), out])
+    spans = "assign:0:30,hex:6:30"
+    digest = hashlib.sha256(spans.encode()).hexdigest()
+    assert spark.read.parquet(out).collect() == [(1, 1, 0, 1, digest, spans)]

@@ -3,9 +3,8 @@
 import tokenizers
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import LONG_TEXT, bag
+from tests.llm.corpus import LONG_TEXT, bag, tokenizer_file
 from visitledger.llm.preferences import ChatTemplate, format_preferences
-from visitledger.llm.tokenizer import TokenizerFile
 
 SHORT = ChatTemplate("<%s>", "|", trained_role="a")
 
@@ -70,7 +69,7 @@ def test_the_parts_of_a_long_pair_add_up_to_the_whole(spark):
 
 
 def test_tokens_decode_to_the_texts_and_masks_to_the_answers(spark):
-    file, end = TokenizerFile.read("byte_bpe_50k.json"), "<|endoftext|>"
+    file, end = tokenizer_file("byte_bpe_50k.json"), "<|endoftext|>"
     turns = conversation(1, f"u:{end}", "a:très bien", "u:ok") + conversation(2, f"u:{end}", "a:")
     template = ChatTemplate("%s: ", end, trained_role="a")
     (row,) = examples(spark, turns, [(1, 1, 2)], template, tokenizer=file).collect()

@@ -4,9 +4,8 @@ import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import ODD_ROWS, bag, documents
+from tests.llm.corpus import ODD_ROWS, bag, documents, tokenizer_file
 from visitledger.llm.token_counts import count_tokens
-from visitledger.llm.tokenizer import TokenizerFile
 
 BYTE_LEVEL = "byte_bpe_50k.json"
 
@@ -21,7 +20,7 @@ def library_count(file):
 
 @pytest.mark.parametrize("name", [BYTE_LEVEL, "word_bpe_49k.json", "piece_bpe_32k.model"])
 def test_odd_rows_get_the_counts_of_the_library(spark, name):
-    file = TokenizerFile.read(name)
+    file = tokenizer_file(name)
     count = library_count(file)
     rows = [*ODD_ROWS, (20, "a <|endoftext|>  b<s>")]
     expected = [(row[0], len((row[1] or "").encode()), count(row[1] or "")) for row in rows]
@@ -29,7 +28,7 @@ def test_odd_rows_get_the_counts_of_the_library(spark, name):
 
 
 def test_counting_word_by_word_changes_no_count():
-    file = TokenizerFile.read(BYTE_LEVEL)
+    file = tokenizer_file(BYTE_LEVEL)
     encoder, count = file.load(), library_count(file)
     tricky = [" ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "\u180e", "'s", "a", "<|endoftext|>"]
 
@@ -44,7 +43,7 @@ def test_counting_word_by_word_changes_no_count():
 def test_only_distinct_misses_are_encoded_and_appended(spark, out):
     def run(texts, name=BYTE_LEVEL):
         docs = documents(spark, enumerate(texts))
-        counts = count_tokens(docs, TokenizerFile.read(name), cache_dir=out)
+        counts = count_tokens(docs, tokenizer_file(name), cache_dir=out)
         return sorted(row.n_tokens for row in counts.collect()), spark.read.parquet(out).count()
 
     assert run(["a", "a", "a b"]) == ([1, 1, 2], 2)
@@ -54,4 +53,4 @@ def test_only_distinct_misses_are_encoded_and_appended(spark, out):
 
 
 def test_no_rows_give_no_rows(spark):
-    assert count_tokens(documents(spark, []), TokenizerFile.read(BYTE_LEVEL)).collect() == []
+    assert count_tokens(documents(spark, []), tokenizer_file(BYTE_LEVEL)).collect() == []

@@ -58,8 +58,9 @@ class Node(NamedTuple):
 def parse_page(html: str) -> list[Node]:
     """The nodes in page order, from the root. Text is decoded, with single spaces and trimmed."""
     builder = _TreeBuilder()
-    # The standard parser rejects most marked sections, which browsers read as comments.
-    builder.feed(html.replace("<![", "<!-["))
+    # The standard parser fails on endless character numbers and on most marked sections. Browsers
+    # read the first as a replacement character and the second as comments.
+    builder.feed(re.sub(r"&#\d{100,}", "&#65533", html).replace("<![", "<!-["))
     builder.close()
     builder.end_block()
     return builder.nodes

@@ -10,12 +10,13 @@ and a source misses its target by less than the one document that is left at the
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitledger.llm.columns import WHITE_SPACE, let, or_empty, row_key
 from visitledger.llm.rows import unused_name
 from visitledger.operators.joins import join_lookup, stack
+from visitledger.operators.ranking import number_in_order
 from visitledger.sources.workspace import materialize
 
 
@@ -107,16 +108,10 @@ def repeating_weights(
 
     Sources may be as many as web hosts, so they are numbered range by range.
     """
-    order = F.col("source").asc_nulls_last()
     sources = materialize(docs.select(F.col(source_col).alias("source")).distinct(), "sources")
-    ranged = sources.repartitionByRange(order).withColumn("range", F.spark_partition_id())
-    ranged = materialize(ranged, "source-ranges")
-    before = F.sum("count").over(Window.orderBy("range")) - F.col("count")
-    starts = ranged.groupBy("range").count().select("range", before.alias("start"))
-    place = F.col("start") + F.row_number().over(Window.partitionBy("range").orderBy(order)) - 1
-    weight = F.lit([float(value) for value in pattern])[(place % len(pattern)).cast("int")]
-    weights = ranged.join(starts, "range").select("source", weight.alias("weight"))
-    return materialize(weights, "weights")
+    numbered = number_in_order(sources, [], [F.asc_nulls_last("source")], "place")
+    turn = ((F.col("place") - 1) % len(pattern)).cast("int")
+    return numbered.select("source", F.lit([*map(float, pattern)])[turn].alias("weight"))
 
 
 def _pool(source_col: str) -> Column:
