@@ -6,9 +6,11 @@ then the difference of two running sums over that timeline, so the work stays li
 """
 
 import math
+from collections.abc import Callable
 from datetime import timedelta
+from operator import add
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,6 +32,9 @@ _MATCHES = (
     "hospcode string, vn string, arrived_at timestamp_ntz, n_lines long, "
     f"price {LEDGER_TOTAL}, last_line_at timestamp_ntz"
 )
+_SUMS = ["n_lines", "price", "new_lines", "new_price"]
+_LATEST = ["last_line_at", "last_new_at"]
+_PHASES = 1024
 
 
 def start_visit_charges(
@@ -126,27 +131,56 @@ def _merge_moments(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def _new_matches(moments: DataFrame, within: timedelta) -> DataFrame:
-    """A new arrival takes all lines within reach, and a known one only the new lines."""
-    reach = within // timedelta(microseconds=1)
-    in_time = Window.partitionBy(*VISIT).orderBy("micros")
-    through_end = in_time.rangeBetween(Window.unboundedPreceding, reach)
-    before_start = in_time.rangeBetween(Window.unboundedPreceding, -reach - 1)
-
-    def in_reach(name: str) -> Column:
-        return or_zero(F.sum(name).over(through_end)) - or_zero(F.sum(name).over(before_start))
-
-    def totals(n_lines: str, price: str) -> Column:
-        last = F.max(F.when(F.col(n_lines) > 0, F.col("loaded_at"))).over(through_end)
-        return F.struct(
-            in_reach(n_lines).alias("n_lines"),
-            in_reach(price).cast(LEDGER_TOTAL).alias("price"),
-            last.alias("last_line_at"),
-        )
+    """A new arrival takes all lines within reach, and a known one only the new lines.
 
-    gained = F.when(F.col("known_arrival"), totals("new_lines", "new_price"))
-    return (
-        moments.withColumn("micros", epoch_micros("loaded_at"))
-        .withColumn("gained", gained.otherwise(totals("n_lines", "price")))
-        .where(F.col("arrival") & (F.col("gained.n_lines") > 0))
-        .select(*VISIT, F.col("loaded_at").alias("arrived_at"), "gained.*")
+    Time is cut into blocks, and blocks that lie one reach apart share a phase. Both ends of an
+    arrival's reach fall into its own phase, so only a phase is ever sorted. The blocks between
+    count whole.
+    """
+    reach = within // timedelta(microseconds=1)
+    offset = F.pmod("micros", F.lit(reach))
+    phase = F.floor(offset * _PHASES / reach)
+    placed = moments.withColumn("micros", epoch_micros("loaded_at")).withColumns(
+        {
+            "phase": phase,
+            "block": F.round((F.col("micros") - offset) / reach).cast("long") * _PHASES + phase,
+            "last_line_at": F.when(F.col("n_lines") > 0, F.col("loaded_at")),
+            "last_new_at": F.when(F.col("new_lines") > 0, F.col("loaded_at")),
+        }
+    )
+    blocks = placed.groupBy(*VISIT, "block").agg(
+        *(or_zero(F.sum(name)).alias(name) for name in _SUMS),
+        *(F.max(name).alias(name) for name in _LATEST),
+    )
+    around = _in_reach(Window.partitionBy(*VISIT).orderBy("block"), _PHASES - 1)
+    between = blocks.select(
+        *VISIT,
+        "block",
+        *((around[name] - F.col(name)).alias(f"between_{name}") for name in _SUMS),
+        *(around[name].alias(f"between_{name}") for name in _LATEST),
     )
+    in_phase = _in_reach(Window.partitionBy(*VISIT, "phase").orderBy("micros"), reach)
+    arrivals = placed.withColumns(in_phase).where("arrival").join(between, [*VISIT, "block"])
+
+    def gained(every: str, new: str, combine: Callable[[Column, Column], Column]) -> Column:
+        whole = {name: combine(F.col(name), F.col(f"between_{name}")) for name in (every, new)}
+        return F.when(F.col("known_arrival"), whole[new]).otherwise(whole[every])
+
+    return arrivals.select(
+        *VISIT,
+        F.col("loaded_at").alias("arrived_at"),
+        gained("n_lines", "new_lines", add).alias("n_lines"),
+        gained("price", "new_price", add).cast(LEDGER_TOTAL).alias("price"),
+        gained("last_line_at", "last_new_at", F.greatest).alias("last_line_at"),
+    ).where(F.col("n_lines") > 0)
+
+
+def _in_reach(order: WindowSpec, reach: int) -> dict[str, Column]:
+    """The sums within reach of each row, and the latest times up to the end of its reach."""
+    through_end = order.rangeBetween(Window.unboundedPreceding, reach)
+    before_start = order.rangeBetween(Window.unboundedPreceding, -reach - 1)
+    sums = {
+        name: or_zero(F.sum(name).over(through_end)) - or_zero(F.sum(name).over(before_start))
+        for name in _SUMS
+    }
+    return sums | {name: F.max(name).over(through_end) for name in _LATEST}
