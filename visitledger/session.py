@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # A table that lies in a few hundred facility folders is listed faster without a Spark job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Streams that take rows of any lateness never drop state, so it must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
