@@ -96,10 +96,10 @@ def scan_secrets(
     findings = F.transform(
         F.sort_array(spans),
         lambda span: F.struct(
-            span["verdict"]["kind"].alias("kind"),
+            span["finding"]["kind"].alias("kind"),
             span["start"].alias("start"),
             span["end"].alias("end"),
-            span["verdict"]["bits"].alias("bits"),
+            span["finding"]["bits"].alias("bits"),
         ),
     )
     return docs.select(id_col, findings.alias("findings"))
@@ -142,14 +142,14 @@ def _slide(codes: Column, of: CharacterClass) -> Column:
     return math.log2(of.window) - last["least"] / of.window
 
 
-def _verdict(kind: str, bits: Column) -> Column:
+def _finding(kind: str, bits: Column) -> Column:
     return F.struct(F.lit(kind).alias("kind"), bits.cast("double").alias("bits"))
 
 
 def _judge_shape(shape: Shape) -> Callable[[Column], Column]:
     def judge(match: Column) -> Column:
         value = F.regexp_extract(match, shape.pattern, shape.group)
-        return F.when(F.length(value) >= shape.min_length, _verdict(shape.kind, F.lit(None)))
+        return F.when(F.length(value) >= shape.min_length, _finding(shape.kind, F.lit(None)))
 
     return judge
 
@@ -159,7 +159,7 @@ def _judge_entropy(
 ) -> Callable[[Column], Column]:
     def passes(match: Column, of: CharacterClass) -> Column:
         peak = peak_entropy(match, of)
-        return let(peak, lambda bits: F.when(bits >= of.min_bits, _verdict(of.kind, bits)))
+        return let(peak, lambda bits: F.when(bits >= of.min_bits, _finding(of.kind, bits)))
 
     def judge(match: Column) -> Column:
         suppressed = match.rlike("|".join(f"(?:{pattern})" for pattern in allowed) or "(?!)")
@@ -169,7 +169,7 @@ def _judge_entropy(
 
 
 def _spans(text: Column, order: int, pattern: str, judge: Callable[[Column], Column]) -> Column:
-    """The leftmost matches that get a verdict. Offsets are sums of the gaps and matches before."""
+    """The leftmost matches that ``judge`` accepts. Offsets add up earlier gaps and matches."""
 
     def place(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
@@ -181,10 +181,10 @@ def _spans(text: Column, order: int, pattern: str, judge: Callable[[Column], Col
                 (end - F.length(match)).alias("start"),
                 F.lit(order).alias("order"),
                 end.alias("end"),
-                judge(match).alias("verdict"),
+                judge(match).alias("finding"),
             ),
         )
-        found = F.filter(spans, lambda span: span["verdict"].isNotNull())
+        found = F.filter(spans, lambda span: span["finding"].isNotNull())
         return F.when(F.size(matches) > 0, found).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), place)
