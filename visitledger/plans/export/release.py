@@ -38,7 +38,8 @@ def deidentified_release(
     month (1), then the nation is hidden (2), then the facility (3). The rest are withheld.
 
     ``patient_token`` links a patient's visits and cannot be computed without ``secret``. Without
-    one, a random secret is used and forgotten, so the tokens link to no other release.
+    one, a random secret is used and forgotten, so the tokens link to no other release. No output
+    holds the secret, but query plans hold a key made from it, so protect Spark's event log.
 
     ``output_dir`` gets ``release``, the only folder to hand out, the keys of the ``withheld``
     visits, and a ``log`` of the visits per level, null for withheld. Returns the release.
