@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitledger.llm.columns import WHITE_SPACE, or_empty, row_key
-from visitledger.llm.rows import one_per_key
+from visitledger.llm.rows import one_per_key, possibly_among
 from visitledger.operators.joins import join_lookup
 from visitledger.sources.workspace import materialize
 
@@ -68,7 +68,7 @@ def exact_duplicates(
     measures = {**_identity_of("bare"), "minus_length": -F.length("text").cast("long")}
     records = materialize(bare.withColumns(measures).drop("text", "bare"), "digests")
     groups = materialize(_merge_tree(records, fan_in, node_rows), "digest-groups")
-    members = join_lookup(records, groups, _IDENTITY, "inner")
+    members = materialize(join_lookup(records, groups, _IDENTITY, "inner"), "group-members")
     _compare_texts(texts, members.where(F.col("group_size") > 1))
 
     return members.select(
@@ -173,11 +173,8 @@ def _fold(run: Iterable[tuple]) -> Iterator[tuple]:
 
 def _compare_texts(texts: DataFrame, copies: DataFrame) -> None:
     """Fail unless the members of each group have one and the same text."""
-    copies = materialize(copies.select("row_key", *_IDENTITY).distinct(), "copies")
-    variants = (
-        join_lookup(texts, copies, ["row_key"], "inner")
-        .select(*_IDENTITY, _without_white_space("text"))
-        .distinct()
-    )
+    suspects = possibly_among(texts, "row_key", copies)
+    bare = suspects.select(_without_white_space("text").alias("bare"))
+    variants = bare.distinct().withColumns(_identity_of("bare"))
     if clash := variants.groupBy(*_IDENTITY).count().where(F.col("count") > 1).first():
         raise DigestCollision(clash["digest"].hex())

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from visitledger.llm.columns import row_key
 from visitledger.sources.workspace import materialize
 
+_FILTER_WORDS = 2**21
+
 
 def unused_name(rows: DataFrame, wish: str) -> str:
     """A name for a working column that hides none of the caller's columns."""
@@ -15,6 +17,25 @@ def unused_name(rows: DataFrame, wish: str) -> str:
     return wish
 
 
+def possibly_among(rows: DataFrame, key: str, others: DataFrame) -> DataFrame:
+    """The rows whose ``key`` occurs in ``others``, and some more, without a shuffle of ``rows``.
+
+    The keys set two bits each in a Bloom filter of at most 2**21 words, which is broadcast. It lets
+    one stranger in 40 through at ten million keys, and grows less selective but never larger.
+    """
+    hashed = F.xxhash64(key)
+    word, mask = unused_name(rows, "word"), unused_name(rows, "mask")
+    place = F.pmod(F.shiftright(hashed, 12), F.lit(_FILTER_WORDS)).alias(word)
+    one, other = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(part, F.lit(64)).cast("int"))
+        for part in (hashed, F.shiftright(hashed, 6))
+    )
+    bits = one.bitwiseOR(other)
+    words = others.groupBy(place).agg(F.bit_or(bits).alias(mask))
+    probed = rows.select("*", place).join(F.broadcast(words), word)
+    return probed.where(F.col(mask).bitwiseAND(bits) == bits).drop(word, mask)
+
+
 def without_keys(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
     """The documents whose key is not in the one column of ``unwanted``.
 
