@@ -6,6 +6,7 @@ import re
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import bag, documents
 from tests.support import assert_same, sample_dir
@@ -31,6 +32,13 @@ def test_toxicity_is_predicted_on_held_out_documents(spark):
     assert caught / sum(row.toxic for row in rows) > 0.8
 
 
+def test_every_source_misses_its_target_by_at_most_half_a_document(spark):
+    sources = jobs.source_mix(spark, sample_dir("sf0.01")).groupBy("source", "target")
+    rows = sources.agg(F.sum("taken"), F.sum("size"), F.max("size")).collect()
+    assert sum(row.target for row in rows) == pytest.approx(1.5 * sum(row[3] for row in rows))
+    assert all(abs(taken - target) <= largest / 2 for _, target, taken, _, largest in rows)
+
+
 def test_sample_pages_give_the_blocks_of_their_article(spark):
     def article(page):
         blocks = re.split("</?(?:p|h1)>", re.search("(?s)<article>(.*)</article>", page)[1])

@@ -23,7 +23,7 @@ TOKENIZER = "byte_bpe_50k.json"
 TOXIC_FROM = 0.5
 NEAR_DUPLICATES = {"shingle_words": 3, "max_bits": 2}
 CONTAMINATION = {"window_words": 13, "min_percent": 5}
-MIX = {"volume": 1.5, "max_epochs": 2.0}
+MIX = {"volume": 1.5, "max_epochs": 2.0, "round_last": True}
 SOURCE_WEIGHTS = (3, 1, 2)
 
 

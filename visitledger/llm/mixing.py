@@ -26,6 +26,7 @@ def plan_mix(
     *,
     volume: float = 1.0,
     max_epochs: float = 4.0,
+    round_last: bool = False,
     seed: int = 0,
     fan_in: int = 64,
     id_col: str = "doc_id",
@@ -37,7 +38,8 @@ def plan_mix(
     Sizes are in words between ASCII white space. ``weights`` has ``source`` and ``weight``. The
     sources share ``volume`` times all words by weight. No target exceeds ``max_epochs`` times its
     source's size; what is cut off is shared among the others. The same rows and ``seed`` give the
-    same mix, however they are partitioned.
+    same mix, however they are partitioned. With ``round_last``, a source's last undecided document
+    goes to the nearer side and not by chance, which halves the worst miss of a small source.
 
     Null is a source like any other. A source without a positive weight gets nothing, and of
     several weights the greatest counts. Null and empty texts have size 0 and get only the certain
@@ -63,7 +65,7 @@ def plan_mix(
     )
 
     largest = pools.agg(F.max("n_rows")).first()[0] or 1
-    extra = _rounded_up(rated, largest, fan_in, seed).withColumn("extra", F.lit(1))
+    extra = _rounded_up(rated, largest, fan_in, seed, round_last).withColumn("extra", F.lit(1))
     return join_lookup(rated, extra, ["key"]).select(
         F.col("id").alias(id_col),
         "size",
@@ -149,7 +151,9 @@ def _with_targets(
         level, n_full = words / float(open_weight), now_full
 
 
-def _rounded_up(rated: DataFrame, largest_pool: int, fan_in: int, seed: int) -> DataFrame:
+def _rounded_up(
+    rated: DataFrame, largest_pool: int, fan_in: int, seed: int, round_last: bool
+) -> DataFrame:
     """The keys that get one copy more than the certain ones."""
     leaf = F.pmod(F.xxhash64("key", F.lit(seed)), F.ceil(F.col("n_rows") / fan_in))
     undecided = (
@@ -171,7 +175,8 @@ def _rounded_up(rated: DataFrame, largest_pool: int, fan_in: int, seed: int) ->
         width = math.ceil(width / fan_in)
 
     last = F.col("unit")
-    lucky = _uniform(last["key"], f"{seed}/root") * last["size"] < last["mass"]
+    draw = F.lit(0.5) if round_last else _uniform(last["key"], f"{seed}/root")
+    lucky = draw * last["size"] < last["mass"]
     return stack([*winners, undecided.where(lucky).select("unit.key")])
 
 
