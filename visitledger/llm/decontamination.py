@@ -74,7 +74,7 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
     runs = F.transform(starts, lambda start: F.slice("words", start, window_words))
     windows = items.select("item_id", F.explode(runs).alias("terms")).where(F.size("terms") > 0)
-    phrase = F.unhex(F.sha2(F.array_join("terms", " "), 256))
+    phrase = F.unhex(F.substring(F.sha2(F.array_join("terms", " "), 256), 1, 32))
     return materialize(windows.distinct().withColumn("phrase", phrase), "benchmark-windows")
 
 

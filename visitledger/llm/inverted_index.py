@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from visitledger.functions.text import ColumnOrName
 from visitledger.llm.columns import or_empty, row_key
-from visitledger.operators.joins import input_bytes, join_lookup, join_skewed
+from visitledger.llm.rows import possibly_among
+from visitledger.operators.joins import input_bytes, join_skewed
 from visitledger.sources.workspace import materialize, new_folder, write_table
 
 # A word is a run of ASCII letters, digits and any characters beyond ASCII.
@@ -78,20 +79,17 @@ class PositionalIndex:
         puts it. A phrase without terms never matches.
 
         The rarest term proposes the starts and the next rarest removes nearly all false ones. The
-        long lists of the other terms are read only for the documents that are left.
+        long lists of the other terms are moved only for the documents that are left.
         """
         terms = self._by_rarity(phrases)
         rarity = F.col("rarity")
         proposed = join_queries(self.postings, terms.where(rarity == 1), "term").select(
             "doc", "id", "phrase", (F.col("position") - F.col("offset")).alias("start"), "length"
         )
-        proposed = materialize(proposed.distinct(), "phrase-starts")
+        proposed = materialize(proposed, "phrase-starts")
         likely = _intersect(proposed, self.postings, terms.where(rarity == 2), slop)
-
-        doc_hash = F.xxhash64("doc").alias("doc_hash")
-        likely_docs = materialize(likely.select(doc_hash).distinct(), "phrase-docs")
-        near = join_lookup(self.postings.select("*", doc_hash), likely_docs, ["doc_hash"], "semi")
-        return _intersect(likely, near, terms.where(rarity > 2), slop)
+        near = possibly_among(self.postings, "doc", likely)
+        return _intersect(likely, near, terms.where(rarity > 2), slop).distinct()
 
     def _by_rarity(self, phrases: DataFrame) -> DataFrame:
         """Each phrase's terms with their offsets, ranked from 1 by the length of their lists."""
