@@ -17,6 +17,7 @@ from visitledger.llm.batches import text_slices
 from visitledger.llm.columns import or_empty
 from visitledger.llm.dom import CLUTTER, HIDDEN, Node, parse_page
 from visitledger.llm.dom_features import CLUTTER_TAGS, N_EDGE_KINDS, N_FEATURES, Pages
+from visitledger.llm.sampling import training_sample
 from visitledger.llm.starter_pages import starter_pages
 from visitledger.llm.tree_model import TreeModel
 
@@ -42,10 +43,10 @@ def train_extractor(
     usable = pages.select(F.make_valid_utf8(html_col).alias("html"), label.alias("label")).where(
         F.col("label").isNotNull() & (F.length("html") <= max_page_chars)
     )
-    sample = usable.orderBy(F.xxhash64("html", "label")).limit(max_pages).collect()
+    sample = training_sample(usable, max_pages, "html").collect()
 
     examples = [(parse_page(html), text) for html, text in starter_pages(n_starter_pages)]
-    for html, text in dict.fromkeys(sample):
+    for html, text in sample:
         nodes = parse_page(html)
         if label_col or (text := _marked_article(nodes)):
             examples.append((nodes, text))

@@ -24,6 +24,7 @@ from visitledger.llm.abuse_context import context_scores, tokens_of
 from visitledger.llm.batches import text_slices
 from visitledger.llm.columns import let, or_empty
 from visitledger.llm.lexicon import MAX_TERM_LENGTH, LexiconTrie
+from visitledger.llm.sampling import training_sample
 from visitledger.sources.workspace import materialize
 
 # Assumptions before any label is seen: a lexicon has about this many terms, a term's documents
@@ -180,7 +181,7 @@ def _examples(
     """``text`` and ``toxic`` of the sample, with one text for those that share their least hash."""
     known = labels.select(id_col, F.col(label_col).cast("boolean")).toDF("id", "toxic").dropna()
     known = known.groupBy("id").agg(F.max("toxic").alias("toxic"))
-    sample = F.broadcast(known.orderBy(F.xxhash64("id"), "id").limit(limit))
+    sample = F.broadcast(training_sample(known, limit, "id"))
     texts = docs.select(F.col(id_col).alias("id"), or_empty(text_col).alias("text"))
 
     def least_trigram(words: Column) -> Column:
