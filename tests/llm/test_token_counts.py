@@ -31,13 +31,16 @@ def test_counting_word_by_word_changes_no_count():
     file = tokenizer_file(BYTE_LEVEL)
     encoder, count = file.load(), library_count(file)
     tricky = [" ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "\u180e", "'s", "a", "<|endoftext|>"]
+    tricky += [" word", " Größe", " çà", "í", " жук", ".", "?!", "×", "7"]
 
     @settings(max_examples=500, deadline=None, database=None, derandomize=True)
     @given(st.lists(st.sampled_from(tricky) | st.text(max_size=3)).map("".join))
     def check(text):
-        assert encoder.count([text]) == [count(text)]
+        assert encoder.count(text) == count(text)
 
     check()
+    every_letter = " ".join(f"{chr(n)}a{chr(n)}," for n in range(1, 0x500))
+    assert encoder.count(every_letter) == count(every_letter)
 
 
 def test_only_distinct_misses_are_encoded_and_appended(spark, out):

@@ -6,7 +6,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitledger.llm.batches import text_slices
 from visitledger.llm.columns import or_empty
 from visitledger.llm.tokenizer import TokenizerFile
 from visitledger.operators.joins import join_lookup
@@ -14,7 +13,6 @@ from visitledger.sources import files
 from visitledger.sources.workspace import materialize, new_folder, read_table
 
 _CACHE_SCHEMA = "digest binary, n_tokens long"
-_CHARACTERS_AT_ONCE = 1_000_000
 
 
 def count_tokens(
@@ -69,7 +67,6 @@ def _token_count(tokenizer: TokenizerFile, text_col: str) -> Column:
         encoder = None
         for texts in batches:
             encoder = encoder or tokenizer.load()
-            slices = text_slices(texts, _CHARACTERS_AT_ONCE)
-            yield pa.array([n for some in slices for n in encoder.count(some)], pa.int64())
+            yield pa.array([encoder.count(text.as_py()) for text in texts], pa.int64())
 
     return token_count(text_col)

@@ -5,10 +5,8 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from collections.abc import Sequence
 from dataclasses import dataclass, field
 from importlib import metadata
-from itertools import batched
 from pathlib import Path
 
 import sentencepiece
@@ -19,7 +17,13 @@ _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 # Byte-level tokens never reach over a space that follows a visible character.
 _SAFE_CUT = re.compile(r" (?<=[^\s\u180e] )")
 _REMEMBERED_WORDS = 500_000
-_TEXTS_PER_CALL = 2_000
+
+# Latin or Cyrillic letters, and the signs after them, are one pre-token each.
+_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ɏЀ-џ]*)([.,;:!?]*)")
+
+# Byte-level vocabularies write the bytes that do not print as the characters from 256 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_LETTERS = [256 + _UNPRINTABLE.index(n) if n in _UNPRINTABLE else n for n in range(256)]
 
 
 @dataclass(frozen=True)
@@ -53,8 +57,8 @@ class PieceEncoder:
     def encode(self, text: str, markup: bool) -> list[int]:
         return self._model.encode(text)
 
-    def count(self, texts: Sequence[str]) -> list[int]:
-        return [len(self._model.encode(text)) for text in texts]
+    def count(self, text: str) -> int:
+        return len(self._model.encode(text))
 
 
 class JsonEncoder:
@@ -65,41 +69,57 @@ class JsonEncoder:
         self._model = tokenizers.Tokenizer.from_buffer(content)
         self._model.no_truncation()
         self._model.no_padding()
-        self._word_counts: dict[str, int] = {}
+        self._words = _WordCounts(self._model) if _splits_at_spaces(self._model) else None
 
     def encode(self, text: str, markup: bool) -> list[int]:
         """The names of special tokens become those tokens only in ``markup``."""
         self._model.encode_special_tokens = not markup
         return self._model.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def count(self, texts: Sequence[str]) -> list[int]:
-        """Where words are encoded independently, each distinct word is encoded once."""
-        if not self._splits_at_spaces():
-            return self._lengths(texts)
-        cut = [_SAFE_CUT.split(text) for text in texts]
-        firsts = self._lengths([words.pop(0) for words in cut])
-        known = self._word_counts
-        if len(known) > _REMEMBERED_WORDS:
-            known.clear()
-        new = list(set().union(*cut).difference(known))
-        known.update(zip(new, self._lengths([f" {word}" for word in new])))
-        return [first + sum(map(known.__getitem__, words)) for first, words in zip(firsts, cut)]
-
-    def _lengths(self, texts: Sequence[str]) -> list[int]:
+    def count(self, text: str) -> int:
+        """Where words are encoded independently, a word that was seen is not encoded again."""
         self._model.encode_special_tokens = False
-        return [
-            len(encoding)
-            for some in batched(texts, _TEXTS_PER_CALL)
-            for encoding in self._model.encode_batch_fast(list(some), add_special_tokens=False)
-        ]
-
-    def _splits_at_spaces(self) -> bool:
-        splitter = self._model.pre_tokenizer
-        added = self._model.get_added_tokens_decoder().values()
-        return (
-            self._model.normalizer is None
-            and isinstance(splitter, tokenizers.pre_tokenizers.ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and not any(" " in token.content or token.rstrip for token in added)
-        )
+        if self._words is None:
+            return _length(self._model, text)
+        first, *others = _SAFE_CUT.split(text)
+        return _length(self._model, first) + sum(map(self._words.__getitem__, others))
+
+
+class _WordCounts(dict):
+    """The number of tokens of a word that follows a space, for a bounded number of words."""
+
+    def __init__(self, model: tokenizers.Tokenizer) -> None:
+        self._model, self._merges = model, model.model
+
+    def __missing__(self, word: str) -> int:
+        """Plain words go straight to the merges. Tracking offsets would take most of the time."""
+        plain = _PLAIN_WORD.fullmatch(word)
+        if not plain or not plain[1]:
+            count = _length(self._model, f" {word}")
+        elif plain[2]:
+            count = self[plain[1]] + self._merged(plain[2])
+        else:
+            count = self._merged(f" {word}")
+        if len(self) >= _REMEMBERED_WORDS:
+            self.clear()
+        self[word] = count
+        return count
+
+    def _merged(self, piece: str) -> int:
+        return len(self._merges.tokenize(piece.encode().decode("latin-1").translate(_BYTE_LETTERS)))
+
+
+def _length(model: tokenizers.Tokenizer, text: str) -> int:
+    return len(model.encode_batch_fast([text], add_special_tokens=False)[0])
+
+
+def _splits_at_spaces(model: tokenizers.Tokenizer) -> bool:
+    """Whether it is a plain byte-level tokenizer whose added tokens cannot hide in plain words."""
+    splitter, added = model.pre_tokenizer, model.get_added_tokens_decoder().values()
+    return (
+        model.normalizer is None
+        and isinstance(splitter, tokenizers.pre_tokenizers.ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and not any(t.rstrip or " " in t.content or _PLAIN_WORD.fullmatch(t.content) for t in added)
+    )
