@@ -27,9 +27,12 @@ def newest_visits(accepted: DataFrame) -> DataFrame:
 
 
 def with_service_month(visits: DataFrame) -> DataFrame:
-    """Add the folder column, and gather each month's rows into files of a good size."""
-    months = visits.withColumn(SERVICE_MONTH, month_label("date_serv"))
-    return months.hint("rebalance", SERVICE_MONTH)
+    return visits.withColumn(SERVICE_MONTH, month_label("date_serv"))
+
+
+def gathered_by_month(visits: DataFrame) -> DataFrame:
+    """The visits dealt out so that each month's folder gets files of a good size."""
+    return with_service_month(visits).hint("rebalance", SERVICE_MONTH)
 
 
 def central_table(spark: SparkSession, output_dir: str, writer: str = "batches") -> VersionedTable:
@@ -70,7 +73,7 @@ def inbox_consolidate(
     with how many rows and versions of it were received.
     """
     output_dir = output_dir or new_folder(spark, "inbox")
-    visits = with_service_month(consolidated(accepted_rows(open_tables(spark, source))))
+    visits = gathered_by_month(consolidated(accepted_rows(open_tables(spark, source))))
     stored = write_table(visits, f"{output_dir}/central", [SERVICE_MONTH])
     return stored.select(
         *VISIT,

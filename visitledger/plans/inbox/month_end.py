@@ -11,7 +11,7 @@ from visitledger.plans.export.handoff import write_manifest
 from visitledger.plans.export.layout import RunStamp
 from visitledger.plans.inbox.audit import summarise_gaps, visits_by_service
 from visitledger.plans.inbox.conform import conform, only_accepted, with_outcome
-from visitledger.plans.inbox.consolidate import newest_visits, with_service_month
+from visitledger.plans.inbox.consolidate import gathered_by_month, newest_visits
 from visitledger.sources.export_csv import number_rows
 from visitledger.sources.export_store import SHEET_ROWS, DeliveryFolder
 from visitledger.sources.run_log import Facts, RunLog
@@ -71,7 +71,7 @@ def month_end_run(
     conformed = stage("conformed", received, with_outcome(conform(received)), [OUTCOME])
 
     accepted = only_accepted(conformed)
-    newest = with_service_month(newest_visits(accepted))
+    newest = gathered_by_month(newest_visits(accepted))
     central = stage("central", accepted, newest, [SERVICE_MONTH])
 
     visits = central.where(in_months(period) & period.covers(F.col("date_serv")))
