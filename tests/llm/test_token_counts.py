@@ -27,20 +27,21 @@ def test_odd_rows_get_the_counts_of_the_library(spark, name):
     assert bag(count_tokens(documents(spark, rows), file)) == bag(expected)
 
 
-def test_counting_word_by_word_changes_no_count():
+def test_going_word_by_word_changes_no_count_and_no_token():
     file = tokenizer_file(BYTE_LEVEL)
     encoder, count = file.load(), library_count(file)
+    plain = tokenizers.Tokenizer.from_buffer(file.content)
+    plain.encode_special_tokens = True
     tricky = [" ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "\u180e", "'s", "a", "<|endoftext|>"]
     tricky += [" word", " Größe", " çà", "í", " жук", ".", "?!", "×", "7"]
 
-    @settings(max_examples=500, deadline=None, database=None, derandomize=True)
-    @given(st.lists(st.sampled_from(tricky) | st.text(max_size=3)).map("".join))
     def check(text):
         assert encoder.count(text) == count(text)
+        assert list(encoder.encode(text, False)) == plain.encode(text, add_special_tokens=False).ids
 
-    check()
-    every_letter = " ".join(f"{chr(n)}a{chr(n)}," for n in range(1, 0x500))
-    assert encoder.count(every_letter) == count(every_letter)
+    texts = given(st.lists(st.sampled_from(tricky) | st.text(max_size=3)).map("".join))
+    settings(max_examples=500, deadline=None, database=None, derandomize=True)(texts(check))()
+    check(" ".join(f"{chr(n)}a{chr(n)}," for n in range(1, 0x500)))
 
 
 def test_only_distinct_misses_are_encoded_and_appended(spark, out):

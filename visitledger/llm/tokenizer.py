@@ -5,7 +5,10 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from array import array
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import lru_cache, partial
 from importlib import metadata
 from pathlib import Path
 
@@ -17,6 +20,7 @@ _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 # Byte-level tokens never reach over a space that follows a visible character.
 _SAFE_CUT = re.compile(r" (?<=[^\s\u180e] )")
 _REMEMBERED_WORDS = 500_000
+_REMEMBERED_MARKUP = 256
 
 # Latin or Cyrillic letters, and the signs after them, are one pre-token each.
 _PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ɏЀ-џ]*)([.,;:!?]*)")
@@ -54,8 +58,8 @@ class PieceEncoder:
     def __init__(self, content: bytes) -> None:
         self._model = sentencepiece.SentencePieceProcessor(model_proto=content)
 
-    def encode(self, text: str, markup: bool) -> list[int]:
-        return self._model.encode(text)
+    def encode(self, text: str, markup: bool) -> array[int]:
+        return array("i", self._model.encode(text))
 
     def count(self, text: str) -> int:
         return len(self._model.encode(text))
@@ -69,50 +73,76 @@ class JsonEncoder:
         self._model = tokenizers.Tokenizer.from_buffer(content)
         self._model.no_truncation()
         self._model.no_padding()
-        self._words = _WordCounts(self._model) if _splits_at_spaces(self._model) else None
+        self._by_word = _splits_at_spaces(self._model)
+        model, merges = self._model, self._model.model
+        self._word_counts = _Words(partial(_length, model), partial(_merged_length, merges))
+        self._word_ids = _Words(partial(_packed_ids, model), partial(_merged_ids, merges))
+        self._markup_ids = lru_cache(_REMEMBERED_MARKUP)(partial(_packed_ids, model))
 
-    def encode(self, text: str, markup: bool) -> list[int]:
+    def encode(self, text: str, markup: bool) -> array[int]:
         """The names of special tokens become those tokens only in ``markup``."""
         self._model.encode_special_tokens = not markup
-        return self._model.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        if markup:
+            return array("i", self._markup_ids(text))
+        first, *others = self._cut(text)
+        known = b"".join(map(self._word_ids.__getitem__, others))
+        return array("i", _packed_ids(self._model, first) + known)
 
     def count(self, text: str) -> int:
-        """Where words are encoded independently, a word that was seen is not encoded again."""
+        """The names of special tokens count as one token each, as is the library's default."""
         self._model.encode_special_tokens = False
-        if self._words is None:
-            return _length(self._model, text)
-        first, *others = _SAFE_CUT.split(text)
-        return _length(self._model, first) + sum(map(self._words.__getitem__, others))
+        first, *others = self._cut(text)
+        return _length(self._model, first) + sum(map(self._word_counts.__getitem__, others))
 
+    def _cut(self, text: str) -> list[str]:
+        """Where words are encoded independently, a word that was seen need not be encoded again."""
+        return _SAFE_CUT.split(text) if self._by_word else [text]
 
-class _WordCounts(dict):
-    """The number of tokens of a word that follows a space, for a bounded number of words."""
 
-    def __init__(self, model: tokenizers.Tokenizer) -> None:
-        self._model, self._merges = model, model.model
+class _Words[Tokens: (int, bytes)](dict):
+    """The tokens of a word that follows a space, counted or packed, for a bounded number of words.
 
-    def __missing__(self, word: str) -> int:
-        """Plain words go straight to the merges. Tracking offsets would take most of the time."""
+    Plain words go straight to the ``merges``. The ``whole`` tokenizer would spend most of its time
+    on tracking offsets.
+    """
+
+    def __init__(self, whole: Callable[[str], Tokens], merges: Callable[[str], Tokens]) -> None:
+        self._whole, self._merges = whole, merges
+
+    def __missing__(self, word: str) -> Tokens:
         plain = _PLAIN_WORD.fullmatch(word)
         if not plain or not plain[1]:
-            count = _length(self._model, f" {word}")
+            tokens = self._whole(f" {word}")
         elif plain[2]:
-            count = self[plain[1]] + self._merged(plain[2])
+            tokens = self[plain[1]] + self._merges(plain[2])
         else:
-            count = self._merged(f" {word}")
+            tokens = self._merges(f" {word}")
         if len(self) >= _REMEMBERED_WORDS:
             self.clear()
-        self[word] = count
-        return count
-
-    def _merged(self, piece: str) -> int:
-        return len(self._merges.tokenize(piece.encode().decode("latin-1").translate(_BYTE_LETTERS)))
+        self[word] = tokens
+        return tokens
 
 
 def _length(model: tokenizers.Tokenizer, text: str) -> int:
     return len(model.encode_batch_fast([text], add_special_tokens=False)[0])
 
 
+def _packed_ids(model: tokenizers.Tokenizer, text: str) -> bytes:
+    return array("i", model.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
+
+
+def _merged_length(merges: tokenizers.models.Model, piece: str) -> int:
+    return len(merges.tokenize(_in_byte_letters(piece)))
+
+
+def _merged_ids(merges: tokenizers.models.Model, piece: str) -> bytes:
+    return array("i", [token.id for token in merges.tokenize(_in_byte_letters(piece))]).tobytes()
+
+
+def _in_byte_letters(piece: str) -> str:
+    return piece.encode().decode("latin-1").translate(_BYTE_LETTERS)
+
+
 def _splits_at_spaces(model: tokenizers.Tokenizer) -> bool:
     """Whether it is a plain byte-level tokenizer whose added tokens cannot hide in plain words."""
     splitter, added = model.pre_tokenizer, model.get_added_tokens_decoder().values()
