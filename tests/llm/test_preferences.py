@@ -1,5 +1,6 @@
 """All chat turns here are made up for the tests."""
 
+import pytest
 import tokenizers
 from pyspark.sql import functions as F
 
@@ -58,7 +59,9 @@ def test_odd_turns_and_pairs(spark):
     )
 
 
-def test_the_parts_of_a_long_pair_add_up_to_the_whole(spark):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_the_parts_of_a_long_pair_add_up_to_the_whole(spark, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     said = [f"{'ua'[n % 2]}:{n}" for n in range(14)]
     turns = [*conversation(1, *said), *conversation(2, *said[:5], "a:other", *said[6:])]
     (whole,) = examples(spark, turns, [(1, 1, 2)]).collect()
@@ -82,5 +85,18 @@ def test_tokens_decode_to_the_texts_and_masks_to_the_answers(spark):
     assert row.prompt_ids.count(model.token_to_id(end)) == 1
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "piece_bpe_32k.model"])
+def test_pairs_in_one_batch_keep_their_own_tokens(spark, name):
+    file = tokenizer_file(name)
+    turns = [turn for n in range(6) for turn in conversation(n, "u:q", f"a:{'word ' * n}")]
+    pairs = [(n, n, n + 1) for n in range(5)] + [(5, None, None)]
+    encoder = file.load()
+    *rows, empty = sorted(examples(spark, turns, pairs, tokenizer=file).collect())
+    for n, row in enumerate(rows):
+        assert row.chosen_ids == [*encoder.encode("word " * n, False), *encoder.encode("|", True)]
+        assert row.chosen_mask == [1] * len(row.chosen_ids)
+    assert (len(rows), empty.prompt_ids, empty.rejected_mask) == (5, [], [])
+
+
 def test_no_pairs_give_no_rows(spark):
     assert examples(spark, [], []).collect() == []

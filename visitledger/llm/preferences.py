@@ -1,15 +1,17 @@
 """Formatting pairs of a chosen and a rejected conversation for preference training."""
 
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitledger.llm.columns import let, or_empty, running_totals
 from visitledger.llm.tokenizer import TokenizerFile
-from visitledger.operators.joins import join_lookup, join_skewed
+from visitledger.operators.joins import join_lookup
 from visitledger.sources.workspace import materialize
 
 _SIDES = ("chosen", "rejected")
@@ -53,7 +55,8 @@ def format_preferences(
     conversation id means no turns; identical sides have empty completions. Long texts are never
     cut. Other columns are ignored, and no pairs give no rows.
     """
-    split = _split_at_fork(_side_by_side(turns, pairs, turns_per_part))
+    paired = _turns_of_pairs(turns, pairs, turns_per_part)
+    split = _split_at_fork(_side_by_side(paired), _forks_of_long_pairs(paired))
     shared = F.col("shared_turns")
     answers = [F.get(side, shared)["role"].eqNullSafe(template.trained_role) for side in _SIDES]
     cut = 3 * shared + (answers[0] & answers[1]).cast("int")
@@ -81,38 +84,46 @@ def format_preferences(
     return segments.select("pair.*", "part", "shared_turns", *columns)
 
 
-def _side_by_side(turns: DataFrame, pairs: DataFrame, turns_per_part: int) -> DataFrame:
-    """Per ``pair`` and ``part``, the sorted turns of both sides."""
-    turn = F.struct(
+def _turns_of_pairs(turns: DataFrame, pairs: DataFrame, turns_per_part: int) -> DataFrame:
+    """``pair``, ``part``, ``side`` and the turn ``said``, plus one row without a turn per pair."""
+    said = F.struct(
         "turn",
         F.coalesce("role", F.lit("unknown")).alias("role"),
         F.make_valid_utf8(or_empty("text")).alias("text"),
     )
+    part = F.floor(F.greatest("turn", F.lit(0)) / turns_per_part)
+    numbered = turns.select("conv_id", part.alias("part"), said.alias("said"))
     wanted = pairs.select(F.struct("pair_id", "chosen_id", "rejected_id").alias("pair")).distinct()
     ids = F.array(*(f"pair.{side}_id" for side in _SIDES))
     sides = wanted.select("pair", F.posexplode(ids).alias("side", "conv_id"))
     # An inner join can be split on either side; pairs without any turn are added afterwards.
-    joined = join_skewed(turns.select("conv_id", turn.alias("said")), sides, ["conv_id"], "inner")
-    part = F.floor(F.greatest("said.turn", F.lit(0)) / turns_per_part).alias("part")
+    joined = join_lookup(numbered, sides, ["conv_id"], "inner")
+    return joined.unionByName(wanted.withColumn("part", F.lit(0)), allowMissingColumns=True)
+
+
+def _side_by_side(paired: DataFrame) -> DataFrame:
+    """Per ``pair`` and ``part``, the sorted turns of both sides."""
     gathered = (
         F.sort_array(F.collect_set(F.when(F.col("side") == at, F.col("said")))).alias(side)
         for at, side in enumerate(_SIDES)
     )
-    every = joined.unionByName(wanted, allowMissingColumns=True)
-    return materialize(every.groupBy("pair", part).agg(*gathered), "paired-turns")
+    return paired.groupBy("pair", "part").agg(*gathered)
 
 
-def _split_at_fork(parts: DataFrame) -> DataFrame:
-    """Add ``shared_turns``. Nothing is shared after the first part in which the sides differ."""
-    differs = F.col("chosen") != F.col("rejected")
-    forks = parts.groupBy("pair").agg(
-        F.min(F.when(differs, F.col("part"))).alias("fork"), F.max("part").alias("last")
-    )
-    early = materialize(forks.where(F.col("fork") < F.col("last")), "early-forks")
+def _forks_of_long_pairs(paired: DataFrame) -> DataFrame:
+    """For the few pairs of several parts, the first part in which the sides differ: ``fork``."""
+    long = materialize(paired.where(F.col("part") > 0).select("pair").distinct(), "long-pairs")
+    parts = _side_by_side(join_lookup(paired, long, ["pair"], "inner"))
+    differing = parts.where(F.col("chosen") != F.col("rejected"))
+    return materialize(differing.groupBy("pair").agg(F.min("part").alias("fork")), "forks")
+
+
+def _split_at_fork(parts: DataFrame, forks: DataFrame) -> DataFrame:
+    """Add ``shared_turns``. Nothing is shared in the parts after a pair's fork."""
     agree = F.zip_with("chosen", "rejected", lambda one, other: one.eqNullSafe(other))
     prefix = F.array_position(F.array_append(agree, False), False) - 1
     shared = F.when(F.col("part") > F.col("fork"), 0).otherwise(prefix)
-    return join_lookup(parts, early, ["pair"]).withColumn("shared_turns", shared.cast("int"))
+    return join_lookup(parts, forks, ["pair"]).withColumn("shared_turns", shared.cast("int"))
 
 
 def _segments(turns: Column, template: ChatTemplate) -> Column:
@@ -149,21 +160,20 @@ def _trained_spans(segments: Column) -> Column:
 
 def _tokens(tokenizer: TokenizerFile, texts: Column) -> Column:
     """``ids`` and ``mask`` for each array of segments in ``texts``."""
-    kind = pa.list_(pa.struct({"ids": pa.list_(pa.int32()), "mask": pa.list_(pa.int8())}))
 
     @F.arrow_udf("array<struct<ids: array<int>, mask: array<tinyint>>>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = tokenizer.load()
-
-        def encoded(segments: list[dict]) -> dict[str, list[int]]:
-            ids, mask = [], []
-            for segment in segments:
-                ids += encoder.encode(segment["text"], segment["markup"])
-                mask += [int(segment["trained"])] * (len(ids) - len(mask))
-            return {"ids": ids, "mask": mask}
-
+        encoder = None
         for batch in batches:
-            rows = (pa.array([[*map(encoded, row.as_py())]], kind) for row in batch)
-            yield pa.concat_arrays([pa.array([], kind), *rows])
+            encoder = encoder or tokenizer.load()
+            ids, mask, ends = array("i"), array("b"), [0]
+            for segments in batch.flatten():
+                for segment in segments.as_py():
+                    ids += encoder.encode(segment["text"], segment["markup"])
+                    mask += array("b", [segment["trained"]]) * (len(ids) - len(mask))
+                ends.append(len(ids))
+            lists = [pa.ListArray.from_arrays(ends, np.asarray(flat)) for flat in (ids, mask)]
+            encoded = pa.StructArray.from_arrays(lists, ["ids", "mask"])
+            yield pa.ListArray.from_arrays(range(0, len(ends), len(_TEXTS)), encoded)
 
     return encode(texts)
