@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, bag, documents, prose
 from visitledger.llm.lexicon import LexiconTrie, edits_allowed
-from visitledger.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from visitledger.llm.toxicity import ToxicityModel, explain_toxicity, score_toxicity, train_toxicity
 
 INSULTS = ["blockhead", "nitwit", "numbskull", "dunce"]
 
@@ -87,6 +87,22 @@ def test_odd_rows_are_each_scored_as_clean(spark, model):
     assert all(0 <= row.score < 0.5 for row in rows)
 
 
+def test_hits_give_the_place_term_and_context_of_each_word(spark, model):
+    text = 'İİ 😀 You N1TWIT. One two three four five six, they wrote "dunce"'
+    (row,) = explain_toxicity(documents(spark, [(1, text)]), model).collect()
+    assert [(text[hit.start : hit.end], hit.word, hit.term, hit.edits) for hit in row.hits] == [
+        ("N1TWIT", "n1twit", "nitwit", 1),
+        ("dunce", "dunce", "dunce", 0),
+    ]
+    assert row.hits[0].context > 1 > row.hits[1].context
+
+
+def test_odd_rows_have_no_hits_and_no_rows_give_no_rows(spark, model):
+    explained = explain_toxicity(documents(spark, ODD_ROWS), model)
+    assert bag(explained) == bag((row[0], []) for row in ODD_ROWS)
+    assert explain_toxicity(documents(spark, []), model).collect() == []
+
+
 def test_a_model_survives_being_saved(model):
     assert ToxicityModel.from_json(model.to_json()) == model
 

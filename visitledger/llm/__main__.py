@@ -7,6 +7,7 @@ from visitledger.session import build_session
 
 REPORTS = (
     jobs.toxicity_scores,
+    jobs.toxic_words,
     jobs.document_licenses,
     jobs.exact_duplicate_groups,
     jobs.benchmark_contamination,

@@ -30,6 +30,13 @@ def tokens_of(text: str) -> list[str]:
     return _TOKEN.findall(text.lower())
 
 
+def token_spans(text: str) -> list[tuple[int, int]]:
+    """Where each of ``tokens_of`` stands in the text, although a letter can grow in lower case."""
+    origin = [at for at, letter in enumerate(text) for _ in letter.lower()]
+    found = _TOKEN.finditer(text.lower())
+    return [(origin[token.start()], origin[token.end() - 1] + 1) for token in found]
+
+
 def context_scores(tokens: Sequence[str], hits: Sequence[int]) -> list[float]:
     """How much the tokens at ``hits`` count as abuse, where a bare use is 1.
 

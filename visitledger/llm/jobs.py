@@ -16,7 +16,7 @@ from visitledger.llm.secret_scan import SHAPES, scan_secrets
 from visitledger.llm.simhash import simhash_components
 from visitledger.llm.token_counts import count_tokens
 from visitledger.llm.tokenizer import TokenizerFile
-from visitledger.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from visitledger.llm.toxicity import ToxicityModel, explain_toxicity, score_toxicity, train_toxicity
 from visitledger.sources.tables import table_path
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -46,6 +46,12 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def toxic_words(spark: SparkSession, folder: str) -> DataFrame:
+    """One row for each word behind a toxicity score, with its place, term and context."""
+    explained = explain_toxicity(read_corpus(spark, folder), toxicity_model(spark, folder))
+    return explained.select("doc_id", F.inline("hits"))
+
+
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that each document states, and how restrictive they are."""
     return scan_licenses(read_corpus(spark, folder))

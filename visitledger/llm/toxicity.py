@@ -14,13 +14,15 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from visitledger.llm.abuse_context import context_scores, tokens_of
+from visitledger.llm.abuse_context import context_scores, token_spans, tokens_of
 from visitledger.llm.batches import text_slices
 from visitledger.llm.columns import let, or_empty
 from visitledger.llm.lexicon import MAX_TERM_LENGTH, LexiconTrie
@@ -40,6 +42,26 @@ _DEFAULT_CURVE = (-4.0, 6.0, 0.0)
 _CURVE_STIFFNESS = 0.5
 _CHARACTERS_AT_ONCE = 3_000_000
 
+_PLACED_HIT = pa.struct(
+    {
+        "start": pa.int32(),
+        "end": pa.int32(),
+        "word": pa.string(),
+        "term": pa.string(),
+        "edits": pa.int32(),
+        "odds": pa.float64(),
+        "context": pa.float64(),
+    }
+)
+
+
+class _Hit(NamedTuple):
+    word: str
+    term: str
+    edits: int
+    odds: float
+    context: float
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -64,25 +86,29 @@ class ToxicityModel:
 
         return toxicity(F.make_valid_utf8(or_empty(text_col)))
 
+    def hits(self, text_col: str) -> Column:
+        """The words of every text that match the lexicon, as ``explain_toxicity`` lists them."""
+        kind = pa.list_(_PLACED_HIT)
+
+        @F.arrow_udf(from_arrow_type(kind))
+        def toxic_words(texts: pa.Array) -> pa.Array:
+            slices = text_slices(texts, _CHARACTERS_AT_ONCE)
+            return pa.array([row for some in slices for row in self._placed_hits(some)], kind)
+
+        return toxic_words(F.make_valid_utf8(or_empty(text_col)))
+
     def features(self, texts: Sequence[str], own_votes: Iterable[float]) -> Iterator[list[float]]:
         """The inputs of the curve. A training text is measured without the vote that it cast."""
-        tokenized = [tokens_of(text) for text in texts]
-        odds = {
-            word: self.words[word] if word in self.words else self.unseen[term][edits - 1]
-            for word, (term, edits) in self._trie.nearest(set().union(*tokenized)).items()
-        }
-        for tokens, own_vote in zip(tokenized, own_votes):
+        for (n_tokens, hits), own_vote in zip(self._search(texts), own_votes):
             uses = defaultdict(list)
-            if not odds.keys().isdisjoint(tokens):
-                hits = [at for at, token in enumerate(tokens) if token in odds]
-                for at, score in zip(hits, context_scores(tokens, hits)):
-                    uses[tokens[at]].append(score)
+            for hit in hits.values():
+                uses[hit.word, hit.odds].append(hit.context)
             # Repeating one word says less than using several.
             evidence = sum(
-                _sigmoid(odds[word] - own_vote) * sum(scores) / math.sqrt(len(scores))
-                for word, scores in uses.items()
+                _sigmoid(odds - own_vote) * sum(scores) / math.sqrt(len(scores))
+                for (_, odds), scores in uses.items()
             )
-            yield [1.0, math.log1p(evidence), math.log1p(len(tokens) / 1000)]
+            yield [1.0, math.log1p(evidence), math.log1p(n_tokens / 1000)]
 
     def to_json(self) -> str:
         return json.dumps(asdict(self), ensure_ascii=False)
@@ -91,6 +117,26 @@ class ToxicityModel:
     def from_json(cls, text: str) -> ToxicityModel:
         return cls(**json.loads(text))
 
+    def _search(self, texts: Sequence[str]) -> Iterator[tuple[int, dict[int, _Hit]]]:
+        """Each text's number of tokens, and its hits by the place of their token."""
+        tokenized = [tokens_of(text) for text in texts]
+        near = {
+            word: (word, term, edits, self.words.get(word, self.unseen[term][edits - 1]))
+            for word, (term, edits) in self._trie.nearest(set().union(*tokenized)).items()
+        }
+        for tokens in tokenized:
+            hits = {}
+            if not near.keys().isdisjoint(tokens):
+                places = [at for at, token in enumerate(tokens) if token in near]
+                for at, context in zip(places, context_scores(tokens, places)):
+                    hits[at] = _Hit(*near[tokens[at]], context)
+            yield len(tokens), hits
+
+    def _placed_hits(self, texts: Sequence[str]) -> Iterator[list[tuple]]:
+        for text, (_, hits) in zip(texts, self._search(texts)):
+            spans = token_spans(text) if hits else []
+            yield [(*spans[at], *hit) for at, hit in hits.items()]
+
     @cached_property
     def _trie(self) -> LexiconTrie:
         return LexiconTrie(self.unseen)
@@ -148,6 +194,22 @@ def score_toxicity(
     return docs.select(id_col, model.score(text_col).alias("score"))
 
 
+def explain_toxicity(
+    docs: DataFrame, model: ToxicityModel, *, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """Per row: its id and ``hits``, the words behind its score, in the order of the text.
+
+    A hit has ``start`` and ``end`` (code points from 0, end excluded), the ``word``, the lexicon's
+    ``term`` and the ``edits`` between them, the log ``odds`` that the word is abusive, and its
+    ``context`` score: below 1 if quoted or reported, above 1 if aimed at someone.
+
+    Null and empty texts have no hits, and long ones are read whole. Each row is searched alone,
+    whatever its id and however often it repeats. Other columns are ignored, and no rows give no
+    rows.
+    """
+    return docs.select(id_col, model.hits(text_col).alias("hits"))
+
+
 def drop_toxic(
     docs: DataFrame, model: ToxicityModel, *, threshold: float = 0.5, text_col: str = "text"
 ) -> DataFrame:
