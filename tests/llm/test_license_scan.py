@@ -50,6 +50,20 @@ CASES = [
     ("Dual licensed under MIT or GPLv2", ["MIT", "GPL-2.0-only"], "copyleft"),
     ("some words\nLicensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"], "restricted"),
     ("Available under Creative Commons Attribution-ShareAlike 3.0", ["CC-BY-SA-3.0"], "copyleft"),
+    ("Photo licensed under CC BY 2.0.", ["CC-BY-2.0"], "permissive"),
+    ("Published under CC BY-NC-SA 2.5", ["CC-BY-NC-SA-2.5"], "restricted"),
+    ("Map data is available under the Open Database License.", ["ODbL-1.0"], "copyleft"),
+    ("Distributed under the Boost Software License, Version 1.0.", ["BSL-1.0"], "permissive"),
+    ("Licensed under the Business Source License 1.1", ["BUSL-1.1"], "restricted"),
+    (
+        "You may modify this document under the terms of the GNU Free Documentation License, "
+        "Version 1.3 or any later version.",
+        ["GFDL-1.3-or-later"],
+        "copyleft",
+    ),
+    ("This isn't licensed under the MIT License.", [], "unknown"),
+    ("It may not be distributed under the MIT License.", [], "unknown"),
+    ("It has not yet been released under the MIT License.", [], "unknown"),
     ("Released under CC0.", ["CC0-1.0"], "public_domain"),
     (f"{LONG_TEXT}. RELEASED!! UNDER!! THE!! MIT!! LICENSE", ["MIT"], "permissive"),
     ("This is not licensed under the MIT License.", [], "unknown"),

@@ -4,6 +4,7 @@ Patterns are for normalised sentences: lower case, ``license`` in its American s
 space for every run of signs except the dot inside a version number.
 """
 
+import re
 from typing import NamedTuple
 
 # From the most to the least restrictive.
@@ -104,6 +105,9 @@ _GNU = {
         ("GPL", "(?<!affero |lesser |library )", ["2.0", "3.0"]),
     )
     for number in numbers
+} | {
+    f"GFDL-{number}": f"(?:free documentation license|gfdl){_version(number)}"
+    for number in ("1.2", "1.3")
 }
 _COMMONS_TERMS = {
     "NC": "(?:nc|non ?commercial)",
@@ -115,7 +119,7 @@ _COMMONS = [
         "-".join(["CC-BY", *terms, number]),
         category,
         " ".join(["(?:cc ?by|creative commons attribution)", *map(_COMMONS_TERMS.get, terms)])
-        + rf" (?:license |version |v)?{number[0]}\.0",
+        + rf" (?:license |version |v)?{re.escape(number)}",
     )
     for category, variants in {
         "restricted": (["NC"], ["ND"], ["NC", "ND"], ["NC", "SA"]),
@@ -123,7 +127,7 @@ _COMMONS = [
         "permissive": ([],),
     }.items()
     for terms in variants
-    for number in ("3.0", "4.0")
+    for number in ("2.0", "2.5", "3.0", "4.0")
 ]
 _NAMED = [
     ("MIT", "permissive", "mit(?! 0)"),
@@ -133,14 +137,22 @@ _NAMED = [
     ("BSD-3-Clause", "permissive", "(?:bsd 3 clause|3 clause bsd|new bsd)"),
     ("MPL-2.0", "copyleft", f"(?:mozilla public|mpl){_version('2.0')}"),
     ("EPL-2.0", "copyleft", f"(?:eclipse public|epl){_version('2.0')}"),
+    ("EUPL-1.2", "copyleft", f"(?:european union public|eupl){_version('1.2')}"),
+    ("ODbL-1.0", "copyleft", "(?:open database license|odbl)"),
+    ("Zlib", "permissive", "zlib"),
+    ("BSL-1.0", "permissive", r"(?:boost software license|bsl 1\.0)"),
+    ("BUSL-1.1", "restricted", f"(?:business source|busl){_version('1.1')}"),
+    ("SSPL-1.0", "restricted", "(?:server side public license|sspl)"),
     ("CC0-1.0", "public_domain", "(?:cc ?0|creative commons zero)"),
     *_COMMONS,
 ]
 
 # A name counts only in a sentence that grants it, not in one that denies or discusses it.
+_GIVEN = "(?:licensed|released|distributed|available|published|modify (?:it|this document)) under"
+_DENIAL = "(?:not|never|longer|n t) (?:yet )?(?:be |been )?"
 _GRANT = (
-    r"(?:(?<!not |never |longer )\b(?:licensed|released|distributed|available|published|modify it)"
-    r" under|subject to the terms of|spdx license identifier|^license) (?:.{0,80} )?"
+    rf"(?:\b(?={_GIVEN})(?<!{_DENIAL}){_GIVEN}"
+    r"|subject to the terms of|spdx license identifier|^license) (?:.{0,80} )?"
 )
 
 SENTENCES = {
