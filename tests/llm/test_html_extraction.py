@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import LONG_TEXT, bag, prose
+from visitledger.llm.dom import parse_page
 from visitledger.llm.html_extraction import extract_main_text, train_extractor
 from visitledger.llm.starter_pages import starter_pages
 from visitledger.llm.tree_model import Forest, TreeModel
@@ -94,3 +95,17 @@ def test_odd_pages(spark, model):
     pages = pages_of(spark, [html for html, _ in cases]).withColumn("text", F.lit("replaced"))
     assert bag(extract_main_text(pages, model), "html", "text") == bag(cases)
     assert texts(spark, model, []) == []
+
+
+@pytest.mark.parametrize(
+    ("html", "blocks"),
+    [
+        ('<p>a <span style="DISPLAY: none">x <span>y</span> z</span> b</p>', ["a b"]),
+        ("<p>a <b hidden>never closed<p>b</p>", ["a", "b"]),
+        ("<p>a <noscript><noscript>x</noscript> b</p>", ["a b"]),
+        ("<p>a <img hidden> <input hidden> b</p>", ["a b"]),
+        ("<p>a <svg><svg></svg><text>x</text></svg> <svg/> b</p>", ["a b"]),
+    ],
+)
+def test_text_that_no_reader_sees_is_left_out_of_its_block(html, blocks):
+    assert [node.text for node in parse_page(html) if node.text] == blocks

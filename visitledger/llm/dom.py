@@ -10,14 +10,15 @@ TEXT, ROOT = "#text", "#root"
 # What the class, id and role of an element suggest. The values combine as bits.
 CLUTTER, ARTICLE, HIDDEN = 1, 2, 4
 
-_INLINE = frozenset(
+_PHRASING = frozenset(
     """a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark nobr q rp rt ruby
-    s samp small span strike strong sub sup time tt u var
-    area base body col embed head html img input link meta param picture source track wbr""".split()
+    s samp small span strike strong sub sup time tt u var""".split()
 )
-_UNSEEN = frozenset(
-    "audio canvas iframe noscript object script style svg template title video".split()
+_INLINE = _PHRASING.union(
+    "area base body col embed head html img input link meta param picture source track wbr".split()
 )
+_RAW_TEXT = frozenset("iframe noscript script style title".split())
+_UNSEEN = _RAW_TEXT.union("audio canvas object svg template video".split())
 _HEADINGS = frozenset(f"h{rank}" for rank in range(1, 7))
 
 # The open elements that a start tag ends, besides a paragraph.
@@ -66,6 +67,26 @@ def parse_page(html: str) -> list[Node]:
     return builder.nodes
 
 
+class _Enclosure:
+    """An element whose text is left out. Unless that text is raw, its tag may nest in it."""
+
+    def __init__(self) -> None:
+        self.tag, self.depth = "", 0
+
+    def start(self, tag: str, encloses: bool) -> None:
+        if self.depth:
+            self.depth += tag == self.tag and tag not in _RAW_TEXT
+        elif encloses:
+            self.tag, self.depth = tag, 1
+
+    def end(self, tag: str) -> None:
+        if self.depth and tag == self.tag:
+            self.depth -= 1
+
+    def leave(self) -> None:
+        self.depth = 0
+
+
 class _TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
@@ -75,12 +96,16 @@ class _TreeBuilder(HTMLParser):
         self._pieces: list[str] = []
         self._link_length = 0
         self._in_link = self._after_break = False
-        self._unseen: str | None = None
+        self._unseen, self._hidden_phrase = _Enclosure(), _Enclosure()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self._unseen and tag != "body":
+        if tag == "body":
+            self._unseen.leave()
+        self._unseen.start(tag, tag in _UNSEEN)
+        if self._unseen.depth:
             return
-        self._unseen = tag if tag in _UNSEEN else None
+        if tag in _PHRASING:
+            self._hidden_phrase.start(tag, _is_hidden(attrs))
         if tag == "a":
             self._in_link = any(name == "href" for name, _ in attrs)
         elif tag == "hr" or tag == "br" and self._after_break:
@@ -88,7 +113,7 @@ class _TreeBuilder(HTMLParser):
         elif tag == "br":
             self._pieces.append(" ")
             self._after_break = True
-        elif tag not in _INLINE and not self._unseen:
+        elif tag not in _INLINE:
             self.end_block()
             while (top := self.nodes[self._path[-1]].tag) == "p" or top in _ENDS.get(tag, ()):
                 self._close_one()
@@ -97,10 +122,11 @@ class _TreeBuilder(HTMLParser):
             self._open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if self._unseen:
-            self._unseen = None if tag == self._unseen else self._unseen
-        elif tag == "a":
-            self._in_link = False
+        if self._unseen.depth:
+            self._unseen.end(tag)
+        elif tag in _PHRASING:
+            self._hidden_phrase.end(tag)
+            self._in_link = self._in_link and tag != "a"
         elif self._open.get(tag):
             self.end_block()
             self._in_link = False
@@ -108,7 +134,7 @@ class _TreeBuilder(HTMLParser):
                 pass
 
     def handle_data(self, data: str) -> None:
-        if not self._unseen:
+        if not self._unseen.depth and not self._hidden_phrase.depth:
             self._pieces.append(data)
             self._after_break = self._after_break and data.isspace()
             if self._in_link:
@@ -124,16 +150,21 @@ class _TreeBuilder(HTMLParser):
     def _close_one(self) -> str:
         tag = self.nodes[self._path.pop()].tag
         self._open[tag] -= 1
+        # A hidden phrase that was left open must not swallow the rest of the page.
+        self._hidden_phrase.leave()
         return tag
 
 
 def _hints(attrs: list[tuple[str, str | None]]) -> int:
-    hints = 0
+    hints = HIDDEN * _is_hidden(attrs)
     for name, value in attrs:
         value = (value or "").lower()
         if name in ("class", "id", "role", "itemprop"):
             hints |= CLUTTER * bool(_CLUTTER_NAMES.search(value))
             hints |= ARTICLE * bool(_ARTICLE_NAMES.search(value))
-        elif name == "hidden" or name == "style" and _NOT_SHOWN.search(value):
-            hints |= HIDDEN
     return hints
+
+
+def _is_hidden(attrs: list[tuple[str, str | None]]) -> bool:
+    named = dict(attrs)
+    return "hidden" in named or bool(_NOT_SHOWN.search((named.get("style") or "").lower()))
