@@ -6,8 +6,10 @@ columns pass through unchanged, whatever their names, and no documents give no d
 """
 
 import argparse
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from visitledger.llm import jobs
 from visitledger.llm.decontamination import drop_contaminated
@@ -16,7 +18,8 @@ from visitledger.llm.mixing import mix_sources, repeating_weights
 from visitledger.llm.simhash import drop_near_duplicates
 from visitledger.llm.toxicity import drop_toxic
 from visitledger.session import build_session
-from visitledger.sources.workspace import materialize
+from visitledger.sources.run_log import RunLog
+from visitledger.sources.workspace import new_folder, read_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,11 +57,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training mix of the folder's documents. Every stage is stored and read back."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The training mix of the folder's documents. Every stage is stored and read back.
+
+    Give the same ``work_dir`` again to carry on after the last finished stage. It belongs to one
+    state of one folder of tables, and ``_stages`` in it tells how many rows each stage left.
+    """
+    work_dir = work_dir or new_folder(spark, "corpus")
+    log = RunLog(spark, f"{work_dir}/_stages")
     docs = jobs.read_corpus(spark, sf_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), f"corpus-{name}")
+        if not log.has(name):
+            # Each attempt has a folder of its own, so a stopped one is neither read nor replaced.
+            attempt, kept = f"{name}-{uuid.uuid4().hex}", stage(spark, docs, sf_dir)
+            kept.write.parquet(f"{work_dir}/{attempt}")
+            n_rows = read_table(spark, kept.schema, f"{work_dir}/{attempt}").count()
+            stored = {"folder": attempt, "rows": n_rows, "schema": kept.schema.jsonValue()}
+            log.record(name, {"tables": str(sf_dir), **stored})
+        done = log.facts(name)
+        if done["tables"] != str(sf_dir):
+            raise ValueError(f"{work_dir} holds the stages of {done['tables']}, not of {sf_dir}")
+        schema = StructType.fromJson(done["schema"])
+        docs = read_table(spark, schema, f"{work_dir}/{done['folder']}")
     return docs
 
 
@@ -66,8 +86,9 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=run.__doc__)
     parser.add_argument("tables", help="the folder of documents, labels and benchmark")
     parser.add_argument("output", help="a new folder for the mix, as Parquet")
+    parser.add_argument("--work-dir", help="a shared folder for the stages; reuse it to resume")
     options = parser.parse_args()
-    run(build_session(), options.tables).write.parquet(options.output)
+    run(build_session(), options.tables, options.work_dir).write.parquet(options.output)
 
 
 if __name__ == "__main__":

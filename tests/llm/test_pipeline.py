@@ -36,6 +36,28 @@ def test_the_run_drops_what_is_planted_and_mixes_the_rest(spark, folder):
     assert sum(len(row.text.split()) for row in mixed) == pytest.approx(1.5 * 15_000, abs=3000)
 
 
+def test_a_stopped_run_resumes_after_its_last_finished_stage(
+    spark, folder, out, monkeypatch, stop_before_recording
+):
+    started = []
+
+    def keep_below(limit):
+        def stage(spark, docs, sf_dir):
+            started.append(limit)
+            return docs.where(docs.doc_id < limit)
+
+        return f"below_{limit}", stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [keep_below(110), keep_below(103)])
+    stop_before_recording("below_103")
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, folder, out)
+    assert bag(corpus_pipeline.run(spark, folder, out)) == bag(CLEAN[:3])
+    assert started == [110, 103, 103]
+    with pytest.raises(ValueError, match="holds the stages of"):
+        corpus_pipeline.run(spark, f"file://{folder}", out)
+
+
 @pytest.mark.parametrize(
     "name, planted, dropped",
     [
