@@ -9,6 +9,7 @@ from tests.support import sample_dir
 from visitledger.operators.joins import join_lookup, join_skewed
 from visitledger.period import DEFAULT_PERIOD
 from visitledger.plans.activity import facility_month_scorecard
+from visitledger.plans.export import monthly_export_backfill
 from visitledger.plans.export.build import build_export
 from visitledger.plans.export.layout import FIXED_STAMP
 from visitledger.plans.inbox import resubmission_changes
@@ -16,6 +17,7 @@ from visitledger.plans.inbox.conform import accepted_rows
 from visitledger.plans.inbox.consolidate import consolidated
 from visitledger.plans.lookups import PROVIDER, providers
 from visitledger.plans.quality import audit_visit_sample
+from visitledger.sources.export_store import ExportStore
 from visitledger.sources.schemas import SERVICE_DATE
 from visitledger.sources.tables import open_tables
 
@@ -45,6 +47,24 @@ def test_export_shuffles_by_visit_once_per_input(tables, configure):
     assert len(re.findall(r"Exchange hashpartitioning\(hospcode#\d+, vn#", plan)) == 6
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_backfill_shuffles_nothing_after_summarising_visits(
+    spark, tables, configure, monkeypatch, out, broadcast_limit
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    written, writer = [], ExportStore._writer
+    monkeypatch.setattr(
+        ExportStore, "_writer", lambda store, rows: written.append(rows) or writer(store, rows)
+    )
+    monthly_export_backfill(spark, tables, output_dir=out)
+
+    (rows,) = written
+    plan = spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
+    assert len(shuffled) >= 6
+    assert not [columns for columns in shuffled if re.search("chiefcomp|list_", columns)]
+
+
 def test_a_lookup_is_broadcast_only_while_its_inputs_are_small(tables, configure):
     def joined():
         return plan_of(join_lookup(tables["ovstdiag"], providers(tables), PROVIDER))

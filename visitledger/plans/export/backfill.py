@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from visitledger.period import Months, Period
 from visitledger.plans.export.build import build_export
 from visitledger.plans.export.layout import RunStamp
+from visitledger.plans.export.placement import FacilityShards
 from visitledger.sources.export_store import ExportStore
 from visitledger.sources.run_log import RunLog
 from visitledger.sources.tables import Source, Tables, has_repaired_keys, open_tables
@@ -51,7 +52,9 @@ def monthly_export_backfill(
 
     complete = set(log.finished())
     for batch in _passes(months_with_visits(tables), complete, months_per_pass):
-        store.write(build_export(tables, Months(batch[0].start, batch[-1].stop), stamp))
+        months = Months(batch[0].start, batch[-1].stop)
+        shards = FacilityShards(tables.within("ovst", months))
+        store.write(build_export(tables, months, stamp, shards), dealt=True)
         for month in batch:
             store.note_keys(month, owners, loose)
             log.record(month.label, {"run_time": str(stamp.run_time)})

@@ -10,6 +10,7 @@ from visitledger.period import DEFAULT_PERIOD, Period
 from visitledger.plans.export.charges import summarise_charges
 from visitledger.plans.export.diagnoses import summarise_diagnoses
 from visitledger.plans.export.layout import RunStamp, export_key, render
+from visitledger.plans.export.placement import BY_VISIT, Placement
 from visitledger.plans.export.procedures import summarise_procedures
 from visitledger.plans.export.visits import masked_fields, select_eligible
 from visitledger.sources.export_store import ExportStore
@@ -20,24 +21,25 @@ from visitledger.sources.workspace import new_folder
 _UNMASKED = "person_id pname nationality citizenship pttypeno cc diagnosis_hn line_hn".split()
 
 
-def summarise_visits(tables: Tables, period: Period) -> DataFrame:
+def summarise_visits(tables: Tables, period: Period, placement: Placement = BY_VISIT) -> DataFrame:
     """The export before it becomes text: masked, with numbers, dates and arrays.
 
     Each detail table is reduced to one row per visit before it meets the header. The summaries
     then share the header's partitioning, and none can multiply another's sums.
     """
+    parts = (summarise_diagnoses, summarise_charges, summarise_procedures)
     return attach(
-        select_eligible(tables, period).withColumns(masked_fields()),
-        export_key(period),
-        summarise_diagnoses(tables, period),
-        summarise_charges(tables, period),
-        summarise_procedures(tables, period),
-    ).drop(*_UNMASKED)
+        select_eligible(tables, period, placement).withColumns(masked_fields()),
+        placement.key(export_key(period)),
+        *(placement.keep(summarise(tables, period, placement)) for summarise in parts),
+    ).drop(*_UNMASKED, *placement.key([]))
 
 
-def build_export(tables: Tables, period: Period, stamp: RunStamp) -> DataFrame:
+def build_export(
+    tables: Tables, period: Period, stamp: RunStamp, placement: Placement = BY_VISIT
+) -> DataFrame:
     """The export's 44 text columns, as a lazy plan that stores nothing."""
-    return render(summarise_visits(tables, period), period, stamp)
+    return render(summarise_visits(tables, period, placement), period, stamp)
 
 
 def typed_visit_export(

@@ -8,18 +8,22 @@ from visitledger.functions.money import cut_to_cents
 from visitledger.operators.joins import join_lookup
 from visitledger.period import DEFAULT_PERIOD, Period
 from visitledger.plans.export.layout import export_key, lists_as_text, visit_rows
+from visitledger.plans.export.placement import BY_VISIT, Placement
 from visitledger.plans.lookups import LOGIN, drug_catalogue, logins
 from visitledger.sources.schemas import ITEM, VISIT
 from visitledger.sources.tables import Source, Tables, open_tables
 
 
-def with_catalogue_and_login(lines: DataFrame, tables: Tables) -> DataFrame:
+def with_catalogue_and_login(
+    lines: DataFrame, tables: Tables, placement: Placement = BY_VISIT
+) -> DataFrame:
     """Add each charge line's drug entry and login, and the number of ``copies`` it counts as.
 
     The export counts a line once for every combination of lookup rows that it matches. With
     unique lookup keys that is once; ``charge_reconciliation`` shows what repeated keys add.
     """
-    matched = join_lookup(join_lookup(lines, drug_catalogue(tables), ITEM), logins(tables), LOGIN)
+    catalogued = placement.look_up(lines, drug_catalogue(tables), ITEM)
+    matched = placement.look_up(catalogued, logins(tables), LOGIN)
     login_copies = F.coalesce("login_matches", F.lit(1))
     return matched.withColumns(
         {
@@ -30,9 +34,9 @@ def with_catalogue_and_login(lines: DataFrame, tables: Tables) -> DataFrame:
     )
 
 
-def summarise_charges(tables: Tables, period: Period) -> DataFrame:
+def summarise_charges(tables: Tables, period: Period, placement: Placement = BY_VISIT) -> DataFrame:
     """Totals and drug lists per period and visit, from one pass over the charge lines."""
-    return _per_visit(tables, period, *_totals(), *_drug_lists())
+    return _per_visit(tables, period, *_totals(), *_drug_lists(), placement=placement)
 
 
 def charge_totals(
@@ -77,9 +81,12 @@ def drug_list_json(
     )
 
 
-def _per_visit(tables: Tables, period: Period, *aggregates: Column) -> DataFrame:
-    lines = with_catalogue_and_login(visit_rows(tables, "opitemrece", period), tables)
-    return lines.groupBy(*export_key(period)).agg(*aggregates)
+def _per_visit(
+    tables: Tables, period: Period, *aggregates: Column, placement: Placement = BY_VISIT
+) -> DataFrame:
+    lines = placement.deal(visit_rows(tables, "opitemrece", period))
+    matched = with_catalogue_and_login(lines, tables, placement)
+    return matched.groupBy(*placement.key(export_key(period))).agg(*aggregates)
 
 
 def _totals() -> list[Column]:

@@ -15,9 +15,9 @@ from visitledger.functions.codes import (
 )
 from visitledger.functions.lists import as_text, merged_ordered_list, ordered_list
 from visitledger.functions.text import is_filled
-from visitledger.operators.joins import join_lookup
 from visitledger.period import DEFAULT_PERIOD, Period
 from visitledger.plans.export.layout import export_key, lists_as_text, visit_rows
+from visitledger.plans.export.placement import BY_VISIT, Placement
 from visitledger.plans.lookups import PROVIDER, providers, with_physician_flag
 from visitledger.sources.schemas import VISIT
 from visitledger.sources.tables import Source, Tables, open_tables
@@ -32,15 +32,19 @@ DEFAULT_CONDITIONS = {
 _UNEXPORTED = ["has_pdx_code", "diagnosis_hn", "diagnosis_date"]
 
 
-def summarise_diagnoses(tables: Tables, period: Period) -> DataFrame:
+def summarise_diagnoses(
+    tables: Tables, period: Period, placement: Placement = BY_VISIT
+) -> DataFrame:
     """One row per period and visit, with the lists as arrays.
 
     One set of distinct diagnoses per visit feeds all lists, which is much faster than a set each.
     """
     diagnosis = F.struct("diagtype", "icd10", "doctor", "provider_labels", "profession_labels")
+    diagnoses = placement.deal(visit_rows(tables, "ovstdiag", period))
+    key = placement.key(export_key(period))
     visits = (
-        join_lookup(visit_rows(tables, "ovstdiag", period), providers(tables), PROVIDER)
-        .groupBy(*export_key(period))
+        placement.look_up(diagnoses, providers(tables), PROVIDER)
+        .groupBy(*key)
         .agg(
             F.collect_set(diagnosis).alias("all"),
             any_flag(DIABETES.holds("icd10") & F.col("is_physician")).alias("doctor_dm"),
@@ -57,7 +61,7 @@ def summarise_diagnoses(tables: Tables, period: Period) -> DataFrame:
         as_text(merged_ordered_list("principal", "provider_labels", by="icd10")),
     )
     return visits.select(
-        *export_key(period),
+        *key,
         F.size(codes).cast("long").alias("count_diag_use"),
         codes.alias("list_diag_code"),
         ordered_list("principal", "icd10", by="icd10").alias("pdx"),

@@ -9,6 +9,7 @@ from visitledger.functions.text import first_filled
 from visitledger.operators.joins import join_lookup
 from visitledger.period import DEFAULT_PERIOD, Period
 from visitledger.plans.export.layout import export_key, lists_as_text, with_export_key
+from visitledger.plans.export.placement import BY_VISIT, Placement
 from visitledger.plans.lookups import PROVIDER, providers
 from visitledger.sources.schemas import VISIT
 from visitledger.sources.tables import Source, Tables, open_tables, service_date
@@ -57,15 +58,17 @@ def stack_procedures(tables: Tables, period: Period) -> DataFrame:
     )
 
 
-def summarise_procedures(tables: Tables, period: Period) -> DataFrame:
+def summarise_procedures(
+    tables: Tables, period: Period, placement: Placement = BY_VISIT
+) -> DataFrame:
     """One row per period and visit with a coded procedure, with the lists as arrays."""
     # Copies of a catalogue row cannot change a summary, so they are not allowed to multiply rows.
     procedures = with_export_key(stack_procedures(tables.without_lookup_copies(), period), period)
-    coded = procedures.where(F.col("procedure_code").isNotNull())
+    coded = placement.deal(procedures.where(F.col("procedure_code").isNotNull()))
     codes = sorted_list("procedure_code")
     return (
-        join_lookup(coded, providers(tables), PROVIDER)
-        .groupBy(*export_key(period))
+        placement.look_up(coded, providers(tables), PROVIDER)
+        .groupBy(*placement.key(export_key(period)))
         .agg(
             F.size(codes).cast("long").alias("count_procedure_use"),
             codes.alias("list_procedure_code"),

@@ -9,6 +9,7 @@ from visitledger.operators.dedupe import least_per_key
 from visitledger.operators.joins import join_lookup
 from visitledger.period import DEFAULT_PERIOD, Period
 from visitledger.plans.export.layout import export_key, visit_rows
+from visitledger.plans.export.placement import BY_VISIT, Placement
 from visitledger.plans.lookups import SCHEME, coverage_schemes
 from visitledger.sources.schemas import PATIENT, VISIT
 from visitledger.sources.tables import Source, Tables, open_tables
@@ -23,7 +24,7 @@ _VISIT_FIELDS = ["hn", "vstdate", "pttype", "pttypeno", "hospmain", "hospsub"]
 _PERSON_FIELDS = ["cid", "pname", "sex", "nationality", "citizenship"]
 
 
-def select_eligible(tables: Tables, period: Period) -> DataFrame:
+def select_eligible(tables: Tables, period: Period, placement: Placement = BY_VISIT) -> DataFrame:
     """One row per period and visit that has a sequence number, patient, person and screening.
 
     Repeated keys offer a visit several combinations of these, and the least is kept. Each table is
@@ -33,16 +34,19 @@ def select_eligible(tables: Tables, period: Period) -> DataFrame:
     persons = least_per_key(tables["person"].withColumnRenamed("patient_hn", "hn"), PATIENT)
     registered = persons.join(tables["patient"].distinct(), PATIENT)
     visits = visit_rows(tables, "ovst", period)
-    candidates = join_lookup(visits, registered, PATIENT, "inner")
-    covered = join_lookup(candidates, coverage_schemes(tables), SCHEME).drop("loaded_at")
+    candidates = placement.deal(join_lookup(visits, registered, PATIENT, "inner"))
+    covered = placement.look_up(candidates, coverage_schemes(tables), SCHEME).drop("loaded_at")
+    key, visit = placement.key(export_key(period)), placement.key(VISIT)
+    numbers = placement.deal(near_visits(visits, tables["ovst_seq"]))
+    screenings = placement.deal(near_visits(visits, tables["opdscreen"]))
     # Null is the least number here too. Unlike a least row, this needs no sort.
     least_number = F.when(F.count("seq_id") == F.count("*"), F.min("seq_id")).alias("seq_id")
     return (
-        least_per_key(covered, export_key(period), ["person_id", *_VISIT_FIELDS])
-        .join(near_visits(visits, tables["ovst_seq"]).groupBy(*VISIT).agg(least_number), VISIT)
-        .join(least_per_key(near_visits(visits, tables["opdscreen"]), VISIT), VISIT)
+        least_per_key(covered, key, ["person_id", *_VISIT_FIELDS])
+        .join(placement.keep(numbers.groupBy(*visit).agg(least_number)), visit)
+        .join(placement.keep(least_per_key(screenings, visit)), visit)
         .select(
-            *export_key(period),
+            *key,
             "person_id",
             "seq_id",
             *_VISIT_FIELDS,

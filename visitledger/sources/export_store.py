@@ -48,17 +48,19 @@ class _ExportFolder(ABC):
         names = files.list_names(self.spark, parent)
         return {unquote(name.partition("=")[2]): f"{parent}/{name}" for name in names}
 
-    def write(self, export: DataFrame) -> None:
+    def write(self, export: DataFrame, *, dealt: bool = False) -> None:
         """Overwrite the periods and facilities that occur in ``export``, and no others.
 
         A row's folder is that of its ``hospcode``, unless a column ``facility`` names another.
+        With ``dealt``, each task holds few facilities already, and writes its rows unshuffled.
         """
         placed = export.select(
             *EXPORT_COLUMNS,
             F.concat_ws("_", "start_date", "stop_date").alias("period"),
             F.col(_folder_column(export)).alias(FACILITY),
         )
-        ordered = self._distribute(placed).sortWithinPartitions(*_FOLDERS, "hdc_date")
+        spread = placed if dealt else self._distribute(placed)
+        ordered = spread.sortWithinPartitions(*_FOLDERS, "hdc_date")
         writer = self._writer(ordered).partitionBy(*_FOLDERS)
         writer.option("partitionOverwriteMode", "dynamic").save(self.folder, mode="overwrite")
 
