@@ -3,6 +3,7 @@
 import csv
 import io
 import os
+import re
 import sys
 import zipfile
 from types import SimpleNamespace
@@ -13,9 +14,11 @@ from pyspark.sql import functions as F
 
 from tests.support import rows_of, sample_dir, with_python_calls
 from visitledger.plans.inbox import load_csv_uploads, load_workbook_uploads, workbook_table_load
-from visitledger.plans.inbox.staging import StagingArea
+from visitledger.plans.inbox.staging import StagingArea, _check_files
+from visitledger.sources.export_csv import read_csv_lines
 from visitledger.sources.schemas import EXPORT_COLUMNS
 from visitledger.sources.workbooks import NO_XLS_READER, _lines, read_workbook_lines
+from visitledger.sources.workspace import materialize
 
 WIDTH = len(EXPORT_COLUMNS)
 AWKWARD = [" 007 ", 'say "a", b\\', "line\nbreak", "ไข้😀"]
@@ -98,6 +101,25 @@ def test_csv_files_are_staged_once_and_bad_ones_set_aside(spark, upload, drop, o
     assert rows_of(repaired) == [*counts, (4, 1, 0, 0, 1, chars)]
 
 
+def test_files_are_judged_by_their_first_line_without_sorting_their_lines(spark, upload, drop):
+    upload(1, "a.csv", csv_file(EXPORT_COLUMNS, ROW, EXPORT_COLUMNS))
+    upload(2, "a.csv", csv_file(ROW, EXPORT_COLUMNS))
+    upload(3, "a.csv", csv_file(EXPORT_COLUMNS, ROW[1:], ROW))
+    lines = materialize(read_csv_lines(spark, [drop], check_header=False), "lines")
+    uploads = lines.selectExpr(
+        "file_path",
+        "int(regexp_extract(file_path, 'file_id=(.)', 1)) AS file_id",
+        "NULL AS received_at",
+        "NULL AS id_fault",
+    )
+    checked = _check_files(uploads.distinct(), lines)
+    faults = [(1, None), (2, "wrong_header"), (3, "wrong_cell_count")]
+    assert rows_of(checked, "file_id", "fault") == faults
+
+    plan = spark._jvm.PythonSQLUtils.explainString(checked._jdf.queryExecution(), "formatted")
+    assert not re.search(r"\) Sort\nInput .*\bposition#", plan)
+
+
 def test_a_restart_loads_only_the_rest(spark, upload, drop, out, stop_before_recording):
     for file_id in (1, 2, 3):
         upload(file_id, "a.csv", csv_file(EXPORT_COLUMNS, ROW))

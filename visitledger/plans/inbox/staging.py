@@ -176,9 +176,16 @@ def _check_files(uploads: DataFrame, lines: DataFrame) -> DataFrame:
     """Per upload: the position of its header, and the ``fault`` that sets it aside, if any."""
     # Spreadsheets may put a byte order mark before the header.
     cells = F.array(F.replace(EXPORT_COLUMNS[0], F.lit("\ufeff")), *EXPORT_COLUMNS[1:])
-    openings = lines.groupBy("file_path").agg(
-        F.min("position").alias("header_position"),
-        F.min_by(cells == F.lit(EXPORT_COLUMNS), "position").alias("header_fits"),
+    is_header = cells == F.lit(EXPORT_COLUMNS)
+    # For a least text, Spark would sort all of a task's lines. So they are first reduced by numbers
+    # alone, in a hash table with one entry per file and fault.
+    starts = lines.groupBy("file_path", "fault").agg(
+        F.min("position").alias("first_line"),
+        F.min(F.when(is_header, F.col("position"))).alias("first_header"),
+    )
+    openings = starts.groupBy("file_path").agg(
+        F.min("first_line").alias("header_position"),
+        (F.min("first_header") == F.min("first_line")).alias("header_fits"),
         F.min("fault").alias("line_fault"),
     )
     header_fault = F.when(~F.col("header_fits").eqNullSafe(True), WRONG_HEADER)
