@@ -101,6 +101,14 @@ def test_scorecard_builds_no_export_text(spark, tables):
     assert "cc:string" not in plan
 
 
+def test_scorecard_reads_no_demographics_or_coverage(spark, tables):
+    plan = plan_of(facility_month_scorecard(spark, tables))
+    schemas = re.findall(r"FileScan .*/(?:ovst|person)\.parquet.*ReadSchema: (.*)", plan)
+    read = set(re.findall(r"(\w+):", " ".join(schemas)))
+    assert read == {"hospcode", "vn", "hn", "vstdate", "patient_hn", "person_id"}
+    assert "instype" not in plan
+
+
 def test_consolidation_scans_and_shuffles_the_inbox_once(tables):
     plan = plan_of(consolidated(accepted_rows(tables)))
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)

@@ -22,6 +22,35 @@ def test_a_drug_listed_twice_shows_as_inflation(spark, source):
     assert rows_of(finance.charge_reconciliation(spark, source(**tables))) == [("00001", *amounts)]
 
 
+def test_scorecard_counts_each_visit_once_a_month_for_its_least_person(spark, source):
+    persons = [("A", 7), ("A", 1), ("B", 2), ("N", 3), ("N", None), ("unlisted", 0), (None, 4)]
+    visits = [
+        *[("1", "A", day(0))] * 2,
+        ("2", "B", day(0)),
+        ("2", "A", day(1)),
+        ("2", "B", day(31)),
+        ("2", "unlisted", day(31)),
+        ("3", "B", day(0)),
+        ("3", "N", day(1)),
+        ("4", None, day(0)),
+        ("4", "B", None),
+        ("unscreened", "B", day(0)),
+        (None, "B", day(0)),
+    ]
+    folder = source(
+        ovst=[{"vn": vn, "hn": hn, "vstdate": on} for vn, hn, on in visits],
+        ovst_seq=[{"vn": vn} for vn, _, _ in visits],
+        opdscreen=[{"vn": vn} for vn in [*"12344", None]],
+        patient=[{"hn": hn} for hn in [*"AABN", None]],
+        person=[{"patient_hn": hn, "person_id": number} for hn, number in persons],
+    )
+    scorecard = activity.facility_month_scorecard(spark, folder)
+    assert rows_of(scorecard, "service_month", "visits", "patients", "visit_change") == [
+        ("2025-03", 3, 1, None),
+        ("2025-04", 1, 1, -2),
+    ]
+
+
 def test_conditions_and_professions_can_be_chosen(spark, source):
     conditions = {"pressure": CodeRange("I10", "I10"), "any": CodeRange("A00", "Z99")}
     flags = export.condition_visit_flags(

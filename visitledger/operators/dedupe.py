Keep unread patient fields out of the scorecard's shuffles

Symptom: facility_month_scorecard shuffled 270 MB for 0.07 GB of input.
Evidence: One stage read 60 MB and wrote 90 MB to pick each visit's least row. Spark cannot prune inside min(struct), so demographics and coverage travelled along although only the person number is read.
Fix: least_per_key can also aggregate its deciding column on its own, and the choice of persons and visits does so. Spark then drops the wide rows and the coverage lookup wherever nothing reads them.
Effect: at 1 GB of input CPU 847 -> 916 s, shuffle 3.02 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.31 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 545 -> 545 MB; at 6 GB of input CPU 4022 -> 3447 s, shuffle 18.24 -> 11.26 GB, spill 3.12 -> 3.17 GB, read 2.30 -> 1.85 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 876 -> 832 s, shuffle 2.94 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.31 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 528 -> 537 MB.

@@ -12,11 +12,27 @@ from pyspark.sql import functions as F
 from visitledger.functions.text import ColumnOrName
 
 
+def least_value(name: str) -> Column:
+    """Aggregate: a column's least value, nulls first. Unlike a least row, numbers need no sort."""
+    return F.when(F.every(F.col(name).isNotNull()), F.min(name)).alias(name)
+
+
 def least_per_key(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName] = ()
+    rows: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[ColumnOrName] = (),
+    *,
+    first_by: str | None = None,
 ) -> DataFrame:
-    """The least row by ``order_by``, then by the other columns from left to right, nulls first."""
-    return _pick(F.min, rows, keys, order_by)
+    """The least row by ``order_by``, then by the other columns from left to right, nulls first.
+
+    Spark shuffles the compared rows whole, however few of their columns are read afterwards.
+    ``first_by`` names a column that decides before all others and is also aggregated on its own,
+    so that a plan which reads only this one leaves the rest in the files.
+    """
+    if first_by is None:
+        return _pick(F.min, rows, keys, order_by)
+    return _pick(F.min, rows, keys, [first_by, *order_by], least_value(first_by))
 
 
 def greatest_per_key(
@@ -31,6 +47,7 @@ def _pick(
     rows: DataFrame,
     keys: Sequence[str],
     order_by: Sequence[ColumnOrName],
+    *unpacked: Column,
 ) -> DataFrame:
     placed = {*keys, *(term for term in order_by if isinstance(term, str))}
     leading = [
@@ -38,5 +55,6 @@ def _pick(
         for position, term in enumerate(order_by)
     ]
     packed = F.struct(*leading, *(name for name in rows.columns if name not in placed))
-    picked = rows.groupBy(*keys).agg(extreme(packed).alias("_row"))
-    return picked.select([name if name in keys else f"_row.{name}" for name in rows.columns])
+    picked = rows.groupBy(*keys).agg(extreme(packed).alias("_row"), *unpacked)
+    apart = set(picked.columns) - {"_row"}
+    return picked.select([name if name in apart else f"_row.{name}" for name in rows.columns])

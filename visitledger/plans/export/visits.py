@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from visitledger.functions.privacy import MASK, mask_if_equal, strip_separators
 from visitledger.functions.text import single_line, zero_pad
-from visitledger.operators.dedupe import least_per_key
+from visitledger.operators.dedupe import least_per_key, least_value
 from visitledger.operators.joins import join_lookup
 from visitledger.period import DEFAULT_PERIOD, Period
 from visitledger.plans.export.layout import export_key, visit_rows
@@ -31,7 +31,9 @@ def select_eligible(tables: Tables, period: Period, placement: Placement = BY_VI
     reduced to its own least row first. That picks the same combination without ever forming the
     others.
     """
-    persons = least_per_key(tables["person"].withColumnRenamed("patient_hn", "hn"), PATIENT)
+    persons = least_per_key(
+        tables["person"].withColumnRenamed("patient_hn", "hn"), PATIENT, first_by="person_id"
+    )
     registered = persons.join(tables["patient"].distinct(), PATIENT)
     visits = visit_rows(tables, "ovst", period)
     candidates = placement.deal(join_lookup(visits, registered, PATIENT, "inner"))
@@ -39,11 +41,9 @@ def select_eligible(tables: Tables, period: Period, placement: Placement = BY_VI
     key, visit = placement.key(export_key(period)), placement.key(VISIT)
     numbers = placement.deal(near_visits(visits, tables["ovst_seq"]))
     screenings = placement.deal(near_visits(visits, tables["opdscreen"]))
-    # Null is the least number here too. Unlike a least row, this needs no sort.
-    least_number = F.when(F.count("seq_id") == F.count("*"), F.min("seq_id")).alias("seq_id")
     return (
-        least_per_key(covered, key, ["person_id", *_VISIT_FIELDS])
-        .join(placement.keep(numbers.groupBy(*visit).agg(least_number)), visit)
+        least_per_key(covered, key, _VISIT_FIELDS, first_by="person_id")
+        .join(placement.keep(numbers.groupBy(*visit).agg(least_value("seq_id"))), visit)
         .join(placement.keep(least_per_key(screenings, visit)), visit)
         .select(
             *key,
