@@ -121,6 +121,26 @@ def test_a_drug_leaves_the_window_after_thirty_days(spark, source):
     assert rows_of(found) == [(day(29), 1, 2, 1), (day(59), 1, 2, 1), (day(89), 2, 2, 2)]
 
 
+def test_repeated_and_incomplete_drug_lines_change_no_count(spark, source):
+    line = {"hn": "H", "icode": "A", "vstdate": day(0), "qty": 1}
+    flaws = {"hn": [None, ""], "icode": [None, "X"], "vstdate": [None], "qty": [None, 0, -1]}
+    folder = source(
+        opitemrece=[
+            *[line, line | {"icode": ""}, line | {"vstdate": day(1)}] * 3,
+            *(line | {"icode": "B", name: value} for name in flaws for value in flaws[name]),
+            line | {"hospcode": "00002"},
+        ],
+        drugitems=[{"icode": code} for code in [*"AAB", "", None]],
+    )
+
+    def found(window_days):
+        days = drugs.polypharmacy_days(spark, folder, min_drugs=0, window_days=window_days)
+        return rows_of(days.drop("hospcode"))
+
+    assert found(2) == [("H", day(0), 2, 2, 2), ("H", day(1), 1, 2, 0)]
+    assert found(1) == [("H", day(0), 2, 2, 2), ("H", day(1), 1, 1, 1)]
+
+
 def test_a_class_ends_exactly_at_its_share(spark, source):
     costs = {"A": "80", "B": "15", "C": "5", "returned": "-1"}
     folder = source(

@@ -1,6 +1,6 @@
 """Who prescribes, and who is given many drugs at once."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from visitledger.functions.text import is_filled
@@ -47,49 +47,27 @@ def polypharmacy_days(
 ) -> DataFrame:
     """The days on which a patient has been given many different drugs within a month.
 
-    A sliding distinct count is turned into a running sum: a drug adds one on a day when it is new,
-    and takes one away when it drops out of the window. No list of drugs is ever gathered.
+    Lines become one row per patient and day, with its set of drugs, before they are shuffled. So a
+    patient with any number of lines has one row a day, and a window at most ``window_days`` sets.
     """
-    given = (
+    days = (
         drug_lines(open_tables(spark, source))
         .where(is_filled("hn") & F.col("vstdate").isNotNull() & (F.col("qty") > 0))
-        .select(*PATIENT, "icode", "vstdate")
-        .distinct()
-    )
-    course = Window.partitionBy(*PATIENT, "icode").orderBy("vstdate")
-
-    def beyond_window(later: Column, earlier: Column) -> Column:
-        return F.coalesce(F.datediff(later, earlier) >= window_days, F.lit(True))
-
-    def event(day: Column, is_given: bool, change: Column) -> Column:
-        given_flag = F.lit(is_given).alias("given")
-        return F.struct(day.alias("vstdate"), given_flag, change.alias("change"))
-
-    today = F.col("vstdate")
-    events = F.array(
-        event(today, True, F.col("starts").cast("int")),
-        F.when(F.col("lapses"), event(F.date_add(today, window_days), False, F.lit(-1))),
-    )
-    days = (
-        given.withColumns(
-            {
-                "starts": beyond_window(today, F.lag(today).over(course)),
-                "lapses": beyond_window(F.lead(today).over(course), today),
-            }
-        )
-        .select(*PATIENT, F.inline(events))
-        .where(today.isNotNull())
         .groupBy(*PATIENT, "vstdate")
-        .agg(
-            F.count_if("given").alias("drugs_today"),
-            F.sum("change").alias("change"),
-            F.count_if(F.col("change") > 0).alias("new_drugs"),
-        )
+        .agg(F.collect_set("icode").alias("today"))
     )
+    history = Window.partitionBy(*PATIENT).orderBy(F.unix_date("vstdate"))
+    before = history.rangeBetween(1 - window_days, -1)
+    earlier = F.flatten(F.collect_list("today").over(before)) if window_days > 1 else F.array()
     in_window = f"drugs_{window_days}_days"
-    so_far = Window.partitionBy(*PATIENT).orderBy("vstdate")
     return (
-        days.withColumn(in_window, F.sum("change").over(so_far))
-        .where((F.col("drugs_today") > 0) & (F.col(in_window) >= min_drugs))
-        .select(*PATIENT, "vstdate", "drugs_today", in_window, "new_drugs")
+        days.withColumn("earlier", earlier)
+        .select(
+            *PATIENT,
+            "vstdate",
+            F.size("today").cast("long").alias("drugs_today"),
+            F.size(F.array_union("today", "earlier")).cast("long").alias(in_window),
+            F.size(F.array_except("today", "earlier")).cast("long").alias("new_drugs"),
+        )
+        .where(F.col(in_window) >= min_drugs)
     )
