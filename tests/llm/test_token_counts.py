@@ -1,15 +1,33 @@
+import os
+from dataclasses import dataclass
+from pathlib import Path
+from unittest.mock import Mock
+
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import ODD_ROWS, bag, documents, tokenizer_file
+from tests.llm.corpus import ODD_ROWS, bag, documents, prose, tokenizer_file
+from visitledger.llm import tokenizer
+from visitledger.llm.batches import array_slices
 from visitledger.llm.token_counts import count_tokens
 
 BYTE_LEVEL = "byte_bpe_50k.json"
 
 
+@dataclass(frozen=True)
+class LoggingFile(tokenizer.TokenizerFile):
+    log: str
+
+    def load(self):
+        with open(self.log, "a") as lines:
+            lines.write(f"{os.getpid()}\n")
+        return super().load()
+
+
 def library_count(file):
     if file.library == "sentencepiece":
         pieces = sentencepiece.SentencePieceProcessor(model_proto=file.content)
@@ -34,14 +52,66 @@ def test_going_word_by_word_changes_no_count_and_no_token():
     plain.encode_special_tokens = True
     tricky = [" ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "\u180e", "'s", "a", "<|endoftext|>"]
     tricky += [" word", " Größe", " çà", "í", " жук", ".", "?!", "×", "7"]
+    tricky += ["'", "'ll", "'S", "\r\n", "_", "(", "\\", "«", "’", "…", "²", "<|", "Line"]
 
     def check(text):
         assert encoder.count(text) == count(text)
+        batch = [text, "", " ".join(text.split()), text]
+        for some in (batch, batch[:1], batch[1:3]):
+            assert list(encoder.count_all(pa.array(["a b", *some])[1:])) == list(map(count, some))
         assert list(encoder.encode(text, False)) == plain.encode(text, add_special_tokens=False).ids
 
     texts = given(st.lists(st.sampled_from(tricky) | st.text(max_size=3)).map("".join))
     settings(max_examples=500, deadline=None, database=None, derandomize=True)(texts(check))()
     check(" ".join(f"{chr(n)}a{chr(n)}," for n in range(1, 0x500)))
+    for mark in map(chr, [*range(0x100), 0x1680, 0x180E, *range(0x2000, 0x2070), 0x3000]):
+        check(f"a the{mark}s the{mark}{mark} \nb")
+
+
+@pytest.mark.parametrize(
+    "token", [tokenizers.AddedToken("a-b"), tokenizers.AddedToken("-b", single_word=True)], ids=str
+)
+def test_added_tokens_next_to_letters_are_counted_as_by_the_library(token):
+    model = tokenizers.Tokenizer.from_buffer(tokenizer_file(BYTE_LEVEL).content)
+    model.add_tokens([token])
+    file, text = tokenizer.TokenizerFile("tokenizers", model.to_str().encode()), "x a-b -b"
+    assert list(file.load().count_all(pa.array([text]))) == [library_count(file)(text)]
+
+
+def test_slices_and_forgotten_words_change_no_count(monkeypatch):
+    monkeypatch.setattr(tokenizer, "_REMEMBERED_WORDS", 8)
+    file, texts = tokenizer_file(BYTE_LEVEL), [prose(n, n * n) for n in range(12)]
+    encoder, slices = file.load(), list(array_slices(pa.array(texts), 200))
+    counts = [n for some in slices for n in encoder.count_all(some)]
+    assert counts == list(map(library_count(file), texts))
+    assert 1 < len(slices) < len(texts)
+    assert len(encoder._word_counts) <= 8
+
+
+def test_known_words_with_other_signs_between_them_are_not_encoded_again(monkeypatch):
+    whole, merges = Mock(wraps=tokenizer._length), Mock(wraps=tokenizer._merged_length)
+    monkeypatch.setattr(tokenizer, "_length", whole)
+    monkeypatch.setattr(tokenizer, "_merged_length", merges)
+    file, words = tokenizer_file(BYTE_LEVEL), ["one", "two", "three"]
+    text = " ".join(["Start", *(f"{a}.\n{b}" for a in words for b in words)])
+    assert list(file.load().count_all(pa.array([text]))) == [library_count(file)(text)]
+    # The first word and three endings, and three stems.
+    assert (whole.call_count, merges.call_count) == (4, 3)
+
+
+def test_a_worker_loads_the_tokenizer_once_in_each_run(spark, configure, out):
+    configure(
+        {
+            "spark.sql.shuffle.partitions": str(3 * spark.sparkContext.defaultParallelism),
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    file = tokenizer_file(BYTE_LEVEL)
+    docs = spark.range(500).selectExpr("id AS doc_id", "string(id) AS text")
+    for log in (f"{out}-first", f"{out}-second"):
+        count_tokens(docs, LoggingFile(file.library, file.content, log))
+        workers = Path(log).read_text().split()
+        assert len(workers) == len(set(workers)) > 0
 
 
 def test_only_distinct_misses_are_encoded_and_appended(spark, out):

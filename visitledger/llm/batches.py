Count the tokens of a repeated word only once

Symptom: document_token_counts (op10) took 406 CPU seconds a GB, 354 of them in Python.
Evidence: The encoding stage ran 187 s, of which the JVM used 5. Python split and looked up every occurrence of a word, encoded known words again when a line break or other signs followed, and began each task with a new tokenizer that knew no words.
Fix: Arrow finds the distinct words of each 2 MB of text and parts their letters from their endings, so Python counts each once. A worker keeps its tokenizer and its bounded word table between the tasks of one run.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 540 -> 427 s, shuffle 0.76 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.26 GB, longest task 30 -> 19 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 4128 -> 2306 s, shuffle 7.64 -> 7.64 GB, spill 0.00 -> 0.00 GB, read 12.60 -> 12.60 GB, longest task 23 -> 13 s, peak JVM execution memory of a task 237 -> 237 MB; with hot keys, at 0.6 GB of input CPU 305 -> 274 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 118 -> 118 MB.

@@ -1,8 +1,11 @@
 """Keeping the memory of Python tasks independent of the size of Spark's Arrow batches."""
 
 from collections.abc import Iterator
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def text_slices(texts: pa.Array, size: int) -> Iterator[list]:
@@ -16,3 +19,10 @@ def text_slices(texts: pa.Array, size: int) -> Iterator[list]:
             held, held_size = [], 0
     if held:
         yield held
+
+
+def array_slices(texts: pa.Array, size: int) -> Iterator[pa.Array]:
+    """The values, which must not be null, in views of about ``size`` bytes. None is cut."""
+    blocks = np.cumsum(pc.binary_length(texts)) // size
+    _, starts = np.unique(blocks, return_index=True)
+    return (texts[start:stop] for start, stop in pairwise([*starts, len(texts)]))

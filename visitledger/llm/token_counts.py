@@ -1,18 +1,22 @@
 """Counting tokens through a cache, so that no text is encoded twice with the same tokenizer."""
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from visitledger.llm.batches import array_slices
 from visitledger.llm.columns import or_empty
-from visitledger.llm.tokenizer import TokenizerFile
+from visitledger.llm.tokenizer import JsonEncoder, PieceEncoder, TokenizerFile
 from visitledger.operators.joins import join_lookup
 from visitledger.sources import files
 from visitledger.sources.workspace import materialize, new_folder, read_table
 
 _CACHE_SCHEMA = "digest binary, n_tokens long"
+_SLICE_BYTES = 2**21
 
 
 def count_tokens(
@@ -48,7 +52,7 @@ def count_tokens(
     if not misses.isEmpty():
         distinct = texts.select("digest", "text").dropDuplicates(["digest"])
         encoded = distinct.join(misses, "digest", "left_semi").select(
-            "digest", _token_count(tokenizer, "text").alias("n_tokens")
+            "digest", _token_count(spark, tokenizer, "text").alias("n_tokens")
         )
         encoded.write.parquet(folder, mode="append")
 
@@ -61,12 +65,23 @@ def _cached(spark: SparkSession, folder: str) -> DataFrame:
     return entries.groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
 
 
-def _token_count(tokenizer: TokenizerFile, text_col: str) -> Column:
+@dataclass
+class _LazyEncoder:
+    tokenizer: TokenizerFile
+
+    @cached_property
+    def loaded(self) -> JsonEncoder | PieceEncoder:
+        return self.tokenizer.load()
+
+
+def _token_count(spark: SparkSession, tokenizer: TokenizerFile, text_col: str) -> Column:
+    """A worker keeps a broadcast between this run's tasks, and with it the words it has met."""
+    shared = spark.sparkContext.broadcast(_LazyEncoder(tokenizer))
+
     @F.arrow_udf("long")
     def token_count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = None
         for texts in batches:
-            encoder = encoder or tokenizer.load()
-            yield pa.array([encoder.count(text.as_py()) for text in texts], pa.int64())
+            for some in array_slices(texts, _SLICE_BYTES):
+                yield pa.array(shared.value.loaded.count_all(some), pa.int64())
 
     return token_count(text_col)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import codecs
 import hashlib
 import os
 import re
@@ -10,8 +11,12 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import lru_cache, partial
 from importlib import metadata
+from itertools import islice
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
@@ -19,15 +24,23 @@ _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 
 # Byte-level tokens never reach over a space that follows a visible character.
 _SAFE_CUT = re.compile(r" (?<=[^\s\u180e] )")
+_SPACE_AFTER_INVISIBLE = r"[\pZ\pC] "
 _REMEMBERED_WORDS = 500_000
+_REMEMBERED_PIECES = 50_000
 _REMEMBERED_MARKUP = 256
 
 # Latin or Cyrillic letters, and the signs after them, are one pre-token each.
-_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ɏЀ-џ]*)([.,;:!?]*)")
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ɏЀ-џ"
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]*)([.,;:!?]*)")
+
+# Nor do tokens reach from such letters into a digit, a sign or a line break.
+_STEM_AND_ENDING = rf"(?s)^(?P<stem>[{_LETTERS}]+)(?P<ending>[\t\n\r0-9[:punct:]’”»…–—].*)"
 
 # Byte-level vocabularies write the bytes that do not print as the characters from 256 on.
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_BYTE_LETTERS = [256 + _UNPRINTABLE.index(n) if n in _UNPRINTABLE else n for n in range(256)]
+_BYTE_LETTERS = "".join(
+    chr(256 + _UNPRINTABLE.index(n) if n in _UNPRINTABLE else n) for n in range(256)
+)
 
 
 @dataclass(frozen=True)
@@ -64,6 +77,9 @@ class PieceEncoder:
     def count(self, text: str) -> int:
         return len(self._model.encode(text))
 
+    def count_all(self, texts: pa.Array) -> np.ndarray:
+        return _lengths(self.count, texts)
+
 
 class JsonEncoder:
     """The tokenizers library, without truncation, padding or added begin and end tokens."""
@@ -74,9 +90,11 @@ class JsonEncoder:
         self._model.no_truncation()
         self._model.no_padding()
         self._by_word = _splits_at_spaces(self._model)
+        self._by_stem = self._by_word and _splits_after_letters(self._model)
         model, merges = self._model, self._model.model
         self._word_counts = _Words(partial(_length, model), partial(_merged_length, merges))
         self._word_ids = _Words(partial(_packed_ids, model), partial(_merged_ids, merges))
+        self._piece_count = lru_cache(_REMEMBERED_PIECES)(partial(_length, model))
         self._markup_ids = lru_cache(_REMEMBERED_MARKUP)(partial(_packed_ids, model))
 
     def encode(self, text: str, markup: bool) -> array[int]:
@@ -94,6 +112,32 @@ class JsonEncoder:
         first, *others = self._cut(text)
         return _length(self._model, first) + sum(map(self._word_counts.__getitem__, others))
 
+    def count_all(self, texts: pa.Array) -> np.ndarray:
+        """``count`` of each text. Arrow finds the distinct words, so Python sees each only once.
+
+        A word's letters are counted apart from what follows them, as both repeat far more often
+        than their combination.
+        """
+        if not self._by_stem:
+            return _lengths(self.count, texts)
+        self._model.encode_special_tokens = False
+        cut = self._cut_all(texts)
+        firsts, others = pc.list_element(cut, 0), pc.list_slice(cut, 1)
+        words = others.flatten().dictionary_encode()
+        stems, endings = pc.extract_regex(words.dictionary, _STEM_AND_ENDING).flatten()
+        per_word = _lengths(self._word_counts.__getitem__, pc.coalesce(stems, words.dictionary))
+        per_word += _lengths(self._piece_count, endings.fill_null(""))
+        counts = _lengths(self._piece_count, firsts)
+        np.add.at(counts, others.value_parent_indices(), per_word[words.indices])
+        return counts
+
+    def _cut_all(self, texts: pa.Array) -> pa.ListArray:
+        """Arrow's patterns cannot look behind, so it cuts only if every space is a safe place."""
+        if not pc.any(pc.match_substring_regex(texts, _SPACE_AFTER_INVISIBLE)).as_py():
+            return pc.split_pattern(texts, " ")
+        lists = pa.list_(texts.type)
+        return pa.concat_arrays([pa.array([self._cut(text.as_py())], lists) for text in texts])
+
     def _cut(self, text: str) -> list[str]:
         """Where words are encoded independently, a word that was seen need not be encoded again."""
         return _SAFE_CUT.split(text) if self._by_word else [text]
@@ -118,11 +162,21 @@ class _Words[Tokens: (int, bytes)](dict):
         else:
             tokens = self._merges(f" {word}")
         if len(self) >= _REMEMBERED_WORDS:
+            # Common words are met early, so the oldest are kept.
+            oldest = dict(islice(self.items(), _REMEMBERED_WORDS // 4))
             self.clear()
+            self.update(oldest)
         self[word] = tokens
         return tokens
 
 
+def _lengths(length: Callable[[str], int], texts: pa.Array) -> np.ndarray:
+    """The ``length`` of every text, which is called once for each distinct one."""
+    coded = texts.dictionary_encode()
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+    return np.fromiter(map(length, distinct), np.int64)[coded.indices]
+
+
 def _length(model: tokenizers.Tokenizer, text: str) -> int:
     return len(model.encode_batch_fast([text], add_special_tokens=False)[0])
 
@@ -140,7 +194,7 @@ def _merged_ids(merges: tokenizers.models.Model, piece: str) -> bytes:
 
 
 def _in_byte_letters(piece: str) -> str:
-    return piece.encode().decode("latin-1").translate(_BYTE_LETTERS)
+    return codecs.charmap_decode(piece.encode(), "strict", _BYTE_LETTERS)[0]
 
 
 def _splits_at_spaces(model: tokenizers.Tokenizer) -> bool:
@@ -153,3 +207,9 @@ def _splits_at_spaces(model: tokenizers.Tokenizer) -> bool:
         and not splitter.add_prefix_space
         and not any(t.rstrip or " " in t.content or _PLAIN_WORD.fullmatch(t.content) for t in added)
     )
+
+
+def _splits_after_letters(model: tokenizers.Tokenizer) -> bool:
+    """Whether no added token can start within a word's letters, or depends on them."""
+    added = model.get_added_tokens_decoder().values()
+    return not any(token.single_word or token.content[:1].isalpha() for token in added)
