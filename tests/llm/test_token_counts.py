@@ -9,6 +9,8 @@ import sentencepiece
 import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose, tokenizer_file
 from visitledger.llm import tokenizer
@@ -126,5 +128,25 @@ def test_only_distinct_misses_are_encoded_and_appended(spark, out):
     assert run(["a"], "piece_bpe_32k.model") == ([1], 4)
 
 
+def test_each_scan_hashes_a_text_once(spark, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *args, **options):
+        plans.append(writer._df._jdf.queryExecution().optimizedPlan().toString())
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    count_tokens(documents(spark, [(1, "a")]), tokenizer_file(BYTE_LEVEL))
+    assert [plan.count("sha2(") for plan in plans] == [1, 0, 1]
+
+
+def test_a_text_that_is_normalised_to_null_has_no_count(spark):
+    docs = documents(spark, [(1, "a"), (2, "b"), (3, None)])
+    counts = count_tokens(
+        docs, tokenizer_file(BYTE_LEVEL), normalise=lambda text: F.nullif(text, F.lit("b"))
+    )
+    assert bag(counts) == bag([(1, 1, 1), (2, None, None), (3, 0, 0)])
+
+
 def test_no_rows_give_no_rows(spark):
     assert count_tokens(documents(spark, []), tokenizer_file(BYTE_LEVEL)).collect() == []

Hash each text once before it is encoded

Symptom: In document_token_counts (op10) the scan that feeds the encoder took 11 s of JVM CPU on 0.51 GB, the most of any stage.
Evidence: The join with the cache misses made Spark add a not-null filter on the digest below the projection, so every text was normalised and hashed twice.
Fix: The digest of that scan can no longer be null, and the filter is gone from the plan.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 540 -> 427 s, shuffle 0.76 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.26 GB, longest task 30 -> 19 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 4128 -> 2306 s, shuffle 7.64 -> 7.64 GB, spill 0.00 -> 0.00 GB, read 12.60 -> 12.60 GB, longest task 23 -> 13 s, peak JVM execution memory of a task 237 -> 237 MB; with hot keys, at 0.6 GB of input CPU 305 -> 274 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 118 -> 118 MB.

@@ -50,7 +50,9 @@ def count_tokens(
     unseen = digests.select("digest").distinct().join(_cached(spark, folder), "digest", "left_anti")
     misses = materialize(unseen, "cache-misses")
     if not misses.isEmpty():
-        distinct = texts.select("digest", "text").dropDuplicates(["digest"])
+        # If this digest could be null, the join would hash every text once more to rule that out.
+        digest = F.coalesce("digest", F.lit(b"")).alias("digest")
+        distinct = texts.select(digest, "text").dropDuplicates(["digest"])
         encoded = distinct.join(misses, "digest", "left_semi").select(
             "digest", _token_count(spark, tokenizer, "text").alias("n_tokens")
         )
